@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from supplycast.defaults import SEED
@@ -120,7 +122,9 @@ def distribution_task_matrix(inputs: Inputs, history: WeightHistory | None = Non
     return _with_features(inputs, history, tasks, include_anchor=True)
 
 
-def distribution_matrices(inputs: Inputs, n_samples: int = EVENT_SAMPLES, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+def distribution_matrices(
+    inputs: Inputs, features: Sequence[str], n_samples: int = EVENT_SAMPLES, seed: int = SEED
+) -> tuple[DataFrame, DataFrame]:
     """Labelled samples anchored on receipts, and the tasks, both with their features."""
     receipts = in_arrival_order(inputs.receipts)
     drawn = draw_event_samples(receipts, n_samples, seed=seed)
@@ -131,4 +135,5 @@ def distribution_matrices(inputs: Inputs, n_samples: int = EVENT_SAMPLES, seed:
     )
     ends = [f"anchor - {days * DAY}" for days in sorted({0, *TRAILING_DAYS, *LAG_DAYS})]
     history = WeightHistory(materialize(with_cells(receipts, samples, ends)))
-    return _with_features(inputs, history, samples, include_anchor=False), distribution_task_matrix(inputs, history)
+    labelled = _with_features(inputs, history, samples, include_anchor=False).select("sample_id", "anchor", "target", *features)
+    return materialize(labelled), materialize(distribution_task_matrix(inputs, history).select("id", *features))

@@ -11,7 +11,7 @@ from supplycast.features.history import receipt_cells
 from supplycast.functions.columns import named, with_columns
 from supplycast.functions.loss import pinball_loss, under_rate
 from supplycast.functions.times import DAY, date_literal, date_tick, tick_of
-from supplycast.models.evaluation import check_forecasts
+from supplycast.models.publishing import publish
 from supplycast.models.rates import (
     forecast_tasks,
     quantile_rates,
@@ -41,8 +41,7 @@ BACKTEST_DAYS = 31
 
 def _publish(output: Output, tasks: DataFrame, rates: DataFrame) -> DataFrame:
     forecasts = materialize(forecast_tasks(tasks, rates))
-    check_forecasts(forecasts, tasks)
-    output.forecast_file(forecasts)
+    publish(output, forecasts, tasks)
     return forecasts
 
 

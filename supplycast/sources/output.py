@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from supplycast.sources.csv_files import CSV_DIALECT
 from supplycast.sources.storage import Storage, new_folder
@@ -65,3 +68,9 @@ class Output:
 def records(summary: DataFrame) -> list[dict[str, Any]]:
     """A summary with a fixed, small number of rows, in the form that a report holds."""
     return [row.asDict() for row in summary.collect()]
+
+
+def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+    """A few rows that describe a fit, such as its trials or its loss curve, as a DataFrame."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)

@@ -94,3 +94,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     frame.write.parquet(path)
     Storage(spark).discard_at_exit(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but keeping the frame's partitions as they are."""
+    context = frame.sparkSession.sparkContext
+    folder = shared_folder(frame.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return frame.checkpoint()
