@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from supplycast.functions.columns import named, with_columns
 from supplycast.functions.numbers import is_finite
+from supplycast.operators.partitioning import look_up
 from supplycast.operators.quantiles import exact_quantiles
 from supplycast.sources.storage import materialize
 
@@ -45,7 +46,7 @@ def histograms(
     # Stored, so that Spark knows the ranges' size and can spare the values a shuffle by group.
     extremes = materialize(values.groupBy(*by).agg(*named(least="min(value)", most="max(value)")))
 
-    scaled = values.join(extremes, list(by)).selectExpr(*by, on_each_scale(x="value", low="least", high="most"))
+    scaled = look_up(values, extremes, by).selectExpr(*by, on_each_scale(x="value", low="least", high="most"))
     place = f"if(low = high, {bins // 2}, least({bins - 1}, floor({bins} * (x - low) / (high - low))))"
     counts = scaled.groupBy(*by, "scale", *named(bin=f"CAST({place} AS INT)")).count()
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,12 +19,13 @@ ship_with_tasks(__name__)
 # No task, and not the fitting process either, adds up more partial sums than this.
 MERGE_FAN_IN = 32
 
-_BLOCK_SCHEMA = "bins binary, labels binary, lots binary, validates binary, forecasts binary"
+_BLOCK_SCHEMA = "features binary, labels binary, lots binary, validates binary, forecasts binary"
 _SUM_SCHEMA = "model int, part int, amounts binary"
 
 # The odd multiplier of Fibonacci hashing: 2 to the 64th over the golden ratio.
 _SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
 
+Block = dict[str, np.ndarray]
 Sums = dict[tuple[int, int], np.ndarray]
 
 
@@ -59,44 +60,50 @@ def _decode(data: bytes) -> np.ndarray:
     return np.load(io.BytesIO(data))
 
 
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
         for row in range(batch.num_rows):
             yield {name: _decode(batch[name][row].as_py()) for name in batch.column_names}
 
 
-def _block_row(block: dict[str, np.ndarray]) -> pa.RecordBatch:
+def _block_row(block: Block) -> pa.RecordBatch:
     return pa.record_batch({name: [_encode(array)] for name, array in block.items()})
 
 
-def pack(samples: DataFrame, edges: list[np.ndarray]) -> DataFrame:
-    """Bin ``features`` to one byte each, and hold each Arrow batch of samples as a single row of arrays."""
+def pack(samples: DataFrame) -> DataFrame:
+    """Hold each Arrow batch of samples as a single row of arrays, which is cheap to read again and again."""
 
     def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch["features"].flatten().to_numpy().reshape(batch.num_rows, len(edges))
+            features = batch["features"].flatten().to_numpy().reshape(batch.num_rows, -1)
             columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in ("labels", "lots", "validates")}
-            yield _block_row({"bins": binned(values, edges), **columns, "forecasts": np.zeros(0)})
+            yield _block_row({"features": features, **columns, "forecasts": np.zeros(0)})
 
     return samples.mapInArrow(pack_batches, _BLOCK_SCHEMA)
 
 
-def _forecasts(block: dict[str, np.ndarray], work: Work) -> np.ndarray:
+def _replaced(blocks: DataFrame, name: str, compute: Callable[[Block], np.ndarray]) -> DataFrame:
+    return blocks.mapInArrow(
+        lambda batches: (_block_row(block | {name: compute(block)}) for block in _blocks(batches)), _BLOCK_SCHEMA
+    )
+
+
+def with_bins(blocks: DataFrame, edges: list[np.ndarray]) -> DataFrame:
+    """The blocks with each feature value replaced by its bin, in one byte."""
+    return _replaced(blocks, "features", lambda block: binned(block["features"], edges))
+
+
+def _forecasts(block: Block, work: Work) -> np.ndarray:
     stored = block["forecasts"][work.model] if block["forecasts"].size else np.full(len(block["labels"]), work.start)
-    return add_trees(stored, work.new_trees, block["bins"])
+    return add_trees(stored, work.new_trees, block["features"])
 
 
 def with_trees_applied(blocks: DataFrame, work: Sequence[Work]) -> DataFrame:
     """The blocks with every model's new trees added to their stored forecasts."""
-
-    def apply_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            yield _block_row(block | {"forecasts": np.array([_forecasts(block, model) for model in work])})
-
-    return blocks.mapInArrow(apply_trees, _BLOCK_SCHEMA)
+    return _replaced(blocks, "forecasts", lambda block: np.array([_forecasts(block, model) for model in work]))
 
 
-def _block_sums(block: dict[str, np.ndarray], work: Work, scale: float, n_bins: int) -> Iterator[np.ndarray]:
+def _block_sums(block: Block, work: Work, scale: float, n_bins: int) -> Iterator[np.ndarray]:
     """First rows, loss and under-forecasts on either side of the split; then one array per request."""
     errors, validates = block["labels"] - _forecasts(block, work), block["validates"]
     losses = np.maximum(work.quantile * errors, (work.quantile - 1) * errors)
@@ -107,11 +114,11 @@ def _block_sums(block: dict[str, np.ndarray], work: Work, scale: float, n_bins:
         if request.row_share < 1:
             used &= (block["lots"].view(np.uint64) ^ np.uint64(request.salt)) * _SCRAMBLER < request.row_share * 2.0**64
         rows = np.flatnonzero(used)
-        leaves, n_leaves = request.tree.leaves(block["bins"]).take(rows), len(request.tree.values)
+        leaves, n_leaves = request.tree.leaves(block["features"]).take(rows), len(request.tree.values)
         if request.features is None:
             yield residual_counts(leaves, n_leaves, errors[rows] / scale)
         else:
-            bins = block["bins"][request.features].take(rows, axis=1)
+            bins = block["features"][request.features].take(rows, axis=1)
             yield split_counts(bins, n_bins, leaves, n_leaves, errors[rows] / scale)
 
 
@@ -139,18 +146,14 @@ def _merged(batches: Iterable[pa.RecordBatch]) -> Sums:
     return sums
 
 
-def run_pass(blocks: DataFrame, n_partitions: int, work: Sequence[Work], scale: float, n_bins: int) -> Sums:
-    """One pass over all samples for all models: their sums by model and part.
-
-    The size of the result depends on the trees and features, never on the number of samples.
-    """
+def _sum_over(blocks: DataFrame, n_partitions: int, summarize: Callable[[Block], Sums]) -> Sums:
+    """Add up what ``summarize`` gives for each block: within partitions first, then up a tree of tasks."""
 
     def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
         for block in _blocks(batches):
-            for model in work:
-                for part, amounts in enumerate(_block_sums(block, model, scale, n_bins)):
-                    _add(sums, (model.model, part), amounts)
+            for key, amounts in summarize(block).items():
+                _add(sums, key, amounts)
         return _sum_rows(sums)
 
     partial = blocks.mapInArrow(sum_blocks, _SUM_SCHEMA)
@@ -159,3 +162,39 @@ def run_pass(blocks: DataFrame, n_partitions: int, work: Sequence[Work], scale:
         gathered = partial.selectExpr("*", "spark_partition_id() AS source").repartitionById(n_partitions, "source")
         partial = gathered.drop("source").mapInArrow(lambda batches: _sum_rows(_merged(batches)), _SUM_SCHEMA)
     return _merged(partial.toArrow().to_batches())
+
+
+def measure(blocks: DataFrame, n_partitions: int, n_bins: int) -> tuple[float, np.ndarray]:
+    """The training rows' mean absolute label, and per feature the edges of about equally filled bins.
+
+    Every block is a random share of the rows, so the mean of the blocks' quantiles serves as edges.
+    """
+
+    def summarize(block: Block) -> Sums:
+        trains = ~block["validates"]
+        ordered = np.sort(block["features"][trains].astype(float), axis=0)
+        rows = len(ordered)
+        if not rows:
+            return {}
+        edges = ordered[np.arange(1, n_bins) * rows // n_bins].T
+        return {(0, 0): np.array([rows, np.abs(block["labels"][trains]).sum()]), (0, 1): rows * edges}
+
+    sums = _sum_over(blocks, n_partitions, summarize)
+    rows, total = sums[0, 0]
+    return total / rows, sums[0, 1] / rows
+
+
+def run_pass(blocks: DataFrame, n_partitions: int, work: Sequence[Work], scale: float, n_bins: int) -> Sums:
+    """One pass over all binned samples for all models: their sums by model and part.
+
+    The size of the result depends on the trees and features, never on the number of samples.
+    """
+
+    def summarize(block: Block) -> Sums:
+        return {
+            (model.model, part): amounts
+            for model in work
+            for part, amounts in enumerate(_block_sums(block, model, scale, n_bins))
+        }
+
+    return _sum_over(blocks, n_partitions, summarize)

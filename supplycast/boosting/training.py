@@ -19,11 +19,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from supplycast.boosting.model import QuantileModel, RoundScore, feature_vector
-from supplycast.boosting.passes import Request, Sums, Work, pack, run_pass, with_trees_applied
+from supplycast.boosting.passes import Request, Sums, Work, measure, pack, run_pass, with_bins, with_trees_applied
 from supplycast.boosting.settings import Settings
 from supplycast.boosting.trees import Tree, residual_quantiles
 from supplycast.errors import InputError
-from supplycast.functions.columns import named, with_columns
+from supplycast.functions.columns import named
 from supplycast.functions.numbers import is_finite
 from supplycast.operators.concurrency import concurrently
 from supplycast.operators.quantiles import exact_quantiles
@@ -34,25 +34,15 @@ BINS = 32
 # Tasks replay new trees on top of the stored forecasts, which are renewed after this many trees.
 CHECKPOINT_TREES = 16
 
-# Smaller partitions would hold less data than the counts they send; larger ones would cache badly.
-_PARTITION_ROWS = (8_000, 1_000_000)
+_MAX_PARTITION_ROWS = 1_000_000
 
+# Sending one partition's counts costs about as much as counting this many rows.
+_ROWS_PER_SEND = 2_000
 
-def _bin_edges(vectors: DataFrame, n_features: int, n_bins: int) -> list[np.ndarray]:
-    """Upper edges of about equally filled bins per feature, from all rows.
 
-    Values are first counted in classes 0.3% wide, of which there is a fixed number.
-    """
-    values = vectors.selectExpr("posexplode(features) AS (feature, value)")
-    size_class = named(size_class="signum(value) * floor(256 * log2(abs(value)) + 65536)")
-    classes = values.groupBy("feature", *size_class).agg(*named(edge="max(value)", n="count(*)"))
-    filled = with_columns(
-        classes, through="sum(n) OVER (PARTITION BY feature ORDER BY edge)", total="sum(n) OVER (PARTITION BY feature)"
-    )
-    # A class belongs to the bin that its middle falls in, so a dominant value gets a bin to itself.
-    bins = filled.groupBy("feature", *named(bin=f"(2 * through - n) * {n_bins} DIV (2 * total)")).agg(*named(edge="max(edge)"))
-    edges = dict(bins.groupBy("feature").agg(*named(edges="sort_array(collect_list(edge))")).collect())
-    return [np.array(edges.get(feature, [])[:-1], np.float32) for feature in range(n_features)]
+def _partition_count(n_rows: int) -> int:
+    """Balance counting, which more partitions share, against sending, which each of them adds."""
+    return max(2, math.ceil(math.sqrt(n_rows / _ROWS_PER_SEND)), math.ceil(n_rows / _MAX_PARTITION_ROWS))
 
 
 class _Fit:
@@ -136,15 +126,22 @@ class TrainingSet:
         self._training = rows.where("NOT validates")
         self._starts: dict[float, float] = {}
 
-        sizes = rows.selectExpr("count(*)", "avg(abs(labels)) FILTER (WHERE NOT validates)")
-        (n_rows, typical), self.edges = concurrently(spark, sizes.first, lambda: _bin_edges(self._training, len(features), bins))
-        if typical is None:
+        n_rows, n_training = rows.selectExpr("count(*)", "count_if(NOT validates)").first()
+        if not n_training:
             raise InputError("There are no labelled samples to train on.")
-        self.scale = float(f"{typical:.2g}") or 1.0
+        self.n_partitions = _partition_count(n_rows)
+        concurrently(spark, lambda: self._store(rows), lambda: self._start_values([Settings()]))
 
-        fewest, most = _PARTITION_ROWS
-        self.n_partitions = max(2, min(n_rows // fewest, spark.sparkContext.defaultParallelism), math.ceil(n_rows / most))
-        self._blocks = checkpoint(pack(rows.repartition(self.n_partitions, "lots"), self.edges))
+    def _store(self, rows: DataFrame) -> None:
+        """Deal the rows out by their key's hash, so that the blocks do not depend on how they came."""
+        unbinned = pack(rows.repartition(self.n_partitions, "lots").sortWithinPartitions("lots")).persist()
+        try:
+            typical_label, edges = measure(unbinned, self.n_partitions, self.bins)
+            self.scale = float(f"{typical_label:.2g}") or 1.0
+            self.edges = [np.unique(limits) for limits in edges.astype(np.float32)]
+            self._blocks = checkpoint(with_bins(unbinned, self.edges))
+        finally:
+            unbinned.unpersist()
 
     def fit(self, *settings: Settings) -> list[QuantileModel]:
         """Fit one model per settings, all on the same passes."""

@@ -1,8 +1,4 @@
-"""The distribution of single receipt weights at an anchor: quantiles, shape, trend and lags.
-
-With ``include_anchor`` a receipt at the very anchor counts as history. Samples that are anchored
-on a receipt turn it off, because that receipt is what they start from.
-"""
+"""The distribution of single receipt weights up to an anchor: quantiles, shape, trend and lags."""
 
 from __future__ import annotations
 
@@ -10,21 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from supplycast.features.history import SPAN_DAYS, WeightHistory, unless_constant, weight_moments, whole_history
+from supplycast.features.history import SPAN_DAYS, WeightHistory, receipt_cells, weight_moments, whole_history
 from supplycast.functions.columns import array_of, named, with_columns, zero_filled
 from supplycast.functions.numbers import sample_kurtosis, sample_skew, sample_std
 from supplycast.functions.times import whole_days
-from supplycast.operators.point_in_time import (
-    BEFORE,
-    UP_TO,
-    aggregate_around,
-    attach,
-    days_between,
-    last_days,
-    over,
-)
+from supplycast.operators.partitioning import spread
+from supplycast.operators.point_in_time import UP_TO, aggregate_around, days_between, last_days, over, side_by_side
 from supplycast.operators.ranking import with_position
-from supplycast.operators.span_quantiles import quantiles_around
 
 HISTORY_PERCENTILES = (5, 10, 15, 20, 25, 30, 50, 75, 90)
 TRAILING_DAYS = (7, 14, 30, 60, 90, 180, 365)
@@ -50,68 +38,68 @@ def in_arrival_order(receipts: DataFrame) -> DataFrame:
     return with_position(receipts.select("rm_id", *ARRIVAL_ORDER), ARRIVAL_ORDER, by=["rm_id"])
 
 
-def weight_shape(history: WeightHistory, anchors: DataFrame, include_anchor: bool = True) -> DataFrame:
-    """Exact percentiles, moments and cadence of all earlier receipts; 0 where undefined."""
-    span = UP_TO if include_anchor else BEFORE
-    percentiles = {f"hist_p{percent}": (span, percent / 100) for percent in HISTORY_PERCENTILES}
+def weight_shape(history: WeightHistory, anchors: DataFrame) -> DataFrame:
+    """Exact percentiles, moments and cadence of all receipts up to each anchor; 0 where undefined."""
+    percentiles = {f"hist_p{percent}": (UP_TO, percent / 100) for percent in HISTORY_PERCENTILES}
     features = {
         "has_history": "CAST(n_receipts > 0 AS INT)",
         "total_deliveries": "n_receipts",
         **{name: name for name in percentiles},
         "hist_mean": "try_divide(weight, n_weights)",
-        "hist_std": unless_constant(sample_std("n_weights", "s1", "s2")),
+        "hist_std": sample_std("n_weights", "s1", "s2"),
         "hist_cv": "try_divide(hist_std, hist_mean + 1)",
-        "hist_skew": unless_constant(sample_skew("n_weights", "s1", "s2", "s3")),
-        "hist_kurt": unless_constant(sample_kurtosis("n_weights", "s1", "s2", "s3", "s4")),
+        "hist_skew": sample_skew("n_weights", "s1", "s2", "s3"),
+        "hist_kurt": sample_kurtosis("n_weights", "s1", "s2", "s3", "s4"),
         "delivery_frequency": f"CASE WHEN n_receipts > 1 THEN n_receipts / greatest({SPAN_DAYS}, 1) END",
         "avg_days_between": f"if(n_receipts = 1, {NO_GAP_KNOWN}, {SPAN_DAYS} / (n_receipts - 1))",
-        "days_since_last": whole_days("last_tick", "anchor"),
+        # The extra tick lets an anchor just before an instant count from that instant.
+        "days_since_last": whole_days("last_tick", "anchor + 1"),
         "recency_score": "has_history / (1 + days_since_last / 30)",
     }
-    totals = attach(whole_history(history, anchors, span), quantiles_around(anchors, history.points, percentiles))
+    totals = side_by_side(whole_history(history, anchors, UP_TO), history.points.quantiles_around(anchors, percentiles))
     return totals.select("rm_id", "anchor", *named(zero_filled(features)))
 
 
-def trailing_weights(
-    history: WeightHistory, anchors: DataFrame, include_anchor: bool = True, lookbacks: Sequence[int] = TRAILING_DAYS
-) -> DataFrame:
-    """``roll_<figure>_<days>d`` for each of the trailing figures and look-backs; 0 where undefined.
+def trailing_weights(history: WeightHistory, anchors: DataFrame, lookbacks: Sequence[int] = TRAILING_DAYS) -> DataFrame:
+    """``roll_<figure>_<days>d`` over look-backs with both ends included; 0 where undefined.
 
     The history must come from receipts :func:`in_arrival_order`, since the trend is per receipt.
     """
     # Sums are taken relative to the latest weights and position, which lie in every look-back.
-    latest = over(UP_TO if include_anchor else BEFORE, pivot="last(mean, true)", seen="sum(n_receipts)")
+    latest = over(UP_TO, pivot="last(mean, true)", seen="sum(n_receipts)")
     sums = weight_moments(2) | {"moment": "sum(tilt + n_weights * (centre - seen) * (mean - pivot))"}
 
     aggregates, percentiles, features = {}, {}, {}
     for days in lookbacks:
-        span, suffix = last_days(days, "both" if include_anchor else "left"), f"_{days}d"
+        span, suffix = last_days(days, "both"), f"_{days}d"
         aggregates |= over(span, **{name + suffix: sql for name, sql in sums.items()})
         percentiles |= {f"p{percent}{suffix}": (span, percent / 100) for percent in TRAILING_PERCENTILES}
         n, s1 = f"n_weights{suffix}", f"s1{suffix}"
-        slope = f"(moment{suffix} + {s1} * ({n} + 1) / 2) * 12 / {n} / ({n} - 1) / ({n} + 1)"
+        slope = f"(12 * moment{suffix} + 6 * {s1} * ({n} + 1D)) / ({n} * ({n} - 1D) * ({n} + 1D))"
         figures = {
             "mean": f"try_divide(weight{suffix}, {n})",
-            "std": unless_constant(sample_std(n, s1, f"s2{suffix}"), suffix),
+            "std": sample_std(n, s1, f"s2{suffix}"),
             **{f"p{percent}": f"p{percent}{suffix}" for percent in TRAILING_PERCENTILES},
             "count": f"n_receipts{suffix}",
             "sum": f"weight{suffix}",
             "daily_rate": f"weight{suffix} / {days}",
-            "trend": unless_constant(f"CASE WHEN {n} > 2 AND {n} = n_receipts{suffix} THEN {slope} END", suffix),
+            "trend": f"CASE WHEN {n} > 2 AND {n} = n_receipts{suffix} THEN {slope} END",
         }
         features |= {f"roll_{figure}{suffix}": sql for figure, sql in figures.items()}
 
-    totals = aggregate_around(aggregate_around(anchors, history.cells, latest), history.cells, aggregates)
-    totals = attach(totals, quantiles_around(anchors, history.points, percentiles))
+    pivots = spread(aggregate_around(anchors, history.cells, latest), "rm_id")
+    totals = side_by_side(aggregate_around(pivots, history.cells, aggregates), history.points.quantiles_around(anchors, percentiles))
     return totals.select("rm_id", "anchor", *named(zero_filled(features)))
 
 
-def lagged_weights(history: WeightHistory, anchors: DataFrame) -> DataFrame:
+def lagged_weights(receipts: DataFrame, anchors: DataFrame) -> DataFrame:
     """The weight of the one latest receipt as of each lag; 0 without one, or if its weight is unknown."""
-    receipt = f"struct({', '.join(ARRIVAL_ORDER)})"
-    latest = history.receipts.groupBy("rm_id", "cell").agg(*named(latest=f"max({receipt})"))
-    cells = latest.selectExpr("rm_id", "cell AS tick", "coalesce(latest.net_weight, 0) AS weight")
-    lags = {f"lag_{days}d_weight": (days_between(None, -days), "last(weight, true)") for days in LAG_DAYS}
+    if "position" in receipts.columns:
+        latest = "max_by(net_weight, position)"
+    else:
+        latest = f"max(struct({', '.join(ARRIVAL_ORDER)})).net_weight"
+    cells = receipt_cells(receipts, latest=f"coalesce({latest}, 0)")
+    lags = {f"lag_{days}d_weight": (days_between(None, -days), "last(latest, true)") for days in LAG_DAYS}
     return with_columns(aggregate_around(anchors, cells, lags), zero_filled(list(lags)))
 
 

@@ -3,28 +3,28 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from supplycast.functions.columns import named, with_columns, zero_filled
 from supplycast.functions.numbers import sample_std
 from supplycast.functions.times import midnight, tick_of, whole_days
+from supplycast.operators.concurrency import concurrently
 from supplycast.operators.point_in_time import (
     BEFORE,
     UP_TO,
     Span,
     aggregate_around,
     aggregate_at,
-    attach,
     cell_tick,
     days_between,
     last_days,
     over,
+    side_by_side,
 )
 from supplycast.operators.quantiles import exact_quantiles
 from supplycast.operators.receipts import TOTAL_WEIGHT
-from supplycast.operators.span_quantiles import quantiles_around, store_points
+from supplycast.operators.span_quantiles import Points
 from supplycast.sources.storage import materialize
 
 ACTIVITY_DAYS = (30, 90, 365)
@@ -37,73 +37,68 @@ NEVER_DELIVERED = 9999
 SPAN_DAYS = whole_days("first_tick", "last_tick")
 
 
+def cell_of(receipts: DataFrame) -> str:
+    """The cell of a receipt. Unless a ``cell`` column says otherwise, time is cut at midnights."""
+    return "cell" if "cell" in receipts.columns else cell_tick()
+
+
 def receipt_cells(receipts: DataFrame, **extra_aggregates: str) -> DataFrame:
-    """Count and sum receipts per cell. Without a ``cell`` column, time is cut at midnights."""
-    cells = receipts.groupBy("rm_id", *named(cell="cell" if "cell" in receipts.columns else cell_tick()))
+    """Count and sum receipts per cell."""
     totals = named(
         n_receipts="count(*)", weight=TOTAL_WEIGHT, first_tick="min(tick)", last_tick="max(tick)", **extra_aggregates
     )
-    return cells.agg(*totals).withColumnRenamed("cell", "tick")
+    return receipts.groupBy("rm_id", *named(cell=cell_of(receipts))).agg(*totals).withColumnRenamed("cell", "tick")
 
 
 class WeightHistory:
-    """Receipts boiled down once to what statistics of single receipt weights need at any anchor."""
+    """Receipts boiled down once to what statistics of single receipt weights need at any anchor.
 
-    def __init__(self, receipts: DataFrame) -> None:
-        self.receipts = receipts if "cell" in receipts.columns else with_columns(receipts, cell=cell_tick())
+    ``cells`` hold their weights' extremes, mean, and summed powers of deviations from that mean; and,
+    if the receipts have a ``position``, its mean and its co-moment with the weight. ``points`` are
+    the distinct weights of each cell.
+    """
 
-    @cached_property
-    def cells(self) -> DataFrame:
-        """Cells with their weights' extremes, mean, and summed powers of deviations from that mean.
-
-        If the receipts have a ``position``, also its mean and its co-moment with the weight.
-        """
+    def __init__(self, receipts: DataFrame) -> None:
         count, variance = "count(net_weight)", "var_pop(net_weight)"
         moments = {
             "n_weights": count,
             "lightest": "min(net_weight)",
             "heaviest": "max(net_weight)",
-            "mean": "avg(net_weight)",
+            # Exact for equal weights, so that they show no spread at all.
+            "mean": "if(min(net_weight) = max(net_weight), min(net_weight), avg(net_weight))",
             "m2": f"{count} * {variance}",
             "m3": f"{count} * coalesce(skewness(net_weight), 0) * pow({variance}, 1.5)",
             "m4": f"{count} * coalesce(kurtosis(net_weight) + 3, 0) * pow({variance}, 2)",
         }
-        if "position" in self.receipts.columns:
+        if "position" in receipts.columns:
             moments |= {"centre": "avg(position)", "tilt": f"{count} * covar_pop(position, net_weight)"}
-        return materialize(receipt_cells(self.receipts, **moments))
-
-    @cached_property
-    def points(self) -> DataFrame:
-        """The distinct weights of each cell."""
-        return store_points(self.receipts, tick="cell", value="net_weight")
+        self.receipts = receipts
+        self.cells, self.points = concurrently(
+            receipts.sparkSession,
+            lambda: materialize(receipt_cells(receipts, **moments)),
+            lambda: Points(receipts, tick=cell_of(receipts), value="net_weight"),
+        )
 
 
 def weight_moments(highest_power: int) -> dict[str, str]:
-    """Aggregates that merge cells into counts, extremes and sums of powers of ``weight - pivot``."""
+    """Aggregates that merge cells into counts and sums of powers of ``weight - pivot``."""
     gap = "(mean - pivot)"
     powers = (
         f"n_weights * {gap}",
         f"m2 + n_weights * {gap} * {gap}",
-        f"m3 + 3 * {gap} * m2 + n_weights * pow({gap}, 3)",
-        f"m4 + 4 * {gap} * m3 + 6 * {gap} * {gap} * m2 + n_weights * pow({gap}, 4)",
+        f"m3 + 3 * {gap} * m2 + n_weights * {gap} * {gap} * {gap}",
+        f"m4 + 4 * {gap} * m3 + 6 * {gap} * {gap} * m2 + n_weights * {gap} * {gap} * {gap} * {gap}",
     )
     return {
         "n_receipts": "sum(n_receipts)",
         "n_weights": "sum(n_weights)",
         "weight": "sum(weight)",
-        "lightest": "min(lightest)",
-        "heaviest": "max(heaviest)",
         **{f"s{power}": f"sum({sql})" for power, sql in enumerate(powers[:highest_power], 1)},
     }
 
 
-def unless_constant(statistic: str, suffix: str = "") -> str:
-    """A measure of spread or shape, or null where all weights are equal and only rounding would show."""
-    return f"CASE WHEN lightest{suffix} < heaviest{suffix} THEN {statistic} END"
-
-
 def whole_history(history: WeightHistory, anchors: DataFrame, span: Span) -> DataFrame:
-    """The :func:`weight_moments` of all receipts in ``span``, their time range and number of days."""
+    """The :func:`weight_moments` of all receipts in ``span``, their extremes, time range and number of days."""
     in_time = "OVER (PARTITION BY rm_id ORDER BY tick)"
     cells = with_columns(
         history.cells,
@@ -111,13 +106,14 @@ def whole_history(history: WeightHistory, anchors: DataFrame, span: Span) -> Dat
         opens_day=f"coalesce(lag(tick) {in_time} < {midnight('tick')}, true)",
     )
     times = {"first_tick": "min(first_tick)", "last_tick": "max(last_tick)", "n_days": "count_if(opens_day)"}
-    return aggregate_around(anchors, cells, over(span, **weight_moments(4), **times))
+    extremes = {"lightest": "min(lightest)", "heaviest": "max(heaviest)"}
+    return aggregate_around(anchors, cells, over(span, **weight_moments(4), **extremes, **times))
 
 
 def weight_stats(history: WeightHistory, anchors: DataFrame) -> DataFrame:
     """Weight statistics, recency and cadence of the receipts strictly before each anchor."""
-    median = quantiles_around(anchors, history.points, {"median": (BEFORE, 0.5)})
-    mean, std = "try_divide(weight, n_weights)", unless_constant(sample_std("n_weights", "s1", "s2"))
+    median = history.points.quantiles_around(anchors, {"median": (BEFORE, 0.5)})
+    mean, std = "try_divide(weight, n_weights)", sample_std("n_weights", "s1", "s2")
     features = {
         "n_receipts": "n_receipts",
         "days_since_last_delivery": f"coalesce({whole_days('last_tick', 'anchor')}, {NEVER_DELIVERED})",
@@ -129,7 +125,7 @@ def weight_stats(history: WeightHistory, anchors: DataFrame) -> DataFrame:
         "cv_weight": f"try_divide({std}, {mean} + 1e-6)",
         "avg_days_between_deliveries": f"CASE WHEN n_receipts > 1 THEN ({SPAN_DAYS} + 1) / n_days END",
     }
-    totals = attach(whole_history(history, anchors, BEFORE), median)
+    totals = side_by_side(whole_history(history, anchors, BEFORE), median)
     return totals.select("rm_id", "anchor", *named(zero_filled(features)))
 
 

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from supplycast.functions.columns import evaluated_once, named, with_columns
 from supplycast.functions.times import time_tick
 from supplycast.operators.encoding import most_frequent
+from supplycast.operators.partitioning import look_up
 
 
 def dated_orders(orders: DataFrame, with_creation: bool = False) -> DataFrame:
@@ -21,7 +21,8 @@ def dated_orders(orders: DataFrame, with_creation: bool = False) -> DataFrame:
 def by_modal_material(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     """Give each order the material its product was most often received as; others drop out."""
     counts = receipts.where("product_id IS NOT NULL").groupBy("product_id", "rm_id").count()
-    return orders.join(counts.groupBy("product_id").agg(*named(rm_id=most_frequent("rm_id"))), "product_id")
+    usual = counts.groupBy("product_id").agg(*named(rm_id=most_frequent("rm_id")))
+    return look_up(orders, usual, ["product_id"], "inner")
 
 
 def by_product_version(orders: DataFrame, materials: DataFrame) -> DataFrame:
@@ -29,10 +30,9 @@ def by_product_version(orders: DataFrame, materials: DataFrame) -> DataFrame:
 
     A null product or version matches a null in the catalogue.
     """
-    listed = materials.where("rm_id IS NOT NULL")
-    links = listed.selectExpr("product_id AS _product", "product_version AS _version", "rm_id").distinct()
-    matched = orders.join(links, F.expr("product_id <=> _product AND product_version <=> _version"))
-    return matched.drop("_product", "_version")
+    version = named(_version="struct(product_id, product_version)")
+    links = materials.where("rm_id IS NOT NULL").select(*version, "rm_id").distinct()
+    return look_up(orders.select("*", *version), links, ["_version"], "inner").drop("_version")
 
 
 def by_any_product(orders: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ from supplycast.functions.columns import double
 
 def whole_number(value: str) -> str:
     """An id as a long. ``123.0`` is 123; text and fractions are null. No digit is lost."""
-    number = f"try_cast({value} AS DECIMAL(38, 18))"
-    return f"CASE WHEN {number} = floor({number}) THEN try_cast({number} AS BIGINT) END"
+    text, number = f"CAST({value} AS STRING)", f"try_cast({value} AS DECIMAL(38, 18))"
+    # The usual spellings are settled without the much slower decimal.
+    plain = f"try_cast(if(endswith({text}, '.0'), left({text}, length({text}) - 2), {text}) AS BIGINT)"
+    return f"coalesce({plain}, CASE WHEN {number} = floor({number}) THEN try_cast({number} AS BIGINT) END)"
 
 
 def is_finite(value: str) -> str:

@@ -1,7 +1,8 @@
 """UTC times and the ticks that range logic runs on.
 
 Times are ``timestamp_ntz`` values holding UTC, so the session's time zone never matters.
-A *tick* is such a time as whole seconds since 1970, the resolution of the exports.
+A *tick* is such a time as milliseconds since 1970. Times count in whole seconds, as exported, so
+one tick before or after an instant lies strictly between it and any other.
 """
 
 from __future__ import annotations
@@ -9,25 +10,43 @@ from __future__ import annotations
 import calendar
 from datetime import date
 
-DAY = 86_400
+SECOND = 1_000
+DAY = 86_400 * SECOND
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
-# How the exports write a time: yyyy-MM-dd HH:mm:ss +HH:MM.
-_TIME_TEXT = r"^\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d [+-]\d\d:\d\d\z"
+# How the exports write a time. 0 stands for a digit, and the offset may be negative.
+_TIME_FORM = "0000-00-00 00:00:00 +00:00"
 
 
 def utc_time(text: str) -> str:
-    """The UTC instant of exported time text; null for any other form and for impossible dates."""
-    written = f"try_cast(substr({text}, 1, 19) AS TIMESTAMP_NTZ)"
-    offset = f"(try_cast('1970-01-01 ' || substr({text}, 22) AS TIMESTAMP_NTZ) - {_EPOCH})"
-    sign = f"if(contains({text}, '+'), 1, -1)"
-    return f"CASE WHEN {text} RLIKE r'{_TIME_TEXT}' THEN {written} - {offset} * {sign} END"
+    """The UTC instant of exported time text; null for any other form and for impossible dates.
+
+    Every scan of an export pays for this, so the form is checked byte by byte, which is cheaper
+    than a regular expression. The two casts check all digits except their last.
+    """
+    raw = f"CAST({text} AS BINARY)"
+
+    def byte(place: int) -> str:
+        return f"substr({raw}, {place}, 1)"
+
+    def literal(character: str) -> str:
+        return f"X'{character.encode().hex()}'"
+
+    checks = [
+        f"octet_length({text}) = {len(_TIME_FORM)}",
+        *(f"{byte(place)} = {literal(mark)}" for place, mark in enumerate(_TIME_FORM, 1) if mark not in "0+"),
+        *(f"{byte(place)} BETWEEN {literal('0')} AND {literal('9')}" for place in (19, 26)),
+    ]
+    written = f"try_cast(CAST(substr({raw}, 1, 19) AS STRING) AS TIMESTAMP_NTZ)"
+    offset = f"(try_cast('1970-01-01 ' || CAST(substr({raw}, 22) AS STRING) AS TIMESTAMP_NTZ) - {_EPOCH})"
+    sign = f"CASE {byte(21)} WHEN {literal('+')} THEN 1 WHEN {literal('-')} THEN -1 END"
+    return f"CASE WHEN {' AND '.join(checks)} THEN {written} - {offset} * {sign} END"
 
 
 def time_tick(time: str) -> str:
     """The tick of a UTC time."""
-    return f"CAST({time} - {_EPOCH} AS BIGINT)"
+    return f"(CAST({time} - {_EPOCH} AS BIGINT) * {SECOND})"
 
 
 def date_tick(day: str) -> str:
@@ -37,12 +56,12 @@ def date_tick(day: str) -> str:
 
 def tick_of(moment: date) -> int:
     """The tick of a Python date (at midnight) or of a naive UTC datetime."""
-    return calendar.timegm(moment.timetuple())
+    return calendar.timegm(moment.timetuple()) * SECOND
 
 
 def time_at(tick: str) -> str:
     """The UTC time of a tick."""
-    return f"({_EPOCH} + INTERVAL '1' SECOND * ({tick}))"
+    return f"({_EPOCH} + INTERVAL '1' SECOND * (({tick}) DIV {SECOND}))"
 
 
 def date_at(tick: str) -> str:

@@ -21,9 +21,11 @@ from supplycast.features.history import WeightHistory
 from supplycast.features.order_book import orders_within_horizon
 from supplycast.functions.calendar import calendar_parts, cycle
 from supplycast.functions.columns import named, with_columns
-from supplycast.functions.times import DAY, date_at, date_tick, time_tick
-from supplycast.operators.point_in_time import anchors_of, attach, with_cells
-from supplycast.operators.samples import EVENT_SAMPLES, draw_event_samples
+from supplycast.functions.times import DAY, date_at, date_tick
+from supplycast.operators.concurrency import concurrently
+from supplycast.operators.partitioning import look_up
+from supplycast.operators.point_in_time import anchors_of, attach, side_by_side, with_cells
+from supplycast.operators.samples import EVENT_LABEL_ENDS, EVENT_SAMPLES, draw_event_anchors, with_event_targets
 from supplycast.sources.storage import materialize
 from supplycast.sources.tables import Inputs
 
@@ -60,8 +62,10 @@ INTERACTIONS = {
     "acceleration": "momentum_30_60 - momentum_60_90",
 }
 
-# Everything here is 0 for a material without history.
-_HISTORY_FEATURES = (
+# All but the first two are 0 for a material without history.
+DISTRIBUTION_FEATURES = (
+    "rm_id",
+    "forecast_horizon_days",
     "has_history",
     "total_deliveries",
     *PERCENTILE_FEATURES,
@@ -72,7 +76,6 @@ _HISTORY_FEATURES = (
     *ORDER_FEATURES,
     *INTERACTIONS,
 )
-DISTRIBUTION_FEATURES = ("rm_id", "forecast_horizon_days", *_HISTORY_FEATURES)
 
 # The share of the ordered quantity that a cautious planner counts on.
 ORDER_DISCOUNT = 0.7
@@ -90,50 +93,66 @@ LOW_QUANTILE_FEATURES = (
 )
 
 
-def _with_features(inputs: Inputs, history: WeightHistory, rows: DataFrame, include_anchor: bool) -> DataFrame:
-    """Add the features to rows with ``rm_id``, ``anchor`` and ``forecast_horizon_days``."""
-    anchors = anchors_of(rows)
-    known = attach(
-        weight_shape(history, anchors, include_anchor),
-        trailing_weights(history, anchors, include_anchor),
-        lagged_weights(history, anchors),
+def _task_rows(inputs: Inputs) -> DataFrame:
+    """A task starts at midnight, and a receipt at that very instant is part of its history."""
+    return inputs.tasks.select(
+        *named(row_kind="'task'", row_id="id", rm_id="rm_id"),
+        *named(start=date_tick("forecast_start_date"), anchor="start"),
+        *named(forecast_horizon_days="CAST(datediff(forecast_end_date, forecast_start_date) AS BIGINT)"),
     )
-    ranged = with_columns(rows, horizon_end=f"anchor + forecast_horizon_days * {DAY}", end_date=date_at("horizon_end"))
-    due = orders_within_horizon(inputs.orders, inputs.materials, anchors_of(ranged, "horizon_end"))
-    matrix = attach(ranged.join(due, ["rm_id", "anchor", "horizon_end"], "left"), known)
-    return with_columns(matrix, END_CALENDAR | INTERACTIONS).select(
-        *rows.columns,
-        *named({name: f"if(has_history = 1, {name}, 0)" for name in _HISTORY_FEATURES}),
-        *named(future_orders_discounted=f"has_history * future_orders_qty * {ORDER_DISCOUNT}"),
+
+
+def _sample_rows(drawn: DataFrame) -> DataFrame:
+    """A sample starts with its anchor receipt, and its history ends just before."""
+    return drawn.select(
+        *named(row_kind="'train'", row_id="sample_id", rm_id="rm_id"),
+        *named(start="anchor", anchor="anchor - 1", forecast_horizon_days="horizon_days"),
     )
 
 
-def distribution_task_matrix(inputs: Inputs, history: WeightHistory | None = None) -> DataFrame:
-    """The features of every task, taken at the midnight on which it starts."""
-    tasks = inputs.tasks.select(
-        "id",
-        "rm_id",
-        *named(
-            anchor=date_tick("forecast_start_date"),
-            forecast_horizon_days="CAST(datediff(forecast_end_date, forecast_start_date) AS BIGINT)",
-        ),
+def _lookbacks(features: Sequence[str]) -> list[int]:
+    return [days for days in TRAILING_DAYS if f"roll_count_{days}d" in features]
+
+
+def _with_orders_and_lags(inputs: Inputs, receipts: DataFrame, rows: DataFrame, with_lags: bool) -> DataFrame:
+    rows = with_columns(rows, horizon_end=f"start + forecast_horizon_days * {DAY}", end_date=date_at("horizon_end"))
+    horizons = rows.selectExpr("rm_id", "start AS anchor", "horizon_end")
+    block = orders_within_horizon(inputs.orders, inputs.materials, anchors_of(horizons, "horizon_end"))
+    if with_lags:
+        block = block.join(lagged_weights(receipts, anchors_of(horizons)), ["rm_id", "anchor"], "left")
+    return look_up(rows, block.withColumnRenamed("anchor", "start"), ["rm_id", "start", "horizon_end"])
+
+
+def _with_features(inputs: Inputs, history: WeightHistory, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the given features. History ends on a row's ``anchor``; horizon and lags count from its ``start``."""
+    anchors = anchors_of(rows)
+    matrix, shape, trailing = concurrently(
+        inputs.spark,
+        lambda: materialize(_with_orders_and_lags(inputs, history.receipts, rows, LAG_FEATURES[0] in features)),
+        lambda: materialize(weight_shape(history, anchors)),
+        lambda: materialize(trailing_weights(history, anchors, _lookbacks(features))),
     )
-    history = history or WeightHistory(in_arrival_order(inputs.receipts))
-    return _with_features(inputs, history, tasks, include_anchor=True)
+    derived = END_CALENDAR | INTERACTIONS | {"future_orders_discounted": f"future_orders_qty * {ORDER_DISCOUNT}"}
+    zeroed = {name: f"if(has_history = 1, {name}, 0)" for name in features if name not in rows.columns}
+    return with_columns(attach(matrix, side_by_side(shape, trailing)), derived).select(*rows.columns, *named(zeroed))
 
 
-def distribution_matrices(
-    inputs: Inputs, features: Sequence[str], n_samples: int = EVENT_SAMPLES, seed: int = SEED
-) -> tuple[DataFrame, DataFrame]:
-    """Labelled samples anchored on receipts, and the tasks, both with their features."""
+def task_matrix(inputs: Inputs) -> DataFrame:
+    """The tasks with all distribution features."""
+    history = WeightHistory(in_arrival_order(inputs.receipts))
+    return _with_features(inputs, history, _task_rows(inputs), DISTRIBUTION_FEATURES)
+
+
+def event_matrix(inputs: Inputs, features: Sequence[str], n_samples: int = EVENT_SAMPLES, seed: int = SEED) -> DataFrame:
+    """Labelled samples anchored on receipts, and the tasks, with one of the two feature lists."""
     receipts = in_arrival_order(inputs.receipts)
-    drawn = draw_event_samples(receipts, n_samples, seed=seed)
-    samples = materialize(
-        drawn.select(
-            "sample_id", "rm_id", "target", *named(anchor=time_tick("anchor_time"), forecast_horizon_days="horizon_days")
-        )
-    )
-    ends = [f"anchor - {days * DAY}" for days in sorted({0, *TRAILING_DAYS, *LAG_DAYS})]
-    history = WeightHistory(materialize(with_cells(receipts, samples, ends)))
-    labelled = _with_features(inputs, history, samples, include_anchor=False).select("sample_id", "anchor", "target", *features)
-    return materialize(labelled), materialize(distribution_task_matrix(inputs, history).select("id", *features))
+    drawn = draw_event_anchors(receipts, n_samples, seed=seed)
+    ends = [
+        *EVENT_LABEL_ENDS,
+        *(f"anchor - 1 - {days * DAY}" for days in (0, *_lookbacks(features))),
+        *(f"anchor - {days * DAY}" for days, name in zip(LAG_DAYS, LAG_FEATURES) if name in features),
+    ]
+    history = WeightHistory(materialize(with_cells(receipts, drawn, ends).select("rm_id", "tick", "cell", "position", "net_weight")))
+    matrix = _with_features(inputs, history, _sample_rows(drawn).union(_task_rows(inputs)), features)
+    labels = with_event_targets(drawn, history.cells).select(*named(row_kind="'train'", row_id="sample_id"), "target")
+    return matrix.join(labels, ["row_kind", "row_id"], "left")

@@ -12,6 +12,7 @@ from supplycast.functions.calendar import HORIZON_DAYS
 from supplycast.functions.columns import double, named, with_columns, zero_filled
 from supplycast.functions.numbers import floored
 from supplycast.functions.times import tick_of
+from supplycast.operators.partitioning import look_up
 from supplycast.operators.point_in_time import UP_TO, aggregate_around, aggregate_at, last_days, over
 from supplycast.operators.receipts import TOTAL_WEIGHT
 
@@ -84,6 +85,6 @@ def rate_forecast(horizon_days: str | int) -> str:
 
 def forecast_tasks(tasks: DataFrame, rates: DataFrame) -> DataFrame:
     """One forecast per task from its material's rates."""
-    return tasks.join(rates, "rm_id", "left").select(
+    return look_up(tasks, rates, ["rm_id"]).select(
         "id", "rm_id", *named(horizon_days=HORIZON_DAYS, predicted_weight=rate_forecast(HORIZON_DAYS))
     )

@@ -15,6 +15,7 @@ from supplycast.defaults import QUANTILE
 from supplycast.functions.columns import double, named, with_columns
 from supplycast.functions.loss import pinball_loss
 from supplycast.functions.numbers import clipped
+from supplycast.operators.partitioning import look_up
 
 FACTOR_RANGE = (0.5, 1.0)
 _STEPS_PER_UNIT = 10_000
@@ -34,7 +35,7 @@ def best_factors(outcomes: DataFrame, factor_range: tuple[float, float] = FACTOR
     ratio = clipped("try_divide(target, forecast)", *factor_range)
     steps = with_columns(outcomes, step=f"rint({ratio} * {_STEPS_PER_UNIT})")
     highest = factor_range[1]
-    scores = outcomes.join(_weighted_quantile(steps, ["rm_id"], highest), "rm_id").groupBy("rm_id").agg(
+    scores = look_up(outcomes, _weighted_quantile(steps, ["rm_id"], highest), ["rm_id"]).groupBy("rm_id").agg(
         *named(
             n_rows="count(*)",
             unshrunk_loss=f"avg({pinball_loss('target', 'forecast')})",

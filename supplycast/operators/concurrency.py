@@ -1,4 +1,4 @@
-"""Keep the cluster busy with several independent Spark jobs at a time."""
+"""Keeping the cluster busy with several independent Spark jobs at a time."""
 
 from __future__ import annotations
 

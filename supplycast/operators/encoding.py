@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from supplycast.functions.columns import named, with_columns
+from supplycast.operators.partitioning import look_up
 from supplycast.operators.ranking import with_position
 
 
@@ -22,7 +23,7 @@ def with_sorted_codes(rows: DataFrame, known: DataFrame, column: str, code: str)
     """Number the values in ``known`` from 0, sorted as text, and code ``rows``; unseen ones get -1."""
     values = with_columns(known.select(column).dropna().distinct(), _text=f"CAST({column} AS STRING)")
     codes = with_position(values, ["_text"]).selectExpr(column, f"position AS {code}")
-    return rows.join(codes, column, "left").fillna({code: -1})
+    return look_up(rows, codes, [column]).fillna({code: -1})
 
 
 def with_appearance_codes(rows: DataFrame, columns: Sequence[str], order: str, missing: str) -> DataFrame:
@@ -34,7 +35,7 @@ def with_appearance_codes(rows: DataFrame, columns: Sequence[str], order: str, m
     firsts = cells.groupBy("_column", "_value").agg(*named(_first=f"min({order})"))
     codes = with_position(firsts, ["_first"], by=["_column"])
     for column in columns:
-        lookup = codes.where(f"_column = '{column}'").selectExpr("_value", f"position AS {column}_code")
+        numbers = codes.where(f"_column = '{column}'").selectExpr("_value", f"position AS {column}_code")
         keyed = with_columns(rows, _value=column).fillna(missing, ["_value"])
-        rows = keyed.join(lookup, "_value", "left").drop("_value")
+        rows = look_up(keyed, numbers, ["_value"]).drop("_value")
     return rows

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from supplycast.functions.columns import with_columns, zero_filled
 from supplycast.functions.times import DAY, date_tick
+from supplycast.operators.partitioning import look_up
 from supplycast.operators.point_in_time import Span, aggregate_around, over
 
 DATE_RANGE = ["rm_id", "forecast_start_date", "forecast_end_date"]
@@ -22,7 +23,7 @@ def with_range_totals(rows: DataFrame, days: DataFrame, **aggregates: str) -> Da
         reach=f"datediff(forecast_end_date, forecast_start_date) * {DAY}L",
     )
     totals = aggregate_around(ranges, days, over(Span(0, "reach"), **aggregates))
-    joined = rows.join(totals.select(*DATE_RANGE, *aggregates), DATE_RANGE, "left")
+    joined = look_up(rows, totals.select(*DATE_RANGE, *aggregates), DATE_RANGE)
     return with_columns(joined, zero_filled(list(aggregates))).select(*rows.columns, *aggregates)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from supplycast.functions.columns import array_of, named, with_columns
 from supplycast.functions.times import DAY, midnight
+from supplycast.operators.partitioning import look_up, spread
 
 Closed = Literal["both", "left", "right", "neither"]
 
@@ -26,7 +27,7 @@ _MIN_BLOCK = 128 * DAY
 
 @dataclass(frozen=True)
 class Span:
-    """The seconds from ``first`` to ``last`` after an anchor, both included.
+    """The ticks from ``first`` to ``last`` after an anchor, both included.
 
     ``None`` leaves that side unbounded. SQL text gives each anchor row a bound of its own.
     """
@@ -73,18 +74,23 @@ def over(span: Span, **aggregates: str) -> dict[str, tuple[Span, str]]:
 
 def anchors_of(rows: DataFrame, *more: str) -> DataFrame:
     """The distinct anchors of some rows, so that rows sharing one also share its work."""
-    return rows.select("rm_id", "anchor", *more).distinct()
+    return spread(rows.select("rm_id", "anchor", *more).distinct(), "rm_id")
 
 
-def attach(rows: DataFrame, *blocks: DataFrame) -> DataFrame:
-    """Left-join feature blocks that have at most one row per anchor."""
+def side_by_side(anchors: DataFrame, *blocks: DataFrame) -> DataFrame:
+    """Left-join feature blocks onto the first. All have at most one row per anchor."""
     for block in blocks:
-        rows = rows.join(block, ["rm_id", "anchor"], "left")
-    return rows
+        anchors = anchors.join(block, ["rm_id", "anchor"], "left")
+    return anchors
+
+
+def attach(rows: DataFrame, block: DataFrame) -> DataFrame:
+    """Give rows their anchor's features, however many of them share one anchor."""
+    return look_up(rows, block, ["rm_id", "anchor"])
 
 
 def cell_tick(tick: str = "tick", cut: str | None = None) -> str:
-    """The tick of an event's cell: the cut itself for an event on it, else one second later.
+    """The tick of an event's cell: the cut itself for an event on it, else one tick later.
 
     Cuts are midnights unless given. This keeps open and closed ends of a span apart.
     """
@@ -99,7 +105,7 @@ def with_cells(events: DataFrame, anchors: DataFrame, ends: Sequence[str]) -> Da
     """
     cuts = anchors.selectExpr("rm_id", f"explode({array_of(ends)}) AS cut")
     cuts_by_day = cuts.groupBy("rm_id", *named(day=midnight("cut"))).agg(*named(cuts="collect_set(cut)"))
-    joined = with_columns(events, day=midnight("tick")).join(cuts_by_day, ["rm_id", "day"], "left")
+    joined = look_up(with_columns(events, day=midnight("tick")), cuts_by_day, ["rm_id", "day"])
     latest_cut = "coalesce(array_max(filter(cuts, cut -> cut <= tick)), day)"
     return with_columns(joined, cell=cell_tick(cut=latest_cut)).drop("day", "cuts")
 

@@ -28,42 +28,38 @@ BAND_POINTS = 1_000_000
 _Ends = tuple[int | None, int | None]
 
 
-def store_points(rows: DataFrame, tick: str, value: str, copies: str = "1") -> DataFrame:
-    """Count each material's non-null values per cell, as the input of :func:`quantiles_around`.
+class Points:
+    """Each material's non-null values, counted per cell and stored for any number of questions.
 
-    Negative ``copies`` withdraw a value added earlier, which suits spans without a beginning.
+    ``table`` has ``rm_id``, ``tick``, ``value`` and ``copies``. Negative copies withdraw a value that
+    was added earlier, which suits spans without a beginning.
     """
-    values = rows.select("rm_id", *named(tick=tick, value=value, copies=copies)).where("value IS NOT NULL")
-    counted = values.groupBy("rm_id", "tick", "value").agg(*named(copies="sum(copies)"))
-    return materialize(counted.where("copies != 0"))
 
-
-def quantiles_around(
-    anchors: DataFrame,
-    points: DataFrame,
-    quantiles: Mapping[str, tuple[Span, float]],
-    band_points: int = BAND_POINTS,
-) -> DataFrame:
-    """One row per anchor with linearly interpolated quantiles; null where a span has no values."""
-    anchors = anchors.select("rm_id", "anchor")
-
-    spans = list(dict.fromkeys((span.first, span.last) for span, _ in quantiles.values()))
-    wanted = {name: (spans.index((span.first, span.last)), q) for name, (span, q) in quantiles.items()}
-
-    heavy = points.groupBy("rm_id").count().where(f"count > {band_points}")
-    heavy_points = heavy.agg(F.sum("count")).first()[0]
-    if not heavy_points:
-        return _answer(anchors, points, ["rm_id"], spans, wanted)
-
-    def only(frame: DataFrame, how: str) -> DataFrame:
-        return frame.join(heavy, "rm_id", how)
-
-    whole = _answer(only(anchors, "anti"), only(points, "anti"), ["rm_id"], spans, wanted)
-    bands = only(points, "semi").repartitionByRange(heavy_points // band_points + 1, "rm_id", "value")
-    bands = materialize(bands.withColumn("band", F.spark_partition_id()))
-    shares = _answer(_anchors_by_band(anchors, bands, spans), bands, ["rm_id", "band"], spans, wanted)
-    merged = shares.groupBy("rm_id", "anchor").agg(*named({name: f"sum({name})" for name in wanted}))
-    return whole.unionByName(merged)
+    def __init__(self, rows: DataFrame, tick: str, value: str, copies: str = "1") -> None:
+        values = rows.select("rm_id", *named(tick=tick, value=value, copies=copies)).where("value IS NOT NULL")
+        counted = values.groupBy("rm_id", "tick", "value").agg(*named(copies="sum(copies)"))
+        self.table = materialize(counted.where("copies != 0"))
+
+        self._heavy = self.table.groupBy("rm_id").count().where(f"count > {BAND_POINTS}")
+        self._bands = None
+        if heavy_points := self._heavy.agg(F.sum("count")).first()[0]:
+            self._heavy = materialize(self._heavy)
+            bands = self.table.join(self._heavy, "rm_id", "semi")
+            bands = bands.repartitionByRange(heavy_points // BAND_POINTS + 1, "rm_id", "value")
+            self._bands = materialize(bands.withColumn("band", F.spark_partition_id()))
+
+    def quantiles_around(self, anchors: DataFrame, quantiles: Mapping[str, tuple[Span, float]]) -> DataFrame:
+        """One row per anchor with linearly interpolated quantiles; null where a span has no values."""
+        anchors = anchors.select("rm_id", "anchor")
+        spans = list(dict.fromkeys((span.first, span.last) for span, _ in quantiles.values()))
+        wanted = {name: (spans.index((span.first, span.last)), q) for name, (span, q) in quantiles.items()}
+        if self._bands is None:
+            return _answer(anchors, self.table, ["rm_id"], spans, wanted)
+
+        light = (frame.join(self._heavy, "rm_id", "anti") for frame in (anchors, self.table))
+        shares = _answer(_anchors_by_band(anchors, self._bands, spans), self._bands, ["rm_id", "band"], spans, wanted)
+        merged = shares.groupBy("rm_id", "anchor").agg(*named({name: f"sum({name})" for name in wanted}))
+        return _answer(*light, ["rm_id"], spans, wanted).unionByName(merged)
 
 
 def _cogroup(anchors: DataFrame, points: DataFrame, keys: list[str]):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from supplycast.models.evaluation import leaderboard
 from supplycast.models.shrink_search import best_factors
 from supplycast.operators.concurrency import concurrently
 from supplycast.operators.labels import with_actuals
+from supplycast.operators.partitioning import look_up
 from supplycast.operators.receipts import delivery_days
 from supplycast.sources.output import Output, records
 from supplycast.sources.storage import materialize
@@ -32,21 +34,16 @@ def _outcomes(inputs: Inputs) -> DataFrame:
     return with_actuals(inputs.holdout, delivery_days(inputs.receipts))
 
 
-def _publish(output: Output, variants: DataFrame, summary: DataFrame) -> None:
-    concurrently(
-        output.spark,
-        lambda: output.variant_files(variants),
-        lambda: output.report({"variants": sorted(records(summary), key=lambda entry: entry["variant"])}),
-    )
+def _publish(output: Output, variants: DataFrame, summarize: Callable[[], DataFrame]) -> None:
+    _, summary = concurrently(output.spark, lambda: output.variant_files(variants), lambda: records(summarize()))
+    output.report({"variants": sorted(summary, key=lambda entry: entry["variant"])})
 
 
 def blend_shrink_variants(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Blend and shrink the two forecasts under 14 settings, and write a forecast file for each."""
     variants = blending.blend_variants(materialize(_task_forecasts(Inputs(spark, input_dir))))
-    summary = describe(variants, "predicted_weight", by=["variant"]).selectExpr(
-        "variant", "mean_value AS mean", "p50 AS median", "max_value AS maximum", "zero_share"
-    )
-    _publish(Output(spark, output_dir, "blend_shrink_variants"), variants, summary)
+    output = Output(spark, output_dir, "blend_shrink_variants")
+    _publish(output, variants, lambda: describe(variants, "predicted_weight", by=["variant"]))
     return variants.drop("variant")
 
 
@@ -81,10 +78,10 @@ def calibrated_strategy_variants(
         lambda: blending.conformal_offsets(_outcomes(inputs)),
         lambda: shrinking.adaptive_factors(inputs.receivals, inputs.tasks, cutoff),
     )
-    forecasts = materialize(_task_forecasts(inputs).join(factors, "rm_id", "left"))
+    forecasts = materialize(look_up(_task_forecasts(inputs), factors, ["rm_id"]))
     variants = blending.stack_variants(blending.with_calibration(forecasts, offsets), blending.strategy_formulas())
-    summary = variants.groupBy("variant").agg(*named(mean="avg(predicted_weight)"))
-    _publish(Output(spark, output_dir, "calibrated_strategy_variants"), variants, summary)
+    output = Output(spark, output_dir, "calibrated_strategy_variants")
+    _publish(output, variants, lambda: variants.groupBy("variant").agg(*named(mean_value="avg(predicted_weight)")))
     return variants
 
 
@@ -101,8 +98,9 @@ def segment_shrink_variants(
     inputs = Inputs(spark, input_dir)
     segments = shrinking.segment_materials(inputs.receipts, inputs.tasks, cutoff)
     variants = shrinking.policy_variants(materialize(shrinking.with_segment_class(_task_forecasts(inputs), segments)))
-    figures = named(min_factor="min(factor)", max_factor="max(factor)", mean="avg(predicted_weight)")
-    _publish(Output(spark, output_dir, "segment_shrink_variants"), variants, variants.groupBy("variant").agg(*figures))
+    figures = named(min_factor="min(factor)", max_factor="max(factor)", mean_value="avg(predicted_weight)")
+    output = Output(spark, output_dir, "segment_shrink_variants")
+    _publish(output, variants, lambda: variants.groupBy("variant").agg(*figures))
     return variants
 
 

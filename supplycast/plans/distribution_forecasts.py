@@ -12,7 +12,8 @@ from supplycast.boosting.settings import ROUNDS, TENTH, TWENTIETH, ensemble
 from supplycast.defaults import SEED
 from supplycast.functions.columns import named
 from supplycast.functions.numbers import floored
-from supplycast.matrices.distribution import DISTRIBUTION_FEATURES, LOW_QUANTILE_FEATURES, distribution_matrices
+from supplycast.matrices.distribution import DISTRIBUTION_FEATURES, LOW_QUANTILE_FEATURES, event_matrix
+from supplycast.matrices.questions import IS_SAMPLE, task_rows
 from supplycast.models.evaluation import diagnostics
 from supplycast.models.publishing import publish
 from supplycast.operators.samples import EVENT_SAMPLES
@@ -27,17 +28,17 @@ TRAIN_SHARE = 0.75
 def _forecast(
     inputs: Inputs,
     output: Output,
-    matrices: tuple[DataFrame, DataFrame],
+    matrix: DataFrame,
     features: Sequence[str],
     settings: Mapping[str, Settings],
     results: Mapping[str, str],
     files: Mapping[str, str],
 ) -> DataFrame:
     """Fit on the earliest samples, stop on the rest, and publish ``results`` of the raw forecasts."""
-    samples, tasks = matrices
-    samples = split_in_order(samples, ["anchor", "sample_id"], TRAIN_SHARE)
-    models = TrainingSet(samples, features, "sample_id", validation=IS_VALIDATION).fit_named(settings)
-    forecasts = materialize(with_forecasts(tasks, **models).select("id", "rm_id", *named(results)))
+    matrix = materialize(matrix)
+    samples = split_in_order(matrix.where(IS_SAMPLE), ["start", "row_id"], TRAIN_SHARE)
+    models = TrainingSet(samples, features, "row_id", validation=IS_VALIDATION).fit_named(settings)
+    forecasts = materialize(with_forecasts(task_rows(matrix), **models).select("id", "rm_id", *named(results)))
     publish(output, forecasts, inputs.tasks, files)
     validation = records(diagnostics(with_forecasts(samples.where(IS_VALIDATION), **models), "target", results))
     output.report({"validation": validation, "models": {name: model.summary() for name, model in models.items()}})
@@ -57,7 +58,7 @@ def low_quantile_forecast(
     return _forecast(
         inputs,
         Output(spark, output_dir, "low_quantile_forecast"),
-        distribution_matrices(inputs, LOW_QUANTILE_FEATURES, n_samples, seed),
+        event_matrix(inputs, LOW_QUANTILE_FEATURES, n_samples, seed),
         LOW_QUANTILE_FEATURES,
         settings={name: replace(each.stretched(rounds), seed=seed) for name, each in (("q10", TENTH), ("q05", TWENTIETH))},
         results={"predicted_weight": floored("q10"), "half_weight": f"{floored('q10')} / 2", "q05_weight": floored("q05")},
@@ -79,7 +80,7 @@ def distribution_ensemble_forecast(
     return _forecast(
         inputs,
         Output(spark, output_dir, "distribution_ensemble_forecast"),
-        distribution_matrices(inputs, DISTRIBUTION_FEATURES, n_samples, seed),
+        event_matrix(inputs, DISTRIBUTION_FEATURES, n_samples, seed),
         DISTRIBUTION_FEATURES,
         settings=dict(zip(("raw_a", "raw_b"), ensemble(rounds, seed).values())),
         results={"pred_a": first, "pred_b": second, "predicted_weight": f"({first} + {second}) / 2"},

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from supplycast.defaults import CUTOFF
 from supplycast.functions.columns import packed
 from supplycast.matrices import activity, distribution, grid, supply
+from supplycast.matrices.questions import task_rows
 from supplycast.sources.feature_store import save_matrix
 from supplycast.sources.output import Output
 from supplycast.sources.tables import Inputs
@@ -19,9 +20,11 @@ def grid_feature_matrix(
 ) -> DataFrame:
     """Store the 136-column matrix of all tasks as the headed CSV ``task_matrix``, and report its size."""
     output = Output(spark, output_dir, "grid_feature_matrix")
-    stored = save_matrix(output, grid.TASK_MATRIX, grid.GridFeatures(Inputs(spark, input_dir), anchor_date).task_matrix())
-    output.report({"anchor_date": anchor_date, "rows": stored.count(), "columns": len(stored.columns)})
-    return packed(stored, grid.COLUMN_FAMILIES)
+    inputs = Inputs(spark, input_dir)
+    matrix = grid.GridFeatures(inputs, anchor_date).task_matrix()
+    save_matrix(output, grid.TASK_MATRIX, matrix)
+    output.report({"anchor_date": anchor_date, "rows": inputs.tasks.count(), "columns": len(matrix.columns)})
+    return packed(matrix, grid.COLUMN_FAMILIES)
 
 
 def grid_training_matrix(spark: SparkSession, input_dir: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -38,7 +41,7 @@ def activity_feature_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def distribution_feature_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """The 113 distribution, lag, order, calendar and interaction features of every task."""
-    matrix = distribution.distribution_task_matrix(Inputs(spark, input_dir))
+    matrix = task_rows(distribution.task_matrix(Inputs(spark, input_dir)))
     return packed(matrix.select("id", *distribution.DISTRIBUTION_FEATURES), distribution.COLUMN_FAMILIES)
 
 

@@ -8,8 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from supplycast.defaults import SEED
+from supplycast.features.history import receipt_cells
+from supplycast.functions.times import time_at
 from supplycast.operators import samples, splits
 from supplycast.operators.labels import with_range_totals
+from supplycast.operators.point_in_time import with_cells
 from supplycast.operators.ranking import with_position
 from supplycast.operators.receipts import delivery_days
 from supplycast.sources.storage import materialize
@@ -58,7 +61,11 @@ def event_anchored_samples(
 ) -> DataFrame:
     """Labelled samples anchored on receipts in the later half of each material's history."""
     receipts = Inputs(spark, input_dir).receipts.select("rm_id", "tick", "net_weight")
-    return samples.draw_event_samples(with_position(receipts, ["tick"], by=["rm_id"]), n_samples, seed=seed)
+    ordered = with_position(receipts, ["tick"], by=["rm_id"])
+    drawn = samples.draw_event_anchors(ordered, n_samples, seed=seed)
+    labelled = samples.with_event_targets(drawn, receipt_cells(with_cells(ordered, drawn, samples.EVENT_LABEL_ENDS)))
+    anchor_time = f"{time_at('anchor')} AS anchor_time"
+    return labelled.selectExpr("sample_id", "rm_id", "n_receipts", "position", anchor_time, "horizon_days", "target")
 
 
 def chronological_split(spark: SparkSession, input_dir: str, train_share: float = splits.TRAIN_SHARE) -> DataFrame:

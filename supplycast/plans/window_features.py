@@ -76,7 +76,7 @@ def trailing_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
 def asof_lags(spark: SparkSession, input_dir: str) -> DataFrame:
     """The weight of the latest receipt as of six lags before each window's start."""
     inputs = Inputs(spark, input_dir)
-    return _per_window(inputs.windows, _START, partial(lagged_weights, WeightHistory(inputs.receipts)))
+    return _per_window(inputs.windows, _START, partial(lagged_weights, inputs.receipts))
 
 
 def trailing_day_stats(spark: SparkSession, input_dir: str) -> DataFrame:
