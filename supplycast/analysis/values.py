@@ -15,7 +15,8 @@ from supplycast.sources.storage import materialize
 HISTOGRAM_BINS = 50
 
 # Each scale as a rising function of a value. The log scale suits positive values only.
-SCALES = {"linear": "{}", "log": "ln(1 + {})"}
+PLAIN_SCALE = {"linear": "{}"}
+SCALES = {**PLAIN_SCALE, "log": "ln(1 + {})"}
 
 
 def describe(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:

@@ -73,6 +73,14 @@ def blend_variants(forecasts: DataFrame, settings: Sequence[tuple[int, int]] = B
     )
 
 
+def sweep_formulas(weights: Sequence[float], shrinks: Sequence[float]) -> dict[str, str]:
+    """The forecast for every pairing of a weight of model a with a shrink factor."""
+    return {
+        f"blend_{100 * weight:g}_shrink_{100 * shrink:g}".replace(".", "_"): f"{blend(weight)} * {double(shrink)}"
+        for weight, shrink in product(weights, shrinks)
+    }
+
+
 def stack_variants(forecasts: DataFrame, variants: Mapping[str, str]) -> DataFrame:
     """One forecast per task and named formula, floored at 0."""
     columns = forecasts.select("id", *named({name: floored(sql) for name, sql in variants.items()}))

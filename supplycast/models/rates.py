@@ -11,7 +11,7 @@ from supplycast.features.history import SPAN_DAYS
 from supplycast.functions.calendar import HORIZON_DAYS
 from supplycast.functions.columns import double, named, with_columns, zero_filled
 from supplycast.functions.numbers import floored
-from supplycast.functions.times import tick_of
+from supplycast.functions.times import tick_of, whole_days
 from supplycast.operators.partitioning import look_up
 from supplycast.operators.point_in_time import UP_TO, aggregate_around, aggregate_at, last_days, over
 from supplycast.operators.receipts import TOTAL_WEIGHT
@@ -56,26 +56,39 @@ def run_rates_around(cells: DataFrame, anchors: DataFrame) -> DataFrame:
     return _with_run_rate(aggregate_around(anchors, cells, _RUN_RATE_INPUTS))
 
 
-def quantile_rates(receipts: DataFrame, cutoff: date) -> DataFrame:
-    """Per material with history, a low quantile of its delivery days' weights times their frequency.
-
-    The last 90 days are used if their quantile is positive, else all history.
-    """
+def day_size_profile(receipts: DataFrame, cutoff: date) -> DataFrame:
+    """Per material with history, how heavy and how frequent its delivery days are: ever, and of late."""
     anchor = f"{tick_of(cutoff)}L"
     recent = f"sum(coalesce(net_weight, 0)) FILTER (WHERE {last_days(RECENT_DAYS).holds(anchor)})"
     days = receipts.where(UP_TO.holds(anchor)).groupBy("rm_id", "arrival_date")
     days = days.agg(*named(weight=TOTAL_WEIGHT, recent=recent, earliest="min(tick)", latest="max(tick)"))
     # A material has one value per day at most, so the built-in exact percentile is safe here.
-    materials = days.groupBy("rm_id").agg(
-        *named(recent_low=f"percentile(recent, {QUANTILE})", recent_days="count(recent)", recent_weight="sum(recent)"),
-        *named(low=f"percentile(weight, {QUANTILE})", days="count(*)", first_tick="min(earliest)", last_tick="max(latest)"),
-    )
+    figures = {
+        "daily_p20": f"percentile(weight, {QUANTILE})",
+        "daily_p50": "percentile(weight, 0.5)",
+        "daily_mean": "avg(weight)",
+        "n_delivery_days": "count(*)",
+        "delivery_frequency": f"count(*) / ({whole_days('min(earliest)', 'max(latest)')} + 1)",
+        "recent_daily_p20": f"percentile(recent, {QUANTILE})",
+        "recent_frequency": f"count(recent) / {RECENT_DAYS}",
+        "recent_weight": "sum(recent)",
+        "weight_this_year": f"sum(weight) FILTER (WHERE year(arrival_date) = {cutoff.year})",
+    }
+    return days.groupBy("rm_id").agg(*named(zero_filled(figures)))
+
+
+def quantile_rates(receipts: DataFrame, cutoff: date) -> DataFrame:
+    """Per material with history, a light delivery day's weight times the frequency of delivery days.
+
+    The last 90 days are used if that weight is positive there, else all history.
+    """
     rate = (
-        f"CASE WHEN recent_low > 0 THEN recent_low * recent_days / {RECENT_DAYS}"
-        f" WHEN low > 0 THEN low * days / ({SPAN_DAYS} + 1) ELSE 0 END"
+        "CASE WHEN recent_daily_p20 > 0 THEN recent_daily_p20 * recent_frequency"
+        " WHEN daily_p20 > 0 THEN daily_p20 * delivery_frequency ELSE 0 END"
     )
     activity = f"if(recent_weight != 0, 1, {double(QUANTILE_RATE_IDLE)})"
-    return materials.select("rm_id", *named(daily_rate=rate, caution=double(QUANTILE_RATE_CAUTION), activity=activity))
+    rates = named(daily_rate=rate, caution=double(QUANTILE_RATE_CAUTION), activity=activity)
+    return day_size_profile(receipts, cutoff).select("rm_id", *rates)
 
 
 def rate_forecast(horizon_days: str | int) -> str:

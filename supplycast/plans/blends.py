@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplycast.analysis.values import describe
+from supplycast.analysis.values import HISTOGRAM_BINS, PLAIN_SCALE, describe, histograms
 from supplycast.defaults import CUTOFF
 from supplycast.functions.columns import named
 from supplycast.functions.numbers import floored
@@ -34,6 +34,10 @@ def _outcomes(inputs: Inputs) -> DataFrame:
     return with_actuals(inputs.holdout, delivery_days(inputs.receipts))
 
 
+def _means(variants: DataFrame, **more: str) -> DataFrame:
+    return variants.groupBy("variant").agg(*named(more, mean_value="avg(predicted_weight)"))
+
+
 def _publish(output: Output, variants: DataFrame, summarize: Callable[[], DataFrame]) -> None:
     _, summary = concurrently(output.spark, lambda: output.variant_files(variants), lambda: records(summarize()))
     output.report({"variants": sorted(summary, key=lambda entry: entry["variant"])})
@@ -47,6 +51,20 @@ def blend_shrink_variants(spark: SparkSession, input_dir: str, output_dir: str |
     return variants.drop("variant")
 
 
+def shrink_sweep_variants(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    weights: Sequence[float] = (blending.USUAL_WEIGHT,),
+    shrinks: Sequence[float] = (0.96, 0.97, 0.98, 0.99, 0.995, 1.0),
+) -> DataFrame:
+    """Write a forecast file for each of any blend weights and shrink factors, to fine-tune around a good setting."""
+    forecasts = materialize(_task_forecasts(Inputs(spark, input_dir)))
+    variants = blending.stack_variants(forecasts, blending.sweep_formulas(weights, shrinks))
+    _publish(Output(spark, output_dir, "shrink_sweep_variants"), variants, lambda: _means(variants))
+    return variants
+
+
 def blend_by_validation(spark: SparkSession, input_dir: str, favour: float = 0.7) -> DataFrame:
     """Blend the two forecasts in favour of the one with the lower held-out loss."""
     inputs = Inputs(spark, input_dir)
@@ -80,8 +98,7 @@ def calibrated_strategy_variants(
     )
     forecasts = materialize(look_up(_task_forecasts(inputs), factors, ["rm_id"]))
     variants = blending.stack_variants(blending.with_calibration(forecasts, offsets), blending.strategy_formulas())
-    output = Output(spark, output_dir, "calibrated_strategy_variants")
-    _publish(output, variants, lambda: variants.groupBy("variant").agg(*named(mean_value="avg(predicted_weight)")))
+    _publish(Output(spark, output_dir, "calibrated_strategy_variants"), variants, lambda: _means(variants))
     return variants
 
 
@@ -91,6 +108,16 @@ def material_segments(spark: SparkSession, input_dir: str, cutoff: date = CUTOFF
     return shrinking.segment_materials(inputs.receipts, inputs.tasks, cutoff)
 
 
+def segment_summary(spark: SparkSession, input_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The size of each material segment, and the statistics of the measure that it is cut from."""
+    entries = ", ".join(f"'{measure}', {column}, {measure}" for column, (measure, _) in shrinking.THIRDS.items())
+    stacked = f"stack({len(shrinking.THIRDS)}, {entries}) AS (measure, segment, value)"
+    members = material_segments(spark, input_dir, cutoff).selectExpr(stacked).where("segment IS NOT NULL")
+    return describe(members, "value", by=["measure", "segment"]).selectExpr(
+        "measure", "segment", "n_rows AS n_materials", "mean_value", "min_value", "p50 AS median_value", "max_value"
+    )
+
+
 def segment_shrink_variants(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
@@ -98,9 +125,8 @@ def segment_shrink_variants(
     inputs = Inputs(spark, input_dir)
     segments = shrinking.segment_materials(inputs.receipts, inputs.tasks, cutoff)
     variants = shrinking.policy_variants(materialize(shrinking.with_segment_class(_task_forecasts(inputs), segments)))
-    figures = named(min_factor="min(factor)", max_factor="max(factor)", mean_value="avg(predicted_weight)")
     output = Output(spark, output_dir, "segment_shrink_variants")
-    _publish(output, variants, lambda: variants.groupBy("variant").agg(*figures))
+    _publish(output, variants, lambda: _means(variants, min_factor="min(factor)", max_factor="max(factor)"))
     return variants
 
 
@@ -115,6 +141,13 @@ def blend_grid_search(spark: SparkSession, input_dir: str) -> DataFrame:
     return blending.search_blends(_outcomes(Inputs(spark, input_dir)))
 
 
+def residual_histograms(spark: SparkSession, input_dir: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """A histogram per forecaster of outcome minus held-out forecast, as a table to plot."""
+    stacked = "stack(2, 'a', target - pred_a, 'b', target - pred_b) AS (model, residual)"
+    residuals = materialize(_outcomes(Inputs(spark, input_dir)).selectExpr(stacked))
+    return histograms(residuals, "residual", ["model"], bins, PLAIN_SCALE).drop("scale")
+
+
 def model_leaderboard(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rank the two forecasters and three blends by held-out loss, with error diagnostics."""
     outcomes = materialize(_outcomes(Inputs(spark, input_dir)))

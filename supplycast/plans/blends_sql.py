@@ -1,5 +1,6 @@
 """The calibration, blending and shrinking jobs' results in DuckDB SQL."""
 
+from supplycast.plans.scoring_sql import histogram
 from supplycast.plans.tables_sql import CUTOFF, RECEIPTS, SPAN, TASKS, TYPED_RECEIVALS, handed_in, loss, periods, with_actual
 
 _FORECASTS = f"SELECT *, {handed_in('model_a')} AS a, {handed_in('model_b')} AS b FROM ({TASKS}) q"
@@ -13,6 +14,11 @@ BLEND_SHRINK_VARIANTS = f"""
                     unnest([88, 90, 92, 93, 94, 95, 96, 97, 95, 95, 96, 96, 95, 95]) AS shrink_pct
           FROM ({_FORECASTS}))"""
 
+SHRINK_SWEEP_VARIANTS = f"""
+    SELECT 'blend_60_shrink_' || unnest(['96', '97', '98', '99', '99_5', '100']) AS variant, id,
+           greatest(0, (0.6 * a + 0.4 * b) * unnest([0.96, 0.97, 0.98, 0.99, 0.995, 1])) AS predicted_weight
+    FROM ({_FORECASTS})"""
+
 BLEND_BY_VALIDATION = f"""
     SELECT id, loss_a, loss_b, CAST(if(loss_a < loss_b, 0.7, 0.3) AS DOUBLE) AS weight_a,
            greatest(0, weight_a * a + (1 - weight_a) * b) AS predicted_weight
@@ -68,6 +74,14 @@ MATERIAL_SEGMENTS = f"""
               {_thirds('frequency', 'rare', 'regular', 'frequent')} AS frequency_group
     FROM profiles"""
 
+SEGMENT_SUMMARY = f"""
+    SELECT measure, segment, count(*) AS n_materials, avg(x) AS mean_value, min(x) AS min_value,
+           quantile_cont(x, 0.5) AS median_value, max(x) AS max_value
+    FROM (SELECT unnest(['cv', 'frequency']) AS measure, unnest([volatility_group, frequency_group]) AS segment,
+                 unnest([cv, frequency]) AS x
+          FROM ({MATERIAL_SEGMENTS}))
+    WHERE segment IS NOT NULL GROUP BY measure, segment"""
+
 SEGMENT_SHRINK_VARIANTS = f"""
     WITH classified AS (
         SELECT id, 0.6 * a + 0.4 * b AS blend,
@@ -94,6 +108,10 @@ BLEND_GRID_SEARCH = f"""
         FROM forecasts GROUP BY weight_a_pct, shrink_pct)
     SELECT * EXCLUDE (miss), row_number() OVER (ORDER BY miss, loss_rank) = 1 AS is_best_under FROM scores"""
 
+RESIDUAL_HISTOGRAMS = histogram(
+    f"SELECT unnest(['a', 'b']) AS model, actual - unnest([pred_a, pred_b]) AS x FROM ({HOLDOUT_OUTCOMES})", by="model"
+)
+
 MODEL_LEADERBOARD = f"""
     WITH outcomes AS (
         SELECT *, avg({loss('actual', 'pred_a')}) OVER () < avg({loss('actual', 'pred_b')}) OVER () AS a_wins

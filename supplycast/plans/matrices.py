@@ -6,10 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplycast.defaults import CUTOFF
+from supplycast.defaults import CUTOFF, SEED
 from supplycast.functions.columns import packed
+from supplycast.functions.times import time_at
 from supplycast.matrices import activity, distribution, grid, supply
-from supplycast.matrices.questions import task_rows
+from supplycast.matrices.questions import IS_SAMPLE, task_rows
+from supplycast.operators.samples import EVENT_SAMPLES
 from supplycast.sources.feature_store import save_matrix
 from supplycast.sources.output import Output
 from supplycast.sources.tables import Inputs
@@ -39,12 +41,27 @@ def activity_feature_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     return matrix.select("row_kind", "row_id", "rm_id", *activity.ACTIVITY_FEATURES, "target")
 
 
+def basic_training_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The monthly-origin samples with their 20 basic activity features, which need receipts only."""
+    samples = activity.origin_matrix(Inputs(spark, input_dir), basic=True).where(IS_SAMPLE)
+    return samples.select("rm_id", "forecast_start_date", *activity.BASIC_FEATURES, "target")
+
+
 def distribution_feature_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """The 113 distribution, lag, order, calendar and interaction features of every task."""
     matrix = task_rows(distribution.task_matrix(Inputs(spark, input_dir)))
     return packed(matrix.select("id", *distribution.DISTRIBUTION_FEATURES), distribution.COLUMN_FAMILIES)
 
 
+def low_quantile_feature_matrix(
+    spark: SparkSession, input_dir: str, n_samples: int = EVENT_SAMPLES, seed: int = SEED
+) -> DataFrame:
+    """The 30 features of the low-quantile models, for receipt-anchored samples and for the tasks."""
+    features = distribution.LOW_QUANTILE_FEATURES
+    matrix = distribution.event_matrix(Inputs(spark, input_dir), features, n_samples, seed)
+    return matrix.selectExpr("row_kind", "row_id", f"{time_at('start')} AS anchor_time", *features, "target")
+
+
 def supply_feature_matrix(spark: SparkSession, input_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Delivery-day, order, supplier, transport and calendar features of training windows and tasks."""
     return packed(supply.supply_matrix(Inputs(spark, input_dir), cutoff), supply.COLUMN_FAMILIES)

@@ -13,6 +13,7 @@ from supplycast.functions.loss import pinball_loss, under_rate
 from supplycast.functions.times import DAY, date_literal, date_tick, tick_of
 from supplycast.models.publishing import publish
 from supplycast.models.rates import (
+    day_size_profile,
     forecast_tasks,
     quantile_rates,
     rate_forecast,
@@ -64,6 +65,11 @@ def quantile_rate_forecast(
     return _publish(output, inputs.tasks, quantile_rates(inputs.receipts, cutoff))
 
 
+def delivery_day_quantiles(spark: SparkSession, input_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Per material, the size and frequency of its delivery days: what the quantile-rate forecast rests on."""
+    return day_size_profile(Inputs(spark, input_dir).receipts, cutoff)
+
+
 def forecast_scorecard(spark: SparkSession, input_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each task's quantile-rate forecast next to the weight that later arrived, and its loss."""
     inputs = Inputs(spark, input_dir)

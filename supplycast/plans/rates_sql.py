@@ -44,6 +44,17 @@ QUANTILE_RATE_FORECAST = f"""
     SELECT id, rm_id, horizon_days, greatest(coalesce(rate * horizon_days * 0.8 * damping, 0), 0) AS predicted_weight
     FROM ({TASKS}) LEFT JOIN ({_quantile_rates(CUTOFF)}) USING (rm_id)"""
 
+DELIVERY_DAY_QUANTILES = f"""
+    WITH history AS (FROM ({RECEIPTS}) WHERE t <= {CUTOFF}),
+    days AS (SELECT rm_id, day, sum(kg) AS kg FROM history GROUP BY ALL),
+    recent AS (SELECT rm_id, day, sum(kg) AS late FROM history WHERE t > {CUTOFF} - INTERVAL 90 DAY GROUP BY ALL),
+    spans AS (SELECT rm_id, {SPAN} AS span FROM history GROUP BY rm_id)
+    SELECT rm_id, quantile_cont(kg, 0.2) AS daily_p20, quantile_cont(kg, 0.5) AS daily_p50, avg(kg) AS daily_mean,
+           count(*) AS n_delivery_days, count(*) / (span + 1) AS delivery_frequency,
+           coalesce(quantile_cont(late, 0.2), 0) AS recent_daily_p20, count(late) / 90 AS recent_frequency,
+           coalesce(sum(late), 0) AS recent_weight, coalesce(sum(kg) FILTER (year(day) = 2024), 0) AS weight_this_year
+    FROM days LEFT JOIN recent USING (rm_id, day) JOIN spans USING (rm_id) GROUP BY rm_id, span"""
+
 FORECAST_SCORECARD = f"""
     SELECT f.*, actual AS weight, {loss('actual', 'predicted_weight')} AS loss
     FROM ({QUANTILE_RATE_FORECAST}) f JOIN ({with_actual(TASKS, FEED_RECEIPTS)}) USING (id)"""

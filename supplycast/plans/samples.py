@@ -7,11 +7,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from supplycast.analysis.values import HISTOGRAM_BINS, histograms
 from supplycast.defaults import SEED
 from supplycast.features.history import receipt_cells
 from supplycast.functions.times import time_at
 from supplycast.operators import samples, splits
-from supplycast.operators.labels import with_range_totals
+from supplycast.operators.labels import with_actuals, with_range_totals
 from supplycast.operators.point_in_time import with_cells
 from supplycast.operators.ranking import with_position
 from supplycast.operators.receipts import delivery_days
@@ -29,6 +30,13 @@ def window_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     return labelled.select("sample_id", "rm_id", "target", "n_receipts")
 
 
+def label_histograms(spark: SparkSession, input_dir: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Histograms of the positive training labels by the year of their anchor, on a plain and a log scale."""
+    inputs = Inputs(spark, input_dir)
+    labelled = with_actuals(inputs.windows, delivery_days(inputs.receipts)).where("target > 0")
+    return histograms(materialize(labelled.selectExpr("year(anchor_date) AS year", "target")), "target", ["year"], bins)
+
+
 def random_samples(
     spark: SparkSession,
     input_dir: str,

@@ -1,5 +1,6 @@
 """Labels, monthly-origin samples and the time-ordered splits in DuckDB SQL."""
 
+from supplycast.plans.scoring_sql import histogram, on_both_scales
 from supplycast.plans.tables_sql import RECEIPTS, with_actual
 
 WINDOW_LABELS = f"""
@@ -8,6 +9,12 @@ WINDOW_LABELS = f"""
       ON r.rm_id = w.rm_id AND day BETWEEN forecast_start_date AND forecast_end_date
     GROUP BY sample_id, w.rm_id"""
 
+LABEL_HISTOGRAMS = histogram(
+    f"""SELECT CAST(year(anchor_date) AS INT) AS year, {on_both_scales('actual')}
+        FROM ({with_actual('FROM training_windows')}) WHERE actual > 0""",
+    by="year, scale",
+)
+
 _ORIGIN_RANGES = f"""
     SELECT rm_id, origin AS forecast_start_date, CAST(h AS BIGINT) AS horizon_days, origin + h - 1 AS forecast_end_date
     FROM (

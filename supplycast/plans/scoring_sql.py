@@ -35,19 +35,31 @@ DESCRIBE_SUBMISSIONS = """
     FROM (SELECT submission, CASE WHEN isfinite(predicted_weight) THEN predicted_weight END AS x FROM submissions)
     GROUP BY submission"""
 
-FORECAST_HISTOGRAMS = """
-    WITH scaled AS (
-        SELECT submission, unnest(['linear', 'log']) AS scale, unnest([predicted_weight, ln(1 + predicted_weight)]) AS x
-        FROM submissions WHERE isfinite(predicted_weight) AND predicted_weight > 0),
-    ranges AS (SELECT submission, scale, min(x) AS lo, max(x) AS hi FROM scaled GROUP BY ALL),
-    counts AS (
-        SELECT submission, scale, CASE WHEN lo = hi THEN 25 ELSE least(49, floor(50 * (x - lo) / (hi - lo))) END AS bin,
-               count(*) AS n
-        FROM scaled JOIN ranges USING (submission, scale) GROUP BY ALL),
-    bins AS (
-        SELECT submission, scale, CAST(unnest(range(50)) AS INT) AS bin,
-               if(lo = hi, lo - 0.5, lo) AS low, if(lo = hi, hi + 0.5, hi) AS high
-        FROM ranges)
-    SELECT submission, scale, bins.bin, low + bins.bin * (high - low) / 50 AS lower_edge,
-           low + (bins.bin + 1) * (high - low) / 50 AS upper_edge, coalesce(n, 0) AS n_values
-    FROM bins LEFT JOIN counts USING (submission, scale, bin)"""
+
+def histogram(values: str, by: str) -> str:
+    """50 bins of ``x`` for each group of a query."""
+    return f"""
+        WITH scaled AS ({values}),
+        ranges AS (SELECT {by}, min(x) AS lo, max(x) AS hi FROM scaled GROUP BY ALL),
+        counts AS (
+            SELECT {by}, if(lo = hi, 25, least(49, floor(50 * (x - lo) / (hi - lo)))) AS bin, count(*) AS n
+            FROM scaled JOIN ranges USING ({by}) GROUP BY ALL),
+        bins AS (
+            SELECT {by}, CAST(unnest(range(50)) AS INT) AS bin,
+                   if(lo = hi, lo - 0.5, lo) AS low, if(lo = hi, hi + 0.5, hi) AS high
+            FROM ranges)
+        SELECT {by}, bins.bin, low + bins.bin * (high - low) / 50 AS lower_edge,
+               low + (bins.bin + 1) * (high - low) / 50 AS upper_edge, coalesce(n, 0) AS n_values
+        FROM bins LEFT JOIN counts USING ({by}, bin)"""
+
+
+def on_both_scales(value: str) -> str:
+    """A value as ``x`` on each ``scale``."""
+    return f"unnest(['linear', 'log']) AS scale, unnest([{value}, ln(1 + {value})]) AS x"
+
+
+FORECAST_HISTOGRAMS = histogram(
+    f"""SELECT submission, {on_both_scales('predicted_weight')}
+        FROM submissions WHERE isfinite(predicted_weight) AND predicted_weight > 0""",
+    by="submission, scale",
+)

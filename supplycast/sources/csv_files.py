@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from supplycast.errors import InputError
+from supplycast.functions.columns import with_columns
 from supplycast.sources.storage import Storage
 
 # Quotes are doubled as in RFC 4180, and white space is part of a value.
@@ -22,6 +23,17 @@ CSV_DIALECT = {
 }
 
 _HEADER_READERS = 32
+_MAX_HEADER_BYTES = 1 << 16
+
+
+def _read_alike(spark: SparkSession, files: list[str], header: str, multiline: bool) -> DataFrame:
+    names = [name.strip().lower() for name in next(csv.reader([header]))]
+    reader = spark.read.options(**CSV_DIALECT, multiLine=multiline, lineSep="\n")
+    rows = reader.schema(StructType([StructField(name, StringType()) for name in names])).csv(files)
+    if not header.endswith("\r"):
+        return rows
+    # Told that lines end in CR LF, Spark would rewrite that pair inside values as well.
+    return with_columns(rows, {names[-1]: rf"nullif(regexp_replace(`{names[-1]}`, r'\r\z', ''), '')"})
 
 
 def read_csv_parts(spark: SparkSession, path: str, multiline: bool = True) -> list[DataFrame]:
@@ -32,21 +44,16 @@ def read_csv_parts(spark: SparkSession, path: str, multiline: bool = True) -> li
     line breaks, but a file is then read by one task, so large exports should come in many files.
     """
     storage = Storage(spark)
-    files = sorted(unquote(uri) for uri in spark.read.text(path).inputFiles())
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        headers = list(pool.map(storage.first_line, files))
 
+    def header_of(file: str) -> str:
+        return storage.first_bytes(file, _MAX_HEADER_BYTES).partition(b"\n")[0].decode("utf-8-sig")
+
+    files = sorted(unquote(uri) for uri in spark.read.text(path).inputFiles())
     files_by_header = defaultdict(list)
-    for file, header in zip(files, headers):
-        if header:
-            names = next(csv.reader([header.removeprefix("\ufeff")]))
-            files_by_header[tuple(name.strip().lower() for name in names)].append(file)
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        for file, header in zip(files, pool.map(header_of, files)):
+            if header:
+                files_by_header[header].append(file)
     if not files_by_header:
         raise InputError(f"Found no header line in {path}.")
-
-    return [
-        spark.read.options(**CSV_DIALECT, multiLine=multiline)
-        .schema(StructType([StructField(name, StringType()) for name in names]))
-        .csv(group)
-        for names, group in files_by_header.items()
-    ]
+    return [_read_alike(spark, alike, header, multiline) for header, alike in files_by_header.items()]

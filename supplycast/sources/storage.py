@@ -35,15 +35,13 @@ class Storage:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
-    def first_line(self, path: str) -> str:
-        """The first line of a plain or compressed text file; empty for an empty file."""
+    def first_bytes(self, path: str, count: int) -> bytes:
+        """The beginning of a plain or compressed file."""
         system, location = self._locate(path)
         codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._configuration)
         codec = codecs.getCodec(location)
-        stream = codec.createInputStream(system.open(location)) if codec else system.open(location)
-        java_io = self._jvm.java.io
-        with closing(java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8"))) as reader:
-            return reader.readLine() or ""
+        with closing(codec.createInputStream(system.open(location)) if codec else system.open(location)) as stream:
+            return bytes(stream.readNBytes(count))
 
     def read_text(self, path: str) -> str:
         """The content of a small text file, such as a report or a model."""

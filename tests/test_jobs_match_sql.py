@@ -10,6 +10,7 @@ import pytest
 from supplycast.cli import jobs
 from supplycast.operators import partitioning, span_quantiles
 from tests.compare import assert_same_rows, run_sql
+from tests.tables import SCHEMAS, write_tables
 
 
 def _sql_of(name: str, job) -> str | None:
@@ -22,7 +23,7 @@ SQL = {name: sql for name, job in JOBS.items() if (sql := _sql_of(name, job))}
 
 
 def test_no_job_has_lost_its_sql():
-    assert len(SQL) >= 65
+    assert len(SQL) >= 70
 
 
 @pytest.mark.parametrize("name", SQL)
@@ -41,3 +42,13 @@ def test_when_groups_are_too_large_for_one_task(spark, awkward_dir, monkeypatch,
     monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 1)
     monkeypatch.setattr(span_quantiles, "BAND_POINTS", 100)
     assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(SQL[name], awkward_dir))
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_on_empty_tables(spark, empty_dir, name):
+    assert_same_rows(JOBS[name](spark, empty_dir), run_sql(SQL[name], empty_dir))
