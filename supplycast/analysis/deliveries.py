@@ -47,7 +47,9 @@ def leading_materials(receivals: DataFrame, heaviest: int, most_received: int) -
     totals = known.groupBy("rm_id").agg(*named(total_weight=TOTAL_WEIGHT, n_receipts="count(*)"))
 
     def ranking(name: str, count: int, measure: str) -> DataFrame:
-        return top_rows(totals, count, measure, "rm_id", "place").selectExpr(f"'{name}' AS ranking", "place", *totals.columns)
+        return top_rows(totals, count, measure, "rm_id", "place").selectExpr(
+            f"'{name}' AS ranking", "place", *totals.columns
+        )
 
     return ranking("weight", heaviest, "total_weight").union(ranking("receipts", most_received, "n_receipts"))
 
@@ -85,7 +87,10 @@ def month_patterns(receipts: DataFrame) -> DataFrame:
 
     overall = "OVER (PARTITION BY rm_id)"
     months = with_columns(
-        months, first_tick=f"min(earliest) {overall}", last_tick=f"max(latest) {overall}", n_ever=f"sum(n_receipts) {overall}"
+        months,
+        first_tick=f"min(earliest) {overall}",
+        last_tick=f"max(latest) {overall}",
+        n_ever=f"sum(n_receipts) {overall}",
     )
     pace = named(last_arrival=time_at("last_tick"), receipts_per_year=f"try_divide(365 * n_ever, {SPAN_DAYS})")
     return months.select("rm_id", "month", *figures, *pace)

@@ -35,7 +35,9 @@ class QuantileBoostingRegressor(Estimator, HasInputCols, HasLabelCol, HasPredict
     settings = Param(Params._dummy(), "settings", "how the trees are fitted")
     keyCol = Param(Params._dummy(), "keyCol", "column that identifies a row")
 
-    def __init__(self, *, inputCols: Sequence[str], keyCol: str, settings: Settings = Settings(), **columns: str) -> None:
+    def __init__(
+        self, *, inputCols: Sequence[str], keyCol: str, settings: Settings = Settings(), **columns: str
+    ) -> None:
         super().__init__()
         self._set(inputCols=list(inputCols), keyCol=keyCol, settings=settings, **columns)
 

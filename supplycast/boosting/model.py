@@ -75,7 +75,12 @@ class QuantileModel:
     def summary(self, top_features: int | None = 20) -> dict:
         """What a report says about the model."""
         leading = dict(list(self.importances().items())[:top_features])
-        return {"settings": asdict(self.settings), "best_round": self.best_round, **self.score._asdict(), "importances": leading}
+        return {
+            "settings": asdict(self.settings),
+            "best_round": self.best_round,
+            **self.score._asdict(),
+            "importances": leading,
+        }
 
     def forecast(self, frame: DataFrame) -> Column:
         """The raw forecast for each row of a frame that has the model's features."""

@@ -128,7 +128,9 @@ def _sum_rows(sums: Sums) -> Iterator[pa.RecordBatch]:
 
     if sums:
         models, parts = (pa.array(numbers, pa.int32()) for numbers in zip(*sums))
-        yield pa.record_batch({"model": models, "part": parts, "amounts": [_encode(narrowed(s)) for s in sums.values()]})
+        yield pa.record_batch(
+            {"model": models, "part": parts, "amounts": [_encode(narrowed(s)) for s in sums.values()]}
+        )
 
 
 def _add(sums: Sums, key: tuple[int, int], amounts: np.ndarray) -> None:
@@ -164,7 +166,7 @@ def _sum_over(blocks: DataFrame, n_partitions: int, summarize: Callable[[Block],
     return _merged(partial.toArrow().to_batches())
 
 
-def measure(blocks: DataFrame, n_partitions: int, n_bins: int) -> tuple[float, np.ndarray]:
+def measure(blocks: DataFrame, n_partitions: int, n_features: int, n_bins: int) -> tuple[float, np.ndarray]:
     """The training rows' mean absolute label, and per feature the edges of about equally filled bins.
 
     Every block is a random share of the rows, so the mean of the blocks' quantiles serves as edges.
@@ -180,12 +182,16 @@ def measure(blocks: DataFrame, n_partitions: int, n_bins: int) -> tuple[float, n
         return {(0, 0): np.array([rows, np.abs(block["labels"][trains]).sum()]), (0, 1): rows * edges}
 
     sums = _sum_over(blocks, n_partitions, summarize)
+    if not sums:
+        return 0.0, np.zeros((n_features, 0))
     rows, total = sums[0, 0]
     return total / rows, sums[0, 1] / rows
 
 
-def run_pass(blocks: DataFrame, n_partitions: int, work: Sequence[Work], scale: float, n_bins: int) -> Sums:
-    """One pass over all binned samples for all models: their sums by model and part.
+def run_pass(
+    blocks: DataFrame, n_partitions: int, work: Sequence[Work], scale: float, n_features: int, n_bins: int
+) -> list[list[np.ndarray]]:
+    """One pass over all binned samples for all models. Each gets its loss totals and one array per request.
 
     The size of the result depends on the trees and features, never on the number of samples.
     """
@@ -197,4 +203,10 @@ def run_pass(blocks: DataFrame, n_partitions: int, work: Sequence[Work], scale:
             for part, amounts in enumerate(_block_sums(block, model, scale, n_bins))
         }
 
-    return _sum_over(blocks, n_partitions, summarize)
+    sums = _sum_over(blocks, n_partitions, summarize) or summarize(_no_samples(n_features))
+    return [[sums[model.model, part] for part in range(len(model.requests) + 1)] for model in work]
+
+
+def _no_samples(n_features: int) -> Block:
+    types = {"labels": float, "lots": np.int64, "validates": bool, "forecasts": float}
+    return {name: np.zeros(0, kind) for name, kind in types.items()} | {"features": np.zeros((n_features, 0), np.uint8)}

@@ -51,7 +51,9 @@ BUSHY = Settings(learning_rate=0.25, depth=5, max_leaves=32, min_leaf_rows=10)
 SLENDER = Settings(learning_rate=0.2, depth=6, max_leaves=31, min_leaf_rows=20, row_share=0.8)
 
 # The lower the quantile, the more rows a leaf needs to estimate it.
-TENTH = Settings(quantile=0.10, learning_rate=0.2, depth=5, max_leaves=20, min_leaf_rows=50, row_share=0.6, column_share=0.6)
+TENTH = Settings(
+    quantile=0.10, learning_rate=0.2, depth=5, max_leaves=20, min_leaf_rows=50, row_share=0.6, column_share=0.6
+)
 TWENTIETH = Settings(quantile=0.05, learning_rate=0.2, depth=4, max_leaves=15, min_leaf_rows=100, row_share=0.5)
 
 

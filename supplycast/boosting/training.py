@@ -12,6 +12,7 @@ model however they are partitioned, and whichever tasks are retried.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 
@@ -19,16 +20,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from supplycast.boosting.model import QuantileModel, RoundScore, feature_vector
-from supplycast.boosting.passes import Request, Sums, Work, measure, pack, run_pass, with_bins, with_trees_applied
+from supplycast.boosting.passes import Request, Work, measure, pack, run_pass, with_bins, with_trees_applied
 from supplycast.boosting.settings import Settings
 from supplycast.boosting.trees import Tree, residual_quantiles
-from supplycast.errors import InputError
 from supplycast.functions.columns import named
 from supplycast.functions.numbers import is_finite
 from supplycast.operators.concurrency import concurrently
 from supplycast.operators.quantiles import exact_quantiles
 from supplycast.sources.storage import checkpoint
 
+log = logging.getLogger(__name__)
+
 BINS = 32
 
 # Tasks replay new trees on top of the stored forecasts, which are renewed after this many trees.
@@ -45,6 +47,11 @@ def _partition_count(n_rows: int) -> int:
     return max(2, math.ceil(math.sqrt(n_rows / _ROWS_PER_SEND)), math.ceil(n_rows / _MAX_PARTITION_ROWS))
 
 
+def _round_score(totals: np.ndarray) -> RoundScore:
+    """Means to twelve digits. That leaves out rounding noise, which must not decide between equal rounds."""
+    return RoundScore(*(float(f"{total / rows:.12g}") if rows else None for rows, *rest in totals.T for total in rest))
+
+
 class _Fit:
     """One model while it is being fitted."""
 
@@ -66,26 +73,26 @@ class _Fit:
         return Request(tree, np.sort(features), settings.row_share, int(salt))
 
     def work(self) -> Work:
+        """What the next pass has to count for this model."""
         requests = [self._request(tree, round_no) for round_no, tree in enumerate(self.growing, len(self.trees) + 1)]
         return Work(self.number, self.settings.quantile, self.start, self.trees[self.stored_trees :], requests)
 
     def best_round(self) -> int:
+        """The earliest round with the least validation loss; without validation rows, the latest round."""
         losses = [score.valid_loss for score in self.curve]
         return len(losses) - 1 if losses[0] is None else losses.index(min(losses))
 
-    def advance(self, work: Work, sums: Sums, scale: float) -> None:
+    def advance(self, work: Work, sums: list[np.ndarray], scale: float) -> None:
         """Log the losses, then either stop or move every growing tree on by a step."""
         settings = self.settings
         if len(self.curve) == len(self.trees):
-            # Twelve digits leave out the rounding noise, which must not decide between equal rounds.
-            means = (float(f"{total / n:.12g}") if n else None for n, *totals in sums[self.number, 0].T for total in totals)
-            self.curve.append(RoundScore(*means))
+            self.curve.append(_round_score(sums[0]))
         if len(self.trees) >= min(settings.max_rounds, self.best_round() + settings.patience):
             self.done = True
             return
 
-        for part, request in enumerate(work.requests, 1):
-            tree, counts = request.tree, sums[self.number, part]
+        for request, counts in zip(work.requests, sums[1:], strict=True):
+            tree = request.tree
             if request.features is None:
                 tree.values = settings.learning_rate * scale * residual_quantiles(counts, settings.quantile)
                 self.trees.append(self.growing.pop(0))
@@ -128,7 +135,7 @@ class TrainingSet:
 
         n_rows, n_training = rows.selectExpr("count(*)", "count_if(NOT validates)").first()
         if not n_training:
-            raise InputError("There are no labelled samples to train on.")
+            log.warning("There are no labelled samples to train on, so the models will forecast 0.")
         self.n_partitions = _partition_count(n_rows)
         concurrently(spark, lambda: self._store(rows), lambda: self._start_values([Settings()]))
 
@@ -136,7 +143,7 @@ class TrainingSet:
         """Deal the rows out by their key's hash, so that the blocks do not depend on how they came."""
         unbinned = pack(rows.repartition(self.n_partitions, "lots").sortWithinPartitions("lots")).persist()
         try:
-            typical_label, edges = measure(unbinned, self.n_partitions, self.bins)
+            typical_label, edges = measure(unbinned, self.n_partitions, len(self.features), self.bins)
             self.scale = float(f"{typical_label:.2g}") or 1.0
             self.edges = [np.unique(limits) for limits in edges.astype(np.float32)]
             self._blocks = checkpoint(with_bins(unbinned, self.edges))
@@ -145,7 +152,8 @@ class TrainingSet:
 
     def fit(self, *settings: Settings) -> list[QuantileModel]:
         """Fit one model per settings, all on the same passes."""
-        fits = [_Fit(n, each, start, len(self.features)) for n, (each, start) in enumerate(zip(settings, self._start_values(settings)))]
+        starts = self._start_values(settings)
+        fits = [_Fit(number, each, starts[number], len(self.features)) for number, each in enumerate(settings)]
         blocks = self._blocks.persist()
         try:
             while running := [fit for fit in fits if not fit.done]:
@@ -156,9 +164,9 @@ class TrainingSet:
                     for fit in fits:
                         fit.stored_trees = len(fit.trees)
                 work = [fit.work() for fit in running]
-                sums = run_pass(blocks, self.n_partitions, work, self.scale, self.bins)
-                for fit, its_work in zip(running, work):
-                    fit.advance(its_work, sums, self.scale)
+                sums = run_pass(blocks, self.n_partitions, work, self.scale, len(self.features), self.bins)
+                for fit, its_work, its_sums in zip(running, work, sums):
+                    fit.advance(its_work, its_sums, self.scale)
         finally:
             blocks.unpersist()
         return [
@@ -175,5 +183,5 @@ class TrainingSet:
         unknown = sorted({each.quantile for each in settings} - self._starts.keys())
         if unknown:
             found = exact_quantiles(self._training, "labels", {f"q{n}": quantile for n, quantile in enumerate(unknown)})
-            self._starts.update(zip(unknown, found.first()))
+            self._starts.update(zip(unknown, (value or 0.0 for value in found.first())))
         return [self._starts[each.quantile] for each in settings]

@@ -56,6 +56,7 @@ def residual_quantiles(counts: np.ndarray, quantile: float) -> np.ndarray:
     """Each leaf's quantile from its :func:`residual_counts`, rounded towards 0 so as never to overshoot."""
     reached = np.cumsum(counts, axis=1)
     classes = np.argmax(reached >= quantile * reached[:, -1:], axis=1) - _CLASSES_PER_SIDE
+    classes[reached[:, -1] == 0] = 0
     return np.sign(classes) * np.expm1(np.abs(classes) / _CLASSES_PER_E_FOLD) * _SMALLEST_RESIDUAL
 
 

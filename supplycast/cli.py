@@ -78,10 +78,12 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         kinds = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            required = parameter.default is parameter.empty
-            presence = {"required": True} if required else {"default": parameter.default, "help": "default: %(default)s"}
-            flag = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(flag, **presence, **_option(kinds[parameter.name], parameter.default))
+            option = _option(kinds[parameter.name], parameter.default)
+            if parameter.default is parameter.empty:
+                option["required"] = True
+            else:
+                option |= {"default": parameter.default, "help": "default: %(default)s"}
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", **option)
         command.add_argument("--save-result", metavar="PATH", help="write the result to this new Parquet folder")
         command.add_argument("--master", help="Spark master, when not run through spark-submit")
     return parser

@@ -88,7 +88,9 @@ def trailing_weights(history: WeightHistory, anchors: DataFrame, lookbacks: Sequ
         features |= {f"roll_{figure}{suffix}": sql for figure, sql in figures.items()}
 
     pivots = spread(aggregate_around(anchors, history.cells, latest), "rm_id")
-    totals = side_by_side(aggregate_around(pivots, history.cells, aggregates), history.points.quantiles_around(anchors, percentiles))
+    totals = side_by_side(
+        aggregate_around(pivots, history.cells, aggregates), history.points.quantiles_around(anchors, percentiles)
+    )
     return totals.select("rm_id", "anchor", *named(zero_filled(features)))
 
 

@@ -36,7 +36,8 @@ _ATTRIBUTES = {
 def usual_attributes(materials: DataFrame) -> DataFrame:
     """Per listed material, each attribute's most frequent text (``_mode``) and number of texts (``_nunique``)."""
     listed = materials.where("rm_id IS NOT NULL").select("rm_id", *named(_ATTRIBUTES))
-    counts = listed.unpivot("rm_id", list(_ATTRIBUTES), "attribute", "text").groupBy("rm_id", "attribute", "text").count()
+    texts = listed.unpivot("rm_id", list(_ATTRIBUTES), "attribute", "text")
+    counts = texts.groupBy(texts.columns).count()
     summary = {}
     for attribute in _ATTRIBUTES:
         text = f"if(attribute = '{attribute}', text, NULL)"

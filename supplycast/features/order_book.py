@@ -10,10 +10,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from supplycast.features.order_links import by_any_product, by_product_version, dated_orders
+from supplycast.features.order_links import by_product_version, dated_orders, product_links
 from supplycast.functions.columns import named, with_columns, zero_filled
 from supplycast.functions.times import DAY, midnight, tick_of
 from supplycast.operators.labels import with_range_totals
+from supplycast.operators.partitioning import look_up
 from supplycast.operators.point_in_time import (
     AFTER,
     UP_TO,
@@ -41,7 +42,7 @@ def open_orders(orders: DataFrame, receivals: DataFrame, cutoff: date) -> DataFr
     """Per material, everything due after the cutoff for any product it has been received as."""
     still_due = dated_orders(orders).where(f"due > {tick_of(cutoff)}")
     per_product = still_due.groupBy("product_id").agg(*named(_ORDER_TOTALS))
-    totals = by_any_product(per_product, receivals).groupBy("rm_id").agg(*named(_MERGED_TOTALS))
+    totals = per_product.join(product_links(receivals), "product_id").groupBy("rm_id").agg(*named(_MERGED_TOTALS))
     return totals.select(
         "rm_id", *named(total_ordered="coalesce(quantity, 0)", avg_order_qty=_MEAN_QUANTITY, num_orders="n_quantities")
     )
@@ -67,13 +68,15 @@ def placed_orders(orders: DataFrame, receivals: DataFrame, anchors: DataFrame) -
     )
     merged = {name: f"try_sum({name})" for name in _ORDER_TOTALS}
     per_product = bookings.groupBy("product_id", "tick").agg(*changes)
-    cells = by_any_product(per_product, receivals).groupBy("rm_id", "tick").agg(*named(merged))
+    cells = per_product.join(product_links(receivals), "product_id").groupBy("rm_id", "tick").agg(*named(merged))
     features = {
         "future_orders_weight": "CAST(quantity AS DOUBLE)",
         "future_orders_count": "n_orders",
         "avg_future_order_size": "try_divide(future_orders_weight, n_quantities)",
     }
-    return aggregate_around(anchors, cells, over(UP_TO, **merged)).select(*anchors.columns, *named(zero_filled(features)))
+    return aggregate_around(anchors, cells, over(UP_TO, **merged)).select(
+        *anchors.columns, *named(zero_filled(features))
+    )
 
 
 def _due_bucket_aggregates() -> dict[str, tuple[Span, str]]:
@@ -120,19 +123,25 @@ def catalog_order_days(orders: DataFrame, materials: DataFrame) -> DataFrame:
     return materialize(linked.groupBy("rm_id", "tick").agg(*named(_MERGED_TOTALS)))
 
 
-def with_orders_in_range(rows: DataFrame, order_days: DataFrame) -> DataFrame:
+def orders_and_arrivals(order_days: DataFrame, days: DataFrame) -> DataFrame:
+    """Order days and delivery days as one set of cells."""
+    return order_days.unionByName(days.select("rm_id", "tick", "daily_weight"), allowMissingColumns=True)
+
+
+def with_orders_in_range(rows: DataFrame, order_days: DataFrame, **extra_aggregates: str) -> DataFrame:
     """Add the number, total and mean quantity of the orders due in each row's date range."""
     features = named(
         num_pos_in_horizon="n_orders",
         total_po_qty_in_horizon="quantity",
         avg_po_qty_in_horizon=f"coalesce({_MEAN_QUANTITY}, 0)",
     )
-    return with_range_totals(rows, order_days, **_MERGED_TOTALS).select(*rows.columns, *features)
+    totals = with_range_totals(rows, order_days, **_MERGED_TOTALS, **extra_aggregates)
+    return totals.select(*rows.columns, *features, *extra_aggregates)
 
 
 def past_orders(order_days: DataFrame, days: DataFrame, anchors: DataFrame) -> DataFrame:
     """Orders due through each anchor day, and the recent ratio of weight received to quantity due."""
-    cells = order_days.unionByName(days.select("rm_id", "tick", "daily_weight"), allowMissingColumns=True)
+    cells = orders_and_arrivals(order_days, days)
     recent = over(last_days(RELIABILITY_DAYS), ordered="sum(quantity)", received="sum(daily_weight)")
     features = {
         "historical_po_count": "n_orders",
@@ -149,7 +158,8 @@ def orders_within_horizon(orders: DataFrame, materials: DataFrame, horizons: Dat
     ``horizons`` are distinct rows with these two ticks, which may be at any time of day.
     """
     instants = dated_orders(orders).groupBy("product_id", *named(tick="due")).agg(*named(_ORDER_TOTALS))
-    cut = with_cells(by_any_product(instants, materials), horizons, ["anchor", "horizon_end"])
+    linked = materialize(look_up(instants, product_links(materials), ["product_id"], "inner"))
+    cut = with_cells(linked, horizons, ["anchor", "horizon_end"])
     cells = cut.groupBy("rm_id", *named(tick="cell")).agg(*named(_MERGED_TOTALS))
     features = {"future_orders_count": "n_orders", "future_orders_qty": "quantity", "future_orders_avg": _MEAN_QUANTITY}
     totals = aggregate_around(horizons, cells, over(Span(1, "horizon_end - anchor"), **_MERGED_TOTALS))

@@ -35,6 +35,6 @@ def by_product_version(orders: DataFrame, materials: DataFrame) -> DataFrame:
     return look_up(orders.select("*", *version), links, ["_version"], "inner").drop("_version")
 
 
-def by_any_product(orders: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Repeat each order for every material that shares a row of ``pairs`` with its product."""
-    return orders.join(pairs.select("product_id", "rm_id").dropna().distinct(), "product_id")
+def product_links(pairs: DataFrame) -> DataFrame:
+    """Every product with every material that it shares a row with. An order counts in full for each."""
+    return pairs.select("product_id", "rm_id").dropna().distinct()

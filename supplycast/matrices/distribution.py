@@ -143,7 +143,9 @@ def task_matrix(inputs: Inputs) -> DataFrame:
     return _with_features(inputs, history, _task_rows(inputs), DISTRIBUTION_FEATURES)
 
 
-def event_matrix(inputs: Inputs, features: Sequence[str], n_samples: int = EVENT_SAMPLES, seed: int = SEED) -> DataFrame:
+def event_matrix(
+    inputs: Inputs, features: Sequence[str], n_samples: int = EVENT_SAMPLES, seed: int = SEED
+) -> DataFrame:
     """Labelled samples anchored on receipts, and the tasks, with one of the two feature lists."""
     receipts = in_arrival_order(inputs.receipts)
     drawn = draw_event_anchors(receipts, n_samples, seed=seed)
@@ -152,7 +154,9 @@ def event_matrix(inputs: Inputs, features: Sequence[str], n_samples: int = EVENT
         *(f"anchor - 1 - {days * DAY}" for days in (0, *_lookbacks(features))),
         *(f"anchor - {days * DAY}" for days, name in zip(LAG_DAYS, LAG_FEATURES) if name in features),
     ]
-    history = WeightHistory(materialize(with_cells(receipts, drawn, ends).select("rm_id", "tick", "cell", "position", "net_weight")))
+    history = WeightHistory(
+        materialize(with_cells(receipts, drawn, ends).select("rm_id", "tick", "cell", "position", "net_weight"))
+    )
     matrix = _with_features(inputs, history, _sample_rows(drawn).union(_task_rows(inputs)), features)
     labels = with_event_targets(drawn, history.cells).select(*named(row_kind="'train'", row_id="sample_id"), "target")
     return matrix.join(labels, ["row_kind", "row_id"], "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from supplycast.functions.calendar import HORIZON_DAYS
-from supplycast.functions.columns import named, with_columns
+from supplycast.functions.columns import named
 from supplycast.operators.labels import DATE_RANGE
 
 IS_SAMPLE = "row_kind = 'train'"
@@ -14,16 +14,16 @@ IS_TASK = "row_kind = 'task'"
 TIME_ORDER = ("anchor_date", "row_id")
 
 
-def sample_questions(labelled_windows: DataFrame) -> DataFrame:
-    """Labelled training windows as rows of kind ``train``."""
-    rows = named(row_kind="'train'", row_id="sample_id", anchor_date="anchor_date", target="target")
-    return with_columns(labelled_windows.select(*DATE_RANGE, *rows), horizon_days=HORIZON_DAYS)
+def sample_questions(windows: DataFrame) -> DataFrame:
+    """Training windows as rows of kind ``train``, with their ``target`` if they have one."""
+    rows = named(row_kind="'train'", row_id="sample_id", anchor_date="anchor_date", horizon_days=HORIZON_DAYS)
+    return windows.select(*DATE_RANGE, *rows, *({"target"} & set(windows.columns)))
 
 
 def task_questions(tasks: DataFrame, anchor_date: str) -> DataFrame:
-    """Tasks as rows of kind ``task``, with their last known day and without a target."""
-    rows = named(row_kind="'task'", row_id="id", anchor_date=anchor_date, target="CAST(NULL AS DOUBLE)")
-    return with_columns(tasks.select(*DATE_RANGE, *rows), horizon_days=HORIZON_DAYS)
+    """Tasks as rows of kind ``task``, with their last known day."""
+    rows = named(row_kind="'task'", row_id="id", anchor_date=anchor_date, horizon_days=HORIZON_DAYS)
+    return tasks.select(*DATE_RANGE, *rows)
 
 
 def task_rows(matrix: DataFrame) -> DataFrame:

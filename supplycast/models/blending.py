@@ -84,7 +84,9 @@ def sweep_formulas(weights: Sequence[float], shrinks: Sequence[float]) -> dict[s
 def stack_variants(forecasts: DataFrame, variants: Mapping[str, str]) -> DataFrame:
     """One forecast per task and named formula, floored at 0."""
     columns = forecasts.select("id", *named({name: floored(sql) for name, sql in variants.items()}))
-    return columns.unpivot("id", list(variants), "variant", "predicted_weight").select("variant", "id", "predicted_weight")
+    return columns.unpivot("id", list(variants), "variant", "predicted_weight").select(
+        "variant", "id", "predicted_weight"
+    )
 
 
 def search_blends(
@@ -94,12 +96,16 @@ def search_blends(
     scores = (
         with_columns(_with_settings(outcomes, list(product(weights, shrinks))), forecast=_SETTING_FORECAST)
         .groupBy("weight_a_pct", "shrink_pct")
-        .agg(*named(mean_loss=f"avg({pinball_loss('target', 'forecast')})", under_rate=under_rate("target", "forecast")))
+        .agg(
+            *named(mean_loss=f"avg({pinball_loss('target', 'forecast')})", under_rate=under_rate("target", "forecast"))
+        )
     )
     by_loss = f"round(mean_loss, {TIE_DECIMALS}), weight_a_pct, shrink_pct"
     by_miss = f"round({under_rate_miss('under_rate')}, {TIE_DECIMALS}), {by_loss}"
     return with_columns(
-        scores, loss_rank=f"row_number() OVER (ORDER BY {by_loss})", is_best_under=f"row_number() OVER (ORDER BY {by_miss}) = 1"
+        scores,
+        loss_rank=f"row_number() OVER (ORDER BY {by_loss})",
+        is_best_under=f"row_number() OVER (ORDER BY {by_miss}) = 1",
     )
 
 

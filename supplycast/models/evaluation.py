@@ -21,7 +21,9 @@ def diagnostics(
 ) -> DataFrame:
     """Loss and error figures of several named forecasts, one row per ``model`` and group, in one pass."""
     entries = ", ".join(f"'{name}', CAST({forecast} AS DOUBLE)" for name, forecast in forecasts.items())
-    stacked = outcomes.selectExpr(*by, f"{actual} AS actual", f"stack({len(forecasts)}, {entries}) AS (model, forecast)")
+    stacked = outcomes.selectExpr(
+        *by, f"{actual} AS actual", f"stack({len(forecasts)}, {entries}) AS (model, forecast)"
+    )
     loss = pinball_loss("actual", "forecast", quantile)
     figures = named(
         n_rows="count(*)",

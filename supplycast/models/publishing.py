@@ -27,7 +27,10 @@ def publish(
     ``forecasts`` is read several times, so it should be a stored table.
     """
     check_forecasts(forecasts.select("id", *named(files)), tasks, list(files))
-    writes = [partial(output.forecast_file, forecasts.select("id", *named(predicted_weight=sql)), name) for name, sql in files.items()]
+    writes = [
+        partial(output.forecast_file, forecasts.select("id", *named(predicted_weight=sql)), name)
+        for name, sql in files.items()
+    ]
     if variants is not None:
         writes.append(partial(output.variant_files, variants))
     concurrently(output.spark, *writes)

@@ -44,7 +44,9 @@ def score_files(submissions: DataFrame, solution: DataFrame) -> DataFrame:
     n_tasks, n_negative_actuals = tasks.selectExpr("count(*)", "count_if(weight < 0)").first()
 
     per_id = submissions.groupBy("submission", "id").agg(
-        *named(n_rows="count(*)", n_below="count_if(predicted_weight < 0)", forecast="max(nanvl(predicted_weight, NULL))")
+        *named(
+            n_rows="count(*)", n_below="count_if(predicted_weight < 0)", forecast="max(nanvl(predicted_weight, NULL))"
+        )
     )
     entries = materialize(per_id.join(tasks, "id", "left"))
     answered = "place IS NOT NULL AND forecast IS NOT NULL"

@@ -103,7 +103,7 @@ def with_cells(events: DataFrame, anchors: DataFrame, ends: Sequence[str]) -> Da
 
     Time is cut at every midnight and at ``ends``, the ticks where an anchor's spans begin or end.
     """
-    cuts = anchors.selectExpr("rm_id", f"explode({array_of(ends)}) AS cut")
+    cuts = anchors.selectExpr("rm_id", f"explode({array_of(ends)}) AS cut").where(f"cut != {midnight('cut')}")
     cuts_by_day = cuts.groupBy("rm_id", *named(day=midnight("cut"))).agg(*named(cuts="collect_set(cut)"))
     joined = look_up(with_columns(events, day=midnight("tick")), cuts_by_day, ["rm_id", "day"])
     latest_cut = "coalesce(array_max(filter(cuts, cut -> cut <= tick)), day)"
@@ -130,19 +130,25 @@ def _filtered(aggregates: Aggregates, anchor: str = "anchor") -> dict[str, str]:
     return {name: f"{sql} FILTER (WHERE {span.holds(anchor)})" for name, (span, sql) in aggregates.items()}
 
 
-def join_within(anchors: DataFrame, cells: DataFrame, span: Span, how: str = "left") -> DataFrame:
-    """Pair each anchor with its material's cells inside a bounded span.
+def _in_blocks(anchors: DataFrame, cells: DataFrame, span: Span) -> tuple[DataFrame, DataFrame]:
+    """Cells with their block of time, and anchors once for each block that their span touches.
 
-    The join key includes a block of time, so an anchor is only compared with cells near it and a
-    material's history is spread over many tasks.
+    With the block in the join key, an anchor is only compared with cells near it, and a material's
+    history is spread over many tasks.
     """
     fixed = isinstance(span.first, int) and isinstance(span.last, int)
-    block = max(span.last - span.first, _MIN_BLOCK) if fixed else _MIN_BLOCK
-    first, last = (f"floor((anchor + ({end})) / {block})" for end in (span.first, span.last))
-    left = with_columns(anchors, _block=f"explode(sequence({first}, {last}))")
-    right = with_columns(cells, _cell_block=f"floor(tick / {block})").withColumnRenamed("rm_id", "_cell_rm_id")
-    condition = F.expr(f"rm_id = _cell_rm_id AND _block = _cell_block AND {span.holds()}")
-    return left.join(right, condition, how).drop("_block", "_cell_block", "_cell_rm_id")
+    length = max(span.last - span.first, _MIN_BLOCK) if fixed else _MIN_BLOCK
+    first, last = (f"floor((anchor + ({end})) / {length})" for end in (span.first, span.last))
+    return (
+        with_columns(anchors, _block=f"explode(sequence({first}, {last}))"),
+        with_columns(cells, _block=f"floor(tick / {length})"),
+    )
+
+
+def pairs_within(anchors: DataFrame, events: DataFrame, span: Span) -> DataFrame:
+    """Each anchor with each of its material's events in a bounded span. A day may have any number."""
+    anchors, events = _in_blocks(anchors, events, span)
+    return look_up(events, anchors, ["rm_id", "_block"], "inner").where(span.holds()).drop("_block")
 
 
 def _outermost(ends: list[int | str], pick, function: str) -> int | str:
@@ -159,7 +165,10 @@ def _aggregate_bounded(anchors: DataFrame, cells: DataFrame, aggregates: Aggrega
         _outermost([span.first for span in spans], min, "least"),
         _outermost([span.last for span in spans], max, "greatest"),
     )
-    return join_within(anchors, cells, widest).groupBy(anchors.columns).agg(*named(_filtered(aggregates)))
+    left, right = _in_blocks(anchors, cells, widest)
+    right = right.withColumnsRenamed({"rm_id": "_cell_rm_id", "_block": "_cell_block"})
+    pairs = left.join(right, F.expr(f"rm_id = _cell_rm_id AND _block = _cell_block AND {widest.holds()}"), "left")
+    return pairs.groupBy(anchors.columns).agg(*named(_filtered(aggregates)))
 
 
 def _aggregate_running(anchors: DataFrame, cells: DataFrame, aggregates: Aggregates) -> DataFrame:

@@ -9,33 +9,50 @@ sampling, and both readers must see the same ones.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplycast.functions.columns import named, with_columns
+from supplycast.functions.columns import array_of, named, with_columns
 from supplycast.sources.storage import materialize
 
 
 def _with_offsets(parts: DataFrame, by: Sequence[str], amount: str, **per_part: str) -> DataFrame:
-    """Add ``_before`` and ``_total``: the group's amount in earlier partitions and in all."""
-    group = f"PARTITION BY {', '.join(by)}" if by else ""
-    earlier = f"{group} ORDER BY _part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    """Add ``_before`` and ``_total``, the group's amount in earlier partitions and in all, and ``per_part``."""
     shares = parts.groupBy(*by, "_part").agg(*named(per_part, _share=amount))
+    if not by:
+        return with_columns(parts, _inline_offsets(shares, list(per_part)))
+    group = f"PARTITION BY {', '.join(by)}"
+    earlier = f"{group} ORDER BY _part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     offsets = with_columns(
         shares, _before=f"coalesce(sum(_share) OVER ({earlier}), 0)", _total=f"sum(_share) OVER ({group})"
     )
     return parts.join(offsets, [*by, "_part"])
 
 
+def _inline_offsets(shares: DataFrame, more: Sequence[str]) -> dict[str, str]:
+    """A single group has one share per shuffle partition: few enough to look up without a join."""
+    by_part, types = {row["_part"]: row for row in shares.collect()}, dict(shares.dtypes)
+
+    def values(name: str) -> list:
+        return [(by_part[part][name] or 0) if part in by_part else 0 for part in range(max(by_part, default=0) + 1)]
+
+    def table(numbers: Sequence, name: str) -> str:
+        return f"CAST({array_of(repr(str(number)) for number in numbers)} AS ARRAY<{types[name]}>)"
+
+    totals = table([0, *accumulate(values("_share"))], "_share")
+    own = {name: f"{table(values(name), name)}[_part]" for name in more}
+    return own | {"_before": f"{totals}[_part]", "_total": f"element_at({totals}, -1)"}
+
+
 def with_position(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add each row's zero-based ``position`` in its group, and the ``group_size``.
 
     The order is ascending with nulls first. Group keys must not be null.
     """
     # Tied rows are told apart by the partition they came from, so copies can be split as well.
-    keys = [*by, *order, "_source"]
-    ordered = rows.withColumn("_source", F.spark_partition_id()).orderBy(keys).drop("_source")
+    ordered = rows.withColumn("_source", F.spark_partition_id()).orderBy(*by, *order, "_source").drop("_source")
     parts = materialize(with_columns(ordered, _part="spark_partition_id()", _row="monotonically_increasing_id()"))
     placed = _with_offsets(parts, by, "count(*)", _first_row="min(_row)")
     return placed.select(*rows.columns, *named(position="_before + _row - _first_row", group_size="_total"))

@@ -77,7 +77,9 @@ def conformal_calibration(spark: SparkSession, input_dir: str) -> DataFrame:
     """Shift each forecaster by its held-out error quantile, so that about a fifth of its forecasts are too high."""
     inputs = Inputs(spark, input_dir)
     offsets = blending.conformal_offsets(_outcomes(inputs))
-    return blending.with_calibration(_task_forecasts(inputs), offsets).select("id", *offsets, "calibrated_a", "calibrated_b")
+    return blending.with_calibration(_task_forecasts(inputs), offsets).select(
+        "id", *offsets, "calibrated_a", "calibrated_b"
+    )
 
 
 def adaptive_shrink_factors(spark: SparkSession, input_dir: str, cutoff: date = CUTOFF) -> DataFrame:

@@ -1,7 +1,17 @@
 """The calibration, blending and shrinking jobs' results in DuckDB SQL."""
 
 from supplycast.plans.scoring_sql import histogram
-from supplycast.plans.tables_sql import CUTOFF, RECEIPTS, SPAN, TASKS, TYPED_RECEIVALS, handed_in, loss, periods, with_actual
+from supplycast.plans.tables_sql import (
+    CUTOFF,
+    RECEIPTS,
+    SPAN,
+    TASKS,
+    TYPED_RECEIVALS,
+    handed_in,
+    loss,
+    periods,
+    with_actual,
+)
 
 _FORECASTS = f"SELECT *, {handed_in('model_a')} AS a, {handed_in('model_b')} AS b FROM ({TASKS}) q"
 
@@ -58,7 +68,8 @@ CALIBRATED_STRATEGY_VARIANTS = f"""
 
 def _thirds(measure: str, low: str, middle: str, high: str) -> str:
     def edge(third: int) -> str:
-        return f"(SELECT list_sort(list({measure}), 'ASC', 'NULLS LAST')[{third} * (count({measure}) - 1) // 3 + 1] FROM profiles)"
+        place = f"{third} * (count({measure}) - 1) // 3 + 1"
+        return f"(SELECT list_sort(list({measure}), 'ASC', 'NULLS LAST')[{place}] FROM profiles)"
 
     return f"""CASE WHEN {measure} IS NULL THEN NULL WHEN {measure} <= {edge(1)} THEN '{low}'
                     WHEN {measure} <= {edge(2)} THEN '{middle}' ELSE '{high}' END"""
@@ -86,13 +97,16 @@ SEGMENT_SHRINK_VARIANTS = f"""
     WITH classified AS (
         SELECT id, 0.6 * a + 0.4 * b AS blend,
                CASE WHEN num_deliveries IS NULL THEN 1 WHEN frequency_group = 'rare' THEN 2
-                    WHEN volatility_group = 'stable' THEN 3 WHEN volatility_group = 'volatile' THEN 4 ELSE 5 END AS class,
+                    WHEN volatility_group = 'stable' THEN 3 WHEN volatility_group = 'volatile' THEN 4
+                    ELSE 5 END AS class,
                CASE WHEN horizon_days <= 30 THEN 1 WHEN horizon_days <= 90 THEN 2 ELSE 3 END AS reach
         FROM ({_FORECASTS}) LEFT JOIN ({MATERIAL_SEGMENTS}) USING (rm_id))
     SELECT variant, id, 0.94 * CAST(multiplier AS DOUBLE) AS factor, greatest(0, blend * factor) AS predicted_weight
     FROM (SELECT *, unnest(['standard', 'lighter', 'boost_rare', 'horizon', 'combined']) AS variant,
-                 unnest([[0.90, 0.92, 0.95, 0.98, 1][class], [0.95, 0.96, 0.98, 1, 1][class], [1, 1.02, 1, 0.98, 1][class],
-                         [1, 0.98, 0.95][reach], [0.90, 0.92, 0.95, 0.98, 1][class] * [1, 0.98, 0.96][reach]]) AS multiplier
+                 unnest([[0.90, 0.92, 0.95, 0.98, 1][class], [0.95, 0.96, 0.98, 1, 1][class],
+                 [1, 1.02, 1, 0.98, 1][class],
+                         [1, 0.98, 0.95][reach], [0.90, 0.92, 0.95, 0.98, 1][class] * [1, 0.98, 0.96][reach]])
+                             AS multiplier
           FROM classified)"""
 
 BLEND_GRID_SEARCH = f"""
@@ -117,13 +131,16 @@ MODEL_LEADERBOARD = f"""
         SELECT *, avg({loss('actual', 'pred_a')}) OVER () < avg({loss('actual', 'pred_b')}) OVER () AS a_wins
         FROM ({HOLDOUT_OUTCOMES})),
     scores AS (
-        SELECT model, count(*) AS n_rows, sum({loss('actual', 'forecast')}) AS total_loss, total_loss / n_rows AS mean_loss,
+        SELECT model, count(*) AS n_rows, sum({loss('actual', 'forecast')}) AS total_loss,
+               total_loss / n_rows AS mean_loss,
                avg(abs(actual - forecast)) AS mae, count(*) FILTER (forecast < actual) AS n_under,
                count(*) FILTER (forecast > actual) AS n_over, n_under / n_rows AS under_rate,
-               count(*) FILTER (forecast = 0) / n_rows AS zero_share, mean_loss + 1000 * abs(under_rate - 0.8) AS objective
+               count(*) FILTER (forecast = 0) / n_rows AS zero_share,
+               mean_loss + 1000 * abs(under_rate - 0.8) AS objective
         FROM (SELECT actual, unnest(['a', 'b', 'even', 'cautious', 'weighted']) AS model,
                      unnest([pred_a, pred_b, (pred_a + pred_b) / 2, 0.95 * (pred_a + pred_b) / 2,
                              if(a_wins, 0.6 * pred_a + 0.4 * pred_b, 0.4 * pred_a + 0.6 * pred_b)]) AS forecast
               FROM outcomes)
         GROUP BY model)
-    SELECT model, CAST(row_number() OVER (ORDER BY mean_loss, model) AS INT) AS loss_rank, * EXCLUDE (model) FROM scores"""
+    SELECT model, CAST(row_number() OVER (ORDER BY mean_loss, model) AS INT) AS loss_rank, * EXCLUDE (model)
+    FROM scores"""

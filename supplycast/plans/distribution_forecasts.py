@@ -60,8 +60,12 @@ def low_quantile_forecast(
         Output(spark, output_dir, "low_quantile_forecast"),
         event_matrix(inputs, LOW_QUANTILE_FEATURES, n_samples, seed),
         LOW_QUANTILE_FEATURES,
-        settings={name: replace(each.stretched(rounds), seed=seed) for name, each in (("q10", TENTH), ("q05", TWENTIETH))},
-        results={"predicted_weight": floored("q10"), "half_weight": f"{floored('q10')} / 2", "q05_weight": floored("q05")},
+        settings={
+            name: replace(each.stretched(rounds), seed=seed) for name, each in (("q10", TENTH), ("q05", TWENTIETH))
+        },
+        results={
+            "predicted_weight": floored("q10"), "half_weight": f"{floored('q10')} / 2", "q05_weight": floored("q05")
+        },
         files={"forecast": "predicted_weight", "half": "half_weight", "q05": "q05_weight"},
     )
 

@@ -41,7 +41,11 @@ def top_materials(spark: SparkSession, input_dir: str, heaviest: int = 10, most_
 
 
 def top_cumulative_curves(
-    spark: SparkSession, input_dir: str, start: date = date(2014, 1, 1), end: date = date(2014, 5, 31), materials: int = 5
+    spark: SparkSession,
+    input_dir: str,
+    start: date = date(2014, 1, 1),
+    end: date = date(2014, 5, 31),
+    materials: int = 5,
 ) -> DataFrame:
     """Cumulative delivery curves of the heaviest materials in a period, as a table to plot."""
     return deliveries.cumulative_curves(Inputs(spark, input_dir).receipts, start, end, materials)

@@ -10,7 +10,8 @@ DAILY_TOTALS = f"""
 MONTHLY_TOTALS = f"""
     WITH receipts AS ({RECEIPTS}),
     months AS (
-        SELECT rm_id, last_day(unnest(generate_series(date_trunc('month', min(t)), max(t), INTERVAL 1 MONTH))) AS month_end
+        SELECT rm_id, last_day(unnest(generate_series(date_trunc('month', min(t)), max(t), INTERVAL 1 MONTH)))
+               AS month_end
         FROM receipts GROUP BY rm_id)
     SELECT m.rm_id, month_end, coalesce(sum(kg), 0) AS total_weight
     FROM months m LEFT JOIN receipts r ON r.rm_id = m.rm_id AND last_day(day) = month_end
@@ -29,10 +30,12 @@ _RECENT = listed(
 MATERIAL_HISTORY_SUMMARY = f"""
     SELECT rm_id, sum(kg) AS total_historical_weight, count(*) AS num_historical_deliveries,
            avg(net_weight) AS avg_delivery_weight, stddev_samp(net_weight) AS std_delivery_weight,
-           quantile_cont(net_weight, 0.5) AS median_delivery_weight, quantile_cont(net_weight, 0.2) AS q20_delivery_weight,
+           quantile_cont(net_weight, 0.5) AS median_delivery_weight,
+           quantile_cont(net_weight, 0.2) AS q20_delivery_weight,
            sum(kg) / ({SPAN} + 1) AS daily_avg_weight, {_RECENT},
            sum(kg) / count(DISTINCT month(t)) AS monthly_avg_weight,
-           coalesce(sum(kg) FILTER (year(t) = 2024), 0) AS weight_2024, count(*) FILTER (year(t) = 2024) AS deliveries_2024
+           coalesce(sum(kg) FILTER (year(t) = 2024), 0) AS weight_2024,
+           count(*) FILTER (year(t) = 2024) AS deliveries_2024
     FROM ({RECEIPTS}) WHERE t <= {CUTOFF} GROUP BY rm_id"""
 
 TOP_MATERIALS = f"""
@@ -68,7 +71,8 @@ _MONTH_PARTS = listed(
 MONTH_DRILLDOWN = f"""
     WITH receipts AS ({RECEIPTS})
     SELECT * FROM (
-        SELECT rm_id, CAST(month(t) AS INT) AS month, count(*) AS n_receipts, avg(net_weight) AS avg_weight, {_MONTH_PARTS}
+        SELECT rm_id, CAST(month(t) AS INT) AS month, count(*) AS n_receipts, avg(net_weight) AS avg_weight,
+               {_MONTH_PARTS}
         FROM receipts GROUP BY 1, 2)
     JOIN (SELECT rm_id, max(t) AS last_arrival, 365 * count(*) / nullif({SPAN}, 0) AS receipts_per_year
           FROM receipts GROUP BY rm_id) USING (rm_id)"""

@@ -45,7 +45,9 @@ def table_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rows, nulls, distinct values and time ranges of every column of the four raw tables."""
     raw = (schemas.RECEIVALS, schemas.PURCHASE_ORDERS, schemas.MATERIALS, schemas.TRANSPORTATION)
     times = {name for schema in raw for name, kind in schema.columns.items() if kind == schemas.TIME}
-    profile = profile_columns({schema.name: read_table(spark, input_dir, schema, parse_times=False) for schema in raw}, times)
+    profile = profile_columns(
+        {schema.name: read_table(spark, input_dir, schema, parse_times=False) for schema in raw}, times
+    )
     rank = named(null_rank="row_number() OVER (PARTITION BY table_name ORDER BY n_null DESC, column_name)")
     return profile.select(
         "table_name", "column_name", "n_rows", "n_null", *rank, "n_distinct", "n_unreadable", "earliest", "latest"

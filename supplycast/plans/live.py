@@ -25,7 +25,11 @@ FILES_PER_BATCH = 1_000
 
 
 def stream_daily_totals(
-    spark: SparkSession, stream_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
+    spark: SparkSession,
+    stream_dir: str,
+    output_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep the daily weight per material up to date, late receipts included."""
     table = DailyTotals(spark, f"{output_dir}/daily_totals")

@@ -5,7 +5,8 @@ from supplycast.plans import window_features_sql as blocks
 from supplycast.plans.tables_sql import TASKS, TYPED_ORDERS, listed, with_actual
 
 _TASK_WINDOWS = f"""
-    SELECT id AS sample_id, rm_id, DATE '2024-12-31' AS anchor_date, forecast_start_date, forecast_end_date, horizon_days
+    SELECT id AS sample_id, rm_id, DATE '2024-12-31' AS anchor_date, forecast_start_date, forecast_end_date,
+           horizon_days
     FROM ({TASKS})"""
 
 
@@ -26,11 +27,13 @@ def _activity(windows: str) -> str:
         for name in ("future_orders_weight", "future_orders_count", "avg_future_order_size")
     )
     return f"""
-        SELECT sample_id AS row_id, rm_id, CAST(forecast_end_date - forecast_start_date + 1 AS BIGINT) AS forecast_horizon_days,
+        SELECT sample_id AS row_id, rm_id,
+               CAST(forecast_end_date - forecast_start_date + 1 AS BIGINT) AS forecast_horizon_days,
                h.* EXCLUDE (sample_id, rm_id, n_receipts), a.* EXCLUDE (sample_id, rm_id),
                CAST(month(forecast_start_date) AS INT) AS month, CAST(quarter(forecast_start_date) AS INT) AS quarter,
                CAST(dayofyear(forecast_start_date) AS INT) AS dayofyear,
-               {_cycle('month', 'month', 12)}, {_cycle('day', 'dayofyear', 365)}, {orders}, coalesce(code, -1) AS rm_id_encoded
+               {_cycle('month', 'month', 12)}, {_cycle('day', 'dayofyear', 365)}, {orders},
+               coalesce(code, -1) AS rm_id_encoded
         FROM ({windows}) w
         JOIN ({blocks.history_stats(windows)}) h USING (sample_id, rm_id)
         JOIN ({blocks.trailing_activity(windows)}) a USING (sample_id, rm_id)
@@ -81,7 +84,8 @@ _ORDERS_IN_HORIZON = f"""
     SELECT id AS sample_id, count(o.rm_id) AS future_orders_count, coalesce(sum(quantity), 0) AS future_orders_qty,
            coalesce(avg(quantity), 0) AS future_orders_avg
     FROM prediction_mapping p
-    LEFT JOIN (SELECT * FROM ({TYPED_ORDERS}) JOIN (SELECT DISTINCT product_id, rm_id FROM materials) USING (product_id)) o
+    LEFT JOIN (SELECT * FROM ({TYPED_ORDERS})
+    JOIN (SELECT DISTINCT product_id, rm_id FROM materials) USING (product_id)) o
       ON o.rm_id = p.rm_id AND delivery_date > forecast_start_date AND delivery_date <= {_END}
     GROUP BY id"""
 
@@ -119,20 +123,23 @@ def _grid_blocks(windows: str) -> str:
     arrays = " ".join(
         f"""JOIN (SELECT sample_id, list_transform(figures, lambda x: coalesce(x, 0)) AS {family} FROM (
                     SELECT sample_id, list_value(*COLUMNS(b.* EXCLUDE (rm_id, {day}))) AS figures
-                    FROM ({windows}) w LEFT JOIN ({sql}) b ON b.rm_id = w.rm_id AND b.{day} = anchor_date)) USING (sample_id)"""
+                    FROM ({windows}) w LEFT JOIN ({sql}) b ON b.rm_id = w.rm_id AND b.{day} = anchor_date))
+                        USING (sample_id)"""
         for family, (sql, day) in families.items()
     )
     return f"""
         FROM ({windows}) w {arrays}
         LEFT JOIN ({series_sql.DENSE_DAILY_SERIES}) s ON s.rm_id = w.rm_id AND s.date = anchor_date
-        LEFT JOIN (SELECT DISTINCT anchor_date AS day, {blocks.calendar_of('anchor_date')} FROM ({windows})) c ON c.day = s.date
+        LEFT JOIN (SELECT DISTINCT anchor_date AS day, {blocks.calendar_of('anchor_date')}
+        FROM ({windows})) c ON c.day = s.date
         LEFT JOIN ({orders_sql.MATERIAL_METADATA}) m ON m.rm_id = w.rm_id"""
 
 
 _MODES = "raw_material_alloy_mode, raw_material_format_mode, stock_location_mode"
 _GRID_COLUMNS = """
     rolling_moments, rolling_quantiles, exponential_smoothing, rolling_trend,
-    coalesce(days_since_last_delivery, 0) AS days_since_last_delivery, coalesce(zero_streak_length, 0) AS zero_streak_length,
+    coalesce(days_since_last_delivery, 0) AS days_since_last_delivery,
+    coalesce(zero_streak_length, 0) AS zero_streak_length,
     coalesce(COLUMNS(c.* EXCLUDE (day)), 0), order_reliability, order_due_buckets"""
 _METADATA_NUMBERS = f"coalesce(COLUMNS(m.* EXCLUDE (rm_id, {_MODES})), 0)"
 
@@ -144,7 +151,8 @@ GRID_FEATURE_MATRIX = f"""
     SELECT sample_id AS id, w.rm_id, forecast_start_date, forecast_end_date, {blocks.HORIZON},
            coalesce(net_weight, 0) AS net_weight, coalesce(cumulative_net_weight, 0) AS cumulative_net_weight,
            {_GRID_COLUMNS}, {_MODES}, {_METADATA_NUMBERS},
-           if(s.date IS NULL, 0, least(1, greatest(0.7, 1 - 0.02 * rolling_moments[33] - if(rolling_trend[1] > 0, 0.05, 0))))
+           if(s.date IS NULL, 0,
+           least(1, greatest(0.7, 1 - 0.02 * rolling_moments[33] - if(rolling_trend[1] > 0, 0.05, 0))))
                AS suggested_shrink_factor,
            anchor_date
     {_grid_blocks(_TASK_WINDOWS)} AND m.rm_id = s.rm_id"""

@@ -11,7 +11,8 @@ MODAL_ORDERS = f"""
 _AT_CUTOFF = f"SELECT DISTINCT rm_id, {CUTOFF} AS anchor FROM receivals"
 
 ORDERS_BY_MODAL_MATERIAL = f"""
-    SELECT purchase_order_id, purchase_order_item_no, product_id, rm_id, quantity, delivery_date FROM ({MODAL_ORDERS})"""
+    SELECT purchase_order_id, purchase_order_item_no, product_id, rm_id, quantity, delivery_date
+    FROM ({MODAL_ORDERS})"""
 
 ORDERS_BY_CATALOG = f"""
     SELECT purchase_order_id, purchase_order_item_no, o.product_id, o.product_version, rm_id, quantity, delivery_date
@@ -56,7 +57,8 @@ def due_buckets_at(anchors: str) -> str:
 
 
 ORDER_FULFILMENT = f"""
-    SELECT purchase_order_id, purchase_order_item_no, rm_id, quantity, received_weight, reliability_ratio, lead_time_days
+    SELECT purchase_order_id, purchase_order_item_no, rm_id, quantity, received_weight, reliability_ratio,
+           lead_time_days
     FROM ({_fulfilment(_AT_CUTOFF)})"""
 
 ORDER_RELIABILITY = f"SELECT * EXCLUDE (anchor) FROM ({reliability_at(_AT_CUTOFF)})"
@@ -64,8 +66,10 @@ ORDER_RELIABILITY = f"SELECT * EXCLUDE (anchor) FROM ({reliability_at(_AT_CUTOFF
 ORDER_DUE_BUCKETS = f"SELECT * EXCLUDE (anchor) FROM ({due_buckets_at(_AT_CUTOFF)})"
 
 OPEN_ORDER_BOOK = f"""
-    SELECT rm_id, coalesce(sum(quantity), 0) AS total_ordered, avg(quantity) AS avg_order_qty, count(quantity) AS num_orders
-    FROM ({TYPED_ORDERS}) JOIN (SELECT DISTINCT product_id, rm_id FROM receivals WHERE rm_id IS NOT NULL) USING (product_id)
+    SELECT rm_id, coalesce(sum(quantity), 0) AS total_ordered, avg(quantity) AS avg_order_qty,
+           count(quantity) AS num_orders
+    FROM ({TYPED_ORDERS})
+    JOIN (SELECT DISTINCT product_id, rm_id FROM receivals WHERE rm_id IS NOT NULL) USING (product_id)
     WHERE delivery_date > {CUTOFF} GROUP BY rm_id"""
 
 
@@ -75,6 +79,7 @@ def _mode(column: str) -> str:
 
 
 _MODES = ("raw_material_alloy_mode", "raw_material_format_mode", "stock_location_mode")
+_FIRSTS = listed(f"min(rm_id) OVER (PARTITION BY coalesce({mode}, 'unknown')) AS first_{mode}" for mode in _MODES)
 MATERIAL_METADATA = f"""
     WITH listed AS (
         SELECT rm_id, coalesce({_mode('raw_material_alloy')}, 'unknown') AS raw_material_alloy_mode,
@@ -84,7 +89,8 @@ MATERIAL_METADATA = f"""
                count(DISTINCT raw_material_format_type) AS raw_material_format_nunique
         FROM materials m WHERE rm_id IS NOT NULL GROUP BY rm_id),
     supplied AS (
-        SELECT rm_id, count(DISTINCT supplier_id) AS supplier_unique_count, count(supplier_id) AS supplier_delivery_count,
+        SELECT rm_id, count(DISTINCT supplier_id) AS supplier_unique_count,
+               count(supplier_id) AS supplier_delivery_count,
                sum(kg) AS delivery_total_weight, avg(kg) AS delivery_avg_weight
         FROM ({RECEIPTS}) GROUP BY rm_id),
     carried AS (
@@ -92,7 +98,7 @@ MATERIAL_METADATA = f"""
                count(DISTINCT vehicle_no) AS transporter_vehicle_unique
         FROM transportation WHERE rm_id IS NOT NULL GROUP BY rm_id),
     merged AS (
-        SELECT *, {listed(f"min(rm_id) OVER (PARTITION BY coalesce({mode}, 'unknown')) AS first_{mode}" for mode in _MODES)}
+        SELECT *, {_FIRSTS}
         FROM listed FULL JOIN supplied USING (rm_id) FULL JOIN carried USING (rm_id))
     SELECT * EXCLUDE ({listed(f'first_{mode}' for mode in _MODES)}),
            {listed(f'dense_rank() OVER (ORDER BY first_{mode}) - 1 AS {mode}_code' for mode in _MODES)}

@@ -50,7 +50,9 @@ def _run_rates(receipts: DataFrame, cutoff: date) -> DataFrame:
     return run_rates(single_receipt_cells(receipts), tick_of(cutoff))
 
 
-def run_rate_forecast(spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF) -> DataFrame:
+def run_rate_forecast(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """Forecast every task from its material's recent daily rate, and write the forecast file."""
     inputs = Inputs(spark, input_dir)
     return _publish(Output(spark, output_dir, "run_rate_forecast"), inputs.tasks, _run_rates(inputs.receipts, cutoff))
@@ -80,7 +82,9 @@ def forecast_scorecard(spark: SparkSession, input_dir: str, cutoff: date = CUTOF
 
 def _following_weights(receipts: DataFrame, cutoff: date, days: int) -> DataFrame:
     first, last = (date_literal(cutoff + timedelta(offset)) for offset in (1, days))
-    return receipts.where(f"arrival_date BETWEEN {first} AND {last}").groupBy("rm_id").agg(*named(actual_weight=TOTAL_WEIGHT))
+    return receipts.where(f"arrival_date BETWEEN {first} AND {last}").groupBy("rm_id").agg(
+        *named(actual_weight=TOTAL_WEIGHT)
+    )
 
 
 def _backtest(outcomes_with_rates: DataFrame, days: int, **overall: str) -> DataFrame:
@@ -125,7 +129,9 @@ def rolling_origin_backtest(
     rates = run_rates_around(cells, with_columns(origins, anchor=f"{date_tick('origin_date')} - {DAY}"))
 
     cases = outcomes.where("n_active > 0").join(rates.drop("anchor"), ["rm_id", "origin_date"])
-    cases = with_columns(cases.selectExpr("*", stack_horizons(ORIGIN_HORIZONS, "actual")), forecast=rate_forecast("horizon_days"))
+    cases = with_columns(
+        cases.selectExpr("*", stack_horizons(ORIGIN_HORIZONS, "actual")), forecast=rate_forecast("horizon_days")
+    )
     return cases.groupBy("origin_date", "horizon_days").agg(
         *named(
             n_materials="count(*)",

@@ -82,7 +82,9 @@ def chronological_split(spark: SparkSession, input_dir: str, train_share: float
     return splits.split_in_order(windows, _TIME_ORDER, train_share)
 
 
-def random_split(spark: SparkSession, input_dir: str, train_share: float = splits.TRAIN_SHARE, seed: int = SEED) -> DataFrame:
+def random_split(
+    spark: SparkSession, input_dir: str, train_share: float = splits.TRAIN_SHARE, seed: int = SEED
+) -> DataFrame:
     """Split the training windows at random, repeatably and in exact shares."""
     windows = Inputs(spark, input_dir).windows.select("sample_id", "rm_id", "anchor_date")
     return splits.split_at_random(windows, "sample_id", train_share, seed)

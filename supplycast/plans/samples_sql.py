@@ -19,18 +19,21 @@ _ORIGIN_RANGES = f"""
     SELECT rm_id, origin AS forecast_start_date, CAST(h AS BIGINT) AS horizon_days, origin + h - 1 AS forecast_end_date
     FROM (
         SELECT rm_id, origin, unnest([7, 14, 30, 60, 90, 120, 151]) AS h
-        FROM (SELECT CAST(unnest(generate_series(DATE '2020-01-01', DATE '2024-06-01', INTERVAL 1 MONTH)) AS DATE) AS origin)
+        FROM (SELECT CAST(unnest(generate_series(DATE '2020-01-01', DATE '2024-06-01', INTERVAL 1 MONTH)) AS DATE)
+            AS origin)
         JOIN ({RECEIPTS}) ON day BETWEEN origin - 365 AND origin + 150
         GROUP BY rm_id, origin HAVING min(day) < origin AND max(day) >= origin)"""
 
 ROLLING_ORIGIN_SAMPLES = f"SELECT * EXCLUDE (actual), actual AS target FROM ({with_actual(_ORIGIN_RANGES)})"
 
 _PLACED = """
-    SELECT sample_id, anchor_date, row_number() OVER (ORDER BY anchor_date, sample_id) - 1 AS position, count(*) OVER () AS n
+    SELECT sample_id, anchor_date, row_number() OVER (ORDER BY anchor_date, sample_id) - 1 AS position,
+           count(*) OVER () AS n
     FROM training_windows"""
 
 CHRONOLOGICAL_SPLIT = f"""
-    SELECT sample_id, anchor_date, position, if(position < 4 * n // 5, 'train', 'validation') AS split FROM ({_PLACED})"""
+    SELECT sample_id, anchor_date, position, if(position < 4 * n // 5, 'train', 'validation') AS split
+    FROM ({_PLACED})"""
 
 EXPANDING_FOLDS = f"""
     SELECT fold, sample_id, position, if(position < n - (4 - fold) * (n // 4), 'train', 'test') AS role

@@ -15,7 +15,9 @@ from supplycast.sources.tables import Inputs, read_forecasts
 
 
 def _solution(inputs: Inputs) -> DataFrame:
-    return materialize(with_actuals(inputs.tasks, delivery_days(inputs.feed_receipts), "weight").select("id", "rm_id", "weight"))
+    return materialize(
+        with_actuals(inputs.tasks, delivery_days(inputs.feed_receipts), "weight").select("id", "rm_id", "weight")
+    )
 
 
 def task_actuals(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ TASK_ACTUALS = f"SELECT id, rm_id, actual AS weight FROM ({with_actual(TASKS, FE
 SCORE_SUBMISSIONS = f"""
     WITH solution AS ({TASK_ACTUALS}),
     entries AS (SELECT submission, id, {known('predicted_weight')} AS forecast FROM submissions),
-    expected AS (SELECT id, weight, unnest((SELECT list(DISTINCT submission) FROM entries)) AS submission FROM solution),
+    expected AS (SELECT id, weight, unnest((SELECT list(DISTINCT submission) FROM entries)) AS submission
+    FROM solution),
     per_task AS (
         SELECT submission, id, weight, count(e.id) AS n_rows, max(forecast) AS forecast,
                count(*) FILTER (forecast < 0) AS n_below

@@ -21,11 +21,13 @@ def _last(days: int | None) -> str:
 
 def _unless_flat(figure: str, days: int, min_days: int, flat: int) -> str:
     frame = _last(days)
-    return f"CASE WHEN age + 1 < {min_days} THEN NULL WHEN min(x) {frame} = max(x) {frame} THEN {flat} ELSE {figure} {frame} END"
+    return f"""CASE WHEN age + 1 < {min_days} THEN NULL WHEN min(x) {frame} = max(x) {frame} THEN {flat}
+                    ELSE {figure} {frame} END"""
 
 
 DENSE_DAILY_SERIES = f"""
-    SELECT rm_id, date, x AS net_weight, CAST(x > 0 AS INT) AS has_delivery, sum(x) {_last(None)} AS cumulative_net_weight,
+    SELECT rm_id, date, x AS net_weight, CAST(x > 0 AS INT) AS has_delivery,
+           sum(x) {_last(None)} AS cumulative_net_weight,
            CAST(age - max(CASE WHEN x > 0 THEN age END) {_last(None)} AS BIGINT) AS days_since_last_delivery,
            coalesce(days_since_last_delivery, age) AS zero_streak_length
     FROM ({_GRID})"""
@@ -37,7 +39,8 @@ _MOMENTS = listed(
 )
 ROLLING_MOMENTS = f"""
     SELECT rm_id, date, {_MOMENTS}, roll_std_56d / (roll_mean_56d + 0.001) AS roll_cv_56d,
-           {_unless_flat('skewness(x)', 84, 10, 0)} AS roll_skew_84d, {_unless_flat('kurtosis(x)', 84, 10, -3)} AS roll_kurt_84d
+           {_unless_flat('skewness(x)', 84, 10, 0)} AS roll_skew_84d,
+           {_unless_flat('kurtosis(x)', 84, 10, -3)} AS roll_kurt_84d
     FROM ({_GRID})"""
 
 _QUANTILES = listed(f"quantile_cont(x, {p / 100}) {_last(w)} AS roll_p{p}_{w}d" for w in _FRAMES for p in (10, 20, 50))

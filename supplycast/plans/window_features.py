@@ -21,6 +21,7 @@ from supplycast.features.partners import recent_lead_times, supplier_mix
 from supplycast.functions.calendar import HORIZON_COLUMNS, calendar_columns
 from supplycast.functions.columns import named, packed, with_columns
 from supplycast.functions.times import date_tick
+from supplycast.operators.concurrency import concurrently
 from supplycast.operators.point_in_time import anchors_of, attach
 from supplycast.operators.receipts import delivery_days
 from supplycast.sources.storage import materialize
@@ -39,7 +40,9 @@ def _per_window(windows: DataFrame, day: str, block: Callable[[DataFrame], DataF
 def calendar_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Calendar, season and horizon columns of every training window."""
     windows = Inputs(spark, input_dir).windows
-    return windows.select("sample_id", _ANCHOR, *named(calendar_columns(_ANCHOR)), "horizon_days", *named(HORIZON_COLUMNS))
+    return windows.select(
+        "sample_id", _ANCHOR, *named(calendar_columns(_ANCHOR)), "horizon_days", *named(HORIZON_COLUMNS)
+    )
 
 
 def history_stats(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -94,9 +97,13 @@ def delivery_day_smoothing(spark: SparkSession, input_dir: str) -> DataFrame:
 def horizon_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     """Orders due inside each window and before it, and the recent ratio of received to ordered weight."""
     inputs = Inputs(spark, input_dir)
-    order_days = catalog_order_days(inputs.orders, inputs.materials)
-    windows = with_orders_in_range(inputs.windows, order_days)
-    return _per_window(windows, _ANCHOR, partial(past_orders, order_days, delivery_days(inputs.receipts)))
+    order_days, days = concurrently(
+        spark,
+        lambda: catalog_order_days(inputs.orders, inputs.materials),
+        lambda: materialize(delivery_days(inputs.receipts)),
+    )
+    windows = materialize(with_orders_in_range(inputs.windows, order_days))
+    return _per_window(windows, _ANCHOR, partial(past_orders, order_days, days))
 
 
 def supplier_concentration(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ WINDOWS = "SELECT * FROM training_windows"
 
 _A = "CAST(forecast_start_date AS TIMESTAMP)"
 _ARRIVAL_ORDER = listed(
-    f"{column} NULLS FIRST" for column in ("t", "purchase_order_id", "purchase_order_item_no", "receival_item_no", "net_weight")
+    f"{column} NULLS FIRST"
+    for column in ("t", "purchase_order_id", "purchase_order_item_no", "receival_item_no", "net_weight")
 )
 _NUMBERED = f"SELECT *, row_number() OVER (PARTITION BY rm_id ORDER BY {_ARRIVAL_ORDER}) AS place FROM ({RECEIPTS})"
 
@@ -38,7 +39,8 @@ def calendar_of(day: str) -> str:
         CAST(quarter({day} - 1) != quarter({day}) AS INT) AS is_quarter_start"""
 
 
-HORIZON = """horizon_days, horizon_days / 7 AS horizon_weeks, CAST(month(forecast_end_date) AS INT) AS forecast_end_month,
+HORIZON = """horizon_days, horizon_days / 7 AS horizon_weeks,
+    CAST(month(forecast_end_date) AS INT) AS forecast_end_month,
     CAST(quarter(forecast_end_date) AS INT) AS forecast_end_quarter"""
 
 
@@ -68,13 +70,19 @@ def trailing_activity(windows: str) -> str:
     for w in (30, 90):
         earlier = f"sum(kg) FILTER (t > {_A} - INTERVAL {2 * w} DAY AND t <= {_A} - INTERVAL {w} DAY)"
         figures[f"trend_last_{w}d"] = f"weight_last_{w}d - coalesce({earlier}, 0)"
-    return _per_window(windows, RECEIPTS, f"t < {_A}", figures | {"acceleration": "trend_last_30d - trend_last_90d / 3"})
+    return _per_window(
+        windows, RECEIPTS, f"t < {_A}", figures | {"acceleration": "trend_last_30d - trend_last_90d / 3"}
+    )
 
 
 def known_open_orders(windows: str) -> str:
     """Orders placed before the start and not yet due."""
-    orders = f"SELECT * FROM ({TYPED_ORDERS}) JOIN (SELECT DISTINCT product_id, rm_id FROM receivals) USING (product_id)"
-    figures = {"future_orders_weight": "sum(quantity)", "future_orders_count": "count(e.rm_id)", "avg_future_order_size": "avg(quantity)"}
+    orders = f"FROM ({TYPED_ORDERS}) JOIN (SELECT DISTINCT product_id, rm_id FROM receivals) USING (product_id)"
+    figures = {
+        "future_orders_weight": "sum(quantity)",
+        "future_orders_count": "count(e.rm_id)",
+        "avg_future_order_size": "avg(quantity)",
+    }
     return _per_window(windows, orders, f"created_date_time < {_A} AND delivery_date >= {_A}", figures)
 
 
@@ -122,7 +130,10 @@ def trailing_distribution(windows: str) -> str:
 
 def asof_lags(windows: str) -> str:
     """The latest receipt's weight as of each lag."""
-    lags = {f"lag_{lag}d_weight": f"arg_max(kg, place) FILTER (t <= {_A} - INTERVAL {lag} DAY)" for lag in (1, 7, 14, 30, 60, 90)}
+    lags = {
+        f"lag_{lag}d_weight": f"arg_max(kg, place) FILTER (t <= {_A} - INTERVAL {lag} DAY)"
+        for lag in (1, 7, 14, 30, 60, 90)
+    }
     return _per_window(windows, _NUMBERED, f"t <= {_A}", lags)
 
 
@@ -141,14 +152,17 @@ def trailing_day_stats(windows: str) -> str:
         for w in (7, 14, 30, 60, 90, 120, 150, 224)
         for name, sql in statistics.items()
     }
-    return _per_window(windows, DAILY_TOTALS, "date <= anchor_date", figures | {"trend_30d_90d": "weight_mean_30d - weight_mean_90d"})
+    return _per_window(
+        windows, DAILY_TOTALS, "date <= anchor_date", figures | {"trend_30d_90d": "weight_mean_30d - weight_mean_90d"}
+    )
 
 
 def delivery_day_smoothing(windows: str) -> str:
     """Smoothed delivery-day weights through the anchor."""
     totals = "list(daily_weight ORDER BY date)"
     figures = {
-        f"weight_ewm_{s}": f"list_reduce({totals}, lambda m, x: (1 - 2 / {s + 1}) * m + 2 / {s + 1} * x)" for s in (7, 14, 30, 90)
+        f"weight_ewm_{s}": f"list_reduce({totals}, lambda m, x: (1 - 2 / {s + 1}) * m + 2 / {s + 1} * x)"
+        for s in (7, 14, 30, 90)
     }
     figures["days_since_last"] = "coalesce(CAST(anchor_date - max(date) AS BIGINT), 999)"
     return _per_window(windows, DAILY_TOTALS, "date <= anchor_date", figures)
@@ -168,7 +182,8 @@ def horizon_orders(windows: str) -> str:
     }
     received = _per_window(windows, RECEIPTS, "day BETWEEN anchor_date - 89 AND anchor_date", {"received": "sum(kg)"})
     return f"""
-        SELECT * EXCLUDE (ordered, received), CASE WHEN ordered > 0 THEN received / ordered ELSE 1 END AS po_reliability_90d
+        SELECT * EXCLUDE (ordered, received), CASE WHEN ordered > 0 THEN received / ordered
+        ELSE 1 END AS po_reliability_90d
         FROM ({_per_window(windows, orders, 'true', figures)}) JOIN ({received}) USING (sample_id, rm_id)"""
 
 
@@ -196,7 +211,9 @@ def transport_lead_times(windows: str) -> str:
             SELECT DISTINCT sample_id AS window_id, rm_id, batch_id FROM ({windows}) JOIN ({RECEIPTS}) USING (rm_id)
             WHERE day BETWEEN anchor_date - 89 AND anchor_date) USING (rm_id, batch_id)"""
     functions = {"avg": "avg", "std": "stddev_samp", "min": "min", "max": "max"}
-    return _per_window(windows, trips, "window_id = sample_id", {f"{name}_lead_time": f"{f}(transit)" for name, f in functions.items()})
+    return _per_window(
+        windows, trips, "window_id = sample_id", {f"{name}_lead_time": f"{f}(transit)" for name, f in functions.items()}
+    )
 
 
 CALENDAR_FEATURES = f"SELECT sample_id, anchor_date, {calendar_of('anchor_date')}, {HORIZON} FROM training_windows"

@@ -6,23 +6,38 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column costs more than building wide feature lists.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Split a skewed join even where that costs the following step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A feature matrix compiles a few hundred classes; the default cache holds one hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Boosting supersedes its checkpoints as it goes.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+# These apply only where the cluster has not chosen a value.
+_PREFERENCES = {
+    # Split a skewed join even where that costs the following step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Stream state never expires, because any day can get a late receipt, so it belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the one that ``spark-submit`` has prepared.
 
-    No result depends on these settings, nor on the session's time zone or ANSI mode.
+    No result depends on these settings, nor on the session's time zone.
     """
     builder = SparkSession.builder.appName("supplycast")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in _PREFERENCES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -84,7 +84,7 @@ def read_forecasts(spark: SparkSession, path: str, schema: TableSchema = schemas
         if is_parquet:
             numeric = isinstance(part.select("predicted_weight").schema[0].dataType, NumericType)
         else:
-            numeric = part.where("predicted_weight IS NOT NULL AND try_cast(predicted_weight AS DOUBLE) IS NULL").isEmpty()
+            numeric = part.where("isnull(try_cast(predicted_weight AS DOUBLE)) != isnull(predicted_weight)").isEmpty()
         if not numeric:
             raise InputError(f"Column predicted_weight of {path} must be numeric.")
     return reduce(DataFrame.union, typed)

@@ -38,9 +38,11 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, key: list[str], compact_after: int = COMPACT_AFTER) -> None:
         self.spark, self.path, self.key, self.compact_after = spark, str(path), key, compact_after
         self._storage = Storage(spark)
+        # Once this object has written, it is the one writer and need not list the markers again.
+        self._known: list[_Commit] = []
 
     def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split(".", 3)) for name in self._storage.names(f"{self.path}/commits")]
+        return self._known or [_Commit(*name.split(".", 3)) for name in self._storage.names(f"{self.path}/commits")]
 
     def _live_commits(self) -> list[_Commit]:
         commits = self._commits()
@@ -63,7 +65,9 @@ class KeyedTable:
         if not changes:
             return whole
         numbered = reduce(DataFrame.union, (with_columns(rows, _write=str(n)) for n, rows in enumerate(changes)))
-        ranked = with_columns(numbered, _age=f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _write DESC)")
+        ranked = with_columns(
+            numbered, _age=f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _write DESC)"
+        )
         return self._overlay(whole, ranked.where("_age = 1").select(whole.columns), keys=numbered)
 
     def _overlay(self, rows: DataFrame, changes: DataFrame, keys: DataFrame) -> DataFrame:
@@ -81,9 +85,16 @@ class KeyedTable:
         self._commit(rows, _CHANGES if live else _WHOLE, label)
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        labels = self.labels()
-        if label in labels:
+        earlier = self._commits()
+        commit = _Commit(f"{len(earlier):012}", kind, uuid.uuid4().hex, quote(label, safe=""))
+        if any(done.label == commit.label for done in earlier):
             return
-        commit = _Commit(f"{len(labels):012}", kind, uuid.uuid4().hex, quote(label, safe=""))
         rows.write.parquet(f"{self.path}/data/{commit.folder}")
+        self._known = []
         self._storage.write_text(f"{self.path}/commits/{'.'.join(commit)}", "")
+        self._known = [*earlier, commit]
+
+    def unused_folders(self) -> list[str]:
+        """Superseded and abandoned data, which the table's owner may remove while nothing is running."""
+        live = {commit.folder for commit in self._live_commits()}
+        return [f"{self.path}/data/{name}" for name in self._storage.names(f"{self.path}/data") if name not in live]

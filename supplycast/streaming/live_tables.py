@@ -183,7 +183,9 @@ class RunRateForecast(LiveTable):
     def _refresh(self, cells: DataFrame, label: str) -> None:
         as_of = cells.agg(F.max("tick")).first()[0] or 0
         instant = f"greatest(tick, {as_of - RECENT_DAYS * DAY}L)"
-        merged = named(n_receipts="sum(n_receipts)", weight="sum(weight)", first_tick="min(first_tick)", last_tick="max(last_tick)")
+        merged = named(
+            n_receipts="sum(n_receipts)", weight="sum(weight)", first_tick="min(first_tick)", last_tick="max(last_tick)"
+        )
         self.cells.replace(cells.groupBy("rm_id", *named(tick=instant)).agg(*merged), label)
 
         forecasts = run_rates(self.cells.read(), as_of).select(

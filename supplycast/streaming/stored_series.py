@@ -36,7 +36,9 @@ class StoredSeries:
         totals = days.repartition("rm_id").groupBy("rm_id", "date").agg(
             *named(daily_weight="sum(daily_weight)", has_new="bool_or(is_new)", only_new="bool_and(is_new)")
         )
-        running = with_columns(totals, cumulative_weight=f"sum(daily_weight) {_SO_FAR}", changed=f"bool_or(has_new) {_SO_FAR}")
+        running = with_columns(
+            totals, cumulative_weight=f"sum(daily_weight) {_SO_FAR}", changed=f"bool_or(has_new) {_SO_FAR}"
+        )
         changes = running.where("changed").select(
             *_SERIES,
             "cumulative_weight",
@@ -48,5 +50,5 @@ class StoredSeries:
     def read(self) -> DataFrame:
         """The series, with ``change_type`` telling what the latest delivery did to each row."""
         rows = self.table.read()
-        touched = F.col("delivery") == self.table.labels()[-1]
-        return rows.withColumn("change_type", F.when(touched, F.col("change_type")).otherwise("unchanged")).drop("delivery")
+        change = F.when(F.col("delivery") == self.table.labels()[-1], F.col("change_type")).otherwise("unchanged")
+        return rows.withColumn("change_type", change).drop("delivery")

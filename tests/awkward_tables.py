@@ -31,7 +31,7 @@ TEXTS = [None, "", "unknown", "Alloy", "alloy", "Alloy ", "Ünï 合金", "\U000
 
 _BUSY = [1] * 5 + [2, 2, 3, 3, 10, 10, 20, -4, 2**40]
 _CONSTANT, _HEAVY, _SINGLE, _WEIGHTLESS, _ONLY_LATER, _ONLY_UNREADABLE, _NEVER_RECEIVED = range(101, 108)
-_MATERIALS = sorted({*_BUSY, *range(101, 108)})
+_MATERIALS = sorted({*_BUSY, *range(_CONSTANT, _NEVER_RECEIVED + 1)})
 _CUTOFF = date(2024, 12, 31)
 
 
@@ -47,7 +47,9 @@ class _Maker(random.Random):
 
     def time(self, first: int = -420, last: int = 3) -> str | None:
         seconds = self.choice([0, 0, 1, 43_200, 86_399])
-        instant = datetime.combine(self.day(first, last), datetime.min.time(), timezone.utc) + timedelta(seconds=seconds)
+        instant = datetime.combine(
+            self.day(first, last), datetime.min.time(), timezone.utc
+        ) + timedelta(seconds=seconds)
         text = instant.astimezone(timezone(timedelta(minutes=self.choice([0, 60, 330, -30, -300])))).isoformat(" ")
         return self.rarely(UNREADABLE_TIMES, f"{text[:19]} {text[19:]}", 0.05)
 
@@ -75,12 +77,20 @@ class _Maker(random.Random):
 
     def date_range(self, start: date) -> dict:
         days = self.choice([1, 2, 7, 30, 31, 90, 91, 150, 400])
-        return {"rm_id": self.choice(_MATERIALS), "forecast_start_date": start, "forecast_end_date": start + timedelta(days - 1)}
+        return {
+            "rm_id": self.choice(_MATERIALS),
+            "forecast_start_date": start,
+            "forecast_end_date": start + timedelta(days - 1),
+        }
 
     def window(self, sample_id: int) -> dict:
         anchor = self.rarely([date(2012, 1, 1), date(2025, 2, 1)], self.day(), 0.05)
         row = self.date_range(anchor + timedelta(1))
-        return row | {"sample_id": sample_id, "anchor_date": anchor, "horizon_days": (row["forecast_end_date"] - anchor).days}
+        return row | {
+            "sample_id": sample_id,
+            "anchor_date": anchor,
+            "horizon_days": (row["forecast_end_date"] - anchor).days,
+        }
 
 
 def _receivals(make: _Maker) -> list[dict]:
@@ -99,7 +109,9 @@ def _submissions(make: _Maker, ids: list[int]) -> list[dict]:
 
     def messy() -> list[tuple]:
         odd_values = [None, NAN, INFINITY, -INFINITY, 0.0, -50.0]
-        return [(make.key([*ids, -1]), make.rarely(odd_values, make.random() * 9_000, 0.2)) for _ in range(2 * len(ids))]
+        return [
+            (make.key([*ids, -1]), make.rarely(odd_values, make.random() * 9_000, 0.2)) for _ in range(2 * len(ids))
+        ]
 
     complete = [(task, make.random() * 9_000) for task in ids]
     return [
@@ -125,10 +137,16 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
             "created_date_time": make.time(-500, 0),
             "modified_date_time": make.time(-3, 0),
         }
-        return make.item() | times | {"quantity": make.amount(), "product_version": make.key([1, 2]), "unit": make.choice(TEXTS)}
+        return make.item() | times | {
+            "quantity": make.amount(),
+            "product_version": make.key([1, 2]),
+            "unit": make.choice(TEXTS),
+        }
 
     def listing() -> dict:
-        texts = {name: make.choice(TEXTS) for name in ("raw_material_alloy", "raw_material_format_type", "stock_location")}
+        texts = {
+            name: make.choice(TEXTS) for name in ("raw_material_alloy", "raw_material_format_type", "stock_location")
+        }
         rm_id = make.key([*_MATERIALS[2:], 999])
         return texts | {"rm_id": rm_id, "product_id": make.key(range(1, 13)), "product_version": make.key([1, 2])}
 
@@ -149,7 +167,9 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         purchase_orders=make.repeated([order() for _ in range(500)]),
         materials=make.repeated([listing() for _ in range(60)]),
         transportation=make.repeated([trip() for _ in range(300)]),
-        prediction_mapping=[make.date_range(make.rarely([make.day()], date(2025, 1, 1), 0.3)) | {"id": task} for task in ids],
+        prediction_mapping=[
+            make.date_range(make.rarely([make.day()], date(2025, 1, 1), 0.3)) | {"id": task} for task in ids
+        ],
         training_windows=windows + [window | {"sample_id": window["sample_id"] + 5_000} for window in windows[:23]],
         holdout_forecasts=[holdout(number) for number in range(80)],
         submissions=_submissions(make, ids),

@@ -44,7 +44,9 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert result.column_names == expected.column_names
     assert result.num_rows == expected.num_rows
     result, expected = _in_order(_flat(result)), _in_order(_flat(expected))
-    assert dict(zip(result.column_names, result.schema.types)) == dict(zip(expected.column_names, expected.schema.types))
+    assert dict(zip(result.column_names, result.schema.types)) == dict(
+        zip(expected.column_names, expected.schema.types)
+    )
     for name in result.column_names:
         found, wanted = result[name], expected[name]
         same = pc.equal(found.is_null(), wanted.is_null()).to_numpy()

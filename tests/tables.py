@@ -12,7 +12,12 @@ import pyarrow.parquet as pq
 
 from supplycast.sources import schemas
 
-_ARROW_TYPES = {schemas.ID: pa.int64(), schemas.NUMBER: pa.float64(), schemas.TEXT: pa.string(), schemas.DATE: pa.date32()}
+_ARROW_TYPES = {
+    schemas.ID: pa.int64(),
+    schemas.NUMBER: pa.float64(),
+    schemas.TEXT: pa.string(),
+    schemas.DATE: pa.date32(),
+}
 
 SCHEMAS = {schema.name: schema for schema in vars(schemas).values() if isinstance(schema, schemas.TableSchema)}
 

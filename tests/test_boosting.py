@@ -24,7 +24,9 @@ def samples(spark):
     rng, n = np.random.default_rng(0), 12_000
     table = pd.DataFrame({"id": range(n), "rate": rng.uniform(0, 100, n), "days": rng.integers(20, 40, n)})
     table = table.assign(noise=rng.normal(size=n), constant=1.0, held_out=table.id >= 9_000)
-    return spark.createDataFrame(table.assign(target=(table.rate > 30) * table.rate * table.days * rng.uniform(0.5, 1.5, n)))
+    return spark.createDataFrame(
+        table.assign(target=(table.rate > 30) * table.rate * table.days * rng.uniform(0.5, 1.5, n))
+    )
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +40,9 @@ def models(data):
 
 
 def forecasts(samples, model) -> list[float]:
-    return [row.forecast for row in with_forecasts(samples, forecast=model).select("id", "forecast").orderBy("id").collect()]
+    return [
+        row.forecast for row in with_forecasts(samples, forecast=model).select("id", "forecast").orderBy("id").collect()
+    ]
 
 
 def test_models_learn_their_quantile(samples, models):
@@ -57,8 +61,12 @@ def test_the_logged_losses_are_those_of_the_forecasts(samples, models):
     assert model.start == pytest.approx(table.target[~table.held_out].quantile(0.2))
     for score, forecast in ((model.curve[0], model.start), (model.score, table.forecast)):
         errors = table.target - forecast
-        losses, under = np.maximum(0.2 * errors, -0.8 * errors).groupby(table.held_out), (errors > 0).groupby(table.held_out)
-        assert score == pytest.approx((losses.mean()[False], under.mean()[False], losses.mean()[True], under.mean()[True]))
+        losses, under = np.maximum(
+            0.2 * errors, -0.8 * errors
+        ).groupby(table.held_out), (errors > 0).groupby(table.held_out)
+        assert score == pytest.approx(
+            (losses.mean()[False], under.mean()[False], losses.mean()[True], under.mean()[True])
+        )
     training = [score.train_loss for score in model.curve]
     assert training == sorted(training, reverse=True)
 
@@ -72,7 +80,9 @@ def test_the_planted_feature_is_the_most_important(models):
 def test_a_model_depends_on_its_seed_but_not_on_partitioning_or_company(samples, data, monkeypatch):
     alone, reseeded = data.fit(TINY)[0], data.fit(replace(TINY, seed=1))[0]
     monkeypatch.setattr(passes, "MERGE_FAN_IN", 2)
-    _, in_company = TrainingSet(samples.repartition(7), FEATURES, "id", validation="held_out").fit(replace(TINY, depth=1), TINY)
+    _, in_company = TrainingSet(samples.repartition(7), FEATURES, "id", validation="held_out").fit(
+        replace(TINY, depth=1), TINY
+    )
     assert forecasts(samples, alone) == forecasts(samples, in_company) != forecasts(samples, reseeded)
 
 
@@ -111,12 +121,12 @@ def test_null_and_nan_features_count_as_zero(spark, models):
     assert len(set(forecasts(frame, models["low"]))) == 1
 
 
-def test_one_sample_gives_a_constant_and_none_an_error(spark):
+def test_one_sample_gives_a_constant_and_none_a_warning_and_zero(spark, caplog):
     rows = spark.createDataFrame([(1, 2.0, 5.0), (2, 3.0, None)], "id int, x double, target double")
     [model] = TrainingSet(rows, ["x"], "id").fit(TINY)
     assert (forecasts(rows, model), model.importances()) == ([5, 5], {"x": 0})
-    with pytest.raises(InputError, match="no labelled samples"):
-        TrainingSet(rows.where("id = 2"), ["x"], "id")
+    [blank] = TrainingSet(rows.where("id = 2"), ["x"], "id").fit(TINY)
+    assert forecasts(rows, blank) == [0, 0] and "no labelled samples" in caplog.text
 
 
 def test_leaf_values_are_close_to_the_quantile_and_never_beyond_it():

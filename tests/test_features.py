@@ -23,7 +23,14 @@ from tests.tables import receipt, write_tables
 
 def window(sample_id: int, rm_id: int, anchor: date, days: int = 5) -> dict:
     dates = {"forecast_start_date": anchor + timedelta(1), "forecast_end_date": anchor + timedelta(days)}
-    return {"sample_id": sample_id, "id": sample_id, "rm_id": rm_id, "anchor_date": anchor, "horizon_days": days, **dates}
+    return {
+        "sample_id": sample_id,
+        "id": sample_id,
+        "rm_id": rm_id,
+        "anchor_date": anchor,
+        "horizon_days": days,
+        **dates,
+    }
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +58,14 @@ def test_daily_series_by_hand(spark, december):
     assert list(second.zero_streak_length) == [0, 1, 2, 0, 1, 2]
 
     smoothed = series.exponential_smoothing(spark, december, date(2024, 12, 6)).where("rm_id = 1").orderBy("date")
-    assert [row.ewm_mean_span7 for row in smoothed.collect()] == [150, 112.5, 134.375, 100.78125, 75.5859375, 69.189453125]
+    assert [row.ewm_mean_span7 for row in smoothed.collect()] == [
+        150,
+        112.5,
+        134.375,
+        100.78125,
+        75.5859375,
+        69.189453125,
+    ]
 
 
 def test_there_is_no_series_before_the_first_receipt(spark, december):
@@ -61,7 +75,9 @@ def test_there_is_no_series_before_the_first_receipt(spark, december):
 
 def test_rate_forecasts_and_suppliers_by_hand(spark, december):
     assert rates.run_rate_forecast(spark, december).first().predicted_weight == pytest.approx(400 / 90 * 31 * 0.65)
-    assert rates.quantile_rate_forecast(spark, december).first().predicted_weight == pytest.approx(90 * 3 / 90 * 31 * 0.8)
+    assert rates.quantile_rate_forecast(spark, december).first().predicted_weight == pytest.approx(
+        90 * 3 / 90 * 31 * 0.8
+    )
     assert tuple(window_features.supplier_concentration(spark, december).first())[2:] == (2, 2, 0.78125, 0.875)
 
 
@@ -74,14 +90,26 @@ def test_feature_lists_have_their_documented_lengths():
 
 
 @settings(max_examples=30, deadline=None)
-@given(st.lists(st.sampled_from([0.0, 0.0, 0.0, -3.0, 8.0, 250.0, 1000.0]), min_size=1, max_size=100), st.integers(1, 4))
+@given(
+    st.lists(st.sampled_from([0.0, 0.0, 0.0, -3.0, 8.0, 250.0, 1000.0]), min_size=1, max_size=100), st.integers(1, 4)
+)
 def test_sliding_statistics_equal_pandas(values, repeats):
     weights = pd.Series(values * repeats)
-    found = sliding.compute([sliding.moments, sliding.quantiles, sliding.trend], weights.to_numpy(), np.arange(len(weights)))
-    expected = {"trend_slope_30d": weights.rolling(30, 10).apply(lambda frame: np.polyfit(range(len(frame)), frame, 1)[0], raw=True)}
+    found = sliding.compute(
+        [sliding.moments, sliding.quantiles, sliding.trend], weights.to_numpy(), np.arange(len(weights))
+    )
+    expected = {
+        "trend_slope_30d": weights.rolling(30, 10).apply(
+            lambda frame: np.polyfit(range(len(frame)), frame, 1)[0], raw=True
+        )
+    }
     for days in sliding.FRAME_DAYS:
         frames = weights.rolling(days, 1)
-        expected |= {f"roll_sum_{days}d": frames.sum(), f"roll_std_{days}d": frames.std(), f"roll_p20_{days}d": frames.quantile(0.2)}
+        expected |= {
+            f"roll_sum_{days}d": frames.sum(),
+            f"roll_std_{days}d": frames.std(),
+            f"roll_p20_{days}d": frames.quantile(0.2),
+        }
     for name, figures in expected.items():
         np.testing.assert_allclose(found[name], figures, atol=1e-4, err_msg=name)
 
@@ -98,9 +126,13 @@ def test_spread_and_shape_survive_weights_that_barely_differ(spark, tmp_path):
     receivals = [receipt(1, f"2024-03-0{1 + n // 2} 0{n}:00:00", 1e9 + extra) for n, extra in small.items()]
     folder = write_tables(tmp_path, receivals=receivals, training_windows=[window(1, 1, date(2024, 3, 5))])
     shape = window_features.history_shape(spark, folder).first()
-    assert (shape.hist_std, shape.hist_skew, shape.hist_kurt) == pytest.approx((small.std(), small.skew(), small.kurt()))
+    assert (shape.hist_std, shape.hist_skew, shape.hist_kurt) == pytest.approx(
+        (small.std(), small.skew(), small.kurt())
+    )
     trailing = window_features.trailing_distribution(spark, folder).first()
-    assert (trailing.roll_std[0], trailing.roll_trend[0]) == pytest.approx((small.std(), np.polyfit(small.index, small, 1)[0]))
+    assert (trailing.roll_std[0], trailing.roll_trend[0]) == pytest.approx(
+        (small.std(), np.polyfit(small.index, small, 1)[0])
+    )
 
 
 def test_smoothing_holds_over_thousands_of_delivery_days(spark, tmp_path):
@@ -111,7 +143,9 @@ def test_smoothing_holds_over_thousands_of_delivery_days(spark, tmp_path):
     folder = write_tables(tmp_path, receivals=receivals, training_windows=[window(n, 1, days[n]) for n in asked])
     found = window_features.delivery_day_smoothing(spark, folder).toPandas().sort_values("sample_id")
     for span in (7, 90):
-        np.testing.assert_allclose(found[f"weight_ewm_{span}"], weights.ewm(span=span, adjust=False).mean()[asked], rtol=1e-12)
+        np.testing.assert_allclose(
+            found[f"weight_ewm_{span}"], weights.ewm(span=span, adjust=False).mean()[asked], rtol=1e-12
+        )
 
 
 @pytest.mark.parametrize(
@@ -157,12 +191,17 @@ def test_receipt_anchored_features_equal_brute_force(spark, awkward_dir):
         }
         if row.row_kind == "train":
             expected["target"] = own.kg[own.t.between(row.at, end, "right")].sum()
-        assert {name: row[name] for name in expected} == pytest.approx(pd.Series(expected).fillna(0).to_dict(), abs=1e-6)
+        assert {name: row[name] for name in expected} == pytest.approx(
+            pd.Series(expected).fillna(0).to_dict(), abs=1e-6
+        )
 
 
 def test_sketched_percentiles_are_within_one_percent_of_their_rank(spark, tmp_path):
     weights = np.random.default_rng(0).lognormal(8, 1, 60_000)
-    receivals = [receipt(1, "2024-01-01", weight) for weight in weights] + [receipt(2, "2024-01-01", None), receipt(1, "N/A", -1)]
+    receivals = [receipt(1, "2024-01-01", weight) for weight in weights] + [
+        receipt(2, "2024-01-01", None),
+        receipt(1, "N/A", -1),
+    ]
     [row] = exploration.approx_weight_quantiles(spark, write_tables(tmp_path, receivals=receivals)).collect()
     assert (row.n_weights, row.min_weight, row.max_weight) == (len(weights), weights.min(), weights.max())
     for percent in (5, 10, 15, 20, 25, 30, 50, 75, 90):
@@ -170,12 +209,15 @@ def test_sketched_percentiles_are_within_one_percent_of_their_rank(spark, tmp_pa
 
 
 def test_sketched_partner_counts_are_close_and_ignore_repeats_and_order(spark, tmp_path):
-    receivals = [receipt(1, None, None, purchase_order_id=n, supplier_id=n % 7) for n in range(80_000)] + [receipt(2, None, None)]
+    receivals = [
+        receipt(1, None, None, purchase_order_id=n, supplier_id=n % 7) for n in range(80_000)
+    ] + [receipt(2, None, None)]
     trips = [{"rm_id": 3, "transporter_name": name} for name in ("", "a", "A", "a ", None)]
     once = write_tables(tmp_path / "once", receivals=receivals, transportation=trips)
     twice = write_tables(tmp_path / "twice", receivals=receivals[::-1] * 2, transportation=trips * 2)
     estimates, again = (
-        {row.rm_id: row[3:] for row in exploration.approx_partner_diversity(spark, folder).collect()} for folder in (once, twice)
+        {row.rm_id: row[3:] for row in exploration.approx_partner_diversity(spark, folder).collect()}
+        for folder in (once, twice)
     )
     assert estimates == again == {1: (7, pytest.approx(80_000, rel=0.05), 0, 0), 2: (0, 0, 0, 0), 3: (0, 0, 4, 0)}
 

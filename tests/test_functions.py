@@ -49,7 +49,9 @@ def test_time_text_is_read_exactly_as_a_strict_parser_would(spark):
     assert on_texts(spark, utc_time("text"), texts) == {text: parsed_by_python(text) for text in texts}
 
 
-@pytest.mark.parametrize("moment", [datetime(2018, 11, 4, 0, 30), datetime(1969, 12, 31, 23, 59, 59), datetime(9999, 12, 31)])
+@pytest.mark.parametrize(
+    "moment", [datetime(2018, 11, 4, 0, 30), datetime(1969, 12, 31, 23, 59, 59), datetime(9999, 12, 31)]
+)
 def test_ticks_round_trip_even_where_the_session_zone_has_no_such_time(spark, moment):
     tick = time_tick(f"TIMESTAMP_NTZ '{moment}'")
     row = spark.sql(f"SELECT {tick}, {time_at(tick)}, {date_at(tick)}").first()

@@ -36,7 +36,9 @@ def test_on_supplied_tables(spark, small_dir, name):
     assert_same_rows(JOBS[name](spark, small_dir), run_sql(SQL[name], small_dir))
 
 
-@pytest.mark.parametrize("name", ["trailing_distribution", "grid_training_matrix", "orders_by_catalog", "order_fulfilment"])
+@pytest.mark.parametrize(
+    "name", ["trailing_distribution", "grid_training_matrix", "orders_by_catalog", "order_fulfilment"]
+)
 def test_when_groups_are_too_large_for_one_task(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(partitioning, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +25,7 @@ from supplycast.plans import (
     supply_forecasts,
 )
 from tests.compare import run_sql
-from tests.tables import read_forecast_file, read_report
+from tests.tables import read_forecast_file, read_report, write_tables
 
 
 def loss(actual, forecast) -> float:
@@ -59,8 +60,8 @@ def against_zero(medium_dir):
 
 @pytest.fixture(scope="module")
 def targets_in_time(medium_dir):
-    labelled = f"FROM ({samples_sql.WINDOW_LABELS}) JOIN ({samples_sql.CHRONOLOGICAL_SPLIT}) USING (sample_id) ORDER BY position"
-    return run_sql(labelled, medium_dir).to_pandas()
+    labelled = f"FROM ({samples_sql.WINDOW_LABELS}) JOIN ({samples_sql.CHRONOLOGICAL_SPLIT}) USING (sample_id)"
+    return run_sql(f"{labelled} ORDER BY position", medium_dir).to_pandas()
 
 
 def assert_files(folder: Path, rows: pd.DataFrame, **files: pd.Series) -> None:
@@ -69,7 +70,9 @@ def assert_files(folder: Path, rows: pd.DataFrame, **files: pd.Series) -> None:
 
 
 def test_quantile_models_are_cautious_and_beat_a_constant(spark, past_dir, targets_in_time):
-    rows = modelling.quantile_model_fit(spark, past_dir).toPandas().set_index("sample_id").loc[targets_in_time.sample_id]
+    rows = modelling.quantile_model_fit(spark, past_dir).toPandas().set_index("sample_id").loc[
+        targets_in_time.sample_id
+    ]
     assert (list(rows.split), list(rows.target)) == (list(targets_in_time.split), list(targets_in_time.target))
     train, validation = rows[rows.split == "train"], rows[rows.split == "validation"]
     for percent in (20, 10, 5):
@@ -78,12 +81,18 @@ def test_quantile_models_are_cautious_and_beat_a_constant(spark, past_dir, targe
 
 
 def test_the_loss_curve_starts_from_the_constant_and_the_best_round_is_kept(spark, past_dir, targets_in_time, tmp_path):
-    curve = modelling.early_stopping_curve(spark, past_dir, tmp_path).toPandas().sort_values("round_no", ignore_index=True)
+    curve = modelling.early_stopping_curve(spark, past_dir, tmp_path).toPandas().sort_values(
+        "round_no", ignore_index=True
+    )
     train, validation = (targets for _, targets in targets_in_time.groupby("split").target)
     constant, best = train.quantile(0.2), curve.valid_loss.idxmin()
-    assert (curve.train_loss[0], curve.valid_loss[0]) == pytest.approx((loss(train, constant), loss(validation, constant)), rel=1e-10)
+    assert (curve.train_loss[0], curve.valid_loss[0]) == pytest.approx(
+        (loss(train, constant), loss(validation, constant)), rel=1e-10
+    )
     assert list(curve.round_no) == list(range(min(curve.max_rounds[0], best + curve.patience[0]) + 1))
-    assert list(curve.round_no[curve.is_best]) == [best] == [QuantileModel.load(spark, tmp_path / "model.json").best_round]
+    assert list(curve.round_no[curve.is_best]) == [best] == [
+        QuantileModel.load(spark, tmp_path / "model.json").best_round
+    ]
     assert curve.valid_loss[best] < 0.9 * curve.valid_loss[0]
 
 
@@ -121,10 +130,27 @@ def test_the_better_half_of_the_features_is_delivered(spark, past_dir, tmp_path)
     assert stored.columns == ["sample_id", "rm_id", *ranking.feature[ranking.selected], "target"]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        activity_forecasts.activity_ensemble_forecast,
+        distribution_forecasts.low_quantile_forecast,
+        partial(grid_forecasts.tuned_grid_forecast, trial_rounds=1),
+        partial(supply_forecasts.conformal_ensemble_forecast, trial_rounds=1),
+    ],
+)
+def test_without_anything_to_learn_from_every_task_is_forecast_as_zero(spark, tmp_path, job):
+    task = {"id": 5, "rm_id": 1, "forecast_start_date": date(2025, 1, 1), "forecast_end_date": date(2025, 1, 9)}
+    folder = write_tables(tmp_path, receivals=[], purchase_orders=[], training_windows=[], prediction_mapping=[task])
+    assert {(row.id, row.predicted_weight) for row in job(spark, folder, rounds=1).collect()} == {(5, 0)}
+
+
 def test_activity_ensemble(spark, past_dir, against_zero, tmp_path):
     rows = activity_forecasts.activity_ensemble_forecast(spark, past_dir, tmp_path).toPandas()
     assert set(rows.weight_a) == {0.7 if rows.loss_a[0] < rows.loss_b[0] else 0.3}
-    assert_files(tmp_path, rows, forecast=(rows.weight_a * rows.pred_a + (1 - rows.weight_a) * rows.pred_b).clip(lower=0))
+    assert_files(
+        tmp_path, rows, forecast=(rows.weight_a * rows.pred_a + (1 - rows.weight_a) * rows.pred_b).clip(lower=0)
+    )
     assert read_report(tmp_path)["models"]["pred_a"]["valid_loss"] == pytest.approx(rows.loss_a[0])
     assert against_zero(rows) < 0.9
 
@@ -199,7 +225,11 @@ def test_segment_ensemble_takes_the_settings_of_an_earlier_search(spark, past_di
     models = read_report(tmp_path)["models"]
     assert (models["pred_a"]["settings"]["depth"], models["pred_b"]["best_round"]) == (3, 12)
 
-    factors = run_sql(blends_sql.SEGMENT_SHRINK_VARIANTS, past_dir).to_pandas().pivot(index="id", columns="variant", values="factor")
+    factors = run_sql(blends_sql.SEGMENT_SHRINK_VARIANTS, past_dir).to_pandas().pivot(
+        index="id", columns="variant", values="factor"
+    )
     blend, factors = (0.6 * rows.pred_a + 0.4 * rows.pred_b).clip(lower=0).to_numpy(), factors.loc[rows.id]
-    assert_files(tmp_path, rows, forecast=blend * factors.standard, combined=blend * factors.combined, uniform=blend * 0.995)
+    assert_files(
+        tmp_path, rows, forecast=blend * factors.standard, combined=blend * factors.combined, uniform=blend * 0.995
+    )
     assert against_zero(rows) < 0.9

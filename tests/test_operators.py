@@ -13,7 +13,15 @@ from hypothesis import strategies as st
 from supplycast.functions.times import DAY, SECOND
 from supplycast.operators import partitioning, span_quantiles
 from supplycast.operators.encoding import with_appearance_codes, with_sorted_codes
-from supplycast.operators.point_in_time import AFTER, BEFORE, UP_TO, aggregate_around, days_between, last_days, with_cells
+from supplycast.operators.point_in_time import (
+    AFTER,
+    BEFORE,
+    UP_TO,
+    aggregate_around,
+    days_between,
+    last_days,
+    with_cells,
+)
 from supplycast.operators.quantiles import exact_quantiles
 from supplycast.operators.ranking import with_position, with_running_total
 from supplycast.operators.span_quantiles import Points, select_ranks
@@ -30,7 +38,9 @@ def events(spark):
         (number, rng.choice([0, 0, 0, *range(1, 7)]), rng.randrange(-800, 800) * DAY // 4, rng.randrange(-20, 300) / 4)
         for number in range(1_500)
     ]
-    return spark.createDataFrame([*rows, (-1, 0, 0, None), (-2, 9, 0, None)], "id bigint, rm_id bigint, tick bigint, value double")
+    return spark.createDataFrame(
+        [*rows, (-1, 0, 0, None), (-2, 9, 0, None)], "id bigint, rm_id bigint, tick bigint, value double"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -67,7 +77,9 @@ def test_exact_quantiles_equal_the_built_in_percentile(events):
     quantiles = {"least": 0, "low": 0.2, "middle": 0.5, "most": 1}
     built_in = [f"percentile(value, {q}) AS {name}" for name, q in quantiles.items()]
     known = events.dropna()
-    per_group = events.sparkSession.sql(f"SELECT rm_id, {', '.join(built_in)} FROM {{known}} GROUP BY rm_id", known=known)
+    per_group = events.sparkSession.sql(
+        f"SELECT rm_id, {', '.join(built_in)} FROM {{known}} GROUP BY rm_id", known=known
+    )
     assert_same_rows(exact_quantiles(events, "value", quantiles, by=["rm_id"]), per_group)
     assert_same_rows(exact_quantiles(events, "value", quantiles), events.selectExpr(*built_in))
 
@@ -79,7 +91,9 @@ def test_rank_selection_equals_sorting_the_range(points, data):
     stop = data.draw(st.integers(start + 1, len(points)))
     expected = np.sort(np.repeat(values[start:stop], copies[start:stop]))
     ranks = np.arange(len(expected))
-    assert list(select_ranks(values, copies, np.full_like(ranks, start), np.full_like(ranks, stop), ranks)) == list(expected)
+    assert list(
+        select_ranks(values, copies, np.full_like(ranks, start), np.full_like(ranks, stop), ranks)
+    ) == list(expected)
 
 
 @pytest.mark.parametrize("band_points", [40, 300, 10_000], ids=["all in bands", "hot one in bands", "no bands"])
@@ -96,14 +110,22 @@ def test_span_quantiles_equal_brute_force(events, anchors, monkeypatch, band_poi
 
 def test_aggregates_over_cells_equal_brute_force_over_events(events, anchors):
     spans = {closed: last_days(7, closed) for closed in ("both", "left", "right", "neither")}
-    spans |= {"before": BEFORE, "up_to": UP_TO, "after": AFTER, "long_ago": days_between(None, -7), "ahead": days_between(0, 200)}
+    spans |= {
+        "before": BEFORE,
+        "up_to": UP_TO,
+        "after": AFTER,
+        "long_ago": days_between(None, -7),
+        "ahead": days_between(0, 200),
+    }
     cut = with_cells(events, anchors, ["anchor", f"anchor - {7 * DAY}", f"anchor + {200 * DAY}"])
     cells = cut.groupBy("rm_id", "cell").sum("value").toDF("rm_id", "tick", "total")
     rows = aggregate_around(anchors, cells, {name: (span, "sum(total)") for name, span in spans.items()}).collect()
     assert len(rows) == anchors.count()
     table = events.toPandas()
     for row in rows:
-        assert {name: row[name] or 0 for name in spans} == {name: values_in(table, row, span).sum() for name, span in spans.items()}
+        assert {name: row[name] or 0 for name in spans} == {
+            name: values_in(table, row, span).sum() for name, span in spans.items()
+        }
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -120,7 +142,9 @@ def test_a_salted_lookup_is_a_plain_join_spread_over_tasks(spark, events, monkey
 
 
 def test_sorted_codes_follow_text_order_and_mark_unseen_values(spark):
-    known, rows = (spark.createDataFrame([(value,) for value in values], "rm_id bigint") for values in ([2, 10], [10, 2, 7]))
+    known, rows = (
+        spark.createDataFrame([(value,) for value in values], "rm_id bigint") for values in ([2, 10], [10, 2, 7])
+    )
     assert dict(with_sorted_codes(rows, known, "rm_id", "code").collect()) == {10: 0, 2: 1, 7: -1}
 
 

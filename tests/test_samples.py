@@ -20,22 +20,30 @@ def receipts_of(awkward_dir):
 
 def test_random_samples_are_uniform_and_labelled_exactly(spark, awkward_dir, receipts_of):
     drawn = samples.random_samples(spark, awkward_dir).toPandas()
-    active = {rm_id for rm_id, rows in receipts_of.items() if rows.day.between(date(2020, 1, 1), date(2024, 11, 30)).any()}
+    active = {
+        rm_id for rm_id, rows in receipts_of.items() if rows.day.between(date(2020, 1, 1), date(2024, 11, 30)).any()
+    }
     assert sorted(drawn.sample_id) == list(range(30_000))
-    assert drawn.rm_id.value_counts(normalize=True).to_dict() == pytest.approx(dict.fromkeys(active, 1 / len(active)), abs=0.01)
+    assert drawn.rm_id.value_counts(normalize=True).to_dict() == pytest.approx(
+        dict.fromkeys(active, 1 / len(active)), abs=0.01
+    )
     assert (drawn.anchor_date.min(), drawn.anchor_date.max()) == (date(2020, 1, 1), date(2024, 7, 3))
     assert set(drawn.horizon_days) == set(range(1, 151))
     early, short = drawn.anchor_date < date(2022, 4, 3), drawn.horizon_days <= 75
     assert (early.mean(), short.mean(), (early & short).mean()) == pytest.approx((0.5, 0.5, 0.25), abs=0.02)
 
     for row in drawn.head(1_500).itertuples():
-        first, last, own = row.anchor_date + timedelta(1), row.anchor_date + timedelta(row.horizon_days), receipts_of[row.rm_id]
+        first, last, own = row.anchor_date + timedelta(1), row.anchor_date + timedelta(
+            row.horizon_days
+        ), receipts_of[row.rm_id]
         assert (row.forecast_start_date, row.forecast_end_date) == (first, last)
         assert row.target == pytest.approx(own.kg[own.day.between(first, last)].sum())
 
 
 def test_random_samples_take_a_count_a_period_and_listed_horizons(spark, awkward_dir):
-    drawn = samples.random_samples(spark, awkward_dir, 300, date(2024, 1, 1), date(2024, 2, 2), horizons=[7, 30]).toPandas()
+    drawn = samples.random_samples(
+        spark, awkward_dir, 300, date(2024, 1, 1), date(2024, 2, 2), horizons=[7, 30]
+    ).toPandas()
     assert (len(drawn), set(drawn.horizon_days), drawn.forecast_end_date.max()) == (300, {7, 30}, date(2024, 2, 2))
     with pytest.raises(ValueError, match="shorter than the longest horizon"):
         samples.random_samples(spark, awkward_dir, 300, date(2024, 1, 1), date(2024, 2, 2))

@@ -56,7 +56,11 @@ def test_a_negative_outcome_cannot_be_scored(spark):
 
 @pytest.mark.parametrize(
     ("columns", "message"),
-    [("1 AS id", "lacks the column predicted_weight"), ("1 AS predicted_weight", "lacks the column id"), ("1 AS id, '5' AS predicted_weight", "numeric")],
+    [
+        ("1 AS id", "lacks the column predicted_weight"),
+        ("1 AS predicted_weight", "lacks the column id"),
+        ("1 AS id, '5' AS predicted_weight", "numeric"),
+    ],
 )
 def test_a_file_needs_ids_and_numeric_forecasts(spark, solution, columns, message):
     with pytest.raises(ForecastError, match=message):
@@ -73,7 +77,9 @@ def test_a_published_forecast_scores_as_its_scorecard_says(spark, small_dir, tmp
     rates.quantile_rate_forecast(spark, small_dir, tmp_path)
     scoring.task_actuals(spark, small_dir, tmp_path)
     card = rates.forecast_scorecard(spark, small_dir).toPandas()
-    assert scoring.score_forecast_file(spark, small_dir, tmp_path / "forecast.csv").first().score == pytest.approx(card.loss.mean())
+    assert scoring.score_forecast_file(
+        spark, small_dir, tmp_path / "forecast.csv"
+    ).first().score == pytest.approx(card.loss.mean())
     assert read_forecast_file(tmp_path / "solution.csv", "weight") == dict(zip(card.id, card.weight))
 
 
@@ -113,7 +119,9 @@ def test_no_factor_on_a_fine_grid_beats_the_one_found(spark, awkward_dir):
     assert {row.rm_id for row in found} == set(outcomes.rm_id)
     for row in found:
         own = outcomes[outcomes.rm_id == row.rm_id]
-        assert [row.n_rows, row.unshrunk_loss, row.best_loss] == pytest.approx([len(own), *losses(own, [1, row.factor])])
+        assert [row.n_rows, row.unshrunk_loss, row.best_loss] == pytest.approx(
+            [len(own), *losses(own, [1, row.factor])]
+        )
         assert_near_a_minimum(own, row.factor)
         assert_near_a_minimum(outcomes, row.overall_factor)
 
@@ -122,7 +130,9 @@ def test_no_factor_on_a_fine_grid_beats_the_one_found(spark, awkward_dir):
     ("job", "count"),
     [(blends.blend_shrink_variants, 14), (blends.calibrated_strategy_variants, 5), (blends.segment_shrink_variants, 5)],
 )
-def test_each_variant_gets_a_sorted_file_and_a_line_in_the_report(spark, many_partitions, awkward_dir, tmp_path: Path, job, count):
+def test_each_variant_gets_a_sorted_file_and_a_line_in_the_report(
+    spark, many_partitions, awkward_dir, tmp_path: Path, job, count
+):
     job(spark, awkward_dir, tmp_path)
     entries = read_report(tmp_path)["variants"]
     assert len(entries) == count

@@ -89,7 +89,11 @@ def test_cleaning_sets_unusable_rows_aside_and_a_rerun_replaces_both_tables(spar
     rows = [receipt(1, "2024-12-04 00:30:00 +02:00", None), receipt(None, "2024-12-02", 1.0), receipt(2, "N/A", 2.0)]
     [clean] = ingest.clean_receivals(spark, write_tables(tmp_path, receivals=rows), output).collect()
 
-    assert (clean.date_arrival, clean.arrival_date, clean.net_weight) == (datetime(2024, 12, 3, 22, 30), date(2024, 12, 3), 0)
+    assert (clean.date_arrival, clean.arrival_date, clean.net_weight) == (
+        datetime(2024, 12, 3, 22, 30),
+        date(2024, 12, 3),
+        0,
+    )
     rejected = spark.read.parquet(str(output / "rejected.parquet")).select("reason", "date_arrival")
     assert dict(rejected.collect()) == {"missing_material": "2024-12-02 00:00:00 +00:00", "unreadable_arrival": "N/A"}
     assert (output / "notes.txt").exists()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -38,7 +39,9 @@ def land(folder, rows: list[dict], numbers: range, of: int) -> None:
 @pytest.mark.parametrize(
     "name", ["stream_daily_totals", "stream_run_rate_forecast", "stream_order_fulfilment", "stream_forecast_tracking"]
 )
-def test_a_crashed_stream_resumes_to_the_result_of_a_single_batch(spark, awkward_dir, tmp_path, monkeypatch, name, after_marker):
+def test_a_crashed_stream_resumes_to_the_result_of_a_single_batch(
+    spark, awkward_dir, tmp_path, monkeypatch, name, after_marker
+):
     inputs = () if name == "stream_daily_totals" else (awkward_dir,)
     job = partial(getattr(live, name), spark, *inputs, str(tmp_path / "landing"))
     rows = pq.read_table(f"{awkward_dir}/receival_feed.parquet").to_pylist()
@@ -75,15 +78,23 @@ def test_materials_without_new_receipts_age(spark, tmp_path):
 def test_a_keyed_table_keeps_the_latest_row_through_compactions(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["id"], compact_after=2)
     for step in [0, 1, 2, 1, 3, 4, 5]:
-        table.upsert(spark.range(step, step + 2, numPartitions=1).selectExpr(f"{step} AS step", "id"), f"step {step}/5.")
+        table.upsert(
+            spark.range(step, step + 2, numPartitions=1).selectExpr(f"{step} AS step", "id"), f"step {step}/5."
+        )
     assert dict(table.read().select("id", "step").collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5}
-    assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) <= 3
+    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert len(in_use) <= 3
+    assert {
+        Path(folder).name for folder in table.unused_folders()
+    } == {path.name for path in tmp_path.glob("data/*")} - in_use
 
 
 def test_a_merge_restates_totals_and_is_safe_to_repeat_or_interrupt(spark, tmp_path, monkeypatch):
     stored = [receipt(1, f"2024-12-0{day}", 10.0) for day in (1, 3, 5)] + [receipt(2, "2024-12-09", 1.0)]
     feed = [receipt(1, "2024-12-02", 5.0), receipt(1, "2024-12-05", 1.0)]
-    merge = partial(live.merge_feed_into_series, spark, write_tables(tmp_path, receivals=stored, receival_feed=feed), tmp_path)
+    merge = partial(
+        live.merge_feed_into_series, spark, write_tables(tmp_path, receivals=stored, receival_feed=feed), tmp_path
+    )
     with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated crash"):
         crash_at_commit(patch, "receival_feed", after_marker=False)
         merge()
