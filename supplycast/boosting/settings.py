@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from supplycast.defaults import QUANTILE, SEED
+from supplycast.errors import SettingError
 
 # Every tree costs a pass over the samples, so the default is few trees with a large step.
 ROUNDS = 30
@@ -31,17 +32,17 @@ class Settings:
 
     def __post_init__(self) -> None:
         if not 0 < self.quantile < 1:
-            raise ValueError(f"quantile must lie strictly between 0 and 1, not {self.quantile}.")
+            raise SettingError(f"quantile must lie strictly between 0 and 1, not {self.quantile}.")
         for name in ("learning_rate", "row_share", "column_share"):
             if not 0 < getattr(self, name) <= 1:
-                raise ValueError(f"{name} must be above 0 and at most 1, not {getattr(self, name)}.")
+                raise SettingError(f"{name} must be above 0 and at most 1, not {getattr(self, name)}.")
         for name in ("max_rounds", "depth", "max_leaves", "min_leaf_rows", "patience"):
             if getattr(self, name) < 1:
-                raise ValueError(f"{name} must be at least 1, not {getattr(self, name)}.")
+                raise SettingError(f"{name} must be at least 1, not {getattr(self, name)}.")
 
     def stretched(self, rounds: int) -> Settings:
         """The same model over another number of rounds: more rounds take smaller steps and wait longer."""
-        ratio = (rounds / self.max_rounds) ** 0.5
+        ratio = (max(rounds, 1) / self.max_rounds) ** 0.5
         step, patience = min(self.learning_rate / ratio, 1.0), max(round(self.patience * ratio), 1)
         return replace(self, max_rounds=rounds, learning_rate=step, patience=patience)
 

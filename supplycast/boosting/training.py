@@ -23,6 +23,7 @@ from supplycast.boosting.model import QuantileModel, RoundScore, feature_vector
 from supplycast.boosting.passes import Request, Work, measure, pack, run_pass, with_bins, with_trees_applied
 from supplycast.boosting.settings import Settings
 from supplycast.boosting.trees import Tree, residual_quantiles
+from supplycast.errors import SettingError
 from supplycast.functions.columns import named
 from supplycast.functions.numbers import is_finite
 from supplycast.operators.concurrency import concurrently
@@ -120,7 +121,7 @@ class TrainingSet:
         bins: int = BINS,
     ) -> None:
         if not 2 <= bins <= 256:
-            raise ValueError(f"bins must lie between 2 and 256, not {bins}.")
+            raise SettingError(f"bins must lie between 2 and 256, not {bins}.")
         spark = samples.sparkSession
         self.features, self.bins = tuple(features), bins
         columns = named(

@@ -14,6 +14,7 @@ import typing
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -56,6 +57,13 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _changed_settings(settings: Settings, changes: str) -> Settings:
+    try:
+        return replace(settings, **json.loads(changes))
+    except (TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _option(kind: type, default: object) -> dict:
     """How argparse reads a parameter of this type."""
     if kind is bool:
@@ -63,7 +71,7 @@ def _option(kind: type, default: object) -> dict:
     if kind is date:
         return {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     if kind is Settings:
-        return {"type": lambda changes: replace(default, **json.loads(changes)), "metavar": "JSON"}
+        return {"type": partial(_changed_settings, default), "metavar": "JSON"}
     if typing.get_origin(kind) in (tuple, Sequence):
         return {"type": typing.get_args(kind)[0], "nargs": "+"}
     return {"type": kind if kind in (int, float) else str}

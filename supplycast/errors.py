@@ -9,5 +9,9 @@ class InputError(SupplycastError):
     """A table or column that the job needs is missing or unusable."""
 
 
+class SettingError(SupplycastError, ValueError):
+    """A parameter has a value that cannot work."""
+
+
 class ForecastError(SupplycastError):
     """A set of forecasts cannot be published or scored."""

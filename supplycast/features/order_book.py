@@ -35,6 +35,7 @@ RELIABILITY_DAYS = 90
 
 _ORDER_TOTALS = {"n_orders": "count(*)", "n_quantities": "count(quantity)", "quantity": "sum(quantity)"}
 _MERGED_TOTALS = {name: f"sum({name})" for name in _ORDER_TOTALS}
+_MERGED_BOOKINGS = {name: f"try_sum({name})" for name in _ORDER_TOTALS}
 _MEAN_QUANTITY = "try_divide(quantity, n_quantities)"
 
 
@@ -48,8 +49,8 @@ def open_orders(orders: DataFrame, receivals: DataFrame, cutoff: date) -> DataFr
     )
 
 
-def placed_orders(orders: DataFrame, receivals: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Orders created before each midnight anchor and due at or after it.
+def order_bookings(orders: DataFrame, receivals: DataFrame) -> DataFrame:
+    """Per material and midnight, the change in the orders that are created before it and not yet due.
 
     Each order is booked in on the first midnight it counts at, and out again on the first it does
     not, so the open orders are a running sum. Decimals make the two bookings cancel exactly.
@@ -66,17 +67,20 @@ def placed_orders(orders: DataFrame, receivals: DataFrame, anchors: DataFrame) -
         n_quantities="sum(if(amount IS NULL, 0, sign))",
         quantity="try_sum(if(sign > 0, amount, -amount))",
     )
-    merged = {name: f"try_sum({name})" for name in _ORDER_TOTALS}
     per_product = bookings.groupBy("product_id", "tick").agg(*changes)
-    cells = per_product.join(product_links(receivals), "product_id").groupBy("rm_id", "tick").agg(*named(merged))
+    linked = per_product.join(product_links(receivals), "product_id")
+    return linked.groupBy("rm_id", "tick").agg(*named(_MERGED_BOOKINGS))
+
+
+def placed_orders(bookings: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The orders created before each midnight anchor and due at or after it, from :func:`order_bookings`."""
     features = {
         "future_orders_weight": "CAST(quantity AS DOUBLE)",
         "future_orders_count": "n_orders",
         "avg_future_order_size": "try_divide(future_orders_weight, n_quantities)",
     }
-    return aggregate_around(anchors, cells, over(UP_TO, **merged)).select(
-        *anchors.columns, *named(zero_filled(features))
-    )
+    totals = aggregate_around(anchors, bookings, over(UP_TO, **_MERGED_BOOKINGS))
+    return totals.select(*anchors.columns, *named(zero_filled(features)))
 
 
 def _due_bucket_aggregates() -> dict[str, tuple[Span, str]]:

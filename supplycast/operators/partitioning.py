@@ -57,9 +57,11 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
     def salted(frame: DataFrame, salt: str) -> DataFrame:
         # Compared as structs, so that a null key counts as hot too.
         marked = frame.join(hot, F.struct(on) == F.col("_hot"), "left")
-        return with_columns(marked, _salt=salt.format(salts="coalesce(_salts, 1)")).drop("_hot", "_salts")
-
-    # The source partition tells exact copies apart, and is the same when a task is retried.
-    content = ", ".join(f"`{name}`" for name in rows.columns)
-    dealt = salted(rows, f"pmod(hash(spark_partition_id(), {content}), {{salts}})")
-    return dealt.join(salted(table, "explode(sequence(0, {salts} - 1))"), [*on, "_salt"], how).drop("_salt")
+        return with_columns(marked, _salt=salt).drop("_hot", "_salts")
+
+    # A retried task must deal alike. So the salt leaves out doubles, whose last digits may vary, and
+    # tells exact copies apart by their source partition.
+    content = ["spark_partition_id()", *(f"`{name}`" for name, kind in rows.dtypes if "double" not in kind)]
+    dealt = salted(rows, f"pmod(hash({', '.join(content)}), coalesce(_salts, 1))")
+    repeated = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")

@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from supplycast.defaults import SEED
+from supplycast.errors import SettingError
 from supplycast.functions.columns import named, with_columns
 from supplycast.functions.hashing import random_key
 from supplycast.operators.ranking import with_position
@@ -21,7 +22,7 @@ TRAIN_SHARE = 0.8
 def split_in_order(rows: DataFrame, order: Sequence[str], train_share: float = TRAIN_SHARE) -> DataFrame:
     """Add ``position`` and ``split``: the first rows, rounded down, train and the rest validate."""
     if not 0 <= train_share <= 1:
-        raise ValueError(f"train_share must lie between 0 and 1, not {train_share}.")
+        raise SettingError(f"train_share must lie between 0 and 1, not {train_share}.")
     share = Fraction(train_share).limit_denominator(10_000)
     train_rows = f"group_size * {share.numerator} DIV {share.denominator}"
     split = f"if(position < {train_rows}, 'train', 'validation')"

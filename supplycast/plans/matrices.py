@@ -10,7 +10,7 @@ from supplycast.defaults import CUTOFF, SEED
 from supplycast.functions.columns import packed
 from supplycast.functions.times import time_at
 from supplycast.matrices import activity, distribution, grid, supply
-from supplycast.matrices.questions import IS_SAMPLE, task_rows
+from supplycast.matrices.questions import task_rows
 from supplycast.operators.samples import EVENT_SAMPLES
 from supplycast.sources.feature_store import save_matrix
 from supplycast.sources.output import Output
@@ -43,7 +43,7 @@ def activity_feature_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def basic_training_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """The monthly-origin samples with their 20 basic activity features, which need receipts only."""
-    samples = activity.origin_matrix(Inputs(spark, input_dir), basic=True).where(IS_SAMPLE)
+    samples = activity.origin_matrix(Inputs(spark, input_dir), basic=True, with_tasks=False)
     return samples.select("rm_id", "forecast_start_date", *activity.BASIC_FEATURES, "target")
 
 

@@ -1,6 +1,6 @@
 """The feature matrices in DuckDB SQL, put together from the SQL of their blocks."""
 
-from supplycast.plans import orders_sql, series_sql
+from supplycast.plans import orders_sql, samples_sql, series_sql
 from supplycast.plans import window_features_sql as blocks
 from supplycast.plans.tables_sql import TASKS, TYPED_ORDERS, listed, with_actual
 
@@ -44,6 +44,25 @@ def _activity(windows: str) -> str:
 
 ACTIVITY_FEATURE_MATRIX = _for_windows_and_tasks(_activity)
 
+_ORIGIN_WINDOWS = f"""
+    SELECT row_number() OVER (ORDER BY rm_id, forecast_start_date, horizon_days) AS sample_id,
+           forecast_start_date - 1 AS anchor_date, *
+    FROM ({samples_sql.ROLLING_ORIGIN_SAMPLES})"""
+
+BASIC_TRAINING_MATRIX = f"""
+    WITH origins AS MATERIALIZED ({_ORIGIN_WINDOWS})
+    SELECT rm_id, forecast_start_date, horizon_days AS forecast_horizon_days, days_since_last_delivery,
+           avg_weight_per_delivery, std_weight_per_delivery, median_weight_per_delivery, max_weight_delivery,
+           avg_days_between_deliveries, num_deliveries_last_30d, weight_last_30d, delivery_frequency_30d,
+           num_deliveries_last_90d, weight_last_90d, delivery_frequency_90d, num_deliveries_last_365d, weight_last_365d,
+           if(weight_last_90d - trend_last_90d > 0, trend_last_90d, 0) AS trend_last_90d,
+           CAST(month(forecast_start_date) AS INT) AS month, CAST(quarter(forecast_start_date) AS INT) AS quarter,
+           CAST(dayofyear(forecast_start_date) AS INT) AS dayofyear,
+           dense_rank() OVER (ORDER BY CAST(rm_id AS TEXT)) - 1 AS rm_id_encoded, target
+    FROM origins
+    JOIN ({blocks.history_stats('FROM origins')}) USING (sample_id, rm_id)
+    JOIN ({blocks.trailing_activity('FROM origins')}) USING (sample_id, rm_id)"""
+
 
 def _supply(windows: str) -> str:
     arrays = listed(

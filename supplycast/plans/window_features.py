@@ -16,7 +16,13 @@ from supplycast.features.distribution import (
     weight_shape,
 )
 from supplycast.features.history import WeightHistory, receipt_cells, recent_activity, weight_stats
-from supplycast.features.order_book import catalog_order_days, past_orders, placed_orders, with_orders_in_range
+from supplycast.features.order_book import (
+    catalog_order_days,
+    order_bookings,
+    past_orders,
+    placed_orders,
+    with_orders_in_range,
+)
 from supplycast.features.partners import recent_lead_times, supplier_mix
 from supplycast.functions.calendar import HORIZON_COLUMNS, calendar_columns
 from supplycast.functions.columns import named, packed, with_columns
@@ -60,7 +66,8 @@ def trailing_activity(spark: SparkSession, input_dir: str) -> DataFrame:
 def known_open_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     """Orders already placed but not yet due at each window's start."""
     inputs = Inputs(spark, input_dir)
-    return _per_window(inputs.windows, _START, partial(placed_orders, inputs.orders, inputs.receivals))
+    bookings = order_bookings(inputs.orders, inputs.receivals)
+    return _per_window(inputs.windows, _START, partial(placed_orders, bookings))
 
 
 def history_shape(spark: SparkSession, input_dir: str) -> DataFrame:

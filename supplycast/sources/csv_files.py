@@ -18,6 +18,7 @@ from supplycast.sources.storage import Storage
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -28,7 +29,7 @@ _MAX_HEADER_BYTES = 1 << 16
 
 def _read_alike(spark: SparkSession, files: list[str], header: str, multiline: bool) -> DataFrame:
     names = [name.strip().lower() for name in next(csv.reader([header]))]
-    reader = spark.read.options(**CSV_DIALECT, multiLine=multiline, lineSep="\n")
+    reader = spark.read.options(**CSV_DIALECT, multiLine=multiline)
     rows = reader.schema(StructType([StructField(name, StringType()) for name in names])).csv(files)
     if not header.endswith("\r"):
         return rows

@@ -100,4 +100,6 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     folder = shared_folder(frame.sparkSession)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    Storage(frame.sparkSession).discard_at_exit(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored

@@ -77,6 +77,8 @@ def read_table(spark: SparkSession, folder: str, schema: TableSchema, parse_time
 
 def read_forecasts(spark: SparkSession, path: str, schema: TableSchema = schemas.FORECAST_FILE) -> DataFrame:
     """Load handed-in forecasts. Unlike in other tables, a forecast that is no number is an error."""
+    if not Storage(spark).exists(path):
+        raise InputError(f"There is no forecast file at {path}.")
     is_parquet = path.rstrip("/").endswith(".parquet")
     parts = [spark.read.parquet(path)] if is_parquet else read_csv_parts(spark, path)
     typed = [conform(part, schema) for part in parts]

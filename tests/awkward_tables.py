@@ -27,7 +27,8 @@ UNREADABLE_TIMES = [
     " 2024-03-01 10:00:00 +01:00",
     "2024-03-01 10:00:00 +01:00\n",
 ]
-TEXTS = [None, "", "unknown", "Alloy", "alloy", "Alloy ", "Ünï 合金", "\U0001f600", "～", 'a,"b"\\', "two\r\nlines\n"]
+TEXTS = [None, "", " ", "unknown", "NULL", "Alloy", "alloy", "Alloy ", "Ünï 合金", "\U0001f600", "～"]
+TEXTS += ['a,"b"\\', '"', '""', "#1", "two\r\nlines\n", "\rreturn\r", "\ttab"]
 
 _BUSY = [1] * 5 + [2, 2, 3, 3, 10, 10, 20, -4, 2**40]
 _CONSTANT, _HEAVY, _SINGLE, _WEIGHTLESS, _ONLY_LATER, _ONLY_UNREADABLE, _NEVER_RECEIVED = range(101, 108)

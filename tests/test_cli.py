@@ -16,9 +16,17 @@ def test_a_job_takes_its_folders_and_cutoff(spark, small_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).count() == len(forecasts)
 
 
-def test_a_missing_table_is_reported_in_one_line(spark, tmp_path, capsys):
-    assert main(["daily_totals", "--input-dir", str(tmp_path)]) == 1
-    assert "supplycast: Found neither receivals.parquet nor receivals.csv" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("daily_totals", "Found neither receivals.parquet nor receivals.csv"),
+        ("score_forecast_file --forecast-file absent.csv", "There is no forecast file at absent.csv"),
+        ("segment_ensemble_forecast --rounds 0", "max_rounds must be at least 1"),
+    ],
+)
+def test_a_mistake_is_reported_in_one_line(spark, tmp_path, capsys, command, message):
+    assert main([*command.split(), "--input-dir", str(tmp_path)]) == 1
+    assert f"supplycast: {message}" in capsys.readouterr().err
 
 
 def test_options_follow_the_types_of_the_parameters():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -9,6 +10,7 @@ import pytest
 
 from supplycast.cli import jobs
 from supplycast.operators import partitioning, span_quantiles
+from supplycast.operators.concurrency import concurrently
 from tests.compare import assert_same_rows, run_sql
 from tests.tables import SCHEMAS, write_tables
 
@@ -23,17 +25,25 @@ SQL = {name: sql for name, job in JOBS.items() if (sql := _sql_of(name, job))}
 
 
 def test_no_job_has_lost_its_sql():
-    assert len(SQL) >= 70
+    assert len(SQL) >= 71
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_awkward_tables(spark, many_partitions, awkward_dir, name):
-    assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(SQL[name], awkward_dir))
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+
+
+def check(spark, name: str, folder: str) -> None:
+    try:
+        assert_same_rows(JOBS[name](spark, folder), run_sql(SQL[name], folder))
+    except Exception as error:
+        error.add_note(f"on the tables in {folder}")
+        raise
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_supplied_tables(spark, small_dir, name):
-    assert_same_rows(JOBS[name](spark, small_dir), run_sql(SQL[name], small_dir))
+def test_on_supplied_awkward_and_empty_tables(spark, many_partitions, small_dir, awkward_dir, empty_dir, name):
+    concurrently(spark, *(partial(check, spark, name, folder) for folder in (small_dir, awkward_dir, empty_dir)))
 
 
 @pytest.mark.parametrize(
@@ -43,14 +53,4 @@ def test_when_groups_are_too_large_for_one_task(spark, awkward_dir, monkeypatch,
     monkeypatch.setattr(partitioning, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 1)
     monkeypatch.setattr(span_quantiles, "BAND_POINTS", 100)
-    assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(SQL[name], awkward_dir))
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
-
-
-@pytest.mark.parametrize("name", SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_same_rows(JOBS[name](spark, empty_dir), run_sql(SQL[name], empty_dir))
+    check(spark, name, awkward_dir)
