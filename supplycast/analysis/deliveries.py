@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from supplycast.features.history import SPAN_DAYS
 from supplycast.functions.columns import named, with_columns
 from supplycast.functions.times import tick_of, time_at
+from supplycast.operators.partitioning import look_up
 from supplycast.operators.quantiles import exact_quantiles
 from supplycast.operators.ranking import top_rows, with_running_total
 from supplycast.operators.receipts import TOTAL_WEIGHT
@@ -59,7 +60,8 @@ def cumulative_curves(receipts: DataFrame, start: date, end: date, materials: in
     period = receipts.where(f"tick >= {tick_of(start)} AND tick < {tick_of(end)}")
     instants = materialize(period.groupBy("rm_id", "date_arrival").agg(*named(weight=TOTAL_WEIGHT)))
     totals = instants.groupBy("rm_id").agg(*named(total="sum(weight)"))
-    leaders = instants.join(top_rows(totals, materials, "total", "rm_id", "material_rank").drop("total"), "rm_id")
+    ranks = top_rows(totals, materials, "total", "rm_id", "material_rank").drop("total")
+    leaders = look_up(instants, ranks, ["rm_id"], "inner")
     return with_running_total(leaders, "weight", ["date_arrival"], by=["rm_id"]).selectExpr(
         "rm_id", "date_arrival", "material_rank", "weight", "running_total AS cumulative_weight"
     )

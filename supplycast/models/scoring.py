@@ -9,6 +9,7 @@ from supplycast.errors import ForecastError
 from supplycast.functions.columns import array_of, named, with_columns
 from supplycast.functions.loss import pinball_loss
 from supplycast.functions.numbers import is_finite
+from supplycast.operators.partitioning import look_up
 from supplycast.operators.ranking import with_position
 from supplycast.sources.storage import materialize
 
@@ -28,7 +29,7 @@ def _first_missing(answers: DataFrame, incomplete: DataFrame, tasks: DataFrame)
     An answer's place among all tasks, less its place among the file's answers, is the number of
     tasks skipped before it. So the k-th gap comes after exactly the answers that skip k or fewer.
     """
-    ranked = with_position(answers.join(incomplete, "submission", "semi"), ["place"], by=["submission"])
+    ranked = with_position(look_up(answers, incomplete, ["submission"], "inner"), ["place"], by=["submission"])
     gaps = array_of(f"{k} + count_if(place - position <= {k})" for k in range(MISSING_IDS_SHOWN))
     per_file = ranked.unionByName(incomplete, allowMissingColumns=True).groupBy("submission").agg(*named(gaps=gaps))
     missing = per_file.selectExpr("submission", "explode(gaps) AS place").join(tasks, "place")

@@ -4,20 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplycast.functions.columns import named, with_columns
 
 # A join key with more rows than this is dealt out over several tasks.
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 100_000
 
-# Only this many keys are dealt out, which bounds what is broadcast. Any other key is joined as
-# usual, and holds less than one in this many of the rows.
-MAX_HOT_KEYS = 10_000
+# Only this many keys count as hot, which bounds what is collected and broadcast. Any other key takes
+# the usual path with the same result, and holds less than one in this many of the rows.
+MAX_HOT_KEYS = 100_000
 
 # Inputs below this size are not worth a search for hot keys.
-SMALL_INPUT_BYTES = 32 << 20
+SMALL_INPUT_BYTES = 8 << 20
+
+# Salts land on partitions at random, so it takes a few per partition to fill them evenly.
+_SALTS_PER_PARTITION = 8
 
 _SPREAD_BYTES = 1 << 20
 
@@ -28,14 +32,23 @@ def input_bytes(rows: DataFrame) -> int:
     return max(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
+def _shuffle_width(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Partition rows that are about to multiply, up to the session's full shuffle width.
 
     Left alone, adaptive execution sizes partitions for the rows as they are, and leaves cores idle.
     """
-    spark = rows.sparkSession
-    wanted = min(input_bytes(rows) // _SPREAD_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(max(wanted, spark.sparkContext.defaultParallelism), key)
+    wanted = min(input_bytes(rows) // _SPREAD_BYTES, _shuffle_width(rows))
+    return rows.repartition(max(wanted, rows.sparkSession.sparkContext.defaultParallelism), key)
+
+
+def hot_keys(rows: DataFrame, key: Sequence[str], max_rows: int) -> pa.Table:
+    """The largest keys with more than ``max_rows`` rows, and their ``count``."""
+    counts = rows.groupBy(*key).count().where(f"count > {max_rows}")
+    return counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -45,14 +58,13 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
     table are repeated. Adaptive execution cannot do this for a join in the middle of a stage.
     """
     on = list(on)
-    if input_bytes(rows) < SMALL_INPUT_BYTES:
-        return rows.join(table, on, how)
-    counts = rows.groupBy(on).agg(*named(_salts=f"CAST(ceil(count(*) / {ROWS_PER_TASK}) AS INT)"))
-    hot_keys = counts.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS).toArrow()
-    if not hot_keys.num_rows:
+    if input_bytes(rows) < SMALL_INPUT_BYTES or not (counts := hot_keys(rows, on, ROWS_PER_TASK)).num_rows:
         return rows.join(table, on, how)
 
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys).select(F.struct(on).alias("_hot"), "_salts"))
+    salts = f"CAST(least(ceil(count / {ROWS_PER_TASK}), {_SALTS_PER_PARTITION * _shuffle_width(rows)}) AS INT)"
+    hot = F.broadcast(
+        rows.sparkSession.createDataFrame(counts).select(F.struct(on).alias("_hot"), *named(_salts=salts))
+    )
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:
         # Compared as structs, so that a null key counts as hot too.

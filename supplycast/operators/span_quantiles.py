@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplycast.functions.columns import named, with_columns
+from supplycast.operators.partitioning import hot_keys
 from supplycast.operators.point_in_time import Span
 from supplycast.operators.shipping import ship_with_tasks
 from supplycast.sources.storage import materialize
@@ -23,7 +24,7 @@ from supplycast.sources.storage import materialize
 ship_with_tasks(__name__)
 
 # The number of distinct (tick, value) points that one task is asked to hold.
-BAND_POINTS = 1_000_000
+BAND_POINTS = 250_000
 
 _Ends = tuple[int | None, int | None]
 
@@ -40,12 +41,13 @@ class Points:
         counted = values.groupBy("rm_id", "tick", "value").agg(*named(copies="sum(copies)"))
         self.table = materialize(counted.where("copies != 0"))
 
-        self._heavy = self.table.groupBy("rm_id").count().where(f"count > {BAND_POINTS}")
-        self._bands = None
-        if heavy_points := self._heavy.agg(F.sum("count")).first()[0]:
-            self._heavy = materialize(self._heavy)
-            bands = self.table.join(self._heavy, "rm_id", "semi")
-            bands = bands.repartitionByRange(heavy_points // BAND_POINTS + 1, "rm_id", "value")
+        self._light, self._bands = self.table, None
+        heavy = hot_keys(self.table, ["rm_id"], BAND_POINTS)
+        if heavy.num_rows:
+            self._heavy = F.broadcast(rows.sparkSession.createDataFrame(heavy.select(["rm_id"])))
+            self._light = self.table.join(self._heavy, "rm_id", "anti")
+            n_bands = sum(heavy["count"].to_pylist()) // BAND_POINTS + 1
+            bands = self.table.join(self._heavy, "rm_id", "semi").repartitionByRange(n_bands, "rm_id", "value")
             self._bands = materialize(bands.withColumn("band", F.spark_partition_id()))
 
     def quantiles_around(self, anchors: DataFrame, quantiles: Mapping[str, tuple[Span, float]]) -> DataFrame:
@@ -56,10 +58,10 @@ class Points:
         if self._bands is None:
             return _answer(anchors, self.table, ["rm_id"], spans, wanted)
 
-        light = (frame.join(self._heavy, "rm_id", "anti") for frame in (anchors, self.table))
         shares = _answer(_anchors_by_band(anchors, self._bands, spans), self._bands, ["rm_id", "band"], spans, wanted)
         merged = shares.groupBy("rm_id", "anchor").agg(*named({name: f"sum({name})" for name in wanted}))
-        return _answer(*light, ["rm_id"], spans, wanted).unionByName(merged)
+        whole = _answer(anchors.join(self._heavy, "rm_id", "anti"), self._light, ["rm_id"], spans, wanted)
+        return whole.unionByName(merged)
 
 
 def _cogroup(anchors: DataFrame, points: DataFrame, keys: list[str]):
