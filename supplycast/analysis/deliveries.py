@@ -12,7 +12,7 @@ from supplycast.functions.times import tick_of, time_at
 from supplycast.operators.partitioning import look_up
 from supplycast.operators.quantiles import exact_quantiles
 from supplycast.operators.ranking import top_rows, with_running_total
-from supplycast.operators.receipts import TOTAL_WEIGHT
+from supplycast.operators.receipts import TOTAL_WEIGHT, receipts_between
 from supplycast.sources.storage import materialize
 
 # Parts of a month, by day of the month.
@@ -57,7 +57,7 @@ def leading_materials(receivals: DataFrame, heaviest: int, most_received: int) -
 
 def cumulative_curves(receipts: DataFrame, start: date, end: date, materials: int) -> DataFrame:
     """The running weight, instant by instant, of the heaviest materials from ``start`` until ``end`` begins."""
-    period = receipts.where(f"tick >= {tick_of(start)} AND tick < {tick_of(end)}")
+    period = receipts_between(receipts, start, end)
     instants = materialize(period.groupBy("rm_id", "date_arrival").agg(*named(weight=TOTAL_WEIGHT)))
     totals = instants.groupBy("rm_id").agg(*named(total="sum(weight)"))
     ranks = top_rows(totals, materials, "total", "rm_id", "material_rank").drop("total")

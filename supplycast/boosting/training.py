@@ -50,7 +50,10 @@ def _partition_count(n_rows: int) -> int:
 
 def _round_score(totals: np.ndarray) -> RoundScore:
     """Means to twelve digits. That leaves out rounding noise, which must not decide between equal rounds."""
-    return RoundScore(*(float(f"{total / rows:.12g}") if rows else None for rows, *rest in totals.T for total in rest))
+    means = []
+    for rows, loss, n_under in totals.T:
+        means += [float(f"{total / rows:.12g}") if rows else None for total in (loss, n_under)]
+    return RoundScore(*means)
 
 
 class _Fit:

@@ -41,9 +41,22 @@ from supplycast.plans import (
 from supplycast.session import build_session
 
 _JOB_MODULES = (
-    *(ingest, exploration, series, orders, window_features, samples, matrices),
-    *(rates, modelling, activity_forecasts, distribution_forecasts, grid_forecasts, supply_forecasts),
-    *(blends, scoring, live),
+    ingest,
+    exploration,
+    series,
+    orders,
+    window_features,
+    samples,
+    matrices,
+    rates,
+    modelling,
+    activity_forecasts,
+    distribution_forecasts,
+    grid_forecasts,
+    supply_forecasts,
+    blends,
+    scoring,
+    live,
 )
 
 
@@ -73,7 +86,7 @@ def _option(kind: type, default: object) -> dict:
     if kind is Settings:
         return {"type": partial(_changed_settings, default), "metavar": "JSON"}
     if typing.get_origin(kind) in (tuple, Sequence):
-        return {"type": typing.get_args(kind)[0], "nargs": "+"}
+        return _option(typing.get_args(kind)[0], None) | {"nargs": "+"}
     return {"type": kind if kind in (int, float) else str}
 
 

@@ -10,11 +10,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from supplycast.features.order_links import by_product_version, dated_orders, product_links
+from supplycast.features.order_links import by_any_material, by_product_version, dated_orders, product_links
 from supplycast.functions.columns import named, with_columns, zero_filled
 from supplycast.functions.times import DAY, midnight, tick_of
 from supplycast.operators.labels import with_range_totals
-from supplycast.operators.partitioning import look_up
 from supplycast.operators.point_in_time import (
     AFTER,
     UP_TO,
@@ -162,7 +161,7 @@ def orders_within_horizon(orders: DataFrame, materials: DataFrame, horizons: Dat
     ``horizons`` are distinct rows with these two ticks, which may be at any time of day.
     """
     instants = dated_orders(orders).groupBy("product_id", *named(tick="due")).agg(*named(_ORDER_TOTALS))
-    linked = materialize(look_up(instants, product_links(materials), ["product_id"], "inner"))
+    linked = materialize(by_any_material(instants, materials))
     cut = with_cells(linked, horizons, ["anchor", "horizon_end"])
     cells = cut.groupBy("rm_id", *named(tick="cell")).agg(*named(_MERGED_TOTALS))
     features = {"future_orders_count": "n_orders", "future_orders_qty": "quantity", "future_orders_avg": _MEAN_QUANTITY}

@@ -38,3 +38,8 @@ def by_product_version(orders: DataFrame, materials: DataFrame) -> DataFrame:
 def product_links(pairs: DataFrame) -> DataFrame:
     """Every product with every material that it shares a row with. An order counts in full for each."""
     return pairs.select("product_id", "rm_id").dropna().distinct()
+
+
+def by_any_material(orders: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Repeat each order for every one of its product's :func:`product_links`."""
+    return look_up(orders, product_links(pairs), ["product_id"], "inner")

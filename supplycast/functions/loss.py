@@ -1,4 +1,4 @@
-"""The loss that forecasts are judged by."""
+"""The loss that forecasts are scored by."""
 
 from __future__ import annotations
 

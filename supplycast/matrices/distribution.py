@@ -85,11 +85,19 @@ LOW_QUANTILE_FEATURES = (
     "rm_id",
     "forecast_horizon_days",
     "has_history",
-    *("month", "quarter", "day_of_year", "month_sin", "month_cos"),
+    "month",
+    "quarter",
+    "day_of_year",
+    "month_sin",
+    "month_cos",
     *(f"hist_{figure}" for figure in ("p5", "p10", "p15", "p20", "mean", "std", "cv")),
     *(f"roll_{figure}_{days}d" for days in (30, 60, 90) for figure in ("p10", "count", "daily_rate")),
-    *("delivery_frequency", "avg_days_between", "days_since_last"),
-    *("future_orders_count", "future_orders_qty", "future_orders_discounted"),
+    "delivery_frequency",
+    "avg_days_between",
+    "days_since_last",
+    "future_orders_count",
+    "future_orders_qty",
+    "future_orders_discounted",
 )
 
 

@@ -68,7 +68,9 @@ def blend_variants(forecasts: DataFrame, settings: Sequence[tuple[int, int]] = B
     """One forecast per task and setting: blended, shrunk and floored at 0."""
     return _with_settings(forecasts, settings).select(
         *named(variant="concat('blend_', weight_a_pct, '_shrink_', shrink_pct)"),
-        *("weight_a_pct", "shrink_pct", "id"),
+        "weight_a_pct",
+        "shrink_pct",
+        "id",
         *named(predicted_weight=floored(_SETTING_FORECAST)),
     )
 

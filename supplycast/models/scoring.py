@@ -70,7 +70,9 @@ def score_files(submissions: DataFrame, solution: DataFrame) -> DataFrame:
     return files.join(missing, "submission", "left").select(
         "submission",
         *named(status=status, score="if(status = 'ok', mean_loss, NULL)"),
-        *("n_extra", "n_repeated", "n_missing"),
+        "n_extra",
+        "n_repeated",
+        "n_missing",
         *named(first_missing="coalesce(first_missing, '')"),
         "n_negative",
     )

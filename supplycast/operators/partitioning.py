@@ -36,13 +36,13 @@ def _shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Partition rows that are about to multiply, up to the session's full shuffle width.
 
     Left alone, adaptive execution sizes partitions for the rows as they are, and leaves cores idle.
     """
     wanted = min(input_bytes(rows) // _SPREAD_BYTES, _shuffle_width(rows))
-    return rows.repartition(max(wanted, rows.sparkSession.sparkContext.defaultParallelism), key)
+    return rows.repartition(max(wanted, rows.sparkSession.sparkContext.defaultParallelism), *key)
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str], max_rows: int) -> pa.Table:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from supplycast.functions.columns import evaluated_once, named, with_columns
-from supplycast.functions.times import date_tick, time_tick
+from supplycast.functions.times import date_tick, tick_of, time_tick
 
 TOTAL_WEIGHT = "coalesce(sum(net_weight), 0)"
 
@@ -33,6 +35,11 @@ def rejected_receivals(receivals: DataFrame, arrival: str = "date_arrival") -> D
     return with_columns(receivals, reason=reason).where("reason IS NOT NULL")
 
 
+def receipts_between(receipts: DataFrame, start: date, end: date) -> DataFrame:
+    """The receipts from the instant ``start`` up to, but not including, ``end``. A date means its midnight."""
+    return receipts.where(f"tick >= {tick_of(start)} AND tick < {tick_of(end)}")
+
+
 def delivery_days(receipts: DataFrame, **extra_aggregates: str) -> DataFrame:
     """One row per material and UTC day with a receipt: ``daily_weight``, ``n_receipts`` and ``tick``.
 

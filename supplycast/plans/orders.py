@@ -10,7 +10,7 @@ from supplycast.defaults import CUTOFF
 from supplycast.features.fulfilment import material_orders, reconcile, reliability_summary
 from supplycast.features.metadata import attribute_hash_codes, static_metadata
 from supplycast.features.order_book import due_buckets_at, open_orders
-from supplycast.features.order_links import by_modal_material, by_product_version, dated_orders
+from supplycast.features.order_links import by_any_material, by_modal_material, by_product_version, dated_orders
 from supplycast.sources.tables import Inputs
 
 _ITEM = ("purchase_order_id", "purchase_order_item_no", "product_id")
@@ -19,16 +19,25 @@ _ITEM = ("purchase_order_id", "purchase_order_item_no", "product_id")
 def orders_by_modal_material(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each order with the material that its product was most often received as."""
     inputs = Inputs(spark, input_dir)
-    return by_modal_material(inputs.orders, inputs.receipts).select(*_ITEM, "rm_id", "quantity", "delivery_date")
+    orders = inputs.orders.select(*_ITEM, "quantity", "delivery_date")
+    return by_modal_material(orders, inputs.receipts).select(*_ITEM, "rm_id", "quantity", "delivery_date")
 
 
 def orders_by_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each order with every material that the catalogue lists for its product version."""
     inputs = Inputs(spark, input_dir)
-    linked = by_product_version(inputs.orders, inputs.materials)
+    orders = inputs.orders.select(*_ITEM, "product_version", "quantity", "delivery_date")
+    linked = by_product_version(orders, inputs.materials)
     return linked.select(*_ITEM, "product_version", "rm_id", "quantity", "delivery_date")
 
 
+def orders_by_product_set(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each order with every material that its product has ever been received as."""
+    inputs = Inputs(spark, input_dir)
+    orders = inputs.orders.select(*_ITEM, "quantity", "delivery_date")
+    return by_any_material(orders, inputs.receivals).select(*_ITEM, "rm_id", "quantity", "delivery_date")
+
+
 def order_fulfilment(spark: SparkSession, input_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each order that has fallen due, with the weight received against it."""
     inputs = Inputs(spark, input_dir)

@@ -20,6 +20,11 @@ ORDERS_BY_CATALOG = f"""
     JOIN (SELECT DISTINCT product_id, product_version, rm_id FROM materials WHERE rm_id IS NOT NULL) m
       ON o.product_id IS NOT DISTINCT FROM m.product_id AND o.product_version IS NOT DISTINCT FROM m.product_version"""
 
+ORDERS_BY_PRODUCT_SET = f"""
+    SELECT purchase_order_id, purchase_order_item_no, product_id, rm_id, quantity, delivery_date
+    FROM ({TYPED_ORDERS})
+    JOIN (SELECT DISTINCT product_id, rm_id FROM receivals WHERE rm_id IS NOT NULL) USING (product_id)"""
+
 
 def _fulfilment(anchors: str) -> str:
     return f"""

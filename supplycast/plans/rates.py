@@ -10,7 +10,7 @@ from supplycast.defaults import CUTOFF
 from supplycast.features.history import receipt_cells
 from supplycast.functions.columns import named, with_columns
 from supplycast.functions.loss import pinball_loss, under_rate
-from supplycast.functions.times import DAY, date_literal, date_tick, tick_of
+from supplycast.functions.times import DAY, date_tick, tick_of
 from supplycast.models.publishing import publish
 from supplycast.models.rates import (
     day_size_profile,
@@ -23,7 +23,7 @@ from supplycast.models.rates import (
 )
 from supplycast.operators.labels import with_actuals
 from supplycast.operators.point_in_time import aggregate_around, days_between
-from supplycast.operators.receipts import TOTAL_WEIGHT, delivery_days
+from supplycast.operators.receipts import TOTAL_WEIGHT, delivery_days, receipts_between
 from supplycast.operators.samples import (
     ACTIVE_DAYS,
     FIRST_ORIGIN,
@@ -81,10 +81,8 @@ def forecast_scorecard(spark: SparkSession, input_dir: str, cutoff: date = CUTOF
 
 
 def _following_weights(receipts: DataFrame, cutoff: date, days: int) -> DataFrame:
-    first, last = (date_literal(cutoff + timedelta(offset)) for offset in (1, days))
-    return receipts.where(f"arrival_date BETWEEN {first} AND {last}").groupBy("rm_id").agg(
-        *named(actual_weight=TOTAL_WEIGHT)
-    )
+    following = receipts_between(receipts, cutoff + timedelta(1), cutoff + timedelta(1 + days))
+    return following.groupBy("rm_id").agg(*named(actual_weight=TOTAL_WEIGHT))
 
 
 def _backtest(outcomes_with_rates: DataFrame, days: int, **overall: str) -> DataFrame:

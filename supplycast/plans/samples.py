@@ -37,6 +37,11 @@ def label_histograms(spark: SparkSession, input_dir: str, bins: int = HISTOGRAM_
     return histograms(materialize(labelled.selectExpr("year(anchor_date) AS year", "target")), "target", ["year"], bins)
 
 
+def eligible_materials(spark: SparkSession, input_dir: str, origin: date = samples.LAST_ORIGIN) -> DataFrame:
+    """Which materials the samplers can use: those active in the year before an origin, and those often received."""
+    return samples.sampling_eligibility(Inputs(spark, input_dir).receipts, origin)
+
+
 def random_samples(
     spark: SparkSession,
     input_dir: str,

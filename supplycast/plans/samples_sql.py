@@ -15,6 +15,11 @@ LABEL_HISTOGRAMS = histogram(
     by="year, scale",
 )
 
+ELIGIBLE_MATERIALS = f"""
+    SELECT rm_id, count(*) AS n_receipts, count(*) FILTER (DATE '2024-06-01' - day BETWEEN 1 AND 365) AS n_recent,
+           n_recent > 0 AS is_active, n_receipts >= 20 AS has_enough_receipts
+    FROM ({RECEIPTS}) GROUP BY rm_id"""
+
 _ORIGIN_RANGES = f"""
     SELECT rm_id, origin AS forecast_start_date, CAST(h AS BIGINT) AS horizon_days, origin + h - 1 AS forecast_end_date
     FROM (

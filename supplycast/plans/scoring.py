@@ -1,4 +1,4 @@
-"""Judging forecast files."""
+"""Scoring and describing forecast files."""
 
 from __future__ import annotations
 

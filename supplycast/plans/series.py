@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from supplycast.defaults import CUTOFF
 from supplycast.features import sliding
-from supplycast.features.series import dense_series, series_statistics
+from supplycast.features.series import dense_series, series_at, series_statistics
+from supplycast.functions.columns import array_of, with_columns
+from supplycast.functions.times import tick_of
 from supplycast.operators.receipts import delivery_days
 from supplycast.sources.storage import materialize
 from supplycast.sources.tables import Inputs
 
+QUARTER_ENDS = (date(2024, 3, 31), date(2024, 6, 30), date(2024, 9, 30), CUTOFF)
+
 
 def _days(spark: SparkSession, input_dir: str) -> DataFrame:
     return materialize(delivery_days(Inputs(spark, input_dir).receipts).select("rm_id", "date", "daily_weight"))
@@ -23,6 +28,14 @@ def dense_daily_series(spark: SparkSession, input_dir: str, cutoff: date = CUTOF
     return dense_series(_days(spark, input_dir), cutoff)
 
 
+def series_snapshots(spark: SparkSession, input_dir: str, anchor_dates: Sequence[date] = QUARTER_ENDS) -> DataFrame:
+    """All series figures of every material on a few days only, with 0 where one is undefined."""
+    days = _days(spark, input_dir)
+    ticks = array_of(f"{tick_of(day)}L" for day in anchor_dates)
+    anchors = with_columns(days.select("rm_id").distinct(), anchor=f"explode({ticks})")
+    return series_at(days, anchors, max(anchor_dates)).fillna(0)
+
+
 def rolling_moments(spark: SparkSession, input_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Sliding sum, mean, spread, delivery share, skew and kurtosis of each daily series."""
     return series_statistics(_days(spark, input_dir), [sliding.moments], cutoff)

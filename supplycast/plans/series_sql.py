@@ -65,3 +65,12 @@ EXPONENTIAL_SMOOTHING = f"""
 
 _SLOPES = listed(f"{_unless_flat('regr_slope(x, age)', w, w // 3, 0)} AS trend_slope_{w}d" for w in (30, 60, 90))
 ROLLING_TREND = f"SELECT rm_id, date, {_SLOPES}, trend_slope_30d - trend_slope_60d AS trend_acceleration FROM ({_GRID})"
+
+SERIES_SNAPSHOTS = f"""
+    SELECT rm_id, date, coalesce(COLUMNS(* EXCLUDE (rm_id, date)), 0) FROM (
+        SELECT * EXCLUDE (has_delivery, days_since_last_delivery, zero_streak_length),
+               days_since_last_delivery, zero_streak_length
+        FROM ({DENSE_DAILY_SERIES})
+        JOIN ({ROLLING_MOMENTS}) USING (rm_id, date) JOIN ({ROLLING_QUANTILES}) USING (rm_id, date)
+        JOIN ({EXPONENTIAL_SMOOTHING}) USING (rm_id, date) JOIN ({ROLLING_TREND}) USING (rm_id, date)
+        WHERE date IN (DATE '2024-03-31', DATE '2024-06-30', DATE '2024-09-30', DATE '2024-12-31'))"""

@@ -17,7 +17,7 @@ _STARTUP_SETTINGS = {
 }
 
 # These apply only where the cluster has not chosen a value.
-_PREFERENCES = {
+_DEFAULT_SETTINGS = {
     # Split a skewed join even where that costs the following step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Stream state never expires, because any day can get a late receipt, so it belongs on disk.
@@ -37,7 +37,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for name, value in _PREFERENCES.items():
+    for name, value in _DEFAULT_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -191,7 +191,10 @@ class RunRateForecast(LiveTable):
         forecasts = run_rates(self.cells.read(), as_of).select(
             "rm_id",
             *named(as_of=time_at(f"{as_of}L")),
-            *("n_30d", "n_90d", "weight_90d", "daily_rate"),
+            "n_30d",
+            "n_90d",
+            "weight_90d",
+            "daily_rate",
             *named(forecast_per_day=rate_forecast(1)),
         )
         self.table.replace(forecasts, label)

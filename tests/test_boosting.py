@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import Pipeline
 
-from supplycast.boosting import QuantileModel, Settings, TrainingSet, passes, tuning, with_forecasts
+from supplycast.boosting import QuantileModel, Settings, TrainingSet, passes, training, tuning, with_forecasts
 from supplycast.boosting.ml import PinballEvaluator, QuantileBoostingRegressor
 from supplycast.boosting.trees import residual_counts, residual_quantiles
 from supplycast.errors import InputError
@@ -86,6 +86,18 @@ def test_a_model_depends_on_its_seed_but_not_on_partitioning_or_company(samples,
     assert forecasts(samples, alone) == forecasts(samples, in_company) != forecasts(samples, reseeded)
 
 
+def test_losing_all_cached_samples_or_checkpointing_often_changes_nothing(spark, samples, data, monkeypatch):
+    [undisturbed] = data.fit(TINY)
+
+    def pass_after_loss(*arguments):
+        spark.catalog.clearCache()
+        return passes.run_pass(*arguments)
+
+    monkeypatch.setattr(training, "run_pass", pass_after_loss)
+    monkeypatch.setattr(training, "CHECKPOINT_TREES", 1)
+    assert forecasts(samples, data.fit(TINY)[0]) == forecasts(samples, undisturbed)
+
+
 def test_validation_labels_never_shape_a_tree(samples, data):
     distorted = samples.withColumn("target", samples.target + 1e6 * samples.held_out.cast("int"))
     [model], [other] = data.fit(TINY), TrainingSet(distorted, FEATURES, "id", validation="held_out").fit(TINY)

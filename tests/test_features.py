@@ -83,8 +83,12 @@ def test_rate_forecasts_and_suppliers_by_hand(spark, december):
 
 def test_feature_lists_have_their_documented_lengths():
     lists = (
-        *(activity.BASIC_FEATURES, activity.ACTIVITY_FEATURES, distribution.LOW_QUANTILE_FEATURES),
-        *(distribution.DISTRIBUTION_FEATURES, grid.GRID_FEATURES, supply.SUPPLY_FEATURES),
+        activity.BASIC_FEATURES,
+        activity.ACTIVITY_FEATURES,
+        distribution.LOW_QUANTILE_FEATURES,
+        distribution.DISTRIBUTION_FEATURES,
+        grid.GRID_FEATURES,
+        supply.SUPPLY_FEATURES,
     )
     assert [len(set(names)) for names in lists] == [len(names) for names in lists] == [20, 32, 30, 113, 125, 79]
 

@@ -1,4 +1,4 @@
-"""The jobs that train models, from the input tables to their files, judged on receipts they never saw."""
+"""The jobs that train models, from the input tables to their files, scored on receipts they never saw."""
 
 from __future__ import annotations
 
