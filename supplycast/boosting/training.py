@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from supplycast.boosting.model import QuantileModel, RoundScore, feature_vector
 from supplycast.boosting.passes import Request, Work, measure, pack, run_pass, with_bins, with_trees_applied
-from supplycast.boosting.settings import Settings
+from supplycast.boosting.settings import BUSHY, TENTH, TWENTIETH, Settings
 from supplycast.boosting.trees import Tree, residual_quantiles
 from supplycast.errors import SettingError
 from supplycast.functions.columns import named
@@ -111,7 +111,8 @@ class TrainingSet:
     """Labelled samples, binned and stored once for any number of fits.
 
     ``key`` identifies a row for row sampling. Rows that meet the SQL condition ``validation`` only
-    measure the loss and choose the best round. Rows without a finite label are left out.
+    measure the loss and choose the best round. A label that is not finite in single precision counts
+    as missing, and its row is left out.
     """
 
     def __init__(
@@ -133,7 +134,7 @@ class TrainingSet:
             lots=f"xxhash64({key})",
             validates=f"coalesce({validation}, false)",
         )
-        rows = samples.select(columns).where(is_finite("labels"))
+        rows = samples.select(columns).where(is_finite("CAST(labels AS FLOAT)"))
         self._training = rows.where("NOT validates")
         self._starts: dict[float, float] = {}
 
@@ -141,7 +142,8 @@ class TrainingSet:
         if not n_training:
             log.warning("There are no labelled samples to train on, so the models will forecast 0.")
         self.n_partitions = _partition_count(n_rows)
-        concurrently(spark, lambda: self._store(rows), lambda: self._start_values([Settings()]))
+        # The usual quantiles are worked out meanwhile; any other when a fit first asks for it.
+        concurrently(spark, lambda: self._store(rows), lambda: self._start_values([BUSHY, TENTH, TWENTIETH]))
 
     def _store(self, rows: DataFrame) -> None:
         """Deal the rows out by their key's hash, so that the blocks do not depend on how they came."""

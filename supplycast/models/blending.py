@@ -111,6 +111,19 @@ def search_blends(
     )
 
 
+def best_blends(outcomes: DataFrame) -> dict[str, dict]:
+    """The :func:`search_blends` rows with the least loss and with the best share of under-forecasts.
+
+    Without outcomes to choose by, both are the cautious mean.
+    """
+    untested = {"weight_a_pct": 50, "shrink_pct": round(100 * CAUTIOUS_SHRINK)}
+    scores = [row.asDict() for row in search_blends(outcomes).collect()]
+    return {
+        "best_loss": next((score for score in scores if score["loss_rank"] == 1), untested),
+        "best_under": next((score for score in scores if score["is_best_under"]), untested),
+    }
+
+
 def weigh_by_loss(outcomes: DataFrame, favour: float) -> dict[str, float | None]:
     """``loss_a``, ``loss_b`` and ``weight_a``: the model with the lower loss gets ``favour``; b wins a tie."""
     losses = {f"loss_{model}": f"avg({pinball_loss('target', f'pred_{model}')})" for model in "ab"}

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from supplycast.defaults import SEED
 from supplycast.errors import SettingError
@@ -29,10 +30,28 @@ def split_in_order(rows: DataFrame, order: Sequence[str], train_share: float = T
     return with_columns(with_position(rows, order), split=split).drop("group_size")
 
 
+def up_to(key: Row | None) -> Column:
+    """Whether a row sorts no later than ``key``, a row of the ordering columns. No row does for None."""
+    if key is None:
+        return F.lit(False)
+    limit = [F.lit(value).alias(name) for name, value in key.asDict().items()]
+    return F.struct(*key.asDict()) <= F.struct(*limit)
+
+
+def with_split(rows: DataFrame, order: Sequence[str], train_share: float = TRAIN_SHARE) -> DataFrame:
+    """The ``split`` of :func:`split_in_order`, for rows that ``order`` tells apart.
+
+    Only the ordering columns are sorted, to find the last training row. A wide matrix is not shuffled.
+    """
+    training = split_in_order(rows.select(*order), order, train_share).where(IS_TRAIN)
+    last = training.agg(F.max(F.struct(*order))).first()[0]
+    return rows.withColumn("split", F.when(up_to(last), "train").otherwise("validation"))
+
+
 def split_at_random(rows: DataFrame, key: str, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
     """Add a ``split`` of exact sizes that depends only on the seed and the unique ``key``."""
-    shuffled = with_columns(rows, _lot=random_key(seed, "split", key))
-    return split_in_order(shuffled, ["_lot", key], train_share).drop("_lot", "position")
+    shuffled = with_columns(rows, lot=random_key(seed, "split", key))
+    return with_split(shuffled, ["lot", key], train_share).drop("lot")
 
 
 def with_expanding_folds(rows: DataFrame, order: Sequence[str], folds: int = 3, gap: int = 0) -> DataFrame:

@@ -17,7 +17,7 @@ from supplycast.matrices.questions import IS_SAMPLE, task_rows
 from supplycast.models.evaluation import diagnostics
 from supplycast.models.publishing import publish
 from supplycast.operators.samples import EVENT_SAMPLES
-from supplycast.operators.splits import IS_VALIDATION, split_in_order
+from supplycast.operators.splits import IS_VALIDATION, with_split
 from supplycast.sources.output import Output, records
 from supplycast.sources.storage import materialize
 from supplycast.sources.tables import Inputs
@@ -36,7 +36,7 @@ def _forecast(
 ) -> DataFrame:
     """Fit on the earliest samples, stop on the rest, and publish ``results`` of the raw forecasts."""
     matrix = materialize(matrix)
-    samples = split_in_order(matrix.where(IS_SAMPLE), ["start", "row_id"], TRAIN_SHARE)
+    samples = with_split(matrix.where(IS_SAMPLE), ["start", "row_id"], TRAIN_SHARE)
     models = TrainingSet(samples, features, "row_id", validation=IS_VALIDATION).fit_named(settings)
     forecasts = materialize(with_forecasts(task_rows(matrix), **models).select("id", "rm_id", *named(results)))
     publish(output, forecasts, inputs.tasks, files)

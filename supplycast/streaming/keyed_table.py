@@ -49,8 +49,8 @@ class KeyedTable:
         starts = [index for index, commit in enumerate(commits) if commit.kind == _WHOLE]
         return commits[starts[-1] :] if starts else []
 
-    def _rows(self, commit: _Commit) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/data/{commit.folder}")
+    def _folder(self, commit: _Commit) -> str:
+        return f"{self.path}/data/{commit.folder}"
 
     def labels(self) -> list[str]:
         """The labels of all completed writes, oldest first."""
@@ -61,17 +61,16 @@ class KeyedTable:
         commits = self._live_commits()
         if not commits:
             raise InputError(f"Nothing has been written to {self.path} yet.")
-        whole, *changes = map(self._rows, commits)
+        whole = self.spark.read.parquet(self._folder(commits[0]))
+        changes = [self.spark.read.schema(whole.schema).parquet(self._folder(commit)) for commit in commits[1:]]
         if not changes:
             return whole
         numbered = reduce(DataFrame.union, (with_columns(rows, _write=str(n)) for n, rows in enumerate(changes)))
         ranked = with_columns(
             numbered, _age=f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _write DESC)"
         )
-        return self._overlay(whole, ranked.where("_age = 1").select(whole.columns), keys=numbered)
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame, keys: DataFrame) -> DataFrame:
-        return rows.join(keys, self.key, "anti").select(rows.columns).unionByName(changes)
+        unchanged = whole.join(numbered, self.key, "anti").select(whole.columns)
+        return unchanged.union(ranked.where("_age = 1").select(whole.columns))
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table, unless a write with this label has completed."""
@@ -89,7 +88,7 @@ class KeyedTable:
         commit = _Commit(f"{len(earlier):012}", kind, uuid.uuid4().hex, quote(label, safe=""))
         if any(done.label == commit.label for done in earlier):
             return
-        rows.write.parquet(f"{self.path}/data/{commit.folder}")
+        rows.write.parquet(self._folder(commit))
         self._known = []
         self._storage.write_text(f"{self.path}/commits/{'.'.join(commit)}", "")
         self._known = [*earlier, commit]

@@ -1,6 +1,8 @@
 """Tables maintained from a stream of receipts.
 
 Receipts may be booked months after they arrived and must still count, so there is no watermark.
+State is one small row per key, which the library's session keeps in RocksDB.
+
 Each table keeps its stream's checkpoint in its own folder and labels every write with the batch
 number. After a stop, Spark replays at most the last batch, and the table takes it only once.
 """

@@ -25,7 +25,7 @@ from supplycast.operators.point_in_time import (
 from supplycast.operators.quantiles import exact_quantiles
 from supplycast.operators.ranking import with_position, with_running_total
 from supplycast.operators.span_quantiles import Points, select_ranks
-from supplycast.operators.splits import split_at_random, split_in_order, with_expanding_folds
+from supplycast.operators.splits import split_at_random, split_in_order, with_expanding_folds, with_split
 from tests.compare import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -159,6 +159,12 @@ def test_splits_have_exact_sizes(spark):
     assert split_at_random(spark.range(11), "id").where("split = 'validation'").count() == 3
 
 
+@pytest.mark.parametrize("share", [0, 0.37, 1])
+def test_splitting_by_the_last_training_key_equals_splitting_by_position(events, share):
+    order = ["rm_id", "id"]
+    assert_same_rows(with_split(events, order, share), split_in_order(events, order, share).drop("position"))
+
+
 def test_a_random_split_depends_on_the_seed_alone(spark):
     def held_out(rows, seed):
         return {row.id for row in split_at_random(rows, "id", seed=seed).where("split = 'validation'").collect()}
