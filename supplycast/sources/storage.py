@@ -23,6 +23,11 @@ class Storage:
         location = self._path_class(path)
         return location.getFileSystem(self._configuration), location
 
+    def qualified(self, path: str) -> str:
+        """The path with its file system spelled out."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
         system, location = self._locate(path)
@@ -49,11 +54,15 @@ class Storage:
         with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Write a small text file, creating its folder."""
+    def write_bytes(self, path: str, data: bytes) -> None:
+        """Write a small file, creating its folder."""
         system, location = self._locate(path)
         with closing(system.create(location)) as stream:
-            stream.write(text.encode())
+            stream.write(data)
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small text file, creating its folder."""
+        self.write_bytes(path, text.encode())
 
     def discard_at_exit(self, path: str) -> None:
         """Have a folder that this application made removed when the application ends."""
