@@ -164,7 +164,7 @@ def _links(distinct: DataFrame, join: PigeonholeJoin) -> DataFrame:
     sizes = routed.groupBy(*cell).agg(F.expr(f"int(ceil(count(*) / {join.tile_rows})) AS tiles"))
     crowded = materialize(sizes.where("tiles > 1"))
     tiled = (
-        look_up(routed, crowded, cell)
+        routed.join(crowded, cell, "left")
         .selectExpr("*", "int(pmod(lot, coalesce(tiles, 1))) AS tile")
         .selectExpr("*", "explode(sequence(0, coalesce(tiles, 1) - 1)) AS partner")
         .selectExpr("*", "least(tile, partner) AS low_tile", "greatest(tile, partner) AS high_tile")

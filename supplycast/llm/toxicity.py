@@ -37,7 +37,10 @@ _SLOPE = 3.0
 
 _MIN_SPACED_LETTERS = 4
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
-_NOMINATIONS_PER_TEXT = 2
+_NOMINATIONS_PER_TEXT = 3
+
+# A stem that is this much more frequent in toxic texts than chance would have it is worth a landmark.
+_CONVINCING_ODDS = 3.0
 
 
 class _Sentences(NamedTuple):
@@ -116,15 +119,31 @@ class ToxicityModel:
         return pa.array(scores)
 
     def worst_sentences(self, texts: pa.Array) -> pa.Array:
-        """Per text, the kernel between its worst sentence and each landmark."""
+        """Per text, the kernel between each landmark and its worst sentence: ``plain``, and ``disguised``.
+
+        The disguise is a foreign character inside the word that weighs most.
+        """
         sentences = _sentences(texts)
         spoken, worst, _ = self._worst(sentences)
         members = pa.LargeListArray.from_arrays(sentences.bounds, sentences.index).take(worst)
         used, place = np.unique(members.flatten().to_numpy(), return_inverse=True)
-        likeness = self.landmarks.likeness(sentences.words.take(used).to_pylist()).astype(np.float32)
-        rows = np.zeros((len(texts), len(self.coefficients)), np.float32)
-        rows[spoken] = run_sums(likeness[place], members.offsets.to_numpy(), np.float64)
-        return pa.array(list(rows), pa.list_(pa.float32()))
+        words, bounds = sentences.words.take(used).to_pylist(), members.offsets.to_numpy()
+        likeness, effects = self.landmarks.likeness(words), self.word_effects(sentences.words.take(used))
+
+        plain = np.zeros((len(texts), len(self.coefficients)))
+        disguised, culprits = plain.copy(), []
+        for text, own in zip(spoken, np.split(place, bounds[1:-1])):
+            culprit = max(own, key=lambda word: (effects[word], words[word]))
+            plain[text], disguised[text] = likeness[own].sum(axis=0), likeness[own[own != culprit]].sum(axis=0)
+            culprits.append(_disguised(words[culprit], len(own)))
+        disguised[spoken] += self.landmarks.likeness(culprits)
+        rows = (pa.array(list(each.astype(np.float32)), pa.list_(pa.float32())) for each in (plain, disguised))
+        return pa.StructArray.from_arrays(list(rows), ["plain", "disguised"])
+
+
+def _disguised(word: str, lot: int) -> str:
+    at = 1 + lot % max(len(word) - 1, 1)
+    return f"{word[:at]}#{word[at:]}"
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
@@ -153,7 +172,9 @@ def _suspects(uses: DataFrame, vocabulary: DataFrame, count: int) -> list[str]:
     by_text = Window.partitionBy("lot").orderBy(F.desc("odds"), F.xxhash64("lot", "word"))
     ranked = uses.where("toxic").join(suspicion, "word").withColumn("rank", F.row_number().over(by_text))
     votes = ranked.where(F.col("rank") <= _NOMINATIONS_PER_TEXT).groupBy("word", "odds").count()
-    return [row.word for row in votes.orderBy(F.expr("count * odds").desc(), "word").limit(count).collect()]
+    nominees = votes.orderBy(F.expr("count * odds").desc(), "word").limit(count).collect()
+    enough = min(_CONVINCING_ODDS, max(row.odds for row in nominees) / 2)
+    return [row.word for row in nominees if row.odds >= enough]
 
 
 def _look_alikes(vocabulary: DataFrame, model: ToxicityModel, count: int) -> list[str]:
@@ -180,11 +201,13 @@ def _first_guess(sample: DataFrame, kernel: SubsequenceKernel, n_landmarks: int)
     return ToxicityModel(Landmarks(suspects + others, kernel), np.pad(blame, (0, len(others))), -1.0)
 
 
-def _worst_sentences(sample: DataFrame, model: ToxicityModel) -> Iterator[np.ndarray]:
-    """The kernel rows of the distinct worst sentences of the toxic texts, and then of the clean ones."""
+def _labelled_sentences(sample: DataFrame, model: ToxicityModel) -> Iterator[np.ndarray]:
+    """Kernel rows of the toxic texts' worst sentences, plain and disguised; and then of the clean texts' worst."""
     shared = per_worker(sample.sparkSession, model)
-    row = map_slices(F.col("text"), lambda texts: shared.value.worst_sentences(texts), "array<float>")
-    found = sample.select("toxic", row.alias("row")).toArrow()
+    returns = "plain array<float>, disguised array<float>"
+    worst = map_slices(F.col("text"), lambda texts: shared.value.worst_sentences(texts), returns)
+    forms = "explode(if(toxic, array(worst.plain, worst.disguised), array(worst.plain))) AS row"
+    found = sample.select("toxic", worst.alias("worst")).selectExpr("toxic", forms).toArrow()
     rows = pc.list_flatten(found["row"]).to_numpy().reshape(len(found), -1)
     toxic = found["toxic"].to_numpy()
     return (np.unique(rows[chosen], axis=0) for chosen in (toxic, ~toxic))
@@ -238,18 +261,19 @@ def fit_toxicity(
     doc_id: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
-    rows_per_class: int = 3_000,
+    rows_per_class: int = 2_000,
     landmarks: int = 480,
     kernel: SubsequenceKernel = SubsequenceKernel(),
-    cost: float = 4.0,
-    rounds: int = 4,
+    cost: float = 2.0,
+    rounds: int = 3,
 ) -> ToxicityModel:
     """Train on labelled sentences, from at most ``rows_per_class`` toxic and as many clean texts.
 
     A labelled text may be one sentence or many. All sentences of a clean text are clean, while a toxic
     text only has to have one toxic sentence. So each of the ``rounds`` asks the cluster for every text's
     worst sentence, gives it the text's label, and fits the machine anew (Andrews et al., 2002). Clean
-    sentences stay in the training set once they have been the worst.
+    sentences stay in the training set once they have been the worst. Toxic ones also enter in disguise,
+    which leaves a margin for inserted characters.
 
     Null ids and labels are ignored. Copies of a text count once, as toxic if any copy is. Without a
     toxic text to learn from, the model finds nothing toxic.
@@ -261,7 +285,7 @@ def fit_toxicity(
     whitening = model.landmarks.whitening()
     clean = np.zeros((0, len(whitening)), np.float32)
     for _ in range(rounds):
-        toxic, hardest = _worst_sentences(sample, model)
+        toxic, hardest = _labelled_sentences(sample, model)
         clean = np.unique(np.concatenate([clean, hardest]), axis=0)
         signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
         weights, bias = solve_svm(np.concatenate([toxic, clean]) @ whitening, signs, cost)
