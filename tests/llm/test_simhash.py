@@ -52,7 +52,8 @@ def test_crowded_buckets_give_the_same_components(spark, clustered, distance):
 
 def test_a_bucket_of_thousands_gives_few_links_per_member(spark):
     links = links_of(spark, list(range(4096)), 2)
-    assert len(links) < 15 * 4096 and len({node for link in links for node in link}) == 4096
+    # A member shares 13 points of its ball, and meets 12 others in small buckets, each pair once.
+    assert len(links) <= (13 + 12 / 2) * 4096 and len({node for link in links for node in link}) == 4096
 
 
 def test_groups_equal_brute_force(spark):
