@@ -47,7 +47,8 @@ def test_a_full_memo_forgets_without_changing_its_answers():
 def test_a_salted_join_equals_a_plain_one(spark):
     rows = spark.range(300).selectExpr("id", "if(id % 3 = 0, 0, id % 20) AS k")
     table = spark.range(10).selectExpr("id AS k", "-id AS v")
-    assert sorted(salted_join(rows, table, "k", "id", "left").collect()) == sorted(rows.join(table, "k", "left").collect())
+    salted = salted_join(rows, table, "k", "id", "left")
+    assert sorted(salted.collect()) == sorted(rows.join(table, "k", "left").collect())
 
 
 def test_components_of_chains_and_hubs_that_no_task_sees_whole(spark, many_partitions):

@@ -19,7 +19,8 @@ def clustered(count: int, size: int) -> np.ndarray:
     """Vectors whose cosines within a cluster lie on both sides of 0.93, with a third of them near one point."""
     rng = np.random.default_rng(size)
     centres = rng.normal(size=(12, size))[np.where(np.arange(count) % 3 == 0, 0, rng.integers(12, size=count))]
-    vectors = (centres + rng.normal(size=(count, size)) * rng.uniform(0, 0.45, (count, 1))) * rng.uniform(1, 9, (count, 1))
+    vectors = centres + rng.normal(size=(count, size)) * rng.uniform(0, 0.45, (count, 1))
+    vectors *= rng.uniform(1, 9, (count, 1))
     vectors[-20:] = vectors[:2].repeat(10, axis=0)
     return vectors
 
@@ -43,8 +44,8 @@ def test_links_and_components_equal_brute_force(spark, size, join):
 
 
 def test_a_fine_grid_meets_each_close_pair_once_and_few_others():
-    join, points, budget = PigeonholeJoin(block_size=4, cell_rows=1), np.random.default_rng(0).normal(0, 0.125, (900, 4)), 0.008
-    point, cell, at_home = join.cells(points, budget, 64, 4096)
+    points, budget = np.random.default_rng(0).normal(0, 0.125, (900, 4)), 0.008
+    point, cell, at_home = PigeonholeJoin(block_size=4, cell_rows=1).cells(points, budget, 64, 4096)
     meetings = np.zeros((900, 900), int)
     np.add.at(meetings, point, cell[:, None] == cell[at_home])
     same_home = cell[at_home][:, None] == cell[at_home]
@@ -58,7 +59,7 @@ def test_odd_rows(spark):
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0], 2), (23, [1.0, 0.0, 0.0], 1)]
     alone = [(row[0], 0, row[0], True) for row in rows]
-    rows += [(30, [1e300, 0.0], 1), (31, [1e-300, -0.0], 1), (32, [1.0, 0.1], 1), (32, [1.0, 0.1], 1), (None, [1.0, 0.0], 1)]
+    rows += [(30, [1e300, 0.0], 1), (31, [1e-300, -0.0], 1), *[(32, [1.0, 0.1], 1)] * 2, (None, [1.0, 0.0], 1)]
     linked = [(30, 3, 30, True), (31, 3, 30, False), (32, 3, 30, False), (32, 3, 30, False), (None, 0, None, None)]
     assert by_id(embedding_groups(spark.createDataFrame(rows, SCHEMA)), "vec_id") == alone + linked
 

@@ -24,11 +24,11 @@ def test_the_canonical_form(spark):
 
 
 def test_variants_match_and_changed_conditions_do_not(spark):
+    shouted = f"MIT Licence\r\n\r\nCopyright © 2020 Ann Other\r\n\r\n{textwrap.fill(MIT.upper(), 40)}"
+    bulleted = re.sub("[123][.]", "*", BSD).replace("HOLDER OR", "OWNER OR")
     cases = {
-        f"MIT Licence\r\n\r\nCopyright © 2020 Ann Other\r\n\r\n{textwrap.fill(MIT.upper(), 40)}": [("MIT", "document", 0)],
-        f"Copyright 1999, Nobody Ltd.\nAll rights reserved.\n\n{re.sub(r'[123][.]', '*', BSD)}".replace(
-            "HOLDER OR", "OWNER OR"
-        ): [("BSD-3-Clause", "document", 0)],
+        shouted: [("MIT", "document", 0)],
+        f"Copyright 1999, Nobody Ltd.\nAll rights reserved.\n\n{bulleted}": [("BSD-3-Clause", "document", 0)],
         f"import os\n\n{textwrap.indent(APACHE, '# ', lambda _: True)}\nprint()": [("Apache-2.0", "paragraph", 1)],
         "word " * 400_000 + "\nSPDX-License-Identifier: GPL-3.0-only\nRELEASED UNDER THE MIT LICENCE!": [
             ("GPL-3.0", "line", 1),

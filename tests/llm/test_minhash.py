@@ -66,7 +66,8 @@ def test_equal_texts_score_one_and_unrelated_ones_about_zero(spark):
 def test_hex_nulls_an_empty_table_and_bad_settings(spark):
     scheme, nothing = MinHash(), F.lit(None).cast("array<long>")
     words = F.array(F.lit(-1).cast("long"), F.lit(10))
-    assert spark.range(1).select(as_hex(words), scheme.similarity(words, nothing)).first() == (f"{'f' * 16}{10:016x}", None)
+    row = spark.range(1).select(as_hex(words), scheme.similarity(words, nothing)).first()
+    assert row == (f"{'f' * 16}{10:016x}", None)
     assert documents(spark, []).select(scheme.fingerprint("text")).collect() == []
     assert len(scheme.of_texts(pa.array([""] * 2500))) == 2500
     with pytest.raises(SettingError):

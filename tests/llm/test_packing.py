@@ -95,7 +95,8 @@ def test_no_documents_and_pieces_that_cannot_fit(spark):
 
 
 def test_the_supplied_documents_fill_nearly_the_fewest_sequences(spark, medium_dir):
-    tokenizer, rows = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER)), sequence_packing(spark, medium_dir).collect()
+    tokenizer = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER))
+    rows = sequence_packing(spark, medium_dir).collect()
     docs = read_corpus_table(spark, medium_dir, "documents").collect()
     ids = {doc.doc_id: np.array([*tokenizer.encode(doc.text, add_special_tokens=False).ids, 0], "<u4") for doc in docs}
     assert all(zlib.crc32(ids[row.doc_id][row.start :][: row.length]) == row.ids_crc32 for row in rows)

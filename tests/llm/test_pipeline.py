@@ -32,14 +32,15 @@ def results(spark, medium_dir) -> list:
         LONG: f"{text[1100:1400]}\n" * 8000,
     }
     rows = [(number, each, None, None, len(each or "")) for number, each in planted.items()]
-    outputs = [with_clashes(docs.union(spark.createDataFrame([*rows, rows[-2]], docs.schema)), "score", "secrets", "ids")]
+    docs = docs.union(spark.createDataFrame([*rows, rows[-2]], docs.schema))
+    outputs = [with_clashes(docs, "score", "secrets", "ids")]
     for _, stage in corpus_pipeline.STAGES:
         outputs.append(materialize(stage(spark, outputs[-1], medium_dir)))
     return outputs
 
 
 def test_each_stage_removes_what_was_planted_for_it(results):
-    planted = [sorted(row.doc_id for row in frame.where("doc_id < 0").select("doc_id").collect()) for frame in results[1:5]]
+    planted = [sorted(row.doc_id for row in frame.where("doc_id < 0").collect()) for frame in results[1:5]]
     assert planted == [
         [TOXIC, COPY, LEAK, REPEATED, REPEATED, LONG],
         [COPY, LEAK, REPEATED, REPEATED, LONG],

@@ -46,7 +46,8 @@ def test_variants_find_every_close_pair_and_no_other(spark, clustered, distance)
 
 @pytest.mark.parametrize("distance", [1, 2, 3])
 def test_crowded_buckets_give_the_same_components(spark, clustered, distance):
-    links, pairs, nodes = links_of(spark, clustered, distance, 2), close_pairs(clustered, distance), range(len(clustered))
+    links, pairs = links_of(spark, clustered, distance, 2), close_pairs(clustered, distance)
+    nodes = range(len(clustered))
     assert set(links) <= pairs and smallest_reachable(nodes, links) == smallest_reachable(nodes, pairs)
 
 

@@ -28,7 +28,8 @@ def slow_kernel(kernel: SubsequenceKernel, first: str, second: str) -> float:
         return found
 
     a, b = weights(first), weights(second)
-    return (sum(a[key] * b[key] for key in a) / (math.hypot(*a.values()) * math.hypot(*b.values()) or 1)) ** kernel.degree
+    cosine = sum(a[key] * b[key] for key in a) / (math.hypot(*a.values()) * math.hypot(*b.values()) or 1)
+    return cosine**kernel.degree
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +70,8 @@ def test_the_machine_is_at_the_minimum_of_its_objective():
 
 
 @pytest.mark.parametrize(
-    "word", ["dimwit", "DIM-WIT", "d.i.m.w.i.t", "d i m w i t", "dim*wit", "dimxwit", "blockheaad", "numbsqkull", "numskull"]
+    "word",
+    ["dimwit", "DIM-WIT", "d.i.m.w.i.t", "d i m w i t", "dim*wit", "dimxwit", "blockheaad", "numbsqkull", "numskull"],
 )
 def test_disguised_insults_are_caught(model, word):
     assert model.scores(pa.array([f"Kalo mi. Ne {word} loka."]))[0].as_py() >= THRESHOLD
