@@ -47,11 +47,21 @@ def packed(frame: DataFrame, families: Mapping[str, Sequence[str]]) -> DataFrame
     return frame.selectExpr(*(starts.get(name, f"`{name}`") for name in kept))
 
 
+def _is_stored(frame: DataFrame, column: str) -> bool:
+    if frame.isStreaming:
+        return False
+    plan = frame.select(column)._jdf.queryExecution().optimizedPlan()
+    return plan.outputSet().subsetOf(plan.collectLeaves().head().outputSet())
+
+
 def evaluated_once(frame: DataFrame, *columns: str) -> DataFrame:
     """Keep the optimizer from copying costly columns into every filter that mentions them.
 
     Filters are pushed below projections by substitution, but not below a generator's output.
-    Filters and pruning on the other columns still reach the scan.
+    Filters and pruning on the other columns still reach the scan, and so do all filters if these
+    columns come straight from a stored table.
     """
+    if all(_is_stored(frame, name) for name in columns):
+        return frame
     others = [f"`{name}`" for name in frame.columns if name not in columns]
     return frame.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))").select(frame.columns)

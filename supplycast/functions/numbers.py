@@ -18,9 +18,14 @@ def is_finite(value: str) -> str:
     return f"coalesce(abs({value}) < {double(float('inf'))}, false)"
 
 
+def checked(result: str, fails: str, message: str) -> str:
+    """A result that ends the job with a message where the condition ``fails`` holds."""
+    return f"if({fails}, raise_error('{message}'), {result})"
+
+
 def floored(value: str) -> str:
-    """A forecast raised to at least 0."""
-    return f"greatest({value}, 0D)"
+    """A forecast raised to at least 0. A missing one stays null, so that it cannot pass for a forecast of 0."""
+    return f"if(({value}) <= 0, 0D, {value})"
 
 
 def clipped(value: str, low: float, high: float) -> str:

@@ -1,16 +1,16 @@
 """UTC times and the ticks that range logic runs on.
 
 Times are ``timestamp_ntz`` values holding UTC, so the session's time zone never matters.
-A *tick* is such a time as milliseconds since 1970. Times count in whole seconds, as exported, so
-one tick before or after an instant lies strictly between it and any other.
+A *tick* is such a time as microseconds since 1970. Times count in whole seconds, as exported, so
+the ticks within half a second of an instant belong to no other, and can order what happens in it.
 """
 
 from __future__ import annotations
 
 import calendar
-from datetime import date
+from datetime import date, datetime
 
-SECOND = 1_000
+SECOND = 1_000_000
 DAY = 86_400 * SECOND
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -79,6 +79,11 @@ def whole_days(start_tick: str, end_tick: str) -> str:
     return f"floor((({end_tick}) - ({start_tick})) / {DAY})"
 
 
+def time_literal(moment: date) -> str:
+    """The UTC time of a Python date (at midnight) or of a naive UTC datetime, to the second."""
+    return f"TIMESTAMP_NTZ '{datetime(*moment.timetuple()[:6]).isoformat(' ')}'"
+
+
 def date_literal(day: date) -> str:
     """A date literal."""
     return f"DATE '{day.year:04}-{day.month:02}-{day.day:02}'"

@@ -93,7 +93,7 @@ def quantile_rates(receipts: DataFrame, cutoff: date) -> DataFrame:
 
 def rate_forecast(horizon_days: str | int) -> str:
     """The forecast for a horizon from a row of rates; 0 where the row is missing."""
-    return floored(f"daily_rate * {horizon_days} * caution * activity")
+    return floored(f"coalesce(daily_rate * {horizon_days} * caution * activity, 0)")
 
 
 def forecast_tasks(tasks: DataFrame, rates: DataFrame) -> DataFrame:

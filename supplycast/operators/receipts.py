@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from supplycast.functions.columns import evaluated_once, named, with_columns
-from supplycast.functions.times import date_tick, tick_of, time_tick
+from supplycast.functions.times import date_tick, time_literal, time_tick
 
 TOTAL_WEIGHT = "coalesce(sum(net_weight), 0)"
 
@@ -37,7 +37,7 @@ def rejected_receivals(receivals: DataFrame, arrival: str = "date_arrival") -> D
 
 def receipts_between(receipts: DataFrame, start: date, end: date) -> DataFrame:
     """The receipts from the instant ``start`` up to, but not including, ``end``. A date means its midnight."""
-    return receipts.where(f"tick >= {tick_of(start)} AND tick < {tick_of(end)}")
+    return receipts.where(f"date_arrival >= {time_literal(start)} AND date_arrival < {time_literal(end)}")
 
 
 def delivery_days(receipts: DataFrame, **extra_aggregates: str) -> DataFrame:

@@ -19,10 +19,12 @@ from supplycast.sources.tables import Inputs, read_table
 def load_raw_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the five exports as typed tables with UTC times, and report on each column.
 
-    The output folder can serve as the input folder of any other job.
+    The output folder can serve as the input folder of any other job. Each file of receipts is sorted by
+    arrival, so that a period lies in few of its row groups.
     """
     output = Output(spark, output_dir, "load_raw_tables")
     tables = {schema.name: read_table(spark, input_dir, schema) for schema in schemas.EXPORTS}
+    tables["receivals"] = tables["receivals"].sortWithinPartitions("date_arrival")
     stored = concurrently(spark, *(partial(output.table, name, table) for name, table in tables.items()))
     return profile_columns(dict(zip(tables, stored))).drop("n_unreadable")
 

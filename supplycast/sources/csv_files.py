@@ -23,6 +23,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A smaller file is not worth checking whether several tasks could share it.
+SPLIT_ABOVE_BYTES = 8 << 20
+
 _HEADER_READERS = 32
 _MAX_HEADER_BYTES = 1 << 16
 
@@ -37,12 +40,22 @@ def _read_alike(spark: SparkSession, files: list[str], header: str, multiline: b
     return with_columns(rows, {names[-1]: rf"nullif(regexp_replace(`{names[-1]}`, r'\r\z', ''), '')"})
 
 
+def _breaks_inside_values(spark: SparkSession, files: list[str]) -> set[str]:
+    """The files with a line that leaves a quote open. Lines are checked by many tasks, and not parsed."""
+    if not files:
+        return set()
+    lines = spark.read.text(files, lineSep="\n")
+    unclosed = lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""")
+    return {unquote(row[0]) for row in unclosed.selectExpr("input_file_name()").distinct().collect()}
+
+
 def read_csv_parts(spark: SparkSession, path: str, multiline: bool = True) -> list[DataFrame]:
-    """Read a file, or a folder of files, as text columns: one frame for each distinct header.
+    """Read a file, or a folder of files, as text columns: one frame for each group of files that are read alike.
 
     Spark applies one file's header to a whole folder, which would mix up the columns of files
     written in another order. Column names are lower-cased. With ``multiline``, values may hold
-    line breaks, but a file is then read by one task, so large exports should come in many files.
+    line breaks. A file that really has such values must be read by one task; any other large file is
+    split among many.
     """
     storage = Storage(spark)
 
@@ -50,11 +63,15 @@ def read_csv_parts(spark: SparkSession, path: str, multiline: bool = True) -> li
         return storage.first_bytes(file, _MAX_HEADER_BYTES).partition(b"\n")[0].decode("utf-8-sig")
 
     files = sorted(unquote(uri) for uri in spark.read.text(path).inputFiles())
-    files_by_header = defaultdict(list)
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for file, header in zip(files, pool.map(header_of, files)):
-            if header:
-                files_by_header[header].append(file)
-    if not files_by_header:
+        headers = list(pool.map(header_of, files))
+        large = [file for file, size in zip(files, pool.map(storage.size, files)) if size > SPLIT_ABOVE_BYTES]
+    by_lines = set(large) - _breaks_inside_values(spark, large) if multiline else set(files)
+
+    groups = defaultdict(list)
+    for file, header in zip(files, headers):
+        if header:
+            groups[header, file not in by_lines].append(file)
+    if not groups:
         raise InputError(f"Found no header line in {path}.")
-    return [_read_alike(spark, alike, header, multiline) for header, alike in files_by_header.items()]
+    return [_read_alike(spark, alike, header, whole) for (header, whole), alike in groups.items()]

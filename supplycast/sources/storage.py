@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from supplycast.errors import SupplycastError
 
+_STEP_STAGES: ContextVar[list[str] | None] = ContextVar("step_stages", default=None)
+
 
 class Storage:
     """Small-file and folder operations on any file system that Spark can reach."""
@@ -40,6 +45,20 @@ class Storage:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
+    def version(self, path: str) -> str:
+        """A digest of the names, sizes and change times of a file or of all files below a folder."""
+        system, location = self._locate(path)
+        files, entries = system.listFiles(location, True), []
+        while files.hasNext():
+            status = files.next()
+            entries.append((status.getPath().getName(), status.getLen(), status.getModificationTime()))
+        return hashlib.sha256(repr(sorted(entries)).encode()).hexdigest()
+
     def first_bytes(self, path: str, count: int) -> bytes:
         """The beginning of a plain or compressed file."""
         system, location = self._locate(path)
@@ -64,6 +83,11 @@ class Storage:
         """Write a small text file, creating its folder."""
         self.write_bytes(path, text.encode())
 
+    def discard(self, path: str) -> None:
+        """Remove a file or folder that this application made."""
+        system, location = self._locate(path)
+        system.delete(location, True)
+
     def discard_at_exit(self, path: str) -> None:
         """Have a folder that this application made removed when the application ends."""
         system, location = self._locate(path)
@@ -90,6 +114,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/supplycast/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def stages_for_one_step(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialized in the block when it ends, not with the application."""
+    stages = []
+    outer = _STEP_STAGES.set(stages)
+    try:
+        yield
+    finally:
+        _STEP_STAGES.reset(outer)
+        for path in stages:
+            Storage(spark).discard(path)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder and continue from the written table.
 
@@ -99,7 +136,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = new_folder(spark, "stage")
     frame.write.parquet(path)
-    Storage(spark).discard_at_exit(path)
+    if (stages := _STEP_STAGES.get()) is None:
+        Storage(spark).discard_at_exit(path)
+    else:
+        stages.append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

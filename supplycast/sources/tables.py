@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import cached_property, reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
@@ -16,7 +18,7 @@ from supplycast.operators.receipts import usable_receipts
 from supplycast.sources import schemas
 from supplycast.sources.csv_files import read_csv_parts
 from supplycast.sources.schemas import ID, NUMBER, TEXT, TIME, TableSchema
-from supplycast.sources.storage import Storage
+from supplycast.sources.storage import Storage, materialize
 
 # Where an export may keep a table, relative to the input folder.
 _SUBFOLDERS = ("", "kernel/", "extended/", "data/", "data/kernel/", "data/extended/")
@@ -66,7 +68,10 @@ def read_table(spark: SparkSession, folder: str, schema: TableSchema, parse_time
     An optional table that is missing comes back empty.
     """
     types = schema.columns if parse_times else schema.exported_columns
-    path = find_table(spark, folder, schema)
+    return _read_path(spark, find_table(spark, folder, schema), schema, types)
+
+
+def _read_path(spark: SparkSession, path: str | None, schema: TableSchema, types: Mapping[str, str]) -> DataFrame:
     if path is None:
         return spark.range(0).select(named({name: f"CAST(NULL AS {kind})" for name, kind in types.items()}))
     if path.endswith(".parquet"):
@@ -93,14 +98,31 @@ def read_forecasts(spark: SparkSession, path: str, schema: TableSchema = schemas
 
 
 class Inputs:
-    """The typed tables of one input folder. A table is only looked for when a job uses it."""
+    """The typed tables of one input folder. A table is only looked for when a job uses it.
+
+    A CSV export is parsed once into the shared folder, however often the job scans it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._tables: dict[str, DataFrame] = {}
+        # Steps of a job run side by side, and may ask for the same table at once.
+        self._locks: dict[str, Lock] = defaultdict(Lock)
 
     def _read(self, schema: TableSchema) -> DataFrame:
-        return read_table(self.spark, self.folder, schema)
+        with self._locks[schema.name]:
+            if schema.name not in self._tables:
+                path = find_table(self.spark, self.folder, schema)
+                table = _read_path(self.spark, path, schema, schema.columns)
+                self._tables[schema.name] = materialize(table) if path and path.endswith(".csv") else table
+            return self._tables[schema.name]
+
+    @cached_property
+    def export_versions(self) -> dict[str, str | None]:
+        """Per export, a value that changes whenever its files do; None for one that is missing."""
+        paths = {schema.name: find_table(self.spark, self.folder, schema) for schema in schemas.EXPORTS}
+        return {name: path and Storage(self.spark).version(path) for name, path in paths.items()}
 
     @cached_property
     def receivals(self) -> DataFrame:
