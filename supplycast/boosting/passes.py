@@ -166,26 +166,34 @@ def _sum_over(blocks: DataFrame, n_partitions: int, summarize: Callable[[Block],
     return _merged(partial.toArrow().to_batches())
 
 
+def _in_bit_order(bits: np.ndarray) -> np.ndarray:
+    """Map the bits of single-precision numbers to integers that sort as the numbers do, or back."""
+    return bits ^ (bits >> 31 & 0x7FFFFFFF)
+
+
 def measure(blocks: DataFrame, n_partitions: int, n_features: int, n_bins: int) -> tuple[float, np.ndarray]:
-    """The training rows' mean absolute label, and per feature the edges of about equally filled bins.
+    """The training rows' mean absolute label, and per feature the exact quantiles that bound its bins.
 
-    Every block is a random share of the rows, so the mean of the blocks' quantiles serves as edges.
+    Each pass counts the rows below the possible next bytes of every quantile, so four passes fix all
+    32 bits. Counts add up alike however the rows are split into blocks.
     """
-
-    def summarize(block: Block) -> Sums:
-        trains = ~block["validates"]
-        ordered = np.sort(block["features"][trains].astype(float), axis=0)
-        rows = len(ordered)
+    found = np.full((n_features, n_bins - 1), -(2**31))
+    for shift in (24, 16, 8, 0):
+
+        def summarize(block: Block, known: np.ndarray = found, shift: int = shift) -> Sums:
+            trains = ~block["validates"]
+            ordered = np.sort(_in_bit_order((block["features"][trains].T + np.float32(0)).view(np.int32)))
+            limits = (known[..., None] + (np.arange(256) << shift)).astype(np.int32)
+            below = np.array([np.searchsorted(values, each) for values, each in zip(ordered, limits)])
+            return {(0, 0): np.array([trains.sum(), np.abs(block["labels"][trains]).sum()]), (0, 1): below}
+
+        sums = _sum_over(blocks, n_partitions, summarize)
+        rows, total = sums.get((0, 0), (0, 0))
         if not rows:
-            return {}
-        edges = ordered[np.arange(1, n_bins) * rows // n_bins].T
-        return {(0, 0): np.array([rows, np.abs(block["labels"][trains]).sum()]), (0, 1): rows * edges}
-
-    sums = _sum_over(blocks, n_partitions, summarize)
-    if not sums:
-        return 0.0, np.zeros((n_features, 0))
-    rows, total = sums[0, 0]
-    return total / rows, sums[0, 1] / rows
+            return 0.0, np.zeros((n_features, 0), np.float32)
+        ranks = np.arange(1, n_bins)[:, None] * int(rows) // n_bins
+        found = found + ((sums[0, 1] <= ranks).sum(axis=-1) - 1 << shift)
+    return total / rows, _in_bit_order(found.astype(np.int32)).view(np.float32)
 
 
 def run_pass(

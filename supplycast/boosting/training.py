@@ -7,7 +7,7 @@ finishes the oldest, so a tree costs one pass instead of one per level. A tree's
 thus chosen a few rounds early, but its leaves are always fitted to the current residuals.
 
 Everything that shapes a tree is a sum of whole numbers, so the same samples and seed give the same
-model however they are partitioned, and whichever tasks are retried.
+model however they are partitioned or batched, and whichever tasks are retried.
 """
 
 from __future__ import annotations
@@ -37,15 +37,15 @@ BINS = 32
 # Tasks replay new trees on top of the stored forecasts, which are renewed after this many trees.
 CHECKPOINT_TREES = 16
 
-_MAX_PARTITION_ROWS = 1_000_000
+_MAX_PARTITION_BYTES = 128 << 20
 
 # Sending one partition's counts costs about as much as counting this many rows.
-_ROWS_PER_SEND = 2_000
+MIN_PARTITION_ROWS = 4_000
 
 
-def _partition_count(n_rows: int) -> int:
-    """Balance counting, which more partitions share, against sending, which each of them adds."""
-    return max(2, math.ceil(math.sqrt(n_rows / _ROWS_PER_SEND)), math.ceil(n_rows / _MAX_PARTITION_ROWS))
+def _partition_count(n_rows: int, n_features: int, cores: int) -> int:
+    """A partition per core where there are enough rows, and more where they would grow too large."""
+    return max(1, min(cores, n_rows // MIN_PARTITION_ROWS), math.ceil(4 * n_features * n_rows / _MAX_PARTITION_BYTES))
 
 
 def _round_score(totals: np.ndarray) -> RoundScore:
@@ -141,17 +141,17 @@ class TrainingSet:
         n_rows, n_training = rows.selectExpr("count(*)", "count_if(NOT validates)").first()
         if not n_training:
             log.warning("There are no labelled samples to train on, so the models will forecast 0.")
-        self.n_partitions = _partition_count(n_rows)
+        self.n_partitions = _partition_count(n_rows, len(features), spark.sparkContext.defaultParallelism)
         # The usual quantiles are worked out meanwhile; any other when a fit first asks for it.
         concurrently(spark, lambda: self._store(rows), lambda: self._start_values([BUSHY, TENTH, TWENTIETH]))
 
     def _store(self, rows: DataFrame) -> None:
-        """Deal the rows out by their key's hash, so that the blocks do not depend on how they came."""
-        unbinned = pack(rows.repartition(self.n_partitions, "lots").sortWithinPartitions("lots")).persist()
+        """Deal the rows out evenly, and replace their features by bins."""
+        unbinned = pack(rows.repartition(self.n_partitions, "lots")).persist()
         try:
             typical_label, edges = measure(unbinned, self.n_partitions, len(self.features), self.bins)
             self.scale = float(f"{typical_label:.2g}") or 1.0
-            self.edges = [np.unique(limits) for limits in edges.astype(np.float32)]
+            self.edges = [np.unique(limits) for limits in edges]
             self._blocks = checkpoint(with_bins(unbinned, self.edges))
         finally:
             unbinned.unpersist()

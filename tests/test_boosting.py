@@ -77,15 +77,27 @@ def test_the_planted_feature_is_the_most_important(models):
     assert models["low"].important_features() == ["rate", "days"]
 
 
-def test_a_model_depends_on_its_seed_but_not_on_partitioning_or_company(samples, data, monkeypatch):
+def test_a_model_depends_on_its_seed_but_not_on_partitions_batches_or_company(spark, samples, data, monkeypatch):
     alone, reseeded = data.fit(TINY)[0], data.fit(replace(TINY, seed=1))[0]
     monkeypatch.setattr(passes, "MERGE_FAN_IN", 2)
-    _, in_company = TrainingSet(samples.repartition(7), FEATURES, "id", validation="held_out").fit(
-        replace(TINY, depth=1), TINY
-    )
+    monkeypatch.setattr(training, "MIN_PARTITION_ROWS", 100)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    try:
+        split_up = TrainingSet(samples.repartition(7), FEATURES, "id", validation="held_out")
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert data.n_partitions < split_up.n_partitions == spark.sparkContext.defaultParallelism
+    _, in_company = split_up.fit(replace(TINY, depth=1), TINY)
     assert forecasts(samples, alone) == forecasts(samples, in_company) != forecasts(samples, reseeded)
 
 
+def test_bin_edges_are_exact_quantiles_of_the_training_rows(samples, data):
+    table = samples.where("NOT held_out").toPandas()
+    for name, edges in zip(FEATURES, data.edges):
+        ordered = np.sort(table[name].to_numpy(np.float32))
+        assert list(edges) == sorted(set(ordered[np.arange(1, data.bins) * len(table) // data.bins]))
+
+
 def test_losing_all_cached_samples_or_checkpointing_often_changes_nothing(spark, samples, data, monkeypatch):
     [undisturbed] = data.fit(TINY)
 
@@ -163,7 +175,8 @@ def test_drawn_settings_are_distinct_repeatable_and_in_range():
     assert len(tuning.draw_settings(TINY, {"depth": tuning.whole(1, 3)}, 10)) == 3
 
 
-def test_a_search_ends_at_its_trial_or_time_limit(data):
+def test_a_search_ends_at_its_trial_or_time_limit(data, monkeypatch):
+    monkeypatch.setattr(tuning, "TRIALS_PER_BATCH", 4)
     spaces = {"only": (TINY, {"learning_rate": tuning.uniform(0.01, 0.5)})}
     complete = tuning.search(data, spaces, max_trials=6)["only"]
     assert [trial.number for trial in complete] == [1, 2, 3, 4, 5, 6]
