@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplycast.defaults import CUTOFF
 from supplycast.features import sliding
-from supplycast.features.series import dense_series, series_at, series_statistics
+from supplycast.features.series import dense_series, series_at, series_statistics, smoothed_series
 from supplycast.functions.columns import array_of, with_columns
 from supplycast.functions.times import tick_of
 from supplycast.operators.receipts import delivery_days
@@ -48,7 +48,7 @@ def rolling_quantiles(spark: SparkSession, input_dir: str, cutoff: date = CUTOFF
 
 def exponential_smoothing(spark: SparkSession, input_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Exponentially weighted mean and spread of each daily series."""
-    return series_statistics(_days(spark, input_dir), [sliding.smoothing], cutoff)
+    return smoothed_series(_days(spark, input_dir), cutoff)
 
 
 def rolling_trend(spark: SparkSession, input_dir: str, cutoff: date = CUTOFF) -> DataFrame:
