@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from supplycast.features.history import SPAN_DAYS, WeightHistory, receipt_cells, weight_moments, whole_history
 from supplycast.functions.columns import array_of, named, with_columns, zero_filled
-from supplycast.functions.numbers import sample_kurtosis, sample_skew, sample_std
-from supplycast.functions.times import whole_days
-from supplycast.operators.partitioning import spread
-from supplycast.operators.point_in_time import UP_TO, aggregate_around, days_between, last_days, over, side_by_side
+from supplycast.functions.numbers import checked, sample_kurtosis, sample_skew, sample_std
+from supplycast.functions.times import DAY, SECOND, whole_days
+from supplycast.operators.partitioning import look_up, spread
+from supplycast.operators.point_in_time import UP_TO, Span, aggregate_around, days_between, over, side_by_side
 from supplycast.operators.ranking import with_position
 
 HISTORY_PERCENTILES = (5, 10, 15, 20, 25, 30, 50, 75, 90)
@@ -32,12 +32,30 @@ SKETCH_ACCURACY = 1_000
 # Receipts at the same instant are ordered by their ids and weight, nulls first.
 ARRIVAL_ORDER = ("tick", "purchase_order_id", "purchase_order_item_no", "receival_item_no", "net_weight")
 
+# Cells and anchors may lie up to this many ticks before the instant that they stand for.
+_TIE_TICKS = SECOND // 2 - 1
+
 
 def in_arrival_order(receipts: DataFrame) -> DataFrame:
     """Receipts with their ``position`` within the material, and its ``group_size``."""
     return with_position(receipts.select("rm_id", *ARRIVAL_ORDER), ARRIVAL_ORDER, by=["rm_id"])
 
 
+def cut_within_instants(receipts: DataFrame, samples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Let each sample's history end just before its anchor receipt, even among receipts of one instant.
+
+    Receipts with a ``cell`` move a tick back for every anchor receipt that follows them in their
+    instant. Samples get a ``history_end`` between the receipts before their ``position`` and the others.
+    """
+    ties = samples.groupBy("rm_id", "anchor").agg(*named(cuts="collect_set(position)"))
+    ties = with_columns(ties, cuts=checked("cuts", f"size(cuts) >= {_TIE_TICKS}", "Too many samples share an instant."))
+    cells = look_up(receipts, ties.withColumnRenamed("anchor", "tick"), ["rm_id", "tick"])
+    cells = with_columns(cells, cell="cell - coalesce(array_size(filter(cuts, cut -> cut > position)), 0)")
+    ends = look_up(samples, ties, ["rm_id", "anchor"])
+    ends = with_columns(ends, history_end="anchor - array_size(filter(cuts, cut -> cut >= position))")
+    return cells.drop("cuts"), ends.drop("cuts")
+
+
 def weight_shape(history: WeightHistory, anchors: DataFrame) -> DataFrame:
     """Exact percentiles, moments and cadence of all receipts up to each anchor; 0 where undefined."""
     percentiles = {f"hist_p{percent}": (UP_TO, percent / 100) for percent in HISTORY_PERCENTILES}
@@ -52,8 +70,7 @@ def weight_shape(history: WeightHistory, anchors: DataFrame) -> DataFrame:
         "hist_kurt": sample_kurtosis("n_weights", "s1", "s2", "s3", "s4"),
         "delivery_frequency": f"CASE WHEN n_receipts > 1 THEN n_receipts / greatest({SPAN_DAYS}, 1) END",
         "avg_days_between": f"if(n_receipts = 1, {NO_GAP_KNOWN}, {SPAN_DAYS} / (n_receipts - 1))",
-        # The extra tick lets an anchor just before an instant count from that instant.
-        "days_since_last": whole_days("last_tick", "anchor + 1"),
+        "days_since_last": whole_days("last_tick", f"anchor + {_TIE_TICKS}"),
         "recency_score": "has_history / (1 + days_since_last / 30)",
     }
     totals = side_by_side(whole_history(history, anchors, UP_TO), history.points.quantiles_around(anchors, percentiles))
@@ -71,7 +88,7 @@ def trailing_weights(history: WeightHistory, anchors: DataFrame, lookbacks: Sequ
 
     aggregates, percentiles, features = {}, {}, {}
     for days in lookbacks:
-        span, suffix = last_days(days, "both"), f"_{days}d"
+        span, suffix = Span(-days * DAY - _TIE_TICKS, 0), f"_{days}d"
         aggregates |= over(span, **{name + suffix: sql for name, sql in sums.items()})
         percentiles |= {f"p{percent}{suffix}": (span, percent / 100) for percent in TRAILING_PERCENTILES}
         n, s1 = f"n_weights{suffix}", f"s1{suffix}"

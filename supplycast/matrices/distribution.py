@@ -12,6 +12,7 @@ from supplycast.features.distribution import (
     LAG_DAYS,
     TRAILING_DAYS,
     TRAILING_FAMILIES,
+    cut_within_instants,
     in_arrival_order,
     lagged_weights,
     trailing_weights,
@@ -111,10 +112,10 @@ def _task_rows(inputs: Inputs) -> DataFrame:
 
 
 def _sample_rows(drawn: DataFrame) -> DataFrame:
-    """A sample starts with its anchor receipt, and its history ends just before."""
+    """A sample starts with its anchor receipt, and its history is the receipts before that one."""
     return drawn.select(
         *named(row_kind="'train'", row_id="sample_id", rm_id="rm_id"),
-        *named(start="anchor", anchor="anchor - 1", forecast_horizon_days="horizon_days"),
+        *named(start="anchor", anchor="history_end", forecast_horizon_days="horizon_days"),
     )
 
 
@@ -159,12 +160,11 @@ def event_matrix(
     drawn = draw_event_anchors(receipts, n_samples, seed=seed)
     ends = [
         *EVENT_LABEL_ENDS,
-        *(f"anchor - 1 - {days * DAY}" for days in (0, *_lookbacks(features))),
+        *(f"anchor - {days * DAY}" for days in _lookbacks(features)),
         *(f"anchor - {days * DAY}" for days, name in zip(LAG_DAYS, LAG_FEATURES) if name in features),
     ]
-    history = WeightHistory(
-        materialize(with_cells(receipts, drawn, ends).select("rm_id", "tick", "cell", "position", "net_weight"))
-    )
-    matrix = _with_features(inputs, history, _sample_rows(drawn).union(_task_rows(inputs)), features)
+    cells, samples = cut_within_instants(with_cells(receipts, drawn, ends), drawn)
+    history = WeightHistory(materialize(cells.select("rm_id", "tick", "cell", "position", "net_weight")))
+    matrix = _with_features(inputs, history, materialize(_sample_rows(samples)).union(_task_rows(inputs)), features)
     labels = with_event_targets(drawn, history.cells).select(*named(row_kind="'train'", row_id="sample_id"), "target")
     return matrix.join(labels, ["row_kind", "row_id"], "left")

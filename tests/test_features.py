@@ -12,8 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from supplycast.features import sliding
+from supplycast.features.distribution import in_arrival_order
 from supplycast.functions.times import time_at
 from supplycast.matrices import activity, distribution, grid, supply
+from supplycast.operators.samples import draw_event_anchors
 from supplycast.plans import exploration, rates, series, window_features
 from supplycast.plans.tables_sql import RECEIPTS, TYPED_ORDERS
 from supplycast.sources.tables import Inputs
@@ -166,9 +168,42 @@ def test_later_receipts_never_change_a_feature(spark, awkward_dir, tmp_path, job
     assert_same_rows(job(spark, after), job(spark, before))
 
 
-def test_receipt_anchored_features_equal_brute_force(spark, awkward_dir):
-    matrix = distribution.event_matrix(Inputs(spark, awkward_dir), distribution.DISTRIBUTION_FEATURES, n_samples=150)
-    rows = matrix.selectExpr("*", f"{time_at('start')} AS at").collect()
+def brute_force_features(row, history: pd.DataFrame, orders: pd.DataFrame) -> dict:
+    end, weights, n = row.at + timedelta(row.forecast_horizon_days), history.net_weight, len(history)
+    due = orders.quantity[(orders.rm_id == row.rm_id) & orders.delivery_date.between(row.at, end, "right")]
+    span, old = (history.t.max() - history.t.min()).days, history[history.t <= row.at - timedelta(7)]
+    features = {
+        "has_history": 1,
+        "total_deliveries": n,
+        "month": end.month,
+        "quarter": (end.month + 2) // 3,
+        "day_of_year": end.timetuple().tm_yday,
+        "month_sin": np.sin(np.pi * end.month / 6),
+        "month_cos": np.cos(np.pi * end.month / 6),
+        **{f"hist_p{percent}": weights.quantile(percent / 100) for percent in (5, 10, 15, 20)},
+        "hist_mean": weights.mean(),
+        "hist_std": weights.std(),
+        "hist_cv": weights.std() / (weights.mean() + 1),
+        "delivery_frequency": n / max(span, 1) if n > 1 else 0,
+        "avg_days_between": span / (n - 1) if n > 1 else 999,
+        "days_since_last": (row.at - history.t.max()).days,
+        "lag_7d_weight": old.kg.iloc[-1] if len(old) else 0,
+        "future_orders_count": len(due),
+        "future_orders_qty": due.sum(),
+        "future_orders_discounted": 0.7 * due.sum(),
+    }
+    for days in (30, 60, 90):
+        recent = weights[history.t >= row.at - timedelta(days)]
+        figures = {"p10": recent.quantile(0.1), "count": len(recent), "daily_rate": recent.sum() / days}
+        features |= {f"roll_{name}_{days}d": value for name, value in (figures | {"std": recent.std()}).items()}
+    return pd.Series(features).fillna(0).to_dict()
+
+
+@pytest.mark.parametrize("features", [distribution.DISTRIBUTION_FEATURES, distribution.LOW_QUANTILE_FEATURES], ids=len)
+def test_receipt_anchored_features_equal_brute_force(spark, awkward_dir, features):
+    inputs = Inputs(spark, awkward_dir)
+    rows = distribution.event_matrix(inputs, features, 150).selectExpr("*", f"{time_at('start')} AS at").collect()
+    places = dict(draw_event_anchors(in_arrival_order(inputs.receipts), 150).select("sample_id", "position").collect())
     assert len(rows) == 300
     order = ["t", "purchase_order_id", "purchase_order_item_no", "receival_item_no", "net_weight"]
     receipts = run_sql(RECEIPTS, awkward_dir).to_pandas().sort_values(order, na_position="first")
@@ -177,27 +212,25 @@ def test_receipt_anchored_features_equal_brute_force(spark, awkward_dir):
 
     for row in rows:
         own, end = receipts[receipts.rm_id == row.rm_id], row.at + timedelta(row.forecast_horizon_days)
-        history = own[own.t < row.at] if row.row_kind == "train" else own[own.t <= row.at]
+        history = own[: places[row.row_id]] if row.row_kind == "train" else own[own.t <= row.at]
         if history.empty:
-            assert not any(row[name] for name in distribution.DISTRIBUTION_FEATURES[2:])
+            assert not any(row[name] for name in features[2:])
             continue
-        month, old = history[history.t >= row.at - timedelta(30)], history[history.t <= row.at - timedelta(7)]
-        expected = {
-            "total_deliveries": len(history),
-            "hist_p20": history.net_weight.quantile(0.2),
-            "days_since_last": (row.at - history.t.max()).days,
-            "roll_count_30d": len(month),
-            "roll_p10_30d": month.net_weight.quantile(0.1),
-            "roll_std_30d": month.net_weight.std(),
-            "lag_7d_weight": old.kg.iloc[-1] if len(old) else 0,
-            "future_orders_count": orders.delivery_date[orders.rm_id == row.rm_id].between(row.at, end, "right").sum(),
-            "month": end.month,
-        }
+        known = brute_force_features(row, history, orders)
+        assert known.keys() >= set(distribution.LOW_QUANTILE_FEATURES[2:])
+        expected = {name: value for name, value in known.items() if name in features}
         if row.row_kind == "train":
             expected["target"] = own.kg[own.t.between(row.at, end, "right")].sum()
-        assert {name: row[name] for name in expected} == pytest.approx(
-            pd.Series(expected).fillna(0).to_dict(), abs=1e-6
-        )
+        assert {name: row[name] for name in expected} == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_sample_knows_the_receipts_before_its_own_in_the_same_instant(spark, tmp_path):
+    tied = [receipt(1, "2024-03-01 08:00:00", float(number), receival_item_no=number) for number in range(20)]
+    inputs = Inputs(spark, write_tables(tmp_path, receivals=tied, purchase_orders=[], prediction_mapping=[]))
+    rows = distribution.event_matrix(inputs, distribution.LOW_QUANTILE_FEATURES, n_samples=200).collect()
+    # Anchors are the receipts 10 to 18, and the p receipts before one weigh 0 to p - 1.
+    found = {(row.roll_count_30d, row.hist_mean, row.days_since_last, row.target) for row in rows}
+    assert found == {(p, (p - 1) / 2, 0, 0) for p in range(10, 19)}
 
 
 def test_sketched_percentiles_are_within_one_percent_of_their_rank(spark, tmp_path):
