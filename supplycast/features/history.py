@@ -72,6 +72,9 @@ class WeightHistory:
         }
         if "position" in receipts.columns:
             moments |= {"centre": "avg(position)", "tilt": f"{count} * covar_pop(position, net_weight)"}
+        else:
+            # Receipts with a position are stored already. Others would be parsed once for each table.
+            receipts = materialize(receipts.select("rm_id", "tick", "net_weight"))
         self.receipts = receipts
         self.cells, self.points = concurrently(
             receipts.sparkSession,

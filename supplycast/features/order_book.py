@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame
 
 from supplycast.features.order_links import by_any_material, by_product_version, dated_orders, product_links
 from supplycast.functions.columns import named, with_columns, zero_filled
-from supplycast.functions.times import DAY, midnight, tick_of
-from supplycast.operators.labels import with_range_totals
+from supplycast.functions.numbers import checked
+from supplycast.functions.times import DAY, date_tick, midnight, tick_of
+from supplycast.operators.concurrency import concurrently
+from supplycast.operators.labels import DATE_RANGE, with_range_totals
+from supplycast.operators.partitioning import fan_out, look_up
 from supplycast.operators.point_in_time import (
     AFTER,
     UP_TO,
@@ -24,7 +27,6 @@ from supplycast.operators.point_in_time import (
     days_between,
     last_days,
     over,
-    with_cells,
 )
 from supplycast.sources.storage import materialize
 
@@ -34,7 +36,7 @@ RELIABILITY_DAYS = 90
 
 _ORDER_TOTALS = {"n_orders": "count(*)", "n_quantities": "count(quantity)", "quantity": "sum(quantity)"}
 _MERGED_TOTALS = {name: f"sum({name})" for name in _ORDER_TOTALS}
-_MERGED_BOOKINGS = {name: f"try_sum({name})" for name in _ORDER_TOTALS}
+_TOO_LARGE = "An order quantity is infinite, or quantities add up to 1e26 or more."
 _MEAN_QUANTITY = "try_divide(quantity, n_quantities)"
 
 
@@ -42,43 +44,48 @@ def open_orders(orders: DataFrame, receivals: DataFrame, cutoff: date) -> DataFr
     """Per material, everything due after the cutoff for any product it has been received as."""
     still_due = dated_orders(orders).where(f"due > {tick_of(cutoff)}")
     per_product = still_due.groupBy("product_id").agg(*named(_ORDER_TOTALS))
-    totals = per_product.join(product_links(receivals), "product_id").groupBy("rm_id").agg(*named(_MERGED_TOTALS))
+    totals = by_any_material(per_product, receivals).groupBy("rm_id").agg(*named(_MERGED_TOTALS))
     return totals.select(
         "rm_id", *named(total_ordered="coalesce(quantity, 0)", avg_order_qty=_MEAN_QUANTITY, num_orders="n_quantities")
     )
 
 
-def order_bookings(orders: DataFrame, receivals: DataFrame) -> DataFrame:
+def _merged_bookings(bookings: DataFrame, owner: str) -> DataFrame:
+    quantity = checked("try_sum(quantity)", "count(quantity) > 0 AND try_sum(quantity) IS NULL", _TOO_LARGE)
+    return bookings.groupBy(owner, "tick").agg(*named(_MERGED_TOTALS, quantity=quantity))
+
+
+def order_bookings(orders: DataFrame, receivals: DataFrame, anchors: DataFrame) -> DataFrame:
     """Per material and midnight, the change in the orders that are created before it and not yet due.
 
     Each order is booked in on the first midnight it counts at, and out again on the first it does
-    not, so the open orders are a running sum. Decimals make the two bookings cancel exactly.
+    not, so the open orders are a running sum. Decimals make the two bookings cancel exactly, and a
+    quantity beyond their range is an error. Only the period of the ``anchors`` is booked day by day.
     """
+    first, last = (tick or 0 for tick in anchors.selectExpr("min(anchor)", "max(anchor)").first())
+    amount = "try_cast(quantity AS DECIMAL(38, 12))"
     timed = with_columns(
-        dated_orders(orders, with_creation=True),
-        enters=f"{midnight('created')} + {DAY}",
-        leaves=f"{midnight('due')} + {DAY}",
-        amount="try_cast(quantity AS DECIMAL(38, 12))",
+        dated_orders(orders, with_creation=True).where("created IS NOT NULL"),
+        enters=f"greatest({midnight('created')} + {DAY}, {first}L)",
+        leaves=f"least({midnight('due')}, {last}L) + {DAY}",
+        amount=checked(amount, f"quantity IS NOT NULL AND {amount} IS NULL", _TOO_LARGE),
     )
     bookings = timed.where("enters < leaves").selectExpr("*", "stack(2, enters, 1, leaves, -1) AS (tick, sign)")
-    changes = named(
-        n_orders="sum(sign)",
-        n_quantities="sum(if(amount IS NULL, 0, sign))",
-        quantity="try_sum(if(sign > 0, amount, -amount))",
+    changes = with_columns(
+        bookings, n_orders="sign", n_quantities="if(amount IS NULL, 0, sign)", quantity="if(sign > 0, amount, -amount)"
     )
-    per_product = bookings.groupBy("product_id", "tick").agg(*changes)
-    linked = per_product.join(product_links(receivals), "product_id")
-    return linked.groupBy("rm_id", "tick").agg(*named(_MERGED_BOOKINGS))
+    return _merged_bookings(by_any_material(_merged_bookings(changes, "product_id"), receivals), "rm_id")
 
 
-def placed_orders(bookings: DataFrame, anchors: DataFrame) -> DataFrame:
+def placed_orders(orders: DataFrame, receivals: DataFrame, anchors: DataFrame) -> DataFrame:
     """The orders created before each midnight anchor and due at or after it, from :func:`order_bookings`."""
     features = {
-        "future_orders_weight": "CAST(quantity AS DOUBLE)",
+        "future_orders_weight": checked("double(quantity)", "n_quantities > 0 AND quantity IS NULL", _TOO_LARGE),
         "future_orders_count": "n_orders",
         "avg_future_order_size": "try_divide(future_orders_weight, n_quantities)",
     }
-    totals = aggregate_around(anchors, bookings, over(UP_TO, **_MERGED_BOOKINGS))
+    so_far = over(UP_TO, **_MERGED_TOTALS | {"quantity": "try_sum(quantity)"})
+    totals = aggregate_around(anchors, order_bookings(orders, receivals, anchors), so_far)
     return totals.select(*anchors.columns, *named(zero_filled(features)))
 
 
@@ -119,11 +126,16 @@ def due_buckets_at(linked_orders: DataFrame, cutoff: date) -> DataFrame:
     return totals.select("rm_id", *named(DUE_BUCKET_COLUMNS))
 
 
-def catalog_order_days(orders: DataFrame, materials: DataFrame) -> DataFrame:
-    """Orders per material and due day, linked through the catalogue's product versions."""
-    days = dated_orders(orders).groupBy("product_id", "product_version", *named(tick=midnight("due")))
-    linked = by_product_version(days.agg(*named(_ORDER_TOTALS)), materials)
-    return materialize(linked.groupBy("rm_id", "tick").agg(*named(_MERGED_TOTALS)))
+def catalog_order_days(orders: DataFrame, materials: DataFrame, as_placed: bool = False) -> DataFrame:
+    """Orders per material and due day, linked through the catalogue's product versions.
+
+    With ``as_placed`` they are also split by the day they were ``placed``, and left out if that is
+    unknown. Features made from such days count an order only from that day on.
+    """
+    days = {"tick": midnight("due")} | ({"placed": midnight("created")} if as_placed else {})
+    per_product = dated_orders(orders, as_placed).groupBy("product_id", "product_version", *named(days))
+    linked = by_product_version(per_product.agg(*named(_ORDER_TOTALS)).dropna(subset=list(days)), materials)
+    return materialize(linked.groupBy("rm_id", *days).agg(*named(_MERGED_TOTALS)))
 
 
 def orders_and_arrivals(order_days: DataFrame, days: DataFrame) -> DataFrame:
@@ -131,39 +143,85 @@ def orders_and_arrivals(order_days: DataFrame, days: DataFrame) -> DataFrame:
     return order_days.unionByName(days.select("rm_id", "tick", "daily_weight"), allowMissingColumns=True)
 
 
-def with_orders_in_range(rows: DataFrame, order_days: DataFrame, **extra_aggregates: str) -> DataFrame:
+def _placed_by_anchor(column: str) -> str:
+    return f"sum(if(placed > anchor, NULL, {column}))"
+
+
+def _with_placed_totals(rows: DataFrame, cells: DataFrame, **columns: str) -> DataFrame:
+    """Range totals of the cells that were placed by each row's ``anchor_date``."""
+    question = [*DATE_RANGE, "anchor_date"]
+    ranges = with_columns(rows.select(question).distinct(), anchor=date_tick("anchor_date"))
+    span = Span(*(f"{date_tick(end)} - anchor" for end in DATE_RANGE[1:]))
+    sums = over(span, **{name: _placed_by_anchor(column) for name, column in columns.items()})
+    totals = aggregate_around(ranges, cells, sums).drop("anchor")
+    return with_columns(look_up(rows, totals, question), zero_filled(list(columns)))
+
+
+def with_orders_in_range(rows: DataFrame, order_days: DataFrame, **other_totals: str) -> DataFrame:
     """Add the number, total and mean quantity of the orders due in each row's date range."""
     features = named(
         num_pos_in_horizon="n_orders",
         total_po_qty_in_horizon="quantity",
         avg_po_qty_in_horizon=f"coalesce({_MEAN_QUANTITY}, 0)",
     )
-    totals = with_range_totals(rows, order_days, **_MERGED_TOTALS, **extra_aggregates)
-    return totals.select(*rows.columns, *features, *extra_aggregates)
+    with_totals = _with_placed_totals if "placed" in order_days.columns else with_range_totals
+    totals = with_totals(rows, order_days, **{name: name for name in _ORDER_TOTALS}, **other_totals)
+    return totals.select(*rows.columns, *features, *other_totals)
 
 
 def past_orders(order_days: DataFrame, days: DataFrame, anchors: DataFrame) -> DataFrame:
     """Orders due through each anchor day, and the recent ratio of weight received to quantity due."""
-    cells = orders_and_arrivals(order_days, days)
-    recent = over(last_days(RELIABILITY_DAYS), ordered="sum(quantity)", received="sum(daily_weight)")
+    ordered, known = "sum(quantity)", order_days
+    if "placed" in order_days.columns:
+        ordered, known = _placed_by_anchor("quantity"), with_columns(order_days, tick="greatest(tick, placed)")
+        known = known.groupBy("rm_id", "tick").agg(*named(_MERGED_TOTALS))
+    recent = over(last_days(RELIABILITY_DAYS), ordered=ordered, received="sum(daily_weight)")
     features = {
         "historical_po_count": "n_orders",
         "historical_po_avg_qty": _MEAN_QUANTITY,
         f"po_reliability_{RELIABILITY_DAYS}d": "if(ordered > 0, received / ordered, 1)",
     }
-    totals = aggregate_around(anchors, cells, recent | over(UP_TO, **_MERGED_TOTALS))
+    lately = aggregate_around(anchors, orders_and_arrivals(order_days, days), recent)
+    totals = aggregate_around(lately, known, over(UP_TO, **_MERGED_TOTALS))
     return totals.select(*anchors.columns, *named(zero_filled(features)))
 
 
+def _day_end(tick: str) -> str:
+    return midnight(f"{tick} + {DAY - 1}")
+
+
 def orders_within_horizon(orders: DataFrame, materials: DataFrame, horizons: DataFrame) -> DataFrame:
     """Orders for a material's catalogue products that are due after ``anchor`` and by ``horizon_end``.
 
-    ``horizons`` are distinct rows with these two ticks, which may be at any time of day.
+    ``horizons`` are distinct rows with these two ticks, which may be at any time of day. Whole days
+    come from totals per day. Only the broken days at a horizon's two ends look at single due times.
     """
-    instants = dated_orders(orders).groupBy("product_id", *named(tick="due")).agg(*named(_ORDER_TOTALS))
-    linked = materialize(by_any_material(instants, materials))
-    cut = with_cells(linked, horizons, ["anchor", "horizon_end"])
-    cells = cut.groupBy("rm_id", *named(tick="cell")).agg(*named(_MERGED_TOTALS))
+    horizons = materialize(horizons)
+    first, last = (tick or 0 for tick in horizons.selectExpr("min(anchor)", "max(horizon_end)").first())
+    dated = with_columns(dated_orders(orders).where(f"due > {first} AND due <= {last}"), tick=_day_end("due"))
+    instants = materialize(dated.groupBy("product_id", "tick", "due").agg(*named(_ORDER_TOTALS)))
+    parts = with_columns(
+        horizons,
+        head_end=f"least({_day_end('anchor')}, horizon_end)",
+        tail_start=f"greatest({midnight('horizon_end')}, head_end)",
+    )
+
+    def whole_days() -> DataFrame:
+        per_day = by_any_material(instants.groupBy("product_id", "tick").agg(*named(_MERGED_TOTALS)), materials)
+        cells = per_day.groupBy("rm_id", "tick").agg(*named(_MERGED_TOTALS))
+        between = over(Span("head_end - anchor + 1", "tail_start - anchor"), **_MERGED_TOTALS)
+        return aggregate_around(parts, cells, between)
+
+    def broken_days() -> DataFrame:
+        ends = parts.selectExpr("*", "stack(2, anchor, head_end, tail_start, horizon_end) AS (after, through)")
+        ends = with_columns(ends.where("after < through"), tick=_day_end("through"))
+        asked = fan_out(ends, product_links(materials), ["rm_id"])
+        return fan_out(asked, instants, ["product_id", "tick"]).where("due > after AND due <= through")
+
+    whole, broken = (
+        found.select(*horizons.columns, *_ORDER_TOTALS)
+        for found in concurrently(orders.sparkSession, whole_days, broken_days)
+    )
+    totals = whole.union(broken).groupBy(horizons.columns).agg(*named(_MERGED_TOTALS))
     features = {"future_orders_count": "n_orders", "future_orders_qty": "quantity", "future_orders_avg": _MEAN_QUANTITY}
-    totals = aggregate_around(horizons, cells, over(Span(1, "horizon_end - anchor"), **_MERGED_TOTALS))
     return totals.select(*horizons.columns, *named(zero_filled(features)))

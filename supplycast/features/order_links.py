@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from supplycast.functions.columns import evaluated_once, named, with_columns
 from supplycast.functions.times import time_tick
 from supplycast.operators.encoding import most_frequent
-from supplycast.operators.partitioning import look_up
+from supplycast.operators.partitioning import fan_out, look_up
 
 
 def dated_orders(orders: DataFrame, with_creation: bool = False) -> DataFrame:
@@ -32,7 +32,7 @@ def by_product_version(orders: DataFrame, materials: DataFrame) -> DataFrame:
     """
     version = named(_version="struct(product_id, product_version)")
     links = materials.where("rm_id IS NOT NULL").select(*version, "rm_id").distinct()
-    return look_up(orders.select("*", *version), links, ["_version"], "inner").drop("_version")
+    return fan_out(orders.select("*", *version), links, ["_version"]).drop("_version")
 
 
 def product_links(pairs: DataFrame) -> DataFrame:
@@ -42,4 +42,4 @@ def product_links(pairs: DataFrame) -> DataFrame:
 
 def by_any_material(orders: DataFrame, pairs: DataFrame) -> DataFrame:
     """Repeat each order for every one of its product's :func:`product_links`."""
-    return look_up(orders, product_links(pairs), ["product_id"], "inner")
+    return fan_out(orders, product_links(pairs), ["product_id"])

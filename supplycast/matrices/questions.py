@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from supplycast.functions.calendar import HORIZON_DAYS
-from supplycast.functions.columns import named
+from supplycast.functions.columns import array_of, named, with_columns
+from supplycast.functions.times import date_literal
 from supplycast.operators.labels import DATE_RANGE
 
 IS_SAMPLE = "row_kind = 'train'"
 IS_TASK = "row_kind = 'task'"
+IS_REPLAY = "row_kind = 'replay'"
 
 TIME_ORDER = ("anchor_date", "row_id")
 
@@ -26,6 +31,22 @@ def task_questions(tasks: DataFrame, anchor_date: str) -> DataFrame:
     return tasks.select(*DATE_RANGE, *rows)
 
 
+def origin_questions(receipts: DataFrame, origins: Sequence[date], horizons: Sequence[int]) -> DataFrame:
+    """Rows of kind ``replay``: each horizon from each origin, for every material received before that origin."""
+    starts, spans = array_of(map(date_literal, sorted(set(origins)))), array_of(map(str, sorted(set(horizons))))
+    debuts = receipts.groupBy("rm_id").agg(*named(debut="min(arrival_date)"))
+    asked = with_columns(debuts, forecast_start_date=f"explode({starts})").where("debut < forecast_start_date")
+    ranges = with_columns(asked, days=f"explode({spans})")
+    ranges = with_columns(ranges, forecast_end_date="date_add(forecast_start_date, days - 1)")
+    rows = named(
+        row_kind="'replay'",
+        row_id=f"xxhash64({', '.join(DATE_RANGE)})",
+        anchor_date="date_sub(forecast_start_date, 1)",
+        horizon_days=HORIZON_DAYS,
+    )
+    return ranges.select(*DATE_RANGE, *rows)
+
+
 def task_rows(matrix: DataFrame) -> DataFrame:
     """The tasks of a matrix, under their own ``id``."""
     return matrix.where(IS_TASK).withColumnRenamed("row_id", "id")

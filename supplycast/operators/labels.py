@@ -4,29 +4,60 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from supplycast.functions.columns import with_columns, zero_filled
+from supplycast.functions.columns import named, with_columns, zero_filled
 from supplycast.functions.times import DAY, date_tick
 from supplycast.operators.partitioning import look_up
-from supplycast.operators.point_in_time import Span, aggregate_around, over
+from supplycast.operators.point_in_time import UP_TO, aggregate_around, over
 
 DATE_RANGE = ["rm_id", "forecast_start_date", "forecast_end_date"]
 
+# Values below this size are summed as decimals, of which a whole calendar of days cannot overflow.
+_EXACT_BELOW = "1e15"
 
-def with_range_totals(rows: DataFrame, days: DataFrame, **aggregates: str) -> DataFrame:
-    """Aggregate day cells over each row's material and date range, both end dates included.
 
-    Equal ranges are worked out once. Ranges without cells get 0.
+def _addends(column: str, kind: str) -> dict[str, str]:
+    """What to keep running totals of. Those of decimals are exact, so their difference loses nothing.
+
+    The rare value that no decimal holds is summed and counted apart, and only affects ranges that contain one.
+    """
+    if kind != "double":
+        return {f"{column}_exact": column}
+    usual = f"abs({column}) < {_EXACT_BELOW}"
+    return {
+        f"{column}_exact": f"CAST(if({usual}, {column}, 0) AS DECIMAL(28, 13))",
+        f"{column}_outsized": f"if({usual}, 0, {column})",
+        f"{column}_n_outsized": f"int(NOT {usual})",
+    }
+
+
+def _range_total(column: str, kind: str) -> str:
+    def change(part: str) -> str:
+        return f"sum(if(is_end, {column}_{part}, -{column}_{part}))"
+
+    if kind != "double":
+        return change("exact")
+    return f"double({change('exact')}) + if({change('n_outsized')} > 0, {change('outsized')}, 0)"
+
+
+def with_range_totals(rows: DataFrame, days: DataFrame, **columns: str) -> DataFrame:
+    """Total columns of day cells over each row's material and date range, both end dates included.
+
+    A total is the difference of two running totals, however long the range. Equal ranges are worked
+    out once. Ranges without cells get 0.
     """
-    ranges = with_columns(
-        rows.select(DATE_RANGE).distinct(),
-        anchor=date_tick("forecast_start_date"),
-        reach=f"datediff(forecast_end_date, forecast_start_date) * {DAY}L",
+    kinds, before = dict(days.dtypes), f"{date_tick('forecast_start_date')} - {DAY}"
+    ends = f"stack(2, {before}, false, greatest({before}, {date_tick('forecast_end_date')}), true) AS (anchor, is_end)"
+    addends = {name: sql for column in columns.values() for name, sql in _addends(column, kinds[column]).items()}
+    running = aggregate_around(
+        rows.select(DATE_RANGE).distinct().selectExpr("*", ends),
+        days.select("rm_id", "tick", *named(addends)),
+        over(UP_TO, **{name: f"sum({name})" for name in addends}),
     )
-    totals = aggregate_around(ranges, days, over(Span(0, "reach"), **aggregates))
-    joined = look_up(rows, totals.select(*DATE_RANGE, *aggregates), DATE_RANGE)
-    return with_columns(joined, zero_filled(list(aggregates))).select(*rows.columns, *aggregates)
+    totals = named({name: _range_total(column, kinds[column]) for name, column in columns.items()})
+    joined = look_up(rows, running.groupBy(DATE_RANGE).agg(*totals), DATE_RANGE)
+    return with_columns(joined, zero_filled(list(columns))).select(*rows.columns, *columns)
 
 
 def with_actuals(rows: DataFrame, days: DataFrame, name: str = "target") -> DataFrame:
     """Add the weight delivered in each row's date range, from the material's delivery days."""
-    return with_range_totals(rows, days, **{name: "sum(daily_weight)"})
+    return with_range_totals(rows, days, **{name: "daily_weight"})

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplycast.functions.columns import named, with_columns
+from supplycast.operators.concurrency import concurrently
+from supplycast.sources.storage import materialize
 
 # A join key with more rows than this is dealt out over several tasks.
 ROWS_PER_TASK = 100_000
@@ -25,6 +29,8 @@ _SALTS_PER_PARTITION = 8
 
 _SPREAD_BYTES = 1 << 20
 
+_SHUFFLING_STEP = re.compile(r"^[\s:+-]*(Join|Aggregate|Deduplicate|Window)\b", re.MULTILINE)
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of the largest table that a frame is computed from."""
@@ -45,10 +51,19 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(max(wanted, rows.sparkSession.sparkContext.defaultParallelism), *key)
 
 
+def _largest(counts: DataFrame, max_rows: int) -> pa.Table:
+    return counts.where(f"count > {max_rows}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str], max_rows: int) -> pa.Table:
     """The largest keys with more than ``max_rows`` rows, and their ``count``."""
-    counts = rows.groupBy(*key).count().where(f"count > {max_rows}")
-    return counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()
+    return _largest(rows.groupBy(*key).count(), max_rows)
+
+
+def _cheap_to_reread(rows: DataFrame) -> DataFrame:
+    """The rows, stored first if computing them takes a shuffle."""
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    return materialize(rows) if _SHUFFLING_STEP.search(plan) else rows
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -57,8 +72,28 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
     A hot key's rows are dealt out over as many tasks as they need, and only that key's rows of the
     table are repeated. Adaptive execution cannot do this for a join in the middle of a stage.
     """
+    if input_bytes(rows) < SMALL_INPUT_BYTES:
+        return rows.join(table, list(on), how)
+    rows = _cheap_to_reread(rows)
+    return _salted_join(rows, table, list(on), how, hot_keys(rows, on, ROWS_PER_TASK))
+
+
+def fan_out(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join where a key may have many rows on both sides. Keys are salted by the size of their result.
+
+    Small inputs can multiply into a large result, so the keys are counted whatever the inputs' size.
+    """
     on = list(on)
-    if input_bytes(rows) < SMALL_INPUT_BYTES or not (counts := hot_keys(rows, on, ROWS_PER_TASK)).num_rows:
+    rows, table = concurrently(rows.sparkSession, *(partial(_cheap_to_reread, side) for side in (rows, table)))
+    sizes = rows.groupBy(on).count().join(table.groupBy(on).count().toDF(*on, "_partners"), on)
+    hot = _largest(sizes.select(*on, *named(count="count * _partners")), ROWS_PER_TASK)
+    return _salted_join(rows, table, on, "inner", hot, multiplies=True)
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: list[str], how: str, counts: pa.Table, multiplies: bool = False
+) -> DataFrame:
+    if not counts.num_rows:
         return rows.join(table, on, how)
 
     salts = f"CAST(least(ceil(count / {ROWS_PER_TASK}), {_SALTS_PER_PARTITION * _shuffle_width(rows)}) AS INT)"
@@ -76,4 +111,7 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
     content = ["spark_partition_id()", *(f"`{name}`" for name, kind in rows.dtypes if "double" not in kind)]
     dealt = salted(rows, f"pmod(hash({', '.join(content)}), coalesce(_salts, 1))")
     repeated = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    if multiplies:
+        # Few rows in, many out: without a fixed width, adaptive execution would put them all in one task.
+        dealt = dealt.repartition(_shuffle_width(rows), *on, "_salt")
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from supplycast.functions.columns import array_of, named, with_columns
 from supplycast.functions.times import DAY, midnight
-from supplycast.operators.partitioning import look_up, spread
+from supplycast.operators.partitioning import fan_out, look_up, spread
 
 Closed = Literal["both", "left", "right", "neither"]
 
@@ -148,7 +148,7 @@ def _in_blocks(anchors: DataFrame, cells: DataFrame, span: Span) -> tuple[DataFr
 def pairs_within(anchors: DataFrame, events: DataFrame, span: Span) -> DataFrame:
     """Each anchor with each of its material's events in a bounded span. A day may have any number."""
     anchors, events = _in_blocks(anchors, events, span)
-    return look_up(events, anchors, ["rm_id", "_block"], "inner").where(span.holds()).drop("_block")
+    return fan_out(events, anchors, ["rm_id", "_block"]).where(span.holds()).drop("_block")
 
 
 def _outermost(ends: list[int | str], pick, function: str) -> int | str:

@@ -23,8 +23,9 @@ def grid_feature_matrix(
     """Store the 136-column matrix of all tasks as the headed CSV ``task_matrix``, and report its size."""
     output = Output(spark, output_dir, "grid_feature_matrix")
     inputs = Inputs(spark, input_dir)
+    versions = inputs.export_versions
     matrix = grid.GridFeatures(inputs, anchor_date).task_matrix()
-    save_matrix(output, grid.TASK_MATRIX, matrix)
+    save_matrix(output, grid.TASK_MATRIX, matrix, versions)
     output.report({"anchor_date": anchor_date, "rows": inputs.tasks.count(), "columns": len(matrix.columns)})
     return packed(matrix, grid.COLUMN_FAMILIES)
 

@@ -11,6 +11,7 @@ from supplycast.features.fulfilment import material_orders, reconcile, reliabili
 from supplycast.features.metadata import attribute_hash_codes, static_metadata
 from supplycast.features.order_book import due_buckets_at, open_orders
 from supplycast.features.order_links import by_any_material, by_modal_material, by_product_version, dated_orders
+from supplycast.features.punctuality import punctuality
 from supplycast.sources.tables import Inputs
 
 _ITEM = ("purchase_order_id", "purchase_order_item_no", "product_id")
@@ -61,6 +62,12 @@ def open_order_book(spark: SparkSession, input_dir: str, cutoff: date = CUTOFF)
     return open_orders(inputs.orders, inputs.receivals, cutoff)
 
 
+def supplier_punctuality(spark: SparkSession, input_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Per supplier and material, the ordered share that came by the promised day, and the share of rush orders."""
+    inputs = Inputs(spark, input_dir)
+    return punctuality(inputs.orders, inputs.receipts, cutoff)
+
+
 def material_metadata(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per material, its usual catalogue attributes with their codes, and its supplier and carrier diversity."""
     inputs = Inputs(spark, input_dir)

@@ -14,12 +14,15 @@ ORDERS_BY_MODAL_MATERIAL = f"""
     SELECT purchase_order_id, purchase_order_item_no, product_id, rm_id, quantity, delivery_date
     FROM ({MODAL_ORDERS})"""
 
-ORDERS_BY_CATALOG = f"""
-    SELECT purchase_order_id, purchase_order_item_no, o.product_id, o.product_version, rm_id, quantity, delivery_date
-    FROM ({TYPED_ORDERS}) o
+CATALOG_ORDERS = f"""
+    SELECT o.*, rm_id FROM ({TYPED_ORDERS}) o
     JOIN (SELECT DISTINCT product_id, product_version, rm_id FROM materials WHERE rm_id IS NOT NULL) m
       ON o.product_id IS NOT DISTINCT FROM m.product_id AND o.product_version IS NOT DISTINCT FROM m.product_version"""
 
+ORDERS_BY_CATALOG = f"""
+    SELECT purchase_order_id, purchase_order_item_no, product_id, product_version, rm_id, quantity, delivery_date
+    FROM ({CATALOG_ORDERS})"""
+
 ORDERS_BY_PRODUCT_SET = f"""
     SELECT purchase_order_id, purchase_order_item_no, product_id, rm_id, quantity, delivery_date
     FROM ({TYPED_ORDERS})
@@ -114,3 +117,20 @@ CATEGORY_HASH_CODES = f"""
               CAST(coalesce(CAST('0x' || md5(format_type)[:8] AS BIGINT) % 10000, 0) AS INT) AS material_category_code
     FROM (SELECT rm_id, {_mode('raw_material_alloy')} AS alloy, {_mode('raw_material_format_type')} AS format_type
           FROM materials m WHERE rm_id IS NOT NULL GROUP BY rm_id)"""
+
+SUPPLIER_PUNCTUALITY = f"""
+    WITH items AS (
+        FROM ({TYPED_ORDERS}) QUALIFY row_number() OVER (
+            PARTITION BY purchase_order_id, purchase_order_item_no
+            ORDER BY modified_date_time DESC NULLS LAST, quantity DESC NULLS LAST, delivery_date DESC NULLS LAST,
+                     created_date_time DESC NULLS LAST) = 1),
+    served AS (
+        SELECT supplier_id, rm_id, purchase_order_id, purchase_order_item_no, quantity,
+               epoch(delivery_date) - epoch(created_date_time) < 168 * 3600 AS rushed,
+               sum(kg) AS kg, sum(CASE WHEN day <= CAST(delivery_date AS DATE) THEN kg ELSE 0 END) AS on_time
+        FROM ({RECEIPTS}) JOIN items USING (purchase_order_id, purchase_order_item_no)
+        WHERE supplier_id IS NOT NULL AND quantity > 0 AND year(delivery_date) < 2025 GROUP BY ALL)
+    SELECT supplier_id, rm_id, count(*) AS n_items, sum(quantity) AS ordered_quantity, sum(kg) AS received_weight,
+           sum(on_time) AS on_time_weight, sum(on_time) / sum(quantity) AS on_time_ratio,
+           avg(CAST(rushed AS INT)) AS rush_share
+    FROM served GROUP BY ALL"""

@@ -26,7 +26,7 @@ def window_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     """The weight and number of receipts that really arrived in each training window."""
     inputs = Inputs(spark, input_dir)
     days = delivery_days(inputs.receipts)
-    labelled = with_range_totals(inputs.windows, days, target="sum(daily_weight)", n_receipts="sum(n_receipts)")
+    labelled = with_range_totals(inputs.windows, days, target="daily_weight", n_receipts="n_receipts")
     return labelled.select("sample_id", "rm_id", "target", "n_receipts")
 
 

@@ -18,7 +18,6 @@ from supplycast.features.distribution import (
 from supplycast.features.history import WeightHistory, receipt_cells, recent_activity, weight_stats
 from supplycast.features.order_book import (
     catalog_order_days,
-    order_bookings,
     past_orders,
     placed_orders,
     with_orders_in_range,
@@ -66,8 +65,7 @@ def trailing_activity(spark: SparkSession, input_dir: str) -> DataFrame:
 def known_open_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     """Orders already placed but not yet due at each window's start."""
     inputs = Inputs(spark, input_dir)
-    bookings = order_bookings(inputs.orders, inputs.receivals)
-    return _per_window(inputs.windows, _START, partial(placed_orders, bookings))
+    return _per_window(inputs.windows, _START, partial(placed_orders, inputs.orders, inputs.receivals))
 
 
 def history_shape(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -101,18 +99,26 @@ def delivery_day_smoothing(spark: SparkSession, input_dir: str) -> DataFrame:
     return _per_window(inputs.windows, _ANCHOR, partial(smoothed_days, delivery_days(inputs.receipts)))
 
 
-def horizon_orders(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Orders due inside each window and before it, and the recent ratio of received to ordered weight."""
-    inputs = Inputs(spark, input_dir)
+def _order_features(inputs: Inputs, as_placed: bool) -> DataFrame:
     order_days, days = concurrently(
-        spark,
-        lambda: catalog_order_days(inputs.orders, inputs.materials),
+        inputs.spark,
+        lambda: catalog_order_days(inputs.orders, inputs.materials, as_placed),
         lambda: materialize(delivery_days(inputs.receipts)),
     )
     windows = materialize(with_orders_in_range(inputs.windows, order_days))
     return _per_window(windows, _ANCHOR, partial(past_orders, order_days, days))
 
 
+def horizon_orders(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Orders due inside each window and before it, and the recent ratio of received to ordered weight."""
+    return _order_features(Inputs(spark, input_dir), as_placed=False)
+
+
+def placed_horizon_orders(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The order features of each window from only the orders placed by its anchor, as a planner knew them."""
+    return _order_features(Inputs(spark, input_dir), as_placed=True)
+
+
 def supplier_concentration(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many suppliers a material has at each window's anchor, and how much it leans on a few."""
     inputs = Inputs(spark, input_dir)

@@ -1,7 +1,7 @@
 """The per-window feature blocks in DuckDB SQL. Each function takes a query shaped like the training windows."""
 
 from supplycast.plans.exploration_sql import DAILY_TOTALS
-from supplycast.plans.orders_sql import ORDERS_BY_CATALOG
+from supplycast.plans.orders_sql import CATALOG_ORDERS
 from supplycast.plans.tables_sql import RECEIPTS, SPAN, TYPED_ORDERS, listed, periods, utc
 
 WINDOWS = "SELECT * FROM training_windows"
@@ -168,9 +168,9 @@ def delivery_day_smoothing(windows: str) -> str:
     return _per_window(windows, DAILY_TOTALS, "date <= anchor_date", figures)
 
 
-def horizon_orders(windows: str) -> str:
-    """Orders due inside and before the window."""
-    orders = f"SELECT *, CAST(delivery_date AS DATE) AS due FROM ({ORDERS_BY_CATALOG})"
+def horizon_orders(windows: str, counts: str = "true") -> str:
+    """Orders that meet the condition ``counts`` and are due inside and before the window."""
+    orders = f"SELECT *, CAST(delivery_date AS DATE) AS due FROM ({CATALOG_ORDERS})"
     inside, before = "FILTER (due BETWEEN forecast_start_date AND forecast_end_date)", "FILTER (due <= anchor_date)"
     figures = {
         "num_pos_in_horizon": f"count(due) {inside}",
@@ -184,7 +184,7 @@ def horizon_orders(windows: str) -> str:
     return f"""
         SELECT * EXCLUDE (ordered, received), CASE WHEN ordered > 0 THEN received / ordered
         ELSE 1 END AS po_reliability_90d
-        FROM ({_per_window(windows, orders, 'true', figures)}) JOIN ({received}) USING (sample_id, rm_id)"""
+        FROM ({_per_window(windows, orders, counts, figures)}) JOIN ({received}) USING (sample_id, rm_id)"""
 
 
 def supplier_concentration(windows: str) -> str:
@@ -226,5 +226,6 @@ ASOF_LAGS = asof_lags(WINDOWS)
 TRAILING_DAY_STATS = trailing_day_stats(WINDOWS)
 DELIVERY_DAY_SMOOTHING = delivery_day_smoothing(WINDOWS)
 HORIZON_ORDERS = horizon_orders(WINDOWS)
+PLACED_HORIZON_ORDERS = horizon_orders(WINDOWS, "CAST(created_date_time AS DATE) <= anchor_date")
 SUPPLIER_CONCENTRATION = supplier_concentration(WINDOWS)
 TRANSPORT_LEAD_TIMES = transport_lead_times(WINDOWS)

@@ -25,7 +25,7 @@ SQL = {name: sql for name, job in JOBS.items() if (sql := _sql_of(name, job))}
 
 
 def test_no_job_has_lost_its_sql():
-    assert len(SQL) >= 74
+    assert len(SQL) >= 76
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +47,7 @@ def test_on_supplied_awkward_and_empty_tables(spark, many_partitions, small_dir,
 
 
 @pytest.mark.parametrize(
-    "name", ["trailing_distribution", "grid_training_matrix", "orders_by_catalog", "order_fulfilment"]
+    "name", ["distribution_feature_matrix", "grid_training_matrix", "orders_by_catalog", "order_fulfilment"]
 )
 def test_when_groups_are_too_large_for_one_task(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(partitioning, "SMALL_INPUT_BYTES", 0)

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import re
+from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from supplycast.cli import jobs
-from supplycast.plans import exploration, rates
+from supplycast.features.order_links import by_any_material
+from supplycast.operators import partitioning
+from supplycast.operators.receipts import receipts_between
+from supplycast.plans import exploration, ingest, rates, series
+from supplycast.sources import csv_files
 from supplycast.sources.tables import Inputs
 
 
@@ -55,3 +61,45 @@ def test_filters_on_other_columns_reach_the_scan(spark, small_dir):
 
 def test_a_ranking_keeps_only_its_leaders_per_partition(spark, small_dir):
     assert plan_of(exploration.top_materials(spark, small_dir)).count("TakeOrderedAndProject") == 2
+
+
+def test_a_period_reaches_the_scan_of_typed_receipts(spark, small_dir, tmp_path):
+    ingest.load_raw_tables(spark, small_dir, tmp_path)
+    period = date(2024, 1, 1), date(2024, 6, 1)
+    typed, raw = (receipts_between(Inputs(spark, folder).receipts, *period) for folder in (tmp_path, small_dir))
+    pushed = typed._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata().apply("PushedFilters")
+    assert "GreaterThanOrEqual(date_arrival,2024-01-01" in pushed and "LessThan(date_arrival,2024-06-01" in pushed
+    assert typed.count() == raw.count() > 0
+
+
+@pytest.mark.parametrize("value", ['a "b", c', 'a "b"\nc'])
+def test_a_large_csv_file_is_split_unless_its_values_break_lines(spark, tmp_path, monkeypatch, value):
+    quoted = value.replace('"', '""')
+    (tmp_path / "large file.csv").write_text("id,note\n" + "".join(f'{n},"{quoted}"\n' for n in range(5000)))
+    monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", 1000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        [rows] = csv_files.read_csv_parts(spark, str(tmp_path / "large file.csv"))
+        assert (rows.rdd.getNumPartitions() == 1) == ("\n" in value)
+        assert sorted(rows.collect()) == sorted((str(n), value) for n in range(5000))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_job_parses_a_csv_export_once(spark, tmp_path):
+    (tmp_path / "prediction_mapping.csv").write_text("ID,rm_id,forecast_start_date,forecast_end_date\n1,2,,\n")
+    tasks = Inputs(spark, tmp_path).tasks
+    assert "FileScan parquet" in plan_of(tasks) and tasks.collect() == [(1, 2, None, None)]
+
+
+def test_smoothing_stays_in_the_jvm(spark, awkward_dir):
+    assert not re.search("Python|Arrow|Pandas", plan_of(series.exponential_smoothing(spark, awkward_dir)))
+
+
+def test_one_product_under_a_third_of_the_materials_is_spread_over_tasks(spark, monkeypatch):
+    orders = spark.range(400).selectExpr("id AS day", "id % 2 AS product_id")
+    links = spark.range(300).selectExpr("id AS rm_id", "if(id % 3 = 0, 0, id + 1) AS product_id")
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 500)
+    linked = by_any_material(orders, links).selectExpr("day", "rm_id", "spark_partition_id() AS task").toPandas()
+    assert sorted(zip(linked.day, linked.rm_id)) == list(product(range(0, 400, 2), range(0, 300, 3)))
+    assert linked.task.value_counts(normalize=True).max() < 0.45
