@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from itertools import product
 
@@ -17,6 +18,8 @@ from supplycast.functions.numbers import floored, is_finite
 from supplycast.models.evaluation import TIE_DECIMALS
 from supplycast.operators.quantiles import exact_quantiles
 
+log = logging.getLogger(__name__)
+
 # The weight of model a where nothing has been tuned.
 USUAL_WEIGHT = 0.6
 CAUTIOUS_SHRINK = 0.95
@@ -131,12 +134,17 @@ def weigh_by_loss(outcomes: DataFrame, favour: float) -> dict[str, float | None]
     return with_columns(outcomes.agg(*named(losses)), weight_a=weight).first().asDict()
 
 
-def conformal_offsets(outcomes: DataFrame, quantile: float = QUANTILE) -> dict[str, float | None]:
-    """``offset_a`` and ``offset_b``: what to take off a model so that ``quantile`` of its forecasts are too high."""
+def conformal_offsets(outcomes: DataFrame, quantile: float = QUANTILE) -> dict[str, float]:
+    """``offset_a`` and ``offset_b``: what to take off a model so that ``quantile`` of its forecasts are too high.
+
+    A model without held-out forecasts cannot be calibrated. Its offset is 0, and a warning says so.
+    """
     errors = outcomes.select(named(offset_a="pred_a - target", offset_b="pred_b - target"))
     stacked = errors.unpivot([], errors.columns, "model", "error")
-    offsets = exact_quantiles(stacked, "error", {"offset": 1 - quantile}, by=["model"])
-    return dict.fromkeys(errors.columns) | dict(offsets.collect())
+    offsets = dict(exact_quantiles(stacked, "error", {"offset": 1 - quantile}, by=["model"]).collect())
+    if missing := [name for name in errors.columns if name not in offsets]:
+        log.warning("There are no held-out forecasts to calibrate on, so 0 is used for %s.", " and ".join(missing))
+    return dict.fromkeys(errors.columns, 0.0) | offsets
 
 
 def with_constants(rows: DataFrame, constants: Mapping[str, float | None]) -> DataFrame:

@@ -38,8 +38,8 @@ BLEND_BY_VALIDATION = f"""
 
 CONFORMAL_CALIBRATION = f"""
     SELECT id, offset_a, offset_b, greatest(0, a - offset_a) AS calibrated_a, greatest(0, b - offset_b) AS calibrated_b
-    FROM (SELECT *, (SELECT quantile_cont(pred_a - actual, 0.8) FROM ({HOLDOUT_OUTCOMES})) AS offset_a,
-                    (SELECT quantile_cont(pred_b - actual, 0.8) FROM ({HOLDOUT_OUTCOMES})) AS offset_b
+    FROM (SELECT *, (SELECT coalesce(quantile_cont(pred_a - actual, 0.8), 0) FROM ({HOLDOUT_OUTCOMES})) AS offset_a,
+                    (SELECT coalesce(quantile_cont(pred_b - actual, 0.8), 0) FROM ({HOLDOUT_OUTCOMES})) AS offset_b
           FROM ({_FORECASTS}))"""
 
 ADAPTIVE_SHRINK_FACTORS = f"""
