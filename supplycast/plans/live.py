@@ -83,10 +83,12 @@ def merge_feed_into_series(
 ) -> DataFrame:
     """Merge the feed into the stored daily series, which is first built from the receipts if need be.
 
-    ``delivery`` names this feed. A name is merged only once, so every new feed needs its own.
+    A feed is known by its content and the name ``delivery``. The same feed again changes nothing, and a
+    feed with other rows is merged.
     """
     inputs = Inputs(spark, input_dir)
     series = StoredSeries(spark, Output(spark, output_dir, "merge_feed_into_series").path("daily_series"))
-    series.merge(inputs.receipts, "receivals")
+    if not series.deliveries():
+        series.merge(inputs.receipts, "receivals")
     series.merge(inputs.feed_receipts, delivery)
     return series.read()

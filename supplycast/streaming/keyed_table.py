@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -13,11 +14,23 @@ from supplycast.errors import InputError
 from supplycast.functions.columns import with_columns
 from supplycast.sources.storage import Storage
 
-# After this many sets of changes, the next upsert writes the whole table afresh.
+# After this many sets of changes, the whole table is written afresh.
 COMPACT_AFTER = 16
 
+# How many superseded whole copies, each with its changes, stay for readers that are still at them.
+KEEP_SUPERSEDED = 1
+
+# How the labels of the writes that compact a table begin.
+COMPACTED = "compacted-"
+
 _WHOLE, _CHANGES = "whole", "changes"
 
+_Step = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class _Commit(NamedTuple):
     number: str
@@ -31,15 +44,29 @@ class KeyedTable:
 
     A write goes to a new folder and then leaves an empty marker file, so readers see all of it or
     none. The marker carries the write's label, such as a batch number: repeating a label changes
-    nothing, and a write that died before its marker is simply done again. Nothing is ever removed
-    here. There must be one writer at a time.
+    nothing, and a write that died before its marker is simply done again. There must be one writer at
+    a time.
+
+    A writer removes its own superseded data, except for the latest ``keep_superseded`` whole copies and
+    their changes, which slow readers may need. Markers go with their data unless ``remember_labels``
+    is set. What an earlier writer left behind is never removed here; see :meth:`unused_folders`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str], compact_after: int = COMPACT_AFTER) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: list[str],
+        compact_after: int = COMPACT_AFTER,
+        keep_superseded: int = KEEP_SUPERSEDED,
+        remember_labels: bool = False,
+    ) -> None:
         self.spark, self.path, self.key, self.compact_after = spark, str(path), key, compact_after
+        self.keep_superseded, self.remember_labels = keep_superseded, remember_labels
         self._storage = Storage(spark)
         # Once this object has written, it is the one writer and need not list the markers again.
         self._known: list[_Commit] = []
+        self._written: list[_Commit] = []
 
     def _commits(self) -> list[_Commit]:
         return self._known or [_Commit(*name.split(".", 3)) for name in self._storage.names(f"{self.path}/commits")]
@@ -53,45 +80,69 @@ class KeyedTable:
         return f"{self.path}/data/{commit.folder}"
 
     def labels(self) -> list[str]:
-        """The labels of all completed writes, oldest first."""
+        """The labels of the completed writes that still have a marker, oldest first."""
         return [unquote(commit.label) for commit in self._commits()]
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, narrow: _Step = _unchanged) -> DataFrame:
+        """The current rows. ``narrow`` filters them, before versions are merged, by columns that no update changes."""
         commits = self._live_commits()
         if not commits:
             raise InputError(f"Nothing has been written to {self.path} yet.")
-        whole = self.spark.read.parquet(self._folder(commits[0]))
-        changes = [self.spark.read.schema(whole.schema).parquet(self._folder(commit)) for commit in commits[1:]]
+        stored = self.spark.read.parquet(self._folder(commits[0]))
+        changes = [self.spark.read.schema(stored.schema).parquet(self._folder(commit)) for commit in commits[1:]]
         if not changes:
-            return whole
-        numbered = reduce(DataFrame.union, (with_columns(rows, _write=str(n)) for n, rows in enumerate(changes)))
+            return narrow(stored)
+        numbered = narrow(reduce(DataFrame.union, (with_columns(c, _write=str(n)) for n, c in enumerate(changes))))
         ranked = with_columns(
             numbered, _age=f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _write DESC)"
         )
-        unchanged = whole.join(numbered, self.key, "anti").select(whole.columns)
-        return unchanged.union(ranked.where("_age = 1").select(whole.columns))
+        unchanged = narrow(stored).join(numbered, self.key, "anti").select(stored.columns)
+        return unchanged.union(ranked.where("_age = 1").select(stored.columns))
+
+    def create(self, rows: DataFrame) -> None:
+        """Give the table its first rows, unless it has been written to."""
+        if not self._commits():
+            self._commit(rows, _WHOLE, "start")
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table, unless a write with this label has completed."""
         self._commit(rows, _WHOLE, label)
 
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        """Insert or update rows with distinct keys, unless a write with this label has completed."""
-        live = self._live_commits()
-        if len(live) > self.compact_after and label not in self.labels():
-            self._commit(self.read(), _WHOLE, f"compacted-{live[-1].number}")
-        self._commit(rows, _CHANGES if live else _WHOLE, label)
+    def upsert(self, rows: DataFrame, label: str, condense: _Step = _unchanged) -> None:
+        """Insert or update rows with distinct keys, unless a write with this label has completed.
+
+        When the table is due to be written afresh, ``condense`` may make it smaller.
+        """
+        self._commit(rows, _CHANGES if self._commits() else _WHOLE, label)
+        if len(live := self._live_commits()) > self.compact_after:
+            self._commit(condense(self.read()), _WHOLE, f"{COMPACTED}{live[-1].number}")
+
+    def _marker(self, commit: _Commit) -> str:
+        return f"{self.path}/commits/{'.'.join(commit)}"
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         earlier = self._commits()
-        commit = _Commit(f"{len(earlier):012}", kind, uuid.uuid4().hex, quote(label, safe=""))
+        number = int(earlier[-1].number) + 1 if earlier else 0
+        commit = _Commit(f"{number:012}", kind, uuid.uuid4().hex, quote(label, safe=""))
         if any(done.label == commit.label for done in earlier):
             return
         rows.write.parquet(self._folder(commit))
         self._known = []
-        self._storage.write_text(f"{self.path}/commits/{'.'.join(commit)}", "")
+        self._storage.write_text(self._marker(commit), "")
         self._known = [*earlier, commit]
+        self._written.append(commit)
+        self._remove_superseded()
+
+    def _remove_superseded(self) -> None:
+        oldest_kept = [commit for commit in self._known if commit.kind == _WHOLE][-1 - self.keep_superseded :][0]
+        # The latest write may still be repeated, so its marker stays even if it has just been compacted.
+        latest = next(commit for commit in reversed(self._known) if not commit.label.startswith(COMPACTED))
+        while self._written and self._written[0].number < min(oldest_kept.number, latest.number):
+            commit = self._written.pop(0)
+            self._storage.discard(self._folder(commit))
+            if not self.remember_labels:
+                self._storage.discard(self._marker(commit))
+                self._known.remove(commit)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned data, which the table's owner may remove while nothing is running."""

@@ -10,6 +10,7 @@ number. After a stop, Spark replays at most the last batch, and the table takes
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,12 @@ from supplycast.models.rates import RECENT_DAYS, rate_forecast, run_rates, singl
 from supplycast.operators.labels import DATE_RANGE, with_actuals
 from supplycast.operators.receipts import TOTAL_WEIGHT, delivery_days, usable_receipts
 from supplycast.sources import schemas
+from supplycast.sources.storage import stages_for_one_step
 from supplycast.sources.tables import conform
 from supplycast.streaming.keyed_table import KeyedTable
 
-_START = "start"
+# A batch with up to this many rows has its keys broadcast, so that a stored table is only scanned for them.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def receipt_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -37,6 +40,13 @@ def receipt_stream(spark: SparkSession, folder: str, files_per_batch: int | None
     return usable_receipts(conform(reader.parquet(str(folder)), schemas.RECEIVALS))
 
 
+def _touched_by(batch: DataFrame, key: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the stored rows that share a key with the batch. The range of the first key reaches the scan."""
+    size, low, high = batch.agg(F.count("*"), F.min(key[0]), F.max(key[0])).first()
+    keys = F.broadcast(batch.select(key)) if size <= MAX_BROADCAST_KEYS else batch.select(key).distinct()
+    return lambda rows: rows.where(F.col(key[0]).between(low, high)).join(keys, key, "semi")
+
+
 class LiveTable(ABC):
     """A stored table together with the streaming query that maintains it."""
 
@@ -57,7 +67,11 @@ class LiveTable(ABC):
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         if label not in self.table.labels():
-            self._apply(batch, label)
+            with stages_for_one_step(batch.sparkSession):
+                try:
+                    self._apply(batch.persist(), label)
+                finally:
+                    batch.unpersist()
         else:
             # A replayed batch must still be computed, so that the stream's own state advances.
             batch.write.format("noop").mode("append").save()
@@ -87,7 +101,7 @@ class DailyTotals(LiveTable):
     def _prepare(self, receipts: DataFrame) -> DataFrame:
         days = delivery_days(receipts, last_arrival="max(date_arrival)").drop("tick")
         nothing = self.table.spark.range(0).select(named({name: f"CAST(NULL AS {kind})" for name, kind in days.dtypes}))
-        self.table.replace(nothing, _START)
+        self.table.create(nothing)
         return days
 
     def _apply(self, batch: DataFrame, label: str) -> None:
@@ -116,16 +130,18 @@ class OrderFulfilment(LiveTable):
     def _prepare(self, receipts: DataFrame) -> DataFrame:
         # An item that was edited counts with its latest quantity.
         latest = named(is_ordered="true", quantity="max(struct(modified_date_time, quantity)).quantity")
-        self.ordered.replace(self.orders.dropna(subset=self.key).groupBy(self.key).agg(*latest), _START)
+        items = self.orders.dropna(subset=self.key).groupBy(self.key).agg(*latest)
+        self.ordered.create(items.orderBy(self.key))
         undelivered = with_columns(
             self.ordered.read(), n_receipts="0L", received_weight="0D", last_arrival="CAST(NULL AS TIMESTAMP_NTZ)"
         )
-        self.table.replace(self._rows(undelivered), _START)
+        self.table.create(self._rows(undelivered))
         received = named(n_receipts="count(*)", received_weight=TOTAL_WEIGHT, last_arrival="max(date_arrival)")
         return receipts.dropna(subset=self.key).groupBy(self.key).agg(*received)
 
     def _apply(self, batch: DataFrame, label: str) -> None:
-        self.table.upsert(self._rows(batch.join(self.ordered.read(), self.key, "left")), label)
+        ordered = self.ordered.read(_touched_by(batch, self.key))
+        self.table.upsert(self._rows(batch.join(ordered, self.key, "left")), label)
 
 
 class ForecastTracking(LiveTable):
@@ -146,12 +162,11 @@ class ForecastTracking(LiveTable):
         return tasks.select("id", *DATE_RANGE, "predicted_weight", *outcome)
 
     def _prepare(self, receipts: DataFrame) -> DataFrame:
-        self.table.replace(self._rows(self.forecasts, "0D"), _START)
+        self.table.create(self._rows(self.forecasts, "0D").sortWithinPartitions("rm_id"))
         return receipts
 
     def _apply(self, batch: DataFrame, label: str) -> None:
-        # The batch is summed per day first: a receipt counts for many tasks, and would multiply.
-        tasks = with_actuals(self.table.read(), delivery_days(batch), "added")
+        tasks = with_actuals(self.table.read(_touched_by(batch, ["rm_id"])), delivery_days(batch), "added")
         self.table.upsert(self._rows(tasks.where("added != 0"), "actual_weight + added"), label)
 
     def read(self) -> DataFrame:
@@ -163,7 +178,8 @@ class RunRateForecast(LiveTable):
     """Each material's run-rate forecast per day, as of the latest arrival of any material.
 
     That instant only moves forward. So receipts are kept by instant for 90 days, and after that
-    they are folded into one row per material, which keeps the work per batch from growing.
+    they are folded into one row per material, which keeps the work per batch from growing. A batch
+    writes only the cells it changes. All forecasts are rewritten, because they all age with it.
     """
 
     key = ["rm_id"]
@@ -175,22 +191,34 @@ class RunRateForecast(LiveTable):
         self.cells = KeyedTable(spark, f"{path}/cells", ["rm_id", "tick"])
 
     def _prepare(self, receipts: DataFrame) -> DataFrame:
-        if _START not in self.table.labels():
-            self._refresh(single_receipt_cells(self.history), _START)
+        if not self.table.labels():
+            self.cells.create(self._folded(single_receipt_cells(self.history)))
+            self._refresh("start")
         return receipts
 
-    def _apply(self, batch: DataFrame, label: str) -> None:
-        self._refresh(self.cells.read().unionByName(single_receipt_cells(batch)), label)
-
-    def _refresh(self, cells: DataFrame, label: str) -> None:
-        as_of = cells.agg(F.max("tick")).first()[0] or 0
-        instant = f"greatest(tick, {as_of - RECENT_DAYS * DAY}L)"
-        merged = named(
+    @staticmethod
+    def _merged(cells: DataFrame, instant: str = "tick") -> DataFrame:
+        totals = named(
             n_receipts="sum(n_receipts)", weight="sum(weight)", first_tick="min(first_tick)", last_tick="max(last_tick)"
         )
-        self.cells.replace(cells.groupBy("rm_id", *named(tick=instant)).agg(*merged), label)
+        return cells.groupBy("rm_id", *named(tick=instant)).agg(*totals)
 
-        forecasts = run_rates(self.cells.read(), as_of).select(
+    @staticmethod
+    def _as_of(cells: DataFrame) -> int:
+        return cells.agg(F.max("tick")).first()[0] or 0
+
+    def _folded(self, cells: DataFrame) -> DataFrame:
+        return self._merged(cells, f"greatest(tick, {self._as_of(cells) - RECENT_DAYS * DAY}L)")
+
+    def _apply(self, batch: DataFrame, label: str) -> None:
+        touched = self.cells.read(_touched_by(batch, ["tick", "rm_id"]))
+        self.cells.upsert(self._merged(touched.unionByName(single_receipt_cells(batch))), label, self._folded)
+        self._refresh(label)
+
+    def _refresh(self, label: str) -> None:
+        cells = self.cells.read()
+        as_of = self._as_of(cells)
+        forecasts = run_rates(cells, as_of).select(
             "rm_id",
             *named(as_of=time_at(f"{as_of}L")),
             "n_30d",

@@ -2,31 +2,46 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplycast.functions.columns import named, with_columns
 from supplycast.operators.receipts import delivery_days
-from supplycast.streaming.keyed_table import KeyedTable
+from supplycast.streaming.keyed_table import COMPACTED, KeyedTable
+
+log = logging.getLogger(__name__)
 
 _SO_FAR = "OVER (PARTITION BY rm_id ORDER BY date)"
 _SERIES = ["rm_id", "date", "daily_weight"]
 
 
+def _content_digest(rows: DataFrame) -> str:
+    """Depends on the rows and how often each occurs, but not on their order or their files."""
+    total = rows.selectExpr("sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(28)))").first()[0]
+    return f"{int(total or 0) % 2**64:016x}"
+
+
 class StoredSeries:
     """Each material's delivery days. A row remembers the delivery that last changed it, and how."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, ["rm_id", "date"])
+        self.table = KeyedTable(spark, path, ["rm_id", "date"], remember_labels=True)
+
+    def deliveries(self) -> list[str]:
+        """The deliveries that are in, oldest first, each as the digest of its content, a dash and its name."""
+        return [label for label in self.table.labels() if not label.startswith(COMPACTED)]
 
-    def merge(self, receipts: DataFrame, delivery: str) -> None:
-        """Add a delivery of receipts, unless one of that name is already in.
+    def merge(self, receipts: DataFrame, name: str) -> None:
+        """Add a delivery of receipts, unless one with this name and this content is already in.
 
         Only rows from a material's earliest new receipt on are written: a late booking restates
         every running total after it. An interrupted merge leaves no trace and can be run again.
         """
-        merged = self.table.labels()
+        delivery, merged = f"{_content_digest(receipts)}-{name}", self.deliveries()
         if delivery in merged:
+            log.info("The delivery %s is already merged.", delivery)
             return
         days = with_columns(delivery_days(receipts).select(_SERIES), is_new="true")
         if merged:
@@ -50,5 +65,5 @@ class StoredSeries:
     def read(self) -> DataFrame:
         """The series, with ``change_type`` telling what the latest delivery did to each row."""
         rows = self.table.read()
-        change = F.when(F.col("delivery") == self.table.labels()[-1], F.col("change_type")).otherwise("unchanged")
+        change = F.when(F.col("delivery") == self.deliveries()[-1], F.col("change_type")).otherwise("unchanged")
         return rows.withColumn("change_type", change).drop("delivery")

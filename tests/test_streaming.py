@@ -11,8 +11,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from supplycast.plans import exploration, live
-from supplycast.sources.storage import Storage
+from supplycast.sources.storage import Storage, materialize, stages_for_one_step
+from supplycast.sources.tables import Inputs
 from supplycast.streaming.keyed_table import KeyedTable
+from supplycast.streaming.live_tables import RunRateForecast, receipt_stream
 from tests.compare import assert_same_rows
 from tests.tables import receipt, write_table, write_tables
 
@@ -76,7 +78,7 @@ def test_materials_without_new_receipts_age(spark, tmp_path):
 
 
 def test_a_keyed_table_keeps_the_latest_row_through_compactions(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["id"], compact_after=2)
+    table = KeyedTable(spark, tmp_path, ["id"], compact_after=2, remember_labels=True)
     for step in [0, 1, 2, 1, 3, 4, 5]:
         table.upsert(
             spark.range(step, step + 2, numPartitions=1).selectExpr(f"{step} AS step", "id"), f"step {step}/5."
@@ -108,3 +110,69 @@ def test_a_merge_restates_totals_and_is_safe_to_repeat_or_interrupt(spark, tmp_p
             (2, date(2024, 12, 9), 1, 1, "unchanged"),
         ]
     assert merge(delivery="another").selectExpr("max(cumulative_weight)").first()[0] == 42
+
+
+def test_a_second_feed_under_the_same_name_is_merged_once(spark, tmp_path):
+    folder = write_tables(tmp_path, receivals=[receipt(1, "2024-12-01", 10.0)])
+
+    def total_after(*weights: float) -> float:
+        write_tables(tmp_path, receival_feed=[receipt(1, "2025-01-02", weight) for weight in weights])
+        return live.merge_feed_into_series(spark, folder, tmp_path).selectExpr("max(cumulative_weight)").first()[0]
+
+    assert [total_after(1.0, 2.0), total_after(4.0), total_after(2.0, 1.0)] == [13, 17, 17]
+
+
+def test_fulfilment_of_edited_unserved_and_unknown_order_items(spark, tmp_path):
+    def item(number: int) -> dict:
+        return {"purchase_order_id": number, "purchase_order_item_no": 1}
+
+    edits = [(1, 100.0, "01"), (1, 80.0, "02"), (2, 50.0, "01")]
+    orders = [item(n) | {"quantity": q, "modified_date_time": f"2024-01-{day} 00:00:00 +00:00"} for n, q, day in edits]
+    drops = [(1, "2025-01-05", 20.0), (3, "2025-01-06", 7.0), (1, "2025-01-02", 40.0)]
+    land(tmp_path / "landing", [receipt(9, day, weight, **item(n)) for n, day, weight in drops], range(3), of=3)
+    folder = write_tables(tmp_path, purchase_orders=orders)
+    table = live.stream_order_fulfilment(spark, folder, tmp_path / "landing", tmp_path, files_per_batch=1)
+    shown = "purchase_order_id", "is_ordered", "n_receipts", "received_weight", "day(last_arrival)", "fulfilment_ratio"
+    expected = [(1, True, 2, 60, 5, 0.75), (2, True, 0, 0, None, 0), (3, False, 1, 7, 6, None)]
+    assert sorted(table.selectExpr(*shown).collect()) == expected
+
+
+def test_tracking_of_a_low_a_high_and_an_untouched_forecast(spark, tmp_path):
+    tasks = [
+        {"id": n, "rm_id": rm_id, "forecast_start_date": date(2025, 1, 1), "forecast_end_date": date(2025, 1, end)}
+        for n, (rm_id, end) in enumerate([(1, 2), (1, 9), (2, 9)])
+    ]
+    handed_in = [{"submission": "model_a", "id": n, "predicted_weight": 50.0} for n in range(3)]
+    drops = [receipt(1, "2025-01-02 23:59:59", 30.0), receipt(1, "2025-01-03", 70.0), receipt(1, "2024-12-31", 5.0)]
+    land(tmp_path / "landing", drops, range(2), of=2)
+    folder = write_tables(tmp_path, prediction_mapping=tasks, submissions=handed_in)
+    table = live.stream_forecast_tracking(spark, folder, tmp_path / "landing", tmp_path, files_per_batch=1)
+    rows = table.selectExpr("id", "actual_weight", "round(loss, 9)", "is_under").collect()
+    assert sorted(rows) == [(0, 30, 16, False), (1, 100, 10, True), (2, 0, 40, False)]
+
+
+def test_a_long_stream_keeps_its_storage_bounded_and_its_result(spark, tmp_path):
+    folder = write_tables(tmp_path, receivals=[receipt(1, "2024-01-01", 1.0)])
+    land(tmp_path / "landing", [receipt(n % 2, f"2024-{n + 2:02}-01", 2.0**n) for n in range(9)], range(9), of=9)
+    table = RunRateForecast(spark, tmp_path / "live", Inputs(spark, folder).receipts)
+    table.cells.compact_after = 2
+    result = table.follow(receipt_stream(spark, tmp_path / "landing", 1))
+    assert_same_rows(result, live.stream_run_rate_forecast(spark, folder, tmp_path / "landing", tmp_path))
+    # Of 14 writes of cells, a whole copy with two sets of changes remains, and a newer one with one.
+    for part in ("data", "commits", "cells/data", "cells/commits"):
+        assert len(list(tmp_path.glob(f"live/{part}/[!.]*"))) <= 5
+
+
+def test_a_writer_never_removes_what_an_earlier_one_wrote(spark, tmp_path):
+    KeyedTable(spark, tmp_path, ["id"]).replace(spark.range(1), "earlier")
+    [inherited], table = tmp_path.glob("data/*"), KeyedTable(spark, tmp_path, ["id"], keep_superseded=0)
+    for step in range(3):
+        table.replace(spark.range(step), str(step))
+    assert table.unused_folders() == [str(inherited)] and table.read().count() == 2
+
+
+def test_the_stages_of_one_step_end_with_it(spark):
+    lasting = materialize(spark.range(1))
+    with stages_for_one_step(spark):
+        passing = materialize(spark.range(1)).inputFiles()
+    assert lasting.count() == 1 and not any(map(Storage(spark).exists, passing))
