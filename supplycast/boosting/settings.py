@@ -7,8 +7,11 @@ from dataclasses import dataclass, replace
 from supplycast.defaults import QUANTILE, SEED
 from supplycast.errors import SettingError
 
-# Every tree costs a pass over the samples, so the default is few trees with a large step.
-ROUNDS = 30
+# The number of trees where no validation rows can end a fit. The default steps level off within it.
+ROUNDS = 100
+
+# The limit where they can: high enough that patience, not the limit, ends a fit with the default steps.
+MAX_ROUNDS = 500
 
 
 @dataclass(frozen=True)
@@ -21,7 +24,7 @@ class Settings:
 
     quantile: float = QUANTILE
     max_rounds: int = ROUNDS
-    learning_rate: float = 0.25
+    learning_rate: float = 0.15
     depth: int = 5
     max_leaves: int = 32
     min_leaf_rows: int = 20
@@ -40,16 +43,11 @@ class Settings:
             if getattr(self, name) < 1:
                 raise SettingError(f"{name} must be at least 1, not {getattr(self, name)}.")
 
-    def stretched(self, rounds: int) -> Settings:
-        """The same model over another number of rounds: more rounds take smaller steps and wait longer."""
-        ratio = (max(rounds, 1) / self.max_rounds) ** 0.5
-        step, patience = min(self.learning_rate / ratio, 1.0), max(round(self.patience * ratio), 1)
-        return replace(self, max_rounds=rounds, learning_rate=step, patience=patience)
-
 
 # Ensembles pair two unlike shapes of tree, whose errors partly cancel.
-BUSHY = Settings(learning_rate=0.25, depth=5, max_leaves=32, min_leaf_rows=10)
-SLENDER = Settings(learning_rate=0.2, depth=6, max_leaves=31, min_leaf_rows=20, row_share=0.8)
+BUSHY = Settings(learning_rate=0.15, depth=5, max_leaves=32, min_leaf_rows=10)
+SLENDER = Settings(learning_rate=0.12, depth=6, max_leaves=31, min_leaf_rows=20, row_share=0.8)
+UNTIL_NO_GAIN = replace(BUSHY, max_rounds=MAX_ROUNDS)
 
 # The lower the quantile, the more rows a leaf needs to estimate it.
 TENTH = Settings(
@@ -61,6 +59,6 @@ TWENTIETH = Settings(quantile=0.05, learning_rate=0.2, depth=4, max_leaves=15, m
 def ensemble(rounds: int = ROUNDS, seed: int = SEED) -> dict[str, Settings]:
     """The settings of an ensemble's two models, by the name of their forecast column."""
     return {
-        "pred_a": replace(BUSHY.stretched(rounds), seed=seed),
-        "pred_b": replace(SLENDER.stretched(rounds), seed=seed + 1),
+        "pred_a": replace(BUSHY, max_rounds=rounds, seed=seed),
+        "pred_b": replace(SLENDER, max_rounds=rounds, seed=seed + 1),
     }

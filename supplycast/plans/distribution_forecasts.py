@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from supplycast.boosting import Settings, TrainingSet, with_forecasts
-from supplycast.boosting.settings import ROUNDS, TENTH, TWENTIETH, ensemble
+from supplycast.boosting.settings import MAX_ROUNDS, TENTH, TWENTIETH, ensemble
 from supplycast.defaults import SEED
 from supplycast.functions.columns import named
 from supplycast.functions.numbers import floored
@@ -50,7 +50,7 @@ def low_quantile_forecast(
     input_dir: str,
     output_dir: str | None = None,
     n_samples: int = EVENT_SAMPLES,
-    rounds: int = ROUNDS,
+    rounds: int = MAX_ROUNDS,
     seed: int = SEED,
 ) -> DataFrame:
     """Train very cautious models at the quantiles 0.10 and 0.05, and write three forecast files."""
@@ -61,7 +61,7 @@ def low_quantile_forecast(
         event_matrix(inputs, LOW_QUANTILE_FEATURES, n_samples, seed),
         LOW_QUANTILE_FEATURES,
         settings={
-            name: replace(each.stretched(rounds), seed=seed) for name, each in (("q10", TENTH), ("q05", TWENTIETH))
+            name: replace(each, max_rounds=rounds, seed=seed) for name, each in (("q10", TENTH), ("q05", TWENTIETH))
         },
         results={
             "predicted_weight": floored("q10"), "half_weight": f"{floored('q10')} / 2", "q05_weight": floored("q05")
@@ -75,7 +75,7 @@ def distribution_ensemble_forecast(
     input_dir: str,
     output_dir: str | None = None,
     n_samples: int = EVENT_SAMPLES,
-    rounds: int = ROUNDS,
+    rounds: int = MAX_ROUNDS,
     seed: int = SEED,
 ) -> DataFrame:
     """Average two models trained on the 113 distribution features, and write a file for each and for their mean."""

@@ -8,10 +8,11 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 
-from supplycast.boosting import QuantileModel
+from supplycast.boosting import QuantileModel, Settings, with_forecasts
 from supplycast.errors import InputError
 from supplycast.matrices.activity import ACTIVITY_FEATURES
 from supplycast.plans import (
@@ -19,13 +20,21 @@ from supplycast.plans import (
     blends_sql,
     distribution_forecasts,
     grid_forecasts,
+    matrices,
     modelling,
     samples_sql,
     scoring_sql,
     supply_forecasts,
 )
+from supplycast.plans.tables_sql import RECEIPTS, utc, with_actual
+from supplycast.sources.feature_store import load_matrix
+from supplycast.sources.output import Output
 from tests.compare import run_sql
-from tests.tables import read_forecast_file, read_report, write_tables
+from tests.tables import read_forecast_file, read_report, receipt, write_tables
+
+# Enough trees to beat forecasting nothing. Tests of what more trees bring say so.
+ROUNDS = 15
+QUICK = Settings(max_rounds=ROUNDS, learning_rate=0.3)
 
 
 def loss(actual, forecast) -> float:
@@ -69,10 +78,13 @@ def assert_files(folder: Path, rows: pd.DataFrame, **files: pd.Series) -> None:
         assert read_forecast_file(folder / f"{name}.csv") == pytest.approx(dict(zip(rows.id, values)))
 
 
+def assert_refitted(model: dict, trial: dict) -> None:
+    assert model["settings"].items() <= trial.items() and model["valid_loss"] == trial["loss"]
+
+
 def test_quantile_models_are_cautious_and_beat_a_constant(spark, past_dir, targets_in_time):
-    rows = modelling.quantile_model_fit(spark, past_dir).toPandas().set_index("sample_id").loc[
-        targets_in_time.sample_id
-    ]
+    rows = modelling.quantile_model_fit(spark, past_dir, settings=QUICK).toPandas().set_index("sample_id")
+    rows = rows.loc[targets_in_time.sample_id]
     assert (list(rows.split), list(rows.target)) == (list(targets_in_time.split), list(targets_in_time.target))
     train, validation = rows[rows.split == "train"], rows[rows.split == "validation"]
     for percent in (20, 10, 5):
@@ -93,16 +105,16 @@ def test_the_loss_curve_starts_from_the_constant_and_the_best_round_is_kept(spar
     assert list(curve.round_no[curve.is_best]) == [best] == [
         QuantileModel.load(spark, tmp_path / "model.json").best_round
     ]
-    assert curve.valid_loss[best] < 0.9 * curve.valid_loss[0]
+    assert curve.valid_loss[best] < 0.9 * curve.valid_loss[0] and len(curve) <= curve.max_rounds[0]
 
 
 def test_a_reloaded_model_forecasts_as_the_fitted_one(spark, past_dir, against_zero):
-    rows = modelling.batch_scoring(spark, past_dir).toPandas()
+    rows = modelling.batch_scoring(spark, past_dir, settings=QUICK).toPandas()
     assert rows.direct_weight.equals(rows.predicted_weight) and against_zero(rows) < 0.9
 
 
 def test_cross_validation_beats_the_constant_of_each_fold(spark, past_dir, targets_in_time):
-    folds = modelling.expanding_cross_validation(spark, past_dir).toPandas()
+    folds = modelling.expanding_cross_validation(spark, past_dir, settings=QUICK).toPandas()
     targets, block = targets_in_time.target, len(targets_in_time) // 4
     for fold in folds.itertuples():
         start = len(targets) - (4 - fold.fold) * block
@@ -112,18 +124,20 @@ def test_cross_validation_beats_the_constant_of_each_fold(spark, past_dir, targe
     assert folds.model_loss.mean() < folds.baseline_loss.mean()
 
 
-def test_a_search_saves_its_trials_and_refits_the_best(spark, past_dir, tmp_path):
-    trials = modelling.parameter_search(spark, past_dir, tmp_path).toPandas().set_index("trial").sort_index()
-    assert list(trials.index) == [1, 2, 3, 4]
+def test_a_search_refits_its_best_trial_which_matches_the_untuned_model(spark, past_dir, tmp_path):
+    trials = modelling.parameter_search(spark, past_dir, tmp_path, rounds=100).toPandas()
+    trials = trials.set_index("trial").sort_index()
+    assert list(trials.index) == list(range(1, 9))
     assert trials.learning_rate.between(0.005, 0.1).all() and trials.row_sampling.equals(trials.row_share.notna())
     assert_allclose(trials.objective, trials.loss + 1000 * (trials.under_rate - 0.8).abs())
     best, report = trials.objective.idxmin(), read_report(tmp_path)
     assert list(trials.index[trials.is_best]) == [best] == [report["best_trial"]["trial"]]
-    assert report["model"]["settings"].items() >= {"quantile": 0.2, "learning_rate": trials.learning_rate[best]}.items()
+    assert_refitted(report["model"], report["best_trial"])
+    assert trials.loss[best] < 1.05 * modelling.early_stopping_curve(spark, past_dir).toPandas().valid_loss.min()
 
 
 def test_the_better_half_of_the_features_is_delivered(spark, past_dir, tmp_path):
-    ranking = modelling.feature_selection(spark, past_dir, tmp_path).toPandas().sort_values("importance_rank")
+    ranking = modelling.feature_selection(spark, past_dir, tmp_path, QUICK).toPandas().sort_values("importance_rank")
     assert sorted(ranking.feature) == sorted(ACTIVITY_FEATURES) and ranking.importance.is_monotonic_decreasing
     assert ranking.selected.equals(ranking.importance >= ranking.importance.median())
     stored = spark.read.parquet(str(tmp_path / "selected_matrix.parquet"))
@@ -135,8 +149,8 @@ def test_the_better_half_of_the_features_is_delivered(spark, past_dir, tmp_path)
     [
         activity_forecasts.activity_ensemble_forecast,
         distribution_forecasts.low_quantile_forecast,
-        partial(grid_forecasts.tuned_grid_forecast, trial_rounds=1),
-        partial(supply_forecasts.conformal_ensemble_forecast, trial_rounds=1),
+        partial(grid_forecasts.tuned_grid_forecast, trials=2),
+        partial(supply_forecasts.conformal_ensemble_forecast, trials=2),
     ],
 )
 def test_without_anything_to_learn_from_every_task_is_forecast_as_zero(spark, tmp_path, job):
@@ -146,7 +160,7 @@ def test_without_anything_to_learn_from_every_task_is_forecast_as_zero(spark, tm
 
 
 def test_activity_ensemble(spark, past_dir, against_zero, tmp_path):
-    rows = activity_forecasts.activity_ensemble_forecast(spark, past_dir, tmp_path).toPandas()
+    rows = activity_forecasts.activity_ensemble_forecast(spark, past_dir, tmp_path, rounds=ROUNDS).toPandas()
     assert set(rows.weight_a) == {0.7 if rows.loss_a[0] < rows.loss_b[0] else 0.3}
     assert_files(
         tmp_path, rows, forecast=(rows.weight_a * rows.pred_a + (1 - rows.weight_a) * rows.pred_b).clip(lower=0)
@@ -156,34 +170,39 @@ def test_activity_ensemble(spark, past_dir, against_zero, tmp_path):
 
 
 def test_tuned_activity_model(spark, past_dir, against_zero, tmp_path):
-    rows = activity_forecasts.tuned_activity_forecast(spark, past_dir, tmp_path).toPandas()
+    rows = activity_forecasts.tuned_activity_forecast(spark, past_dir, tmp_path, rounds=ROUNDS).toPandas()
     report = read_report(tmp_path)
-    assert rows.best_trial[0] == min(report["trials"], key=lambda trial: trial["loss"])["trial"]
+    best = min(report["trials"], key=lambda trial: trial["loss"])
+    assert rows.best_trial[0] == best["trial"]
+    assert_refitted(report["model"], best)
     assert report["validation"][0]["mean_loss"] == pytest.approx(rows.validation_loss[0])
     assert_files(tmp_path, rows, forecast=rows.predicted_weight)
     assert against_zero(rows) < 1
 
 
 def test_low_quantile_models(spark, past_dir, against_zero, tmp_path):
-    rows = distribution_forecasts.low_quantile_forecast(spark, past_dir, tmp_path).toPandas()
+    rows = distribution_forecasts.low_quantile_forecast(spark, past_dir, tmp_path, rounds=ROUNDS).toPandas()
     assert_files(tmp_path, rows, forecast=rows.predicted_weight, half=rows.predicted_weight / 2, q05=rows.q05_weight)
     assert rows.q05_weight.mean() < rows.predicted_weight.mean() and against_zero(rows) < 0.9
 
 
 def test_distribution_ensemble(spark, past_dir, against_zero, tmp_path):
-    rows = distribution_forecasts.distribution_ensemble_forecast(spark, past_dir, tmp_path).toPandas()
+    rows = distribution_forecasts.distribution_ensemble_forecast(spark, past_dir, tmp_path, rounds=ROUNDS).toPandas()
     assert_files(tmp_path, rows, forecast=(rows.pred_a + rows.pred_b) / 2, model_a=rows.pred_a, model_b=rows.pred_b)
     assert len(read_report(tmp_path)["validation"]) == 3 and against_zero(rows) < 0.9
 
 
 def test_grid_jobs_share_the_stored_task_matrix(spark, past_dir, against_zero, tmp_path):
-    rows = grid_forecasts.grid_ensemble_forecast(spark, past_dir, tmp_path).toPandas()
+    rows = grid_forecasts.grid_ensemble_forecast(spark, past_dir, tmp_path, rounds=ROUNDS).toPandas()
     mean = ((rows.pred_a + rows.pred_b) / 2).clip(lower=0)
     assert_files(tmp_path, rows, ensemble=mean, forecast=0.95 * mean, model_a=rows.pred_a.clip(lower=0))
     assert len(read_report(tmp_path)["models"]["pred_b"]["importances"]) == 20 and against_zero(rows) < 0.9
 
     stored = set((tmp_path / "task_matrix.csv").iterdir())
-    tuned = grid_forecasts.tuned_grid_forecast(spark, past_dir, tmp_path / "tuned", matrix_dir=tmp_path).toPandas()
+    tuned = grid_forecasts.tuned_grid_forecast(spark, past_dir, tmp_path / "tuned", tmp_path, trials=2, rounds=ROUNDS)
+    tuned, report = tuned.toPandas(), read_report(tmp_path / "tuned")
+    for name, trial in report["best_trials"].items():
+        assert_refitted(report["models"][name], trial)
     assert set((tmp_path / "task_matrix.csv").iterdir()) == stored
     for name, rows in tuned.groupby("variant"):
         blend = (rows.weight_a * rows.pred_a + (1 - rows.weight_a) * rows.pred_b) * rows.shrink
@@ -199,19 +218,41 @@ def test_a_task_matrix_from_another_day_is_refused(spark, small_dir, tmp_path):
         grid_forecasts.grid_ensemble_forecast(spark, small_dir, tmp_path, cutoff=date(2024, 11, 30), rounds=1)
 
 
+def test_a_task_matrix_is_rebuilt_after_an_export_is_corrected(spark, tmp_path):
+    task = {"id": 5, "rm_id": 1, "forecast_start_date": date(2025, 1, 1), "forecast_end_date": date(2025, 1, 9)}
+    folder = write_tables(tmp_path, purchase_orders=[], training_windows=[], prediction_mapping=[task])
+    matrices.grid_feature_matrix(spark, write_tables(tmp_path, receivals=[receipt(1, "2024-12-30", 9.0)]), folder)
+    write_tables(tmp_path, receivals=[receipt(1, "2024-12-30", 4.0)])
+    grid_forecasts.grid_ensemble_forecast(spark, folder, folder, rounds=1)
+    assert load_matrix(Output(spark, folder, "test"), "task_matrix").first().roll_sum_7d == 4
+
+
 def test_supply_ensemble_gives_the_same_forecasts_every_time(spark, past_dir, against_zero, tmp_path, request):
-    rows = supply_forecasts.supply_ensemble_forecast(spark, past_dir, tmp_path).toPandas()
+    rows = supply_forecasts.supply_ensemble_forecast(spark, past_dir, tmp_path, rounds=ROUNDS).toPandas()
     assert_files(tmp_path, rows, forecast=(0.95 * (rows.pred_a + rows.pred_b) / 2).clip(lower=0))
     assert len(list((tmp_path / "variants").glob("variant=*"))) == 14 and against_zero(rows) < 0.9
 
     request.getfixturevalue("many_partitions")
-    again = supply_forecasts.supply_ensemble_forecast(spark, past_dir).toPandas()
+    again = supply_forecasts.supply_ensemble_forecast(spark, past_dir, rounds=ROUNDS).toPandas()
     assert again.sort_values("id", ignore_index=True).equals(rows.sort_values("id", ignore_index=True))
 
 
-def test_conformal_ensemble_runs_without_the_optional_tables(spark, past_dir, against_zero, tmp_path):
-    inputs = linked_inputs(past_dir, tmp_path, "materials", "transportation")
-    rows = supply_forecasts.conformal_ensemble_forecast(spark, inputs, tmp_path).toPandas()
+def test_conformal_ensemble_runs_without_the_optional_tables(
+    spark, past_dir, against_zero, targets_in_time, tmp_path, monkeypatch
+):
+    inputs, scored = linked_inputs(past_dir, tmp_path, "materials", "transportation"), []
+
+    def recording(frame, **models):
+        scored.append(with_forecasts(frame, **models))
+        return scored[-1]
+
+    monkeypatch.setattr(supply_forecasts, "with_forecasts", recording)
+    rows = supply_forecasts.conformal_ensemble_forecast(spark, inputs, tmp_path, trials=2, rounds=ROUNDS).toPandas()
+    report, held_out = read_report(tmp_path), scored[0].toPandas().set_index("row_id")
+    targets = targets_in_time[targets_in_time.split == "validation"].set_index("sample_id").target
+    for name, trials in report["trials"].items():
+        assert report["models"][name]["settings"].items() <= min(trials, key=lambda trial: trial["loss"]).items()
+        assert rows[f"offset_{name[-1]}"][0] == pytest.approx((held_out[name][targets.index] - targets).quantile(0.8))
     factors = run_sql(blends_sql.ADAPTIVE_SHRINK_FACTORS, inputs).to_pandas().set_index("rm_id").shrink_factor
     calibrated = 0.6 * (rows.pred_a - rows.offset_a).clip(lower=0) + 0.4 * (rows.pred_b - rows.offset_b).clip(lower=0)
     assert_allclose(rows.predicted_weight, calibrated * factors[rows.rm_id].to_numpy())
@@ -233,3 +274,39 @@ def test_segment_ensemble_takes_the_settings_of_an_earlier_search(spark, past_di
         tmp_path, rows, forecast=blend * factors.standard, combined=blend * factors.combined, uniform=blend * 0.995
     )
     assert against_zero(rows) < 0.9
+
+
+def test_a_model_refitted_on_the_selected_features(spark, past_dir, against_zero, tmp_path):
+    rows = supply_forecasts.selected_feature_forecast(spark, past_dir, tmp_path, settings=QUICK).toPandas()
+    report, [names] = read_report(tmp_path), set(rows.selected_features)
+    features = pd.DataFrame(report["features"]).T
+    selected = sorted(features.index[features.importance >= features.importance.median()])
+    assert len(features) == 61 and names.split(",") == selected
+    assert set(report["models"]["selected"]["importances"]) <= set(selected)
+    assert spark.read.parquet(str(tmp_path / "selected_matrix.parquet")).columns[3:-1] == selected
+    assert_files(tmp_path, rows, forecast=rows.predicted_weight)
+    assert rows.selected_loss[0] < 1.1 * rows.full_loss[0] and against_zero(rows) < 0.9
+
+
+def test_retrained_models_beat_zero_and_know_nothing_from_their_origin_on(spark, past_dir, tmp_path):
+    key = ["origin_date", "rm_id", "horizon_days"]
+    rows = supply_forecasts.walk_forward_retraining(spark, past_dir, tmp_path, settings=QUICK).toPandas()
+    rows = rows.sort_values(key, ignore_index=True)
+    asked = f"""
+        SELECT DISTINCT make_date(year, 1, 1) AS origin_date, rm_id, horizon_days, origin_date AS forecast_start_date,
+               origin_date + horizon_days - 1 AS forecast_end_date,
+               (SELECT count(*) FROM training_windows w WHERE year(w.forecast_end_date) < year) AS n_train
+        FROM ({RECEIPTS}), range(2022, 2025) y(year), unnest([7, 14, 30, 60, 90, 120, 150]) h(horizon_days)
+        WHERE year(day) < year"""
+    expected = run_sql(with_actual(asked), past_dir).to_pandas().sort_values(key)
+    assert rows[[*key, "n_train"]].to_numpy().tolist() == expected[[*key, "n_train"]].to_numpy().tolist()
+    assert_allclose(rows.actual_weight, expected.actual)
+    assert rows.loss.mean() == pytest.approx(loss(rows.actual_weight, rows.predicted_weight))
+    assert rows.loss.mean() < 0.9 * loss(rows.actual_weight, 0) and len(read_report(tmp_path)["scores"]) == 21
+
+    then = linked_inputs(past_dir, tmp_path, "receivals", "purchase_orders")
+    for table, time in (("receivals", "date_arrival"), ("purchase_orders", "created_date_time")):
+        pq.write_table(run_sql(f"FROM {table} WHERE year({utc(time)}) < 2023", past_dir), f"{then}/{table}.parquet")
+    blind = supply_forecasts.walk_forward_retraining(spark, then, origins=[date(2023, 1, 1)], settings=QUICK).toPandas()
+    with_hindsight = rows[rows.origin_date == date(2023, 1, 1)]
+    assert list(blind.sort_values(key).predicted_weight) == list(with_hindsight.predicted_weight)
