@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -60,11 +61,11 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name."""
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """All jobs of these modules by name."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -90,11 +91,11 @@ def _option(kind: type, default: object) -> dict:
     return {"type": kind if kind in (int, float) else str}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """One sub-command per job."""
-    parser = argparse.ArgumentParser(prog="supplycast", description="Cautious forecasts of raw-material deliveries.")
+    parser = argparse.ArgumentParser(prog="supplycast", description="Run one job on the tables of a folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         kinds = typing.get_type_hints(job)
@@ -110,10 +111,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> int:
     """Run one job, and save its result or show the first rows. Returns the exit status."""
-    options = vars(build_parser().parse_args(arguments))
-    job, result_path, master = jobs()[options.pop("job")], options.pop("save_result"), options.pop("master")
+    options = vars(build_parser(modules).parse_args(arguments))
+    job, result_path, master = jobs(modules)[options.pop("job")], options.pop("save_result"), options.pop("master")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("supplycast").setLevel(logging.INFO)
     try:
