@@ -38,18 +38,20 @@ def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.record_batch({"high": nodes[roots < nodes], "low": roots[roots < nodes]})
 
 
-def _contracted(links: DataFrame, at_once: int) -> DataFrame:
+def _contracted(links: DataFrame) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
         for batch in batches:
             pending.append(batch)
-            if sum(map(len, pending)) >= at_once:
+            if sum(map(len, pending)) >= LINKS_PER_CONTRACTION:
                 yield _stars(pending)
                 pending = []
         if pending:
             yield _stars(pending)
 
-    return materialize(links.distinct().mapInArrow(contract, "high long, low long").distinct())
+    # Sorted, so that a task that is run again contracts the same links together.
+    ordered = links.distinct().sortWithinPartitions(links.columns[::-1])
+    return materialize(ordered.mapInArrow(contract, "high long, low long").distinct())
 
 
 def _only_stars(links: DataFrame) -> bool:
@@ -69,9 +71,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     The two columns of ``links`` are the ends, in any order. Repeats, loops and null ends are ignored.
     """
     ends = links.toDF("a", "b").where("a != b").selectExpr("bigint(greatest(a, b)) AS x", "bigint(least(a, b)) AS y")
-    current = _contracted(ends, LINKS_PER_CONTRACTION)
+    current = _contracted(ends)
     while not _only_stars(current):
         large = materialize(_with_least_neighbour(current, "low").selectExpr("high", "coalesce(least, low) AS low"))
         small = _with_least_neighbour(large, "high").selectExpr("if(low = least, high, low) AS node", "least")
-        current = _contracted(small, LINKS_PER_CONTRACTION)
+        current = _contracted(small)
     return current.toDF("node", "component_id")
