@@ -25,6 +25,7 @@ from supplycast.llm.frames import whole_text
 from supplycast.sources.storage import materialize
 
 BLOCK_BYTES = 24 << 20
+_BLOCKS_PER_TASK = 16
 
 # From the distinct keys that are asked for, a table with the ``weight`` of each known ``key``.
 Weigher = Callable[[DataFrame], DataFrame]
@@ -75,8 +76,10 @@ def summed_weights(
     rows = docs.select(F.col(doc_id).alias("doc_id"), whole_text(text).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     n_blocks = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(min(n_blocks, width), math.ceil(n_blocks / _BLOCKS_PER_TASK))
     numbered = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int"))
-    blocks = numbered.repartitionById(n_blocks, "block").groupBy("block")
+    blocks = numbered.repartitionById(n_tasks, "block").groupBy("block")
     readers = {name: keys for name, (keys, _) in tables.items()}
 
     def ask(block: pa.Table) -> pa.Table:
@@ -106,4 +109,4 @@ def summed_weights(
 
     sums = (f"{name} struct<n_keys: long, n_known: long, total: double>" for name in tables)
     returns = ", ".join([f"doc_id {rows.dtypes[0][1]}", *sums])
-    return blocks.cogroup(answers.repartitionById(n_blocks, "block").groupBy("block")).applyInArrow(score, returns)
+    return blocks.cogroup(answers.repartitionById(n_tasks, "block").groupBy("block")).applyInArrow(score, returns)
