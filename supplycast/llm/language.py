@@ -128,7 +128,8 @@ def fit_language_filter(
     """
     if cells < 1 or cells & (cells - 1) or cells > 1 << 30 or probes < 1 or not 1 <= min(orders) <= 3:
         raise SettingError("cells must be a power of two up to 2**30, probes positive, and the least order 1 to 3.")
-    labelled = docs.select(F.col(lang).cast("string").alias("lang"), whole_text(text).alias("text")).dropna()
+    labelled = docs.select(F.col(lang).cast("string").alias("lang"), whole_text(text).alias("text"))
+    labelled = labelled.where("lang IS NOT NULL")
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise InputError(f"Column {lang} holds more than {MAX_LANGUAGES} languages.")

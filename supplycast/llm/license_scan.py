@@ -8,6 +8,7 @@ and lines. Nothing is matched in part: a changed condition makes another text.
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 from operator import or_
 
@@ -77,13 +78,9 @@ def _has_cue(lowered: Column) -> Column:
 
 def builtin_catalog(spark: SparkSession) -> DataFrame:
     """The ``license``, ``terms`` and ``text`` of everything that is recognised out of the box."""
-    entries = F.lit("\x1e".join("\x1f".join(entry) for entry in known_licenses()))
-    fields = spark.range(1, numPartitions=1).select(F.explode(F.split(entries, "\x1e")).alias("entry"))
-    return fields.select(
-        F.split("entry", "\x1f")[0].alias("license"),
-        F.split("entry", "\x1f")[1].alias("terms"),
-        F.split("entry", "\x1f")[2].alias("text"),
-    )
+    entries = json.dumps([dict(zip(("license", "terms", "text"), entry)) for entry in known_licenses()])
+    rows = F.from_json(F.lit(entries), "array<struct<license: string, terms: string, text: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(rows))
 
 
 def _units(texts: DataFrame) -> DataFrame:

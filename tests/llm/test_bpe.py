@@ -16,7 +16,8 @@ from tokenizers import Tokenizer
 
 from supplycast.errors import InputError
 from supplycast.llm.bpe import PLAIN_LETTERS, BpeCodec, Vocabulary, word_counts
-from supplycast.llm.jobs import PACKING_TOKENIZER, WORD_TOKENIZER, bpe_round_trip, read_corpus_table
+from supplycast.llm.jobs import PACKING_TOKENIZER, WORD_TOKENIZER, bpe_round_trip
+from supplycast.llm.tables import read_corpus_table
 from supplycast.llm.tokenizer_files import tokenizer_path
 from supplycast.llm.transducer import Transducer, compile_transducer
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, invented_text, with_clashes

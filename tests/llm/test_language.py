@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from supplycast.errors import InputError
-from supplycast.llm.jobs import language_id, read_corpus_table
+from supplycast.llm.jobs import language_id
 from supplycast.llm.language import fit_language_filter, with_language
+from supplycast.llm.tables import read_corpus_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, invented_text, plan_of, with_clashes
 
 SYLLABLES = {"aa": ["ka", "lo", "mi"], "bb": ["ter", "und", "sch"], "cc": ["да", "но", "ми"], "dd": ["山", "川", "田"]}

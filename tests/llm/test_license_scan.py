@@ -6,9 +6,10 @@ import re
 import textwrap
 
 from supplycast.llm import license_scan as scan
-from supplycast.llm.jobs import license_scan, read_corpus_table
+from supplycast.llm.jobs import license_scan
 from supplycast.llm.license_scan import canonical_text, strictest_terms, with_licenses
 from supplycast.llm.license_texts import TEXTS, known_licenses
+from supplycast.llm.tables import read_corpus_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, with_clashes
 
 MIT, BSD, APACHE = TEXTS["MIT"][0], TEXTS["BSD-3-Clause"][0], TEXTS["Apache-2.0"][0]

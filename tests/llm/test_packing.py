@@ -15,8 +15,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from supplycast.errors import InputError
-from supplycast.llm.jobs import PACKING_TOKENIZER, WORD_TOKENIZER, read_corpus_table, sequence_packing
+from supplycast.llm.jobs import PACKING_TOKENIZER, WORD_TOKENIZER, sequence_packing
 from supplycast.llm.packing import assemble, fullest_combination, pack, plan_sequences, token_pieces
+from supplycast.llm.tables import read_corpus_table
 from supplycast.llm.tokenizer_files import tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, documents, invented_text, with_clashes
 

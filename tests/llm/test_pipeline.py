@@ -7,7 +7,8 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from supplycast.llm.jobs import PACKING_TOKENIZER, read_corpus_table
+from supplycast.llm.jobs import PACKING_TOKENIZER
+from supplycast.llm.tables import read_corpus_table
 from supplycast.llm.tokenizer_files import tokenizer_path
 from supplycast.sources.storage import materialize
 from tests.llm.corpus import with_clashes

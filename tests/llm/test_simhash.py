@@ -9,8 +9,9 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from supplycast.llm.jobs import read_corpus_table, simhash_dedup
+from supplycast.llm.jobs import simhash_dedup
 from supplycast.llm.simhash import drop_near_duplicates, hamming_links, simhash_groups
+from supplycast.llm.tables import read_corpus_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, invented_text, smallest_reachable, with_clashes
 
 

@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from supplycast.llm.jobs import read_corpus_table, toxicity_scores
+from supplycast.llm.jobs import toxicity_scores
 from supplycast.llm.string_kernel import Landmarks, SubsequenceKernel
+from supplycast.llm.tables import read_corpus_table
 from supplycast.llm.toxicity import THRESHOLD, fit_toxicity, labelled_sample, solve_svm, with_toxicity
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, invented_text, plan_of, with_clashes
 
