@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. Its result is written to the shared folder
-and read again, so a lost executor never sets the run back by more than a stage.
+and read again, so a lost executor never sets the run back by more than a stage. Only the latest result
+is kept there.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from supplycast.llm.simhash import drop_near_duplicates
 from supplycast.llm.tables import held_out, read_corpus_table
 from supplycast.llm.tokenizer_files import tokenizer_path
 from supplycast.llm.toxicity import THRESHOLD, fit_toxicity, toxicity_of
-from supplycast.sources.storage import materialize
+from supplycast.sources.storage import Storage, new_folder, stages_for_one_step
 
 # A text is in none of the corpus's languages if the best of them explains less of it than this.
 MIN_LANGUAGE_SCORE = 0.3
@@ -63,7 +64,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. An empty table gives an empty result."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, storage, written = read_corpus_table(spark, sf_dir, "documents"), Storage(spark), None
+    for name, stage in STAGES:
+        superseded, written = written, new_folder(spark, name)
+        with stages_for_one_step(spark):
+            stage(spark, docs, sf_dir).write.parquet(written)
+        storage.discard_at_exit(written)
+        if superseded:
+            storage.discard(superseded)
+        docs = spark.read.parquet(written)
     return docs
