@@ -7,7 +7,10 @@ is verified by its exact cosine, in the first block that proposes it.
 
 A block's range join runs on a grid. A vector lives in one cell and visits the later cells that its range
 reaches. A crowded cell is cut into tiles, and every task compares two tiles of bounded size. Tasks give
-out link counts and spanning links, never pairs. Exact copies are compared once.
+out link counts and spanning links, never pairs.
+
+Large groups of copies are never compared pair by pair. Exact copies are merged first. Near copies that
+lie within half the threshold's angle of a centre form a *clump*, whose members are certain to be linked.
 """
 
 from __future__ import annotations
@@ -23,14 +26,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplycast.errors import SettingError
+from supplycast.functions.columns import named, with_columns
 from supplycast.llm.batches import bounds_of, mixed, owners
 from supplycast.llm.components import connected_components, merge_labels
 from supplycast.operators.partitioning import look_up, spread
 from supplycast.sources.storage import materialize
 
+_GROUP = ["label", "size"]
+
 _PAIRS_AT_ONCE = 1 << 20
 _ROUTED_AT_ONCE = 256
 
+# A clump needs this many members in the sample, which also bounds the number of clumps.
+_CLUMP_WITNESSES = 8
+
 # Widens each block's budget beyond any rounding error.
 _SLACK = 1e-9
 
@@ -41,6 +50,15 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
+
+
+def _groups(rows: pa.RecordBatch | pa.Table) -> dict[tuple, np.ndarray]:
+    """The places of the rows of each label and size."""
+    return rows.select(_GROUP).to_pandas().groupby(_GROUP).indices
+
+
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.square(left).sum(axis=1)[:, None] + np.square(right).sum(axis=1) - 2 * (left @ right.T)
 
@@ -50,13 +68,15 @@ class PigeonholeJoin:
     """Links at a cosine of ``threshold`` or more. The other settings change the cost, never the result.
 
     Blocks have ``block_size`` coordinates. Cells are meant to hold ``cell_rows`` vectors, and one with
-    more than ``tile_rows``, visitors included, is cut into tiles.
+    more than ``tile_rows``, visitors included, is cut into tiles. Clumps are looked for in a sample of
+    ``sample_rows`` vectors.
     """
 
     threshold: float = 0.93
     block_size: int = 8
     cell_rows: int = 4096
     tile_rows: int = 8192
+    sample_rows: int = 2048
 
     def __post_init__(self) -> None:
         if not -1 <= self.threshold <= 1:
@@ -64,6 +84,29 @@ class PigeonholeJoin:
         if min(self.block_size, self.cell_rows, self.tile_rows) < 1 or self.block_size & (self.block_size - 1):
             raise SettingError("block_size must be a power of two, and cell_rows and tile_rows positive.")
 
+    def _in_clump(self, cosines: np.ndarray) -> np.ndarray:
+        return cosines >= np.sqrt((1 + self.threshold) / 2) + _SLACK
+
+    def clump_centres(self, sample: pa.Table) -> dict[tuple, list[np.ndarray]]:
+        """Per label and size, the mean directions of the sample's clumps, largest first."""
+        centres = {}
+        for group, rows in _groups(sample).items():
+            vectors = _unit(_matrix(sample["vector"].take(rows)))
+            near = self._in_clump(vectors @ vectors.T)
+            while (members := near[near.sum(axis=1).argmax()].copy()).sum() >= _CLUMP_WITNESSES:
+                centres.setdefault(group, []).append(_unit(vectors[members].sum(axis=0)))
+                near[:, members] = False
+        return centres
+
+    def with_clumps(self, batch: pa.RecordBatch, centres: dict[tuple, list[np.ndarray]]) -> pa.RecordBatch:
+        """Add each vector's ``clump``: the number of the first centre that it is close to, from 1, or else 0."""
+        clumps = np.zeros(len(batch), np.int32)
+        for group, rows in _groups(batch).items():
+            if group in centres:
+                close = self._in_clump(_unit(_matrix(batch["vector"].take(rows))) @ np.transpose(centres[group]))
+                clumps[rows] = close.any(axis=1) * (close.argmax(axis=1) + 1)
+        return batch.append_column("clump", pa.array(clumps))
+
     def blocks(self, vectors: np.ndarray) -> tuple[np.ndarray, float]:
         """The rotated unit vectors, by block, and the squared distance that a block may use.
 
@@ -127,7 +170,7 @@ class PigeonholeJoin:
     def compare(self, tiles: pa.Table) -> pa.Table:
         """Range-join two tiles, or one with itself. Per linked vector: its new links, and an id that it reaches."""
         vectors, block = _matrix(tiles["vector"]), tiles["block"][0].as_py()
-        at_home, tile, copies = (tiles[name].to_numpy() for name in ("at_home", "tile", "copies"))
+        at_home, tile, clump, copies = (tiles[name].to_numpy() for name in ("at_home", "tile", "clump", "copies"))
         left, right = (np.flatnonzero(tile == tiles[side][0].as_py()) for side in ("low_tile", "high_tile"))
         (blocks, budget), norms = self.blocks(vectors), np.linalg.norm(vectors, axis=1)
         n_links, labels = np.zeros(len(tiles), np.int64), np.arange(len(tiles))
@@ -136,6 +179,7 @@ class PigeonholeJoin:
         for rows in (left[first : first + step] for first in range(0, len(left), step)):
             others = right[(right > rows[0]) | (tile[right] != tile[rows[0]])]
             near = _squared_distances(blocks[block, rows], blocks[block, others]) <= budget
+            near &= (clump[rows, None] != clump[others]) | (clump[others] == 0)
             proposed = near.any(axis=0)
             near, others = near[:, proposed], others[proposed]
             near &= at_home[rows, None] | at_home[others]
@@ -152,25 +196,50 @@ class PigeonholeJoin:
         return pa.table(found).filter(n_links > 0)
 
 
-def _links(distinct: DataFrame, join: PigeonholeJoin) -> DataFrame:
-    """Run the join on stored, distinct vectors."""
-    group = ["label", "size"]
-    rows = distinct.groupBy(*group).agg(F.count("*").alias("rows")).where("rows > 1")
-    sized = spread(look_up(distinct, rows, group, "inner"), "lot")
+def _clumped(distinct: DataFrame, join: PigeonholeJoin) -> DataFrame:
+    centres = join.clump_centres(distinct.orderBy("lot").limit(join.sample_rows).toArrow())
+    unclumped = distinct.withColumn("clump", F.lit(0))
+    if not centres:
+        return unclumped
+    schema = unclumped.schema.toNullable()
+    return materialize(distinct.mapInArrow(lambda batches: (join.with_clumps(b, centres) for b in batches), schema))
+
+
+def _links_within_clumps(vectors: DataFrame) -> DataFrame:
+    members, clump = vectors.where("clump > 0").drop("vector"), [*_GROUP, "clump"]
+    totals = members.groupBy(clump).agg(*named(total="sum(copies)", reaches="min(id)"))
+    return look_up(members, totals, clump, "inner").selectExpr("id", "lot", "total - copies AS n_links", "reaches")
+
+
+def _links_by_join(vectors: DataFrame, join: PigeonholeJoin) -> DataFrame:
+    """All other links. In a crowded cell each clump has tiles of its own, which do not meet each other."""
+    rows = vectors.groupBy(_GROUP).agg(F.count("*").alias("rows")).where("rows > 1")
+    sized = spread(look_up(vectors, rows, _GROUP, "inner"), "lot")
     routed_schema = sized.selectExpr("*", "0L AS block", "0L AS cell", "true AS at_home").schema
     routed = sized.mapInArrow(join.route, routed_schema.toNullable())
 
-    cell = [*group, "block", "cell"]
-    sizes = routed.groupBy(*cell).agg(F.expr(f"int(ceil(count(*) / {join.tile_rows})) AS tiles"))
-    crowded = materialize(sizes.where("tiles > 1"))
+    cell = [*_GROUP, "block", "cell"]
+    in_cell = f"PARTITION BY {', '.join(cell)}"
+    shares = with_columns(routed.groupBy(*cell, "clump").count(), tiles=f"ceil(count / {join.tile_rows})")
+    shares = with_columns(
+        shares,
+        first=f"sum(tiles) OVER ({in_cell} ORDER BY clump) - tiles",
+        all_tiles=f"sum(tiles) OVER ({in_cell})",
+        all_rows=f"sum(count) OVER ({in_cell})",
+    )
     tiled = (
-        routed.join(crowded, cell, "left")
-        .selectExpr("*", "int(pmod(lot, coalesce(tiles, 1))) AS tile")
-        .selectExpr("*", "explode(sequence(0, coalesce(tiles, 1) - 1)) AS partner")
-        .selectExpr("*", "least(tile, partner) AS low_tile", "greatest(tile, partner) AS high_tile")
+        routed.join(materialize(shares.where(f"all_rows > {join.tile_rows}")), [*cell, "clump"], "left")
+        .selectExpr("*", "if(clump > 0, coalesce(tiles, 0), 0) AS skipped")
+        .fillna({"first": 0, "tiles": 1, "all_tiles": 1})
+        .where("all_tiles > skipped")
+        .selectExpr("*", "first + pmod(lot, tiles) AS tile", "explode(sequence(0, all_tiles - skipped - 1)) AS turn")
+        .selectExpr("*", "if(turn < first, turn, turn + skipped) AS partner")
+    )
+    pair = named(low_tile="least(tile, partner)", high_tile="greatest(tile, partner)")
+    tasks = tiled.select(*vectors.columns, "block", "cell", "at_home", "tile", *pair)
+    return tasks.groupBy(*cell, "low_tile", "high_tile").applyInArrow(
+        lambda tiles: join.compare(tiles), "id long, lot long, n_links long, reaches long"
     )
-    tasks = tiled.drop("rows", "tiles", "partner").groupBy(*cell, "low_tile", "high_tile")
-    return tasks.applyInArrow(lambda tiles: join.compare(tiles), "id long, lot long, n_links long, reaches long")
 
 
 def embedding_groups(
@@ -202,7 +271,8 @@ def embedding_groups(
     distinct = rows.where(usable).groupBy("label", "vector").agg(*copies)
     distinct = materialize(distinct.selectExpr("*", "size(vector) AS size", "xxhash64(label, vector) AS lot"))
 
-    found = materialize(_links(distinct, join))
+    clumped = _clumped(distinct, join)
+    found = materialize(_links_by_join(clumped, join).union(_links_within_clumps(clumped)))
     totals = found.groupBy("id", "lot").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(found.select("id", "reaches")).toDF("id", "root")
     results = (

@@ -30,6 +30,7 @@ def clustered(count: int, size: int) -> np.ndarray:
     [
         (64, PigeonholeJoin()),
         (24, PigeonholeJoin(cell_rows=30, tile_rows=50)),
+        (16, PigeonholeJoin(cell_rows=30, tile_rows=50, sample_rows=0)),
         (5, PigeonholeJoin(threshold=0.98, block_size=2, cell_rows=8, tile_rows=40)),
     ],
 )
@@ -54,6 +55,17 @@ def test_a_fine_grid_meets_each_close_pair_once_and_few_others():
     assert (meetings[close] == 1).all() and meetings.mean() < 0.1
 
 
+def test_a_large_group_of_near_copies_is_linked_without_comparing_its_pairs(spark):
+    class NoComparisons(PigeonholeJoin):
+        def compare(self, tiles):
+            raise AssertionError("A clump was compared with itself.")
+
+    vectors = 1 + np.random.default_rng(0).normal(0, 0.05, (600, 16))
+    table = spark.createDataFrame([(n, vector, 1) for n, vector in enumerate(vectors.tolist())], SCHEMA)
+    found = embedding_groups(table, join=NoComparisons(tile_rows=50, sample_rows=40))
+    assert found.select("n_links", "component_id").distinct().collect() == [(599, 0)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
