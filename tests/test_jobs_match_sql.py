@@ -47,7 +47,15 @@ def test_on_supplied_awkward_and_empty_tables(spark, many_partitions, small_dir,
 
 
 @pytest.mark.parametrize(
-    "name", ["distribution_feature_matrix", "grid_training_matrix", "orders_by_catalog", "order_fulfilment"]
+    "name",
+    [
+        "trailing_distribution",
+        "distribution_feature_matrix",
+        "grid_training_matrix",
+        "orders_by_catalog",
+        "order_fulfilment",
+        "known_open_orders",
+    ],
 )
 def test_when_groups_are_too_large_for_one_task(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(partitioning, "SMALL_INPUT_BYTES", 0)
