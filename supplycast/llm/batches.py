@@ -20,6 +20,8 @@ SLICE_BYTES = 2 << 20
 # A task adds up its partial counts and hands them on once it holds this many.
 _PENDING_COUNTS = 1 << 20
 
+_MEMORABLE_LENGTH = 40
+
 
 def slices(values: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
     """Consecutive runs of about ``SLICE_BYTES`` of strings or bytes, none of them null. No value is cut."""
@@ -79,19 +81,26 @@ def per_worker(spark: SparkSession, value: Any) -> Broadcast:
 
 
 class Memo:
-    """Remembers what ``compute`` gives for lists of words. It starts afresh when full, which only costs time."""
+    """Remembers what ``compute`` gives for lists of words, up to ``capacity`` short ones.
+
+    When full, it forgets the latest quarter: frequent words turn up early, and late ones are mostly rare.
+    """
 
-    def __init__(self, compute: Callable[[list], list], capacity: int = 400_000) -> None:
-        self._compute, self._capacity, self._known, self._characters = compute, capacity, {}, 0
+    def __init__(self, compute: Callable[[list], list], capacity: int = 500_000) -> None:
+        self._compute, self._capacity, self._known = compute, capacity, {}
 
     def __call__(self, distinct: pa.Array) -> list:
-        if len(self._known) > self._capacity or self._characters > 32 * self._capacity:
-            self._known, self._characters = {}, 0
         known, words = self._known, distinct.to_numpy(zero_copy_only=False).tolist()
-        if new := [word for word in words if word not in known]:
-            known.update(zip(new, self._compute(new), strict=True))
-            self._characters += sum(map(len, new))
-        return list(map(known.__getitem__, words))
+        answers = list(map(known.get, words))
+        if new := [place for place, answer in enumerate(answers) if answer is None]:
+            for place, answer in zip(new, self._compute([words[place] for place in new]), strict=True):
+                answers[place] = answer
+                if len(words[place]) <= _MEMORABLE_LENGTH:
+                    known[words[place]] = answer
+        if len(known) > self._capacity:
+            for _ in range(len(known) - self._capacity * 3 // 4):
+                known.popitem()
+        return answers
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

@@ -38,7 +38,13 @@ from supplycast.llm.batches import (
 )
 from supplycast.llm.chunks import cut
 from supplycast.llm.frames import whole_text
-from supplycast.llm.tokenizer_files import added_tokens_fit_chunks, read_tokenizer
+from supplycast.llm.tokenizer_files import (
+    BYTE_LETTERS,
+    PLAIN_LETTERS,
+    added_tokens_fit_chunks,
+    bytes_of,
+    read_tokenizer,
+)
 from supplycast.llm.transducer import Transducer, compile_transducer
 from supplycast.sources.storage import Storage, new_folder
 
@@ -60,17 +66,6 @@ _PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# Latin, Greek and Cyrillic letters that those rules only lower-case, in every version of Unicode.
-PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΣ-ώЀ-џ"
-
-# Byte-level vocabularies write printable bytes as themselves, and the others as U+0100 onwards.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF = {byte: byte for byte in _PRINTABLE} | dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 0x100))
-
-
-def _bytes_of(written: str) -> bytes:
-    return written.translate(_BYTE_OF).encode("latin-1")
-
 
 class Vocabulary:
     """The tokens, merges and word rules of a tokenizer file."""
@@ -86,7 +81,7 @@ class Vocabulary:
             and (rules["pre_tokenizer"] or {}).get("pretokenizers") == _PRE_TOKENIZERS
             and rules["decoder"] is None
             and added_tokens_fit_chunks(rules)
-            and not any(token["normalized"] or token["content"].isalpha() for token in rules["added_tokens"])
+            and not any(token["normalized"] for token in rules["added_tokens"])
         ):
             raise InputError("The tokenizer is no lower-case, byte-level BPE with word ends.")
         end = model["end_of_word_suffix"]
@@ -95,15 +90,14 @@ class Vocabulary:
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-        letters = [chr(letter) for letter in sorted(_BYTE_OF, key=_BYTE_OF.get)]
-        self._inner, self._last = [ids[letter] for letter in letters], [ids[letter + end] for letter in letters]
+        self._inner, self._last = ([ids[letter + suffix] for letter in BYTE_LETTERS] for suffix in ("", end))
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
 
         names = {number: token for token, number in (ids | self._special).items()}
         self.tokens = pa.array([names.get(number) for number in range(max(names) + 2)])
         spelled = (token and token.removesuffix(end) + "Ġ" * token.endswith(end) for token in self.tokens.to_pylist())
-        self._spellings = pa.array([f"{t} ".encode() if t in self._special else t and _bytes_of(t) for t in spelled])
+        self._spellings = pa.array([f"{t} ".encode() if t in self._special else t and bytes_of(t) for t in spelled])
 
     @cached_property
     def _split(self) -> Memo:
@@ -115,7 +109,7 @@ class Vocabulary:
                     yield part
                 else:
                     written = splitter.pre_tokenizer.pre_tokenize_str(splitter.normalizer.normalize_str(part))
-                    yield from (_bytes_of(word).decode() for word, _ in written)
+                    yield from (bytes_of(word).decode() for word, _ in written)
 
         return Memo(lambda chunks: [list(words_of(chunk)) for chunk in chunks], capacity=100_000)
 

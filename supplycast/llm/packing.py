@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import json
 import math
+import re
+import struct
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import cached_property
@@ -27,11 +29,14 @@ from supplycast.errors import InputError, SettingError
 from supplycast.llm.batches import Memo, concatenated, map_slices, per_worker
 from supplycast.llm.chunks import cut
 from supplycast.llm.frames import whole_text
-from supplycast.llm.tokenizer_files import added_tokens_fit_chunks, read_tokenizer
+from supplycast.llm.tokenizer_files import PLAIN_LETTERS, added_tokens_fit_chunks, in_byte_letters, read_tokenizer
 from supplycast.sources.storage import materialize
 
 CAPACITY = 2048
 
+# A chunk that a byte-level tokenizer would not split any further before merging it.
+_ONE_WORD = re.compile(f" ?[{PLAIN_LETTERS}]+")
+
 _PLACES = ("length", "first_rank", "end_rank", "first_sequence", "per_sequence", "first_offset")
 
 
@@ -52,9 +57,14 @@ class _Encoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return Memo(
-            lambda texts: [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
-        )
+        merge = tokenizer.model.tokenize
+
+        def ids_of(text: str) -> list[int]:
+            if self._by_chunk and _ONE_WORD.fullmatch(text):
+                return [token.id for token in merge(in_byte_letters(text))]
+            return tokenizer.encode(text, add_special_tokens=False).ids
+
+        return Memo(lambda texts: [struct.pack(f"<{len(ids)}I", *ids) for ids in map(ids_of, texts)])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self._by_chunk:

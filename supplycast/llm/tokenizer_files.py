@@ -14,6 +14,24 @@ from supplycast.errors import InputError, SettingError
 from supplycast.llm.chunks import CLOSING_MARKS
 from supplycast.sources.storage import Storage
 
+# Latin, Greek and Cyrillic letters that are composed, and have one lower case, in every version of Unicode.
+PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΣ-ώЀ-џ"
+
+# Byte-level vocabularies write printable bytes as themselves, and the others as U+0100 onwards.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_LETTERS = "".join(chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
+_BYTE_OF = {ord(letter): byte for byte, letter in enumerate(BYTE_LETTERS)}
+
+
+def in_byte_letters(text: str) -> str:
+    """A text as a byte-level vocabulary writes it."""
+    return text.encode().decode("latin-1").translate(BYTE_LETTERS)
+
+
+def bytes_of(written: str) -> bytes:
+    """The reverse of :func:`in_byte_letters`."""
+    return written.translate(_BYTE_OF).encode("latin-1")
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A file in ``folder``, which defaults to the environment variable ``TOKENIZER_DIR``."""
@@ -32,8 +50,10 @@ def read_tokenizer(spark: SparkSession, path: str) -> str:
 
 
 def added_tokens_fit_chunks(definition: Mapping[str, Any]) -> bool:
-    """Whether no added token can span, or look beyond, the edge of a chunk."""
+    """Whether no added token can hide inside a word, span the edge of a chunk or look beyond it."""
     return not any(
-        any(map(token.get, ("lstrip", "rstrip", "single_word"))) or re.search(rf"[\s{CLOSING_MARKS}]", token["content"])
+        any(map(token.get, ("lstrip", "rstrip", "single_word")))
+        or token["content"].isalpha()
+        or re.search(rf"[\s{CLOSING_MARKS}]", token["content"])
         for token in definition["added_tokens"]
     )

@@ -39,9 +39,9 @@ def test_empty_runs_sum_to_zero():
 def test_a_full_memo_forgets_without_changing_its_answers():
     asked = []
     memo = Memo(lambda words: [asked.append(word) or word.upper() for word in words], capacity=2)
-    answers = [memo(pa.array(list(words))) for words in ("ab", "bc", "a")]
-    assert answers == [["A", "B"], ["B", "C"], ["A"]]
-    assert asked == ["a", "b", "c", "a"]
+    answers = [memo(pa.array(list(words))) for words in ("ab", "bc", "ac")]
+    assert answers == [["A", "B"], ["B", "C"], ["A", "C"]]
+    assert asked == ["a", "b", "c", "c"]
 
 
 def test_a_salted_join_equals_a_plain_one(spark):
