@@ -25,8 +25,13 @@ MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are in no language that the labelled documents teach."""
+    """Drop texts that are null, have no letter, or are in no language that the labelled documents teach.
+
+    If no document teaches a language, every text with a letter stays.
+    """
     model = fit_language_filter(docs.where(~held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_of(spark, model, "text")["score"] >= MIN_LANGUAGE_SCORE)
 
 
