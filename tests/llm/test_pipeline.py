@@ -11,7 +11,7 @@ from supplycast.llm.jobs import PACKING_TOKENIZER
 from supplycast.llm.tables import read_corpus_table
 from supplycast.llm.tokenizer_files import tokenizer_path
 from supplycast.sources.storage import materialize
-from tests.llm.corpus import with_clashes
+from tests.llm.corpus import documents, with_clashes
 
 NULL, DIGITS, FOREIGN, TOXIC, COPY, LEAK, REPEATED, LONG = range(-8, 0)
 
@@ -67,6 +67,11 @@ def test_the_packed_tokens_spell_the_redacted_texts(results):
     assert all(tokenizer.decode(np.frombuffer(ids[n], "<u4")[:-1].tolist()) == row.text for n, row in texts.items())
 
 
+def test_without_language_labels_every_text_with_a_letter_stays(spark):
+    docs = documents(spark, ["kalo", "123", None]).selectExpr("*", "NULL AS lang")
+    assert [row.text for row in corpus_pipeline.keep_known_languages(spark, docs, "unused").collect()] == ["kalo"]
+
+
 def test_a_folder_of_empty_tables(spark, small_dir, tmp_path):
     for name in ("documents", "labels"):
         read_corpus_table(spark, small_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
