@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 # Working arrays are a few dozen times the size of this much text.
 SLICE_BYTES = 2 << 20
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # A task adds up its partial counts and hands them on once it holds this many.
 _PENDING_COUNTS = 1 << 20
 
@@ -26,18 +28,32 @@ _MEMORABLE_LENGTH = 40
 def slices(values: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
     """Consecutive runs of about ``SLICE_BYTES`` of strings or bytes, none of them null. No value is cut."""
     for part in values.chunks if isinstance(values, pa.ChunkedArray) else [values]:
-        run = np.cumsum(pc.binary_length(part).to_numpy(), dtype=np.int64) // SLICE_BYTES
+        run = bounds_of(pc.binary_length(part).to_numpy())[:-1] // SLICE_BYTES
         for first, end in pairwise([*np.flatnonzero(np.diff(run, prepend=-1)), len(part)]):
             yield part.slice(first, end - first)
 
 
+def _ask_for_small_batches(spark: SparkSession) -> None:
+    """Spark would send long texts 64 MB at a time, with a copy on either side. A limit that is set stays."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, 2 * SLICE_BYTES)
+
+
+def _return_free_memory() -> None:
+    """A worker outlives its task, and would otherwise keep the most that it ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_slices(values: Column, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """A column computed slice by slice from a column of strings or bytes without nulls."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, slices(batch))
+        _return_free_memory()
 
+    _ask_for_small_batches(SparkSession.active())
     return F.arrow_udf(over_slices, returns)(values)
 
 
@@ -62,7 +78,9 @@ def summed_counts(rows: DataFrame, count: Callable[[pa.RecordBatch], Iterator[pa
                     pending = []
         if pending:
             yield from added(pending)
+        _return_free_memory()
 
+    _ask_for_small_batches(rows.sparkSession)
     partial = rows.mapInArrow(count_batches, f"{keys}, n long")
     return partial.groupBy(*partial.columns[:-1]).agg(F.sum("n").alias("n"))
 

@@ -68,17 +68,17 @@ class LanguageFilter:
     def predict(self, texts: pa.Array) -> pa.Array:
         """Per text, the language that explains the largest share of its n-grams, and that share."""
         words = letters_only(cut(texts))
-        grams, word = map(np.concatenate, zip(*_grams(words.distinct, self.orders)))
-        masks = self._languages_of(grams)
-
-        def per_text(hits: np.ndarray | None) -> np.ndarray:
-            return run_sums(np.bincount(word, hits, len(words.distinct)).take(words.index), words.bounds)
-
-        n_grams = per_text(None)
-        shares = np.zeros((len(self.languages) + 1, len(texts)))
+        # Per distinct word, its hits in each language, and in the last row its number of n-grams.
+        hits = np.zeros((len(self.languages) + 1, len(words.distinct)), np.float32)
+        for grams, word in _grams(words.distinct, self.orders):
+            masks = self._languages_of(grams)
+            for number, row in enumerate(hits):
+                row += np.bincount(word, self._bit(masks, number) if number < len(self.languages) else None, len(row))
+
+        *found, n_grams = (run_sums(row.take(words.index), words.bounds, np.float64) for row in hits)
+        shares = np.zeros((len(hits), len(texts)))
         for number, chance in enumerate(self.false_positive_rates):
-            found = per_text(self._bit(masks, number)) / np.maximum(n_grams, 1)
-            shares[number] = np.maximum(found - chance, 0) / max(1 - chance, 1e-9)
+            shares[number] = np.maximum(found[number] / np.maximum(n_grams, 1) - chance, 0) / max(1 - chance, 1e-9)
         best = np.where(n_grams > 0, shares.argmax(axis=0), len(self.languages))
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(shares.max(axis=0))], ["lang_pred", "score"])
@@ -136,10 +136,9 @@ def fit_language_filter(
     if not sizes:
         return LanguageFilter((), tuple(orders), probes, np.zeros((1, 1), np.uint8))
 
-    quotas = [(name, number, rows_per_language / size) for number, (name, size) in enumerate(sizes)]
-    drawn = labelled.join(
-        F.broadcast(docs.sparkSession.createDataFrame(quotas, "lang string, language int, share double")), "lang"
-    ).where("pmod(xxhash64(text), 1099511627776) < share * 1099511627776")
+    place = F.array_position(F.lit([name for name, _ in sizes]), F.col("lang")).cast("int")
+    share = F.element_at(F.lit([rows_per_language / size for _, size in sizes]), place)
+    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**40)) < share * 2**40).withColumn("language", place - 1)
     sample = spread(drawn.select("language", "text").distinct(), "text")
     counts = materialize(_gram_counts(sample, tuple(orders)))
 

@@ -22,7 +22,7 @@ def test_slices_are_bounded_and_keep_every_value_whole(monkeypatch):
     values = ["", "abcd", "efgh", "x" * 50, "", "ijkl", "mnop", "qrst"]
     parts = [part.to_pylist() for part in slices(pa.chunked_array([values[:5], [], values[5:]], pa.string()))]
     assert sum(parts, []) == values
-    assert all(sum(map(len, part[1:])) < 10 for part in parts)
+    assert all(sum(map(len, part[:-1])) < 10 for part in parts)
 
 
 @given(st.lists(st.text(" \n.,aZé  字", max_size=12), min_size=1, max_size=5))
