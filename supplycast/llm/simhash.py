@@ -103,7 +103,8 @@ def hamming_links(prints: DataFrame, max_distance: int, bucket_size: int = BUCKE
         .selectExpr("id", "fingerprint", "variant", "fingerprint & kept AS signature")
     )
     bucket = ["variant", "signature"]
-    shared = materialize(index.join(index.groupBy(*bucket).count().where("count > 1"), bucket))
+    # With the sizes stored, Spark can broadcast them if they are few, and split the join where it is skewed.
+    shared = materialize(index.join(materialize(index.groupBy(*bucket).count().where("count > 1")), bucket))
 
     light = shared.where(F.col("count") <= bucket_size)
     pairs = light.join(light.selectExpr(*bucket, "id AS other_id", "fingerprint AS other"), bucket)
