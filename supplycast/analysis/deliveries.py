@@ -19,6 +19,12 @@ from supplycast.sources.storage import materialize
 MONTH_PARTS = {"first_10": "day <= 10", "first_20": "day <= 20", "after_20": "day > 20"}
 
 
+def instant_weights(receipts: DataFrame) -> DataFrame:
+    """Totals per material and arrival instant. Receipts of one load share it, whatever offset they are written in."""
+    totals = named(weight=TOTAL_WEIGHT, n_receipts="count(*)", n_orders="count(DISTINCT purchase_order_id)")
+    return receipts.groupBy("rm_id", "date_arrival").agg(*totals)
+
+
 def yearly_weights(receipts: DataFrame) -> DataFrame:
     """Statistics of the known weights per material and UTC year."""
     return receipts.groupBy("rm_id", *named(year="year(arrival_date)")).agg(

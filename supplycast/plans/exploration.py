@@ -15,6 +15,11 @@ from supplycast.features.partners import sketched_partner_counts
 from supplycast.sources.tables import Inputs
 
 
+def arrival_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Weight, receipts and distinct orders per material and arrival instant."""
+    return deliveries.instant_weights(Inputs(spark, input_dir).receipts)
+
+
 def daily_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Weight, receipts and distinct orders per material and delivery day."""
     return delivery_days_with_orders(Inputs(spark, input_dir).receipts).drop("tick")

@@ -2,6 +2,10 @@
 
 from supplycast.plans.tables_sql import CUTOFF, RECEIPTS, SPAN, TYPED_RECEIVALS, listed
 
+ARRIVAL_TOTALS = f"""
+    SELECT rm_id, date_arrival, sum(kg) AS weight, count(*) AS n_receipts, count(DISTINCT purchase_order_id) AS n_orders
+    FROM ({RECEIPTS}) GROUP BY rm_id, date_arrival"""
+
 DAILY_TOTALS = f"""
     SELECT rm_id, day AS date, sum(kg) AS daily_weight, count(*) AS n_receipts,
            count(DISTINCT purchase_order_id) AS daily_num_pos
