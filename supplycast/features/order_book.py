@@ -38,6 +38,8 @@ _ORDER_TOTALS = {"n_orders": "count(*)", "n_quantities": "count(quantity)", "qua
 _MERGED_TOTALS = {name: f"sum({name})" for name in _ORDER_TOTALS}
 _TOO_LARGE = "An order quantity is infinite, or quantities add up to 1e26 or more."
 _MEAN_QUANTITY = "try_divide(quantity, n_quantities)"
+_BOOKED_SO_FAR = over(UP_TO, **_MERGED_TOTALS | {"quantity": "try_sum(quantity)"})
+_BOOKED_QUANTITY = checked("double(quantity)", "n_quantities > 0 AND quantity IS NULL", _TOO_LARGE)
 
 
 def open_orders(orders: DataFrame, receivals: DataFrame, cutoff: date) -> DataFrame:
@@ -50,6 +52,19 @@ def open_orders(orders: DataFrame, receivals: DataFrame, cutoff: date) -> DataFr
     )
 
 
+def _bookings(orders: DataFrame) -> DataFrame:
+    """Each order booked in at the tick ``enters`` and out at ``leaves``, so that open orders are a running sum.
+
+    Decimals make the two bookings cancel exactly, and a quantity beyond their range is an error.
+    """
+    amount = "try_cast(quantity AS DECIMAL(38, 12))"
+    exact = with_columns(orders, amount=checked(amount, f"quantity IS NOT NULL AND {amount} IS NULL", _TOO_LARGE))
+    bookings = exact.where("enters < leaves").selectExpr("*", "stack(2, enters, 1, leaves, -1) AS (tick, sign)")
+    return with_columns(
+        bookings, n_orders="sign", n_quantities="if(amount IS NULL, 0, sign)", quantity="if(sign > 0, amount, -amount)"
+    )
+
+
 def _merged_bookings(bookings: DataFrame, owner: str) -> DataFrame:
     quantity = checked("try_sum(quantity)", "count(quantity) > 0 AND try_sum(quantity) IS NULL", _TOO_LARGE)
     return bookings.groupBy(owner, "tick").agg(*named(_MERGED_TOTALS, quantity=quantity))
@@ -59,37 +74,34 @@ def order_bookings(orders: DataFrame, receivals: DataFrame, anchors: DataFrame)
     """Per material and midnight, the change in the orders that are created before it and not yet due.
 
     Each order is booked in on the first midnight it counts at, and out again on the first it does
-    not, so the open orders are a running sum. Decimals make the two bookings cancel exactly, and a
-    quantity beyond their range is an error. Only the period of the ``anchors`` is booked day by day.
+    not. Only the period of the ``anchors`` is booked day by day.
     """
     first, last = (tick or 0 for tick in anchors.selectExpr("min(anchor)", "max(anchor)").first())
-    amount = "try_cast(quantity AS DECIMAL(38, 12))"
     timed = with_columns(
         dated_orders(orders, with_creation=True).where("created IS NOT NULL"),
         enters=f"greatest({midnight('created')} + {DAY}, {first}L)",
         leaves=f"least({midnight('due')}, {last}L) + {DAY}",
-        amount=checked(amount, f"quantity IS NOT NULL AND {amount} IS NULL", _TOO_LARGE),
     )
-    bookings = timed.where("enters < leaves").selectExpr("*", "stack(2, enters, 1, leaves, -1) AS (tick, sign)")
-    changes = with_columns(
-        bookings, n_orders="sign", n_quantities="if(amount IS NULL, 0, sign)", quantity="if(sign > 0, amount, -amount)"
-    )
-    return _merged_bookings(by_any_material(_merged_bookings(changes, "product_id"), receivals), "rm_id")
+    return _merged_bookings(by_any_material(_merged_bookings(_bookings(timed), "product_id"), receivals), "rm_id")
 
 
 def placed_orders(orders: DataFrame, receivals: DataFrame, anchors: DataFrame) -> DataFrame:
     """The orders created before each midnight anchor and due at or after it, from :func:`order_bookings`."""
     features = {
-        "future_orders_weight": checked("double(quantity)", "n_quantities > 0 AND quantity IS NULL", _TOO_LARGE),
+        "future_orders_weight": _BOOKED_QUANTITY,
         "future_orders_count": "n_orders",
         "avg_future_order_size": "try_divide(future_orders_weight, n_quantities)",
     }
-    so_far = over(UP_TO, **_MERGED_TOTALS | {"quantity": "try_sum(quantity)"})
-    totals = aggregate_around(anchors, order_bookings(orders, receivals, anchors), so_far)
+    totals = aggregate_around(anchors, order_bookings(orders, receivals, anchors), _BOOKED_SO_FAR)
     return totals.select(*anchors.columns, *named(zero_filled(features)))
 
 
-def _due_bucket_aggregates() -> dict[str, tuple[Span, str]]:
+def _total(column: str, as_placed: bool) -> str:
+    """The sum of a column; with ``as_placed``, of only the cells that were ``placed`` by the anchor."""
+    return f"sum(if(placed > anchor, NULL, {column}))" if as_placed else f"sum({column})"
+
+
+def _due_bucket_aggregates(as_placed: bool = False) -> dict[str, tuple[Span, str]]:
     """Quantity and number of known quantities per due bucket, and of all orders due after the anchor."""
     spans = {
         (f"po_weight_{first}_{last}", f"po_count_{first}_{last}"): days_between(first, last + 1, "left")
@@ -98,7 +110,7 @@ def _due_bucket_aggregates() -> dict[str, tuple[Span, str]]:
     spans["po_weight_future_total", "po_future_orders"] = AFTER
     aggregates = {}
     for (weight, count), span in spans.items():
-        aggregates |= over(span, **{weight: "sum(quantity)", count: "sum(n_quantities)"})
+        aggregates |= over(span, **{weight: _total("quantity", as_placed), count: _total("n_quantities", as_placed)})
     return aggregates
 
 
@@ -108,9 +120,9 @@ DUE_BUCKET_COLUMNS = {
 }
 
 
-def _due_cells(linked_orders: DataFrame) -> DataFrame:
+def _due_cells(linked_orders: DataFrame, **split_by: str) -> DataFrame:
     """Dated orders that have a material, totalled per cell of their due time."""
-    return linked_orders.groupBy("rm_id", *named(tick=cell_tick("due"))).agg(*named(_ORDER_TOTALS))
+    return linked_orders.groupBy("rm_id", *named(split_by, tick=cell_tick("due"))).agg(*named(_ORDER_TOTALS))
 
 
 def due_buckets(linked_orders: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -119,6 +131,16 @@ def due_buckets(linked_orders: DataFrame, anchors: DataFrame) -> DataFrame:
     return totals.select(*anchors.columns, *named(DUE_BUCKET_COLUMNS))
 
 
+def due_buckets_as_placed(linked_orders: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The :func:`due_buckets` of the orders that are known to have been ``created`` by the end of each anchor day."""
+    timed = with_columns(linked_orders, enters=midnight("created"), leaves=cell_tick("due")).where("enters < leaves")
+    buckets = {name: entry for name, entry in _due_bucket_aggregates(as_placed=True).items() if entry[0].bounded}
+    soon = aggregate_around(anchors, _due_cells(timed, placed="enters"), buckets)
+    totals = aggregate_around(soon, _merged_bookings(_bookings(timed), "rm_id"), _BOOKED_SO_FAR)
+    totals = with_columns(totals, po_weight_future_total=_BOOKED_QUANTITY, po_future_orders="n_quantities")
+    return totals.select(*anchors.columns, *named(DUE_BUCKET_COLUMNS))
+
+
 def due_buckets_at(linked_orders: DataFrame, cutoff: date) -> DataFrame:
     """The :func:`due_buckets` of every material with an order due after the cutoff."""
     anchor = tick_of(cutoff)
@@ -143,16 +165,12 @@ def orders_and_arrivals(order_days: DataFrame, days: DataFrame) -> DataFrame:
     return order_days.unionByName(days.select("rm_id", "tick", "daily_weight"), allowMissingColumns=True)
 
 
-def _placed_by_anchor(column: str) -> str:
-    return f"sum(if(placed > anchor, NULL, {column}))"
-
-
 def _with_placed_totals(rows: DataFrame, cells: DataFrame, **columns: str) -> DataFrame:
     """Range totals of the cells that were placed by each row's ``anchor_date``."""
     question = [*DATE_RANGE, "anchor_date"]
     ranges = with_columns(rows.select(question).distinct(), anchor=date_tick("anchor_date"))
     span = Span(*(f"{date_tick(end)} - anchor" for end in DATE_RANGE[1:]))
-    sums = over(span, **{name: _placed_by_anchor(column) for name, column in columns.items()})
+    sums = over(span, **{name: _total(column, as_placed=True) for name, column in columns.items()})
     totals = aggregate_around(ranges, cells, sums).drop("anchor")
     return with_columns(look_up(rows, totals, question), zero_filled(list(columns)))
 
@@ -173,7 +191,7 @@ def past_orders(order_days: DataFrame, days: DataFrame, anchors: DataFrame) -> D
     """Orders due through each anchor day, and the recent ratio of weight received to quantity due."""
     ordered, known = "sum(quantity)", order_days
     if "placed" in order_days.columns:
-        ordered, known = _placed_by_anchor("quantity"), with_columns(order_days, tick="greatest(tick, placed)")
+        ordered, known = _total("quantity", as_placed=True), with_columns(order_days, tick="greatest(tick, placed)")
         known = known.groupBy("rm_id", "tick").agg(*named(_MERGED_TOTALS))
     recent = over(last_days(RELIABILITY_DAYS), ordered=ordered, received="sum(daily_weight)")
     features = {
@@ -190,16 +208,21 @@ def _day_end(tick: str) -> str:
     return midnight(f"{tick} + {DAY - 1}")
 
 
-def orders_within_horizon(orders: DataFrame, materials: DataFrame, horizons: DataFrame) -> DataFrame:
+def orders_within_horizon(
+    orders: DataFrame, materials: DataFrame, horizons: DataFrame, as_placed: bool = False
+) -> DataFrame:
     """Orders for a material's catalogue products that are due after ``anchor`` and by ``horizon_end``.
 
     ``horizons`` are distinct rows with these two ticks, which may be at any time of day. Whole days
     come from totals per day. Only the broken days at a horizon's two ends look at single due times.
+    With ``as_placed``, an order counts only if it is known to have been created before the anchor's day.
     """
     horizons = materialize(horizons)
     first, last = (tick or 0 for tick in horizons.selectExpr("min(anchor)", "max(horizon_end)").first())
-    dated = with_columns(dated_orders(orders).where(f"due > {first} AND due <= {last}"), tick=_day_end("due"))
-    instants = materialize(dated.groupBy("product_id", "tick", "due").agg(*named(_ORDER_TOTALS)))
+    days = {"tick": _day_end("due")} | ({"placed": f"{midnight('created')} + {DAY}"} if as_placed else {})
+    wanted = dated_orders(orders, as_placed).where(f"due > {first} AND due <= {last}")
+    dated = with_columns(wanted, days).dropna(subset=list(days))
+    instants = materialize(dated.groupBy("product_id", *days, "due").agg(*named(_ORDER_TOTALS)))
     parts = with_columns(
         horizons,
         head_end=f"least({_day_end('anchor')}, horizon_end)",
@@ -207,16 +230,17 @@ def orders_within_horizon(orders: DataFrame, materials: DataFrame, horizons: Dat
     )
 
     def whole_days() -> DataFrame:
-        per_day = by_any_material(instants.groupBy("product_id", "tick").agg(*named(_MERGED_TOTALS)), materials)
-        cells = per_day.groupBy("rm_id", "tick").agg(*named(_MERGED_TOTALS))
-        between = over(Span("head_end - anchor + 1", "tail_start - anchor"), **_MERGED_TOTALS)
-        return aggregate_around(parts, cells, between)
+        per_day = by_any_material(instants.groupBy("product_id", *days).agg(*named(_MERGED_TOTALS)), materials)
+        cells = per_day.groupBy("rm_id", *days).agg(*named(_MERGED_TOTALS))
+        sums = {name: _total(name, as_placed) for name in _ORDER_TOTALS}
+        return aggregate_around(parts, cells, over(Span("head_end - anchor + 1", "tail_start - anchor"), **sums))
 
     def broken_days() -> DataFrame:
         ends = parts.selectExpr("*", "stack(2, anchor, head_end, tail_start, horizon_end) AS (after, through)")
         ends = with_columns(ends.where("after < through"), tick=_day_end("through"))
         asked = fan_out(ends, product_links(materials), ["rm_id"])
-        return fan_out(asked, instants, ["product_id", "tick"]).where("due > after AND due <= through")
+        inside = fan_out(asked, instants, ["product_id", "tick"]).where("due > after AND due <= through")
+        return inside.where("placed <= anchor") if as_placed else inside
 
     whole, broken = (
         found.select(*horizons.columns, *_ORDER_TOTALS)

@@ -1,4 +1,7 @@
-"""Distribution features: quantiles, trends and lags of single receipts, and the horizon's orders."""
+"""Distribution features: quantiles, trends and lags of single receipts, and the horizon's orders.
+
+With ``as_placed``, a row's orders are only those created before the day on which it starts.
+"""
 
 from __future__ import annotations
 
@@ -123,21 +126,25 @@ def _lookbacks(features: Sequence[str]) -> list[int]:
     return [days for days in TRAILING_DAYS if f"roll_count_{days}d" in features]
 
 
-def _with_orders_and_lags(inputs: Inputs, receipts: DataFrame, rows: DataFrame, with_lags: bool) -> DataFrame:
+def _with_orders_and_lags(
+    inputs: Inputs, receipts: DataFrame, rows: DataFrame, with_lags: bool, as_placed: bool
+) -> DataFrame:
     rows = with_columns(rows, horizon_end=f"start + forecast_horizon_days * {DAY}", end_date=date_at("horizon_end"))
     horizons = rows.selectExpr("rm_id", "start AS anchor", "horizon_end")
-    block = orders_within_horizon(inputs.orders, inputs.materials, anchors_of(horizons, "horizon_end"))
+    block = orders_within_horizon(inputs.orders, inputs.materials, anchors_of(horizons, "horizon_end"), as_placed)
     if with_lags:
         block = block.join(lagged_weights(receipts, anchors_of(horizons)), ["rm_id", "anchor"], "left")
     return look_up(rows, block.withColumnRenamed("anchor", "start"), ["rm_id", "start", "horizon_end"])
 
 
-def _with_features(inputs: Inputs, history: WeightHistory, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def _with_features(
+    inputs: Inputs, history: WeightHistory, rows: DataFrame, features: Sequence[str], as_placed: bool
+) -> DataFrame:
     """Add the given features. History ends on a row's ``anchor``; horizon and lags count from its ``start``."""
-    anchors = anchors_of(rows)
+    anchors, with_lags = anchors_of(rows), LAG_FEATURES[0] in features
     matrix, shape, trailing = concurrently(
         inputs.spark,
-        lambda: materialize(_with_orders_and_lags(inputs, history.receipts, rows, LAG_FEATURES[0] in features)),
+        lambda: materialize(_with_orders_and_lags(inputs, history.receipts, rows, with_lags, as_placed)),
         lambda: materialize(weight_shape(history, anchors)),
         lambda: materialize(trailing_weights(history, anchors, _lookbacks(features))),
     )
@@ -146,14 +153,14 @@ def _with_features(inputs: Inputs, history: WeightHistory, rows: DataFrame, feat
     return with_columns(attach(matrix, side_by_side(shape, trailing)), derived).select(*rows.columns, *named(zeroed))
 
 
-def task_matrix(inputs: Inputs) -> DataFrame:
+def task_matrix(inputs: Inputs, as_placed: bool = False) -> DataFrame:
     """The tasks with all distribution features."""
     history = WeightHistory(in_arrival_order(inputs.receipts))
-    return _with_features(inputs, history, _task_rows(inputs), DISTRIBUTION_FEATURES)
+    return _with_features(inputs, history, _task_rows(inputs), DISTRIBUTION_FEATURES, as_placed)
 
 
 def event_matrix(
-    inputs: Inputs, features: Sequence[str], n_samples: int = EVENT_SAMPLES, seed: int = SEED
+    inputs: Inputs, features: Sequence[str], n_samples: int = EVENT_SAMPLES, seed: int = SEED, as_placed: bool = False
 ) -> DataFrame:
     """Labelled samples anchored on receipts, and the tasks, with one of the two feature lists."""
     receipts = in_arrival_order(inputs.receipts)
@@ -165,6 +172,7 @@ def event_matrix(
     ]
     cells, samples = cut_within_instants(with_cells(receipts, drawn, ends), drawn)
     history = WeightHistory(materialize(cells.select("rm_id", "tick", "cell", "position", "net_weight")))
-    matrix = _with_features(inputs, history, materialize(_sample_rows(samples)).union(_task_rows(inputs)), features)
+    rows = materialize(_sample_rows(samples)).union(_task_rows(inputs))
+    matrix = _with_features(inputs, history, rows, features, as_placed)
     labels = with_event_targets(drawn, history.cells).select(*named(row_kind="'train'", row_id="sample_id"), "target")
     return matrix.join(labels, ["row_kind", "row_id"], "left")

@@ -1,4 +1,7 @@
-"""Forecasts from models trained on samples that are anchored on single receipts."""
+"""Forecasts from models trained on samples that are anchored on single receipts.
+
+With ``as_placed``, samples see only the orders created before their start, as the tasks do.
+"""
 
 from __future__ import annotations
 
@@ -52,13 +55,14 @@ def low_quantile_forecast(
     n_samples: int = EVENT_SAMPLES,
     rounds: int = MAX_ROUNDS,
     seed: int = SEED,
+    as_placed: bool = False,
 ) -> DataFrame:
     """Train very cautious models at the quantiles 0.10 and 0.05, and write three forecast files."""
     inputs = Inputs(spark, input_dir)
     return _forecast(
         inputs,
         Output(spark, output_dir, "low_quantile_forecast"),
-        event_matrix(inputs, LOW_QUANTILE_FEATURES, n_samples, seed),
+        event_matrix(inputs, LOW_QUANTILE_FEATURES, n_samples, seed, as_placed),
         LOW_QUANTILE_FEATURES,
         settings={
             name: replace(each, max_rounds=rounds, seed=seed) for name, each in (("q10", TENTH), ("q05", TWENTIETH))
@@ -77,6 +81,7 @@ def distribution_ensemble_forecast(
     n_samples: int = EVENT_SAMPLES,
     rounds: int = MAX_ROUNDS,
     seed: int = SEED,
+    as_placed: bool = False,
 ) -> DataFrame:
     """Average two models trained on the 113 distribution features, and write a file for each and for their mean."""
     inputs = Inputs(spark, input_dir)
@@ -84,7 +89,7 @@ def distribution_ensemble_forecast(
     return _forecast(
         inputs,
         Output(spark, output_dir, "distribution_ensemble_forecast"),
-        event_matrix(inputs, DISTRIBUTION_FEATURES, n_samples, seed),
+        event_matrix(inputs, DISTRIBUTION_FEATURES, n_samples, seed, as_placed),
         DISTRIBUTION_FEATURES,
         settings=dict(zip(("raw_a", "raw_b"), ensemble(rounds, seed).values())),
         results={"pred_a": first, "pred_b": second, "predicted_weight": f"({first} + {second}) / 2"},

@@ -1,4 +1,7 @@
-"""The feature matrices. Families of related columns are returned as arrays."""
+"""The feature matrices. Families of related columns are returned as arrays.
+
+Where a job has ``as_placed``, that hides from each row the orders that were created after its anchor.
+"""
 
 from __future__ import annotations
 
@@ -18,22 +21,28 @@ from supplycast.sources.tables import Inputs
 
 
 def grid_feature_matrix(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, anchor_date: date = CUTOFF
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    anchor_date: date = CUTOFF,
+    as_placed: bool = False,
 ) -> DataFrame:
     """Store the 136-column matrix of all tasks as the headed CSV ``task_matrix``, and report its size."""
     output = Output(spark, output_dir, "grid_feature_matrix")
     inputs = Inputs(spark, input_dir)
-    versions = inputs.export_versions
-    matrix = grid.GridFeatures(inputs, anchor_date).task_matrix()
-    save_matrix(output, grid.TASK_MATRIX, matrix, versions)
+    features = grid.GridFeatures(inputs, anchor_date, as_placed)
+    matrix = features.task_matrix()
+    save_matrix(output, grid.TASK_MATRIX, matrix, features.sources)
     output.report({"anchor_date": anchor_date, "rows": inputs.tasks.count(), "columns": len(matrix.columns)})
     return packed(matrix, grid.COLUMN_FAMILIES)
 
 
-def grid_training_matrix(spark: SparkSession, input_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def grid_training_matrix(
+    spark: SparkSession, input_dir: str, cutoff: date = CUTOFF, as_placed: bool = False
+) -> DataFrame:
     """The 125 grid features of each training window on its own anchor day, and its label."""
     inputs = Inputs(spark, input_dir)
-    return packed(grid.GridFeatures(inputs, cutoff).training_matrix(inputs.windows), grid.COLUMN_FAMILIES)
+    return packed(grid.GridFeatures(inputs, cutoff, as_placed).training_matrix(inputs.windows), grid.COLUMN_FAMILIES)
 
 
 def activity_feature_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -48,18 +57,18 @@ def basic_training_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     return samples.select("rm_id", "forecast_start_date", *activity.BASIC_FEATURES, "target")
 
 
-def distribution_feature_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
+def distribution_feature_matrix(spark: SparkSession, input_dir: str, as_placed: bool = False) -> DataFrame:
     """The 113 distribution, lag, order, calendar and interaction features of every task."""
-    matrix = task_rows(distribution.task_matrix(Inputs(spark, input_dir)))
+    matrix = task_rows(distribution.task_matrix(Inputs(spark, input_dir), as_placed))
     return packed(matrix.select("id", *distribution.DISTRIBUTION_FEATURES), distribution.COLUMN_FAMILIES)
 
 
 def low_quantile_feature_matrix(
-    spark: SparkSession, input_dir: str, n_samples: int = EVENT_SAMPLES, seed: int = SEED
+    spark: SparkSession, input_dir: str, n_samples: int = EVENT_SAMPLES, seed: int = SEED, as_placed: bool = False
 ) -> DataFrame:
     """The 30 features of the low-quantile models, for receipt-anchored samples and for the tasks."""
     features = distribution.LOW_QUANTILE_FEATURES
-    matrix = distribution.event_matrix(Inputs(spark, input_dir), features, n_samples, seed)
+    matrix = distribution.event_matrix(Inputs(spark, input_dir), features, n_samples, seed, as_placed)
     return matrix.selectExpr("row_kind", "row_id", f"{time_at('start')} AS anchor_time", *features, "target")
 
 

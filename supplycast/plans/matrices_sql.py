@@ -128,16 +128,16 @@ DISTRIBUTION_FEATURE_MATRIX = f"""
     JOIN ({_ORDERS_IN_HORIZON}) o USING (sample_id)"""
 
 
-def _grid_blocks(windows: str) -> str:
+def _grid_blocks(windows: str, known_orders: str = "true") -> str:
     """Per window: the array families ``a``, series row ``s``, its calendar ``c`` and the metadata ``m``."""
-    anchors = f"SELECT DISTINCT rm_id, CAST(anchor_date AS TIMESTAMP) AS anchor FROM ({windows})"
+    anchors = blocks.anchors_of(windows)
     families = {
         "rolling_moments": (series_sql.ROLLING_MOMENTS, "date"),
         "rolling_quantiles": (series_sql.ROLLING_QUANTILES, "date"),
         "exponential_smoothing": (series_sql.EXPONENTIAL_SMOOTHING, "date"),
         "rolling_trend": (series_sql.ROLLING_TREND, "date"),
-        "order_reliability": (orders_sql.reliability_at(anchors), "anchor"),
-        "order_due_buckets": (orders_sql.due_buckets_at(anchors), "anchor"),
+        "order_reliability": (orders_sql.reliability_at(anchors, known_orders), "anchor"),
+        "order_due_buckets": (orders_sql.due_buckets_at(anchors, known_orders), "anchor"),
     }
     arrays = " ".join(
         f"""JOIN (SELECT sample_id, list_transform(figures, lambda x: coalesce(x, 0)) AS {family} FROM (
@@ -162,9 +162,13 @@ _GRID_COLUMNS = """
     coalesce(COLUMNS(c.* EXCLUDE (day)), 0), order_reliability, order_due_buckets"""
 _METADATA_NUMBERS = f"coalesce(COLUMNS(m.* EXCLUDE (rm_id, {_MODES})), 0)"
 
-GRID_TRAINING_MATRIX = f"""
-    SELECT sample_id, w.rm_id, anchor_date, {blocks.HORIZON}, {_GRID_COLUMNS}, {_METADATA_NUMBERS}, actual AS target
-    {_grid_blocks(with_actual(blocks.WINDOWS))}"""
+_TRAINING_COLUMNS = f"""
+    sample_id, w.rm_id, anchor_date, {blocks.HORIZON}, {_GRID_COLUMNS}, {_METADATA_NUMBERS}, actual AS target"""
+
+GRID_TRAINING_MATRIX = f"SELECT {_TRAINING_COLUMNS} {_grid_blocks(with_actual(blocks.WINDOWS))}"
+
+GRID_TRAINING_MATRIX_AS_PLACED = f"""
+    SELECT {_TRAINING_COLUMNS} {_grid_blocks(with_actual(blocks.WINDOWS), orders_sql.PLACED_BY_ANCHOR)}"""
 
 GRID_FEATURE_MATRIX = f"""
     SELECT sample_id AS id, w.rm_id, forecast_start_date, forecast_end_date, {blocks.HORIZON},

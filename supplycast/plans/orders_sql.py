@@ -8,6 +8,9 @@ MODAL_ORDERS = f"""
         SELECT product_id, rm_id FROM ({RECEIPTS}) GROUP BY product_id, rm_id
         QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY count(*) DESC, rm_id) = 1) USING (product_id)"""
 
+# The condition ``known`` under which an order counts only once it has been placed.
+PLACED_BY_ANCHOR = "CAST(created_date_time AS DATE) <= anchor"
+
 _AT_CUTOFF = f"SELECT DISTINCT rm_id, {CUTOFF} AS anchor FROM receivals"
 
 ORDERS_BY_MODAL_MATERIAL = f"""
@@ -29,28 +32,28 @@ ORDERS_BY_PRODUCT_SET = f"""
     JOIN (SELECT DISTINCT product_id, rm_id FROM receivals WHERE rm_id IS NOT NULL) USING (product_id)"""
 
 
-def _fulfilment(anchors: str) -> str:
+def _fulfilment(anchors: str, known: str = "true") -> str:
     return f"""
         SELECT *, received_weight / nullif(quantity, 0) AS reliability_ratio FROM (
             SELECT o.*, anchor,
                    (SELECT coalesce(sum(kg), 0) FROM ({RECEIPTS}) r
                     WHERE r.purchase_order_id = o.purchase_order_id AND r.rm_id = o.rm_id
                       AND r.purchase_order_item_no = o.purchase_order_item_no AND day <= anchor) AS received_weight
-            FROM ({MODAL_ORDERS}) o JOIN ({anchors}) a ON a.rm_id = o.rm_id AND delivery_date <= anchor)"""
+            FROM ({MODAL_ORDERS}) o JOIN ({anchors}) a ON a.rm_id = o.rm_id AND delivery_date <= anchor AND {known})"""
 
 
-def reliability_at(anchors: str) -> str:
-    """Order reliability per ``rm_id`` and ``anchor``."""
+def reliability_at(anchors: str, known: str = "true") -> str:
+    """Reliability of the ``known`` orders per ``rm_id`` and ``anchor``."""
     return f"""
         SELECT rm_id, anchor, avg(reliability_ratio) AS po_reliability_mean,
                quantile_cont(reliability_ratio, 0.5) AS po_reliability_median,
                stddev_samp(reliability_ratio) AS po_reliability_std,
                avg(lead_time_days) AS po_lead_time_mean, stddev_samp(lead_time_days) AS po_lead_time_std
-        FROM ({_fulfilment(anchors)}) GROUP BY rm_id, anchor"""
+        FROM ({_fulfilment(anchors, known)}) GROUP BY rm_id, anchor"""
 
 
-def due_buckets_at(anchors: str) -> str:
-    """Due buckets per ``rm_id`` and ``anchor``."""
+def due_buckets_at(anchors: str, known: str = "true") -> str:
+    """Due buckets of the ``known`` orders per ``rm_id`` and ``anchor``."""
     buckets = listed(
         f"""coalesce(sum(quantity) FILTER (wait BETWEEN {low} AND {high}), 0) AS po_weight_{low}_{high},
             count(quantity) FILTER (wait BETWEEN {low} AND {high}) AS po_count_{low}_{high}"""
@@ -60,7 +63,7 @@ def due_buckets_at(anchors: str) -> str:
         SELECT rm_id, anchor, {buckets}, coalesce(sum(quantity), 0) AS po_weight_future_total,
                count(quantity) AS po_future_orders, avg(quantity) AS po_future_weight_mean
         FROM (SELECT *, {periods('anchor', 'delivery_date')} AS wait
-              FROM ({MODAL_ORDERS}) JOIN ({anchors}) USING (rm_id) WHERE delivery_date > anchor)
+              FROM ({MODAL_ORDERS}) JOIN ({anchors}) USING (rm_id) WHERE delivery_date > anchor AND {known})
         GROUP BY rm_id, anchor"""
 
 

@@ -15,9 +15,11 @@ from supplycast.features.distribution import (
     trailing_weights,
     weight_shape,
 )
+from supplycast.features.fulfilment import material_orders
 from supplycast.features.history import WeightHistory, receipt_cells, recent_activity, weight_stats
 from supplycast.features.order_book import (
     catalog_order_days,
+    due_buckets_as_placed,
     past_orders,
     placed_orders,
     with_orders_in_range,
@@ -119,6 +121,13 @@ def placed_horizon_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     return _order_features(Inputs(spark, input_dir), as_placed=True)
 
 
+def placed_due_buckets(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The quantity on order at each window's anchor, split by how soon it is due, as a planner knew it."""
+    inputs = Inputs(spark, input_dir)
+    orders = materialize(material_orders(inputs.orders, inputs.receipts))
+    return _per_window(inputs.windows, _ANCHOR, partial(due_buckets_as_placed, orders))
+
+
 def supplier_concentration(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many suppliers a material has at each window's anchor, and how much it leans on a few."""
     inputs = Inputs(spark, input_dir)

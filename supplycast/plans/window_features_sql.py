@@ -1,7 +1,7 @@
 """The per-window feature blocks in DuckDB SQL. Each function takes a query shaped like the training windows."""
 
 from supplycast.plans.exploration_sql import DAILY_TOTALS
-from supplycast.plans.orders_sql import CATALOG_ORDERS
+from supplycast.plans.orders_sql import CATALOG_ORDERS, PLACED_BY_ANCHOR, due_buckets_at
 from supplycast.plans.tables_sql import RECEIPTS, SPAN, TYPED_ORDERS, listed, periods, utc
 
 WINDOWS = "SELECT * FROM training_windows"
@@ -216,6 +216,11 @@ def transport_lead_times(windows: str) -> str:
     )
 
 
+def anchors_of(windows: str) -> str:
+    """The distinct materials and anchor midnights."""
+    return f"SELECT DISTINCT rm_id, CAST(anchor_date AS TIMESTAMP) AS anchor FROM ({windows})"
+
+
 CALENDAR_FEATURES = f"SELECT sample_id, anchor_date, {calendar_of('anchor_date')}, {HORIZON} FROM training_windows"
 HISTORY_STATS = history_stats(WINDOWS)
 TRAILING_ACTIVITY = trailing_activity(WINDOWS)
@@ -227,5 +232,10 @@ TRAILING_DAY_STATS = trailing_day_stats(WINDOWS)
 DELIVERY_DAY_SMOOTHING = delivery_day_smoothing(WINDOWS)
 HORIZON_ORDERS = horizon_orders(WINDOWS)
 PLACED_HORIZON_ORDERS = horizon_orders(WINDOWS, "CAST(created_date_time AS DATE) <= anchor_date")
+PLACED_DUE_BUCKETS = f"""
+    SELECT sample_id, w.rm_id, coalesce(COLUMNS(b.* EXCLUDE (rm_id, anchor, po_future_weight_mean)), 0),
+           po_future_weight_mean
+    FROM training_windows w LEFT JOIN ({due_buckets_at(anchors_of(WINDOWS), PLACED_BY_ANCHOR)}) b
+      ON b.rm_id = w.rm_id AND anchor = anchor_date"""
 SUPPLIER_CONCENTRATION = supplier_concentration(WINDOWS)
 TRANSPORT_LEAD_TIMES = transport_lead_times(WINDOWS)

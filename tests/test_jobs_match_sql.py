@@ -11,6 +11,7 @@ import pytest
 from supplycast.cli import jobs
 from supplycast.operators import partitioning, span_quantiles
 from supplycast.operators.concurrency import concurrently
+from supplycast.plans.matrices_sql import GRID_TRAINING_MATRIX_AS_PLACED
 from tests.compare import assert_same_rows, run_sql
 from tests.tables import SCHEMAS, write_tables
 
@@ -25,7 +26,7 @@ SQL = {name: sql for name, job in JOBS.items() if (sql := _sql_of(name, job))}
 
 
 def test_no_job_has_lost_its_sql():
-    assert len(SQL) >= 76
+    assert len(SQL) >= 78
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +47,11 @@ def test_on_supplied_awkward_and_empty_tables(spark, many_partitions, small_dir,
     concurrently(spark, *(partial(check, spark, name, folder) for folder in (small_dir, awkward_dir, empty_dir)))
 
 
+def test_the_grid_matrix_of_orders_as_placed(spark, awkward_dir):
+    found = JOBS["grid_training_matrix"](spark, awkward_dir, as_placed=True)
+    assert_same_rows(found, run_sql(GRID_TRAINING_MATRIX_AS_PLACED, awkward_dir))
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -11,9 +11,12 @@ import pytest
 from numpy.testing import assert_allclose
 
 from supplycast.errors import ForecastError
+from supplycast.features.order_book import orders_within_horizon
 from supplycast.functions.numbers import floored
+from supplycast.functions.times import DAY, tick_of
 from supplycast.models.evaluation import check_forecasts
-from supplycast.plans import blends, orders, samples, series, window_features
+from supplycast.plans import blends, exploration, orders, samples, series, window_features
+from supplycast.sources.tables import Inputs
 from tests.tables import receipt, write_tables
 
 LISTED = [{"rm_id": 1, "product_id": 7}]
@@ -76,6 +79,39 @@ def test_a_planner_knows_only_the_orders_placed_by_the_anchor(spark, tmp_path):
     assert window_features.placed_horizon_orders(spark, folder).collect() == [(1, 1, 2, 10, 10, 1, 40, 0.75)]
 
 
+def test_due_buckets_hold_an_order_from_the_day_it_is_placed(spark, tmp_path):
+    book = [
+        order(1, 1.0, "2024-06-05", "2024-05-31 23:59:59"),
+        order(2, 2.0, "2024-06-05", "2024-06-01"),
+        order(3, 4.0, "2024-06-05"),
+        order(4, 8.0, "2026-01-01", "2024-01-01"),
+        order(5, 16.0, "2024-06-01", "2024-01-01"),
+    ]
+    folder = write_tables(tmp_path, purchase_orders=book, receivals=[receipt(1, "2024-01-01", 1.0, product_id=7)])
+    write_tables(tmp_path, training_windows=[window(1, date(2024, 5, 31), 10), window(2, date(2024, 6, 1), 10)])
+    found = window_features.placed_due_buckets(spark, folder).orderBy("sample_id")
+    assert found.select("po_weight_1_7", "po_weight_future_total").collect() == [(17, 25), (3, 11)]
+
+
+@pytest.mark.parametrize(("as_placed", "expected"), [(False, 127), (True, 7)])
+def test_a_horizon_from_noon_knows_the_orders_of_earlier_days(spark, tmp_path, as_placed, expected):
+    dues = ["2024-06-01 13:00:00", "2024-06-03", "2024-06-05 12:00:00"]
+    times = [(due, created) for created in ("2024-05-31 23:59:59", "2024-06-01") for due in dues] + [(dues[1], None)]
+    book = [order(n, 2.0**n, *pair) for n, pair in enumerate(times)]
+    inputs = Inputs(spark, write_tables(tmp_path, purchase_orders=book, materials=LISTED))
+    noon = tick_of(date(2024, 6, 1)) + DAY // 2
+    horizons = spark.createDataFrame([(1, noon, noon + 4 * DAY)], "rm_id long, anchor long, horizon_end long")
+    found = orders_within_horizon(inputs.orders, inputs.materials, horizons, as_placed)
+    assert found.first().future_orders_qty == expected
+
+
+def test_receipts_of_one_instant_are_totalled_whatever_their_offset(spark, tmp_path):
+    times = ["2024-03-01 10:00:00", "2024-03-01 12:00:00 +02:00", "2024-03-01 10:00:01"]
+    arrived = [receipt(1, time, weight, **item(1)) for time, weight in zip(times, [1.0, 2.0, None])]
+    found = exploration.arrival_totals(spark, write_tables(tmp_path, receivals=arrived)).orderBy("date_arrival")
+    assert found.select("weight", "n_receipts", "n_orders").collect() == [(3, 2, 1), (0, 1, 1)]
+
+
 def test_punctuality_counts_an_item_once_with_its_latest_edit(spark, tmp_path):
     book = [order(1, 999.0, "2024-01-01"), *[order(1, 100.0, "2024-03-08", "2024-03-01", "2024-03-02")] * 2]
     book += [order(2, 60.0, "2024-03-08", "2024-03-01 00:00:01"), order(3, 5.0, "2025-01-01")]
