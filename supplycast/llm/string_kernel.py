@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -15,6 +16,8 @@ from supplycast.llm.chunks import framed_code_points
 _WORD_BITS = 10
 _WORDS_AT_ONCE = 1 << _WORD_BITS
 
+_STRETCH = re.compile(r"(.)\1\1++")
+
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
@@ -22,7 +25,8 @@ class SubsequenceKernel:
 
     An occurrence may skip up to ``max_gaps`` characters and loses a factor ``decay`` for each, so an
     inserted letter weakens a match but does not end it. The cosine of two words' weights is raised to
-    ``degree``, which keeps the many faint likenesses in a sentence from adding up.
+    ``degree``, which keeps the many faint likenesses in a sentence from adding up. A character
+    that is stretched to more than two in a row counts twice.
     """
 
     length: int = 3
@@ -39,7 +43,7 @@ class SubsequenceKernel:
         return tuple(map(np.concatenate, zip(*parts)))
 
     def _few_weights(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        points, bounds = framed_code_points(words)
+        points, bounds = framed_code_points([_STRETCH.sub(r"\1\1", word) for word in words])
         word = owners(bounds)
         room = bounds[1:].take(word) - np.arange(len(points))
         keys, amounts = [], []

@@ -5,7 +5,8 @@ al., 2002). Nyström landmarks turn it into a few hundred features, so the machi
 a sentence's margin is a sum of one number per word. A text is as toxic as its worst sentence.
 
 Disguises are met in two ways. Marks and digits inside a word are dropped, and letters that are spaced
-out are joined. Inserted, doubled or missing letters are gaps, which the kernel tolerates.
+out are joined. Inserted, repeated or missing letters are gaps, which the kernel tolerates and the
+machine is trained on.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from supplycast.llm.batches import Memo, bounds_of, map_slices, owners, per_work
 from supplycast.llm.chunks import cut, letters_only
 from supplycast.llm.frames import whole_text, with_fields
 from supplycast.llm.string_kernel import Landmarks, SubsequenceKernel
+from supplycast.llm.svm import logistic, platt_scaling, solve_svm
 from supplycast.sources.storage import materialize
 
 # Texts with at least this score count as toxic.
@@ -32,13 +34,13 @@ THRESHOLD = 0.3
 # A longer run of words without a full stop is read as several sentences.
 SENTENCE_WORDS = 32
 
-# The logistic slope that puts the machine's margins of -1 and 1 at scores of 0.05 and 0.95.
-_SLOPE = 3.0
-
 _MIN_SPACED_LETTERS = 4
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 _NOMINATIONS_PER_TEXT = 3
 
+# Bounds the made-up training rows per landmark, should one be a very long run of letters.
+_GAPS_PER_INSULT = 16
+
 # A stem that is this much more frequent in toxic texts than chance would have it is worth a landmark.
 _CONVINCING_ODDS = 3.0
 
@@ -111,12 +113,16 @@ class ToxicityModel:
         worst = np.lexsort((-margins, owners(sentences.text_bounds))).take(sentences.text_bounds.take(texts))
         return texts, worst, margins.take(worst)
 
+    def margins(self, texts: pa.Array) -> np.ndarray:
+        """Per text, the margin of its worst sentence; minus infinity without a word."""
+        spoken, _, worst = self._worst(_sentences(texts))
+        margins = np.full(len(texts), -np.inf)
+        margins[spoken] = worst
+        return margins
+
     def scores(self, texts: pa.Array) -> pa.Array:
-        """Per text, the margin of its worst sentence on a scale from 0 to 1; 0 without a word."""
-        spoken, _, margins = self._worst(_sentences(texts))
-        scores = np.zeros(len(texts))
-        scores[spoken] = 0.5 + 0.5 * np.tanh(0.5 * _SLOPE * margins)
-        return pa.array(scores)
+        """The :meth:`margins`, read as log odds, on a scale from 0 to 1."""
+        return pa.array(logistic(self.margins(texts)))
 
     def worst_sentences(self, texts: pa.Array) -> pa.Array:
         """Per text, the kernel between each landmark and its worst sentence: ``plain``, and ``disguised``.
@@ -213,37 +219,35 @@ def _labelled_sentences(sample: DataFrame, model: ToxicityModel) -> Iterator[np.
     return (np.unique(rows[chosen], axis=0) for chosen in (toxic, ~toxic))
 
 
-def solve_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimise ``|w|² / 2 + cost * sum(hinge²)``, by Newton steps (Chapelle, 2007).
+def _gapped_insults(landmarks: Landmarks, suspects: np.ndarray, clean: np.ndarray) -> Iterator[np.ndarray]:
+    """Kernel rows of the suspect landmarks, each on its own and with a foreign character at every place in it.
 
-    The bias is drawn towards -1 as the weights are towards 0: a sentence like no other is clean.
+    A form is left out if a clean sentence comes as close to its word, so that an insult with harmless
+    look-alikes keeps a narrow margin.
     """
-    signed = np.column_stack([features, np.ones(len(features))])
-    signed *= signs[:, None]
-    needed, weights = 1 + signs, np.zeros(signed.shape[1])
-
-    def objective(trial: np.ndarray) -> float:
-        return trial @ trial / 2 + cost * np.square(np.maximum(needed - signed @ trial, 0)).sum()
-
-    for _ in range(50):
-        short = needed > signed @ weights
-        support = signed[short]
-        curvature = support.T @ support + np.eye(len(weights)) / (2 * cost)
-        step = np.linalg.solve(curvature, support.T @ needed[short]) - weights
-        before = objective(weights)
-        while objective(weights + step) > before and np.abs(step).max() > 1e-9:
-            step /= 2
-        weights += step
-        if np.abs(step).max() < 1e-6:
-            break
-    return weights[:-1], weights[-1] - 1
+    closest_clean = clean.max(axis=0, initial=0)
+    for number in suspects:
+        word = landmarks.words[number]
+        places = range(min(len(word) - 1, _GAPS_PER_INSULT))
+        rows = landmarks.likeness([word, *(_disguised(word, place) for place in places)])
+        yield rows[rows[:, number] > closest_clean[number]].astype(np.float32)
+
+
+def _calibrated(sample: DataFrame, model: ToxicityModel) -> ToxicityModel:
+    """The model scaled so that the margin of a text's worst sentence is the log odds of the text being toxic."""
+    shared = per_worker(sample.sparkSession, model)
+    margin = map_slices(F.col("text"), lambda texts: pa.array(shared.value.margins(texts)), "double")
+    found = sample.select(margin.alias("margin"), "toxic").toArrow()
+    found = found.filter(pc.is_finite(found["margin"])).sort_by([("margin", "ascending"), ("toxic", "ascending")])
+    slope, offset = platt_scaling(found["margin"].to_numpy(), found["toxic"].to_numpy())
+    return ToxicityModel(model.landmarks, slope * model.coefficients, slope * model.bias + offset)
 
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, rows_per_class: int, doc_id: str, text: str, label: str
 ) -> DataFrame:
     """The distinct texts of at most ``rows_per_class`` toxic and as many clean ids, drawn by their hash."""
-    marks = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("boolean").alias("toxic")).dropna()
+    marks = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("boolean").alias("toxic")).dropna().distinct()
     toxic, clean = (
         marks.where(wanted).orderBy(F.xxhash64("id"), "id").limit(rows_per_class) for wanted in ("toxic", "NOT toxic")
     )
@@ -272,8 +276,9 @@ def fit_toxicity(
     A labelled text may be one sentence or many. All sentences of a clean text are clean, while a toxic
     text only has to have one toxic sentence. So each of the ``rounds`` asks the cluster for every text's
     worst sentence, gives it the text's label, and fits the machine anew (Andrews et al., 2002). Clean
-    sentences stay in the training set once they have been the worst. Toxic ones also enter in disguise,
-    which leaves a margin for inserted characters.
+    sentences stay in the training set once they have been the worst. Toxic ones, and the suspect words
+    on their own, also enter in disguise, which leaves a margin for inserted characters. Last, the margins
+    are scaled to probabilities on the sample.
 
     Null ids and labels are ignored. Copies of a text count once, as toxic if any copy is. Without a
     toxic text to learn from, the model finds nothing toxic.
@@ -282,15 +287,16 @@ def fit_toxicity(
     model = _first_guess(sample, kernel, landmarks)
     if not model.landmarks.words:
         return model
-    whitening = model.landmarks.whitening()
+    whitening, suspects = model.landmarks.whitening(), np.flatnonzero(model.coefficients)
     clean = np.zeros((0, len(whitening)), np.float32)
     for _ in range(rounds):
         toxic, hardest = _labelled_sentences(sample, model)
         clean = np.unique(np.concatenate([clean, hardest]), axis=0)
+        toxic = np.concatenate([toxic, *_gapped_insults(model.landmarks, suspects, clean)])
         signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
         weights, bias = solve_svm(np.concatenate([toxic, clean]) @ whitening, signs, cost)
         model = ToxicityModel(model.landmarks, whitening @ weights, bias)
-    return model
+    return _calibrated(sample, model)
 
 
 def toxicity_of(spark: SparkSession, model: ToxicityModel, text: str | Column) -> Column:

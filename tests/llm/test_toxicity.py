@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +13,9 @@ import pytest
 
 from supplycast.llm.jobs import toxicity_scores
 from supplycast.llm.string_kernel import Landmarks, SubsequenceKernel
-from supplycast.llm.tables import read_corpus_table
-from supplycast.llm.toxicity import THRESHOLD, fit_toxicity, labelled_sample, solve_svm, with_toxicity
+from supplycast.llm.svm import USUAL_SCALING, logistic, platt_scaling, solve_svm
+from supplycast.llm.tables import held_out, read_corpus_table
+from supplycast.llm.toxicity import THRESHOLD, fit_toxicity, labelled_sample, with_toxicity
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, invented_text, plan_of, with_clashes
 
 INSULTS = ["blockhead", "dimwit", "numbskull", "halfwit"]
@@ -22,7 +23,8 @@ INSULTS = ["blockhead", "dimwit", "numbskull", "halfwit"]
 
 def slow_kernel(kernel: SubsequenceKernel, first: str, second: str) -> float:
     def weights(word: str) -> Counter:
-        framed, found = f" {word} ", Counter()
+        unstretched = "".join("".join(run)[:2] for _, run in groupby(word))
+        framed, found = f" {unstretched} ", Counter()
         for places in combinations(range(len(framed)), kernel.length):
             if (gaps := places[-1] - places[0] + 1 - kernel.length) <= kernel.max_gaps:
                 found[tuple(framed[at] for at in places)] += kernel.decay**gaps
@@ -50,7 +52,8 @@ def model(labelled):
 
 @pytest.mark.parametrize("kernel", [SubsequenceKernel(), SubsequenceKernel(4, 3, 0.5, 1)])
 def test_the_kernel_equals_its_definition(kernel):
-    landmarks, words = ["dimwit", "halfwit", "a", "ababab"], ["dimwit", "dimxwit", "", "a", "bababa", "漢字wit"]
+    landmarks = ["dimwit", "halfwit", "a", "ababab"]
+    words = ["dimwit", "dimxwit", "", "a", "bababa", "漢字wit", "diiiiimwittt"]
     expected = [[slow_kernel(kernel, word, landmark) for landmark in landmarks] for word in words]
     assert Landmarks(landmarks, kernel).likeness(words * 300) == pytest.approx(np.array(expected * 300))
 
@@ -70,6 +73,14 @@ def test_the_machine_is_at_the_minimum_of_its_objective():
     assert [*weights, bias + 1] == pytest.approx([*(pulls @ features), pulls.sum()], abs=1e-6)
 
 
+def test_scaling_recovers_the_log_odds_behind_the_labels():
+    rng = np.random.default_rng(0)
+    margins = rng.normal(0, 2, 50_000)
+    positive = rng.random(len(margins)) < logistic(0.8 * margins - 1.5)
+    assert platt_scaling(margins, positive) == pytest.approx((0.8, -1.5), abs=0.05)
+    assert platt_scaling(margins[:0], positive[:0]) == USUAL_SCALING
+
+
 @pytest.mark.parametrize(
     "word",
     ["dimwit", "DIM-WIT", "d.i.m.w.i.t", "d i m w i t", "dim*wit", "dimxwit", "blockheaad", "numbsqkull", "numskull"],
@@ -89,7 +100,7 @@ def test_odd_long_and_repeated_texts(spark, model):
 
 
 def test_the_sample_is_bounded_and_the_fit_ignores_partitioning(labelled, model):
-    sample = labelled_sample(labelled, labelled, 30, "doc_id", "text", "toxic")
+    sample = labelled_sample(labelled, labelled.union(labelled), 30, "doc_id", "text", "toxic")
     assert all(28 <= row["count"] <= 30 for row in sample.groupBy("toxic").count().collect())
     again = fit_toxicity(labelled.repartition(7), labelled.repartition(3))
     assert again.landmarks.words == model.landmarks.words and again.coefficients == pytest.approx(model.coefficients)
@@ -102,6 +113,14 @@ def test_empty_tables_and_labels_of_one_class(spark, labelled, model):
         assert with_toxicity(documents(spark, ["dimwit"]), lopsided).first().predicted == predicted
 
 
+def test_most_gapped_forms_of_learned_insults_are_caught(spark, medium_dir):
+    docs, labels = (read_corpus_table(spark, medium_dir, name) for name in ("documents", "labels"))
+    learned = fit_toxicity(docs, labels.where(~held_out()))
+    cuts = [(word[:at], word[at:]) for word in ("idiot", "stupid", "loser", "worthless") for at in range(1, len(word))]
+    for forms in ([f"{head}x{tail}" for head, tail in cuts], [head + head[-1] * 4 + tail for head, tail in cuts]):
+        assert (learned.scores(pa.array(forms)).to_numpy() >= THRESHOLD).mean() > 0.7
+
+
 def test_held_out_documents_are_classified(spark, medium_dir):
     scored = toxicity_scores(spark, medium_dir).join(read_corpus_table(spark, medium_dir, "labels"), "doc_id")
     assert scored.where("held_out").selectExpr("2 * sum(toxic * predicted) / sum(toxic + predicted)").first()[0] > 0.8
