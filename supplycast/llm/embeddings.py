@@ -6,8 +6,8 @@ within its proportional share of the distance, so range joins in the blocks find
 is verified by its exact cosine, in the first block that proposes it.
 
 A block's range join runs on a grid. A vector lives in one cell and visits the later cells that its range
-reaches. A crowded cell is cut into tiles, and every task compares two tiles of bounded size. Tasks give
-out link counts and spanning links, never pairs.
+reaches. A crowded cell is cut into tiles, and every task sweeps two tiles of bounded size along one axis.
+Tasks give out link counts and spanning links, never pairs.
 
 Large groups of copies are never compared pair by pair. Exact copies are merged first. Near copies that
 lie within half the threshold's angle of a centre form a *clump*, whose members are certain to be linked.
@@ -60,7 +60,9 @@ def _groups(rows: pa.RecordBatch | pa.Table) -> dict[tuple, np.ndarray]:
 
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.square(left).sum(axis=1)[:, None] + np.square(right).sum(axis=1) - 2 * (left @ right.T)
+    """All of them from a single matrix product, which takes the squared lengths as two more coordinates."""
+    left = np.column_stack([-2 * left, np.einsum("ij,ij->i", left, left), np.ones(len(left))])
+    return left @ np.column_stack([right, np.ones(len(right)), np.einsum("ij,ij->i", right, right)]).T
 
 
 @dataclass(frozen=True)
@@ -170,16 +172,23 @@ class PigeonholeJoin:
     def compare(self, tiles: pa.Table) -> pa.Table:
         """Range-join two tiles, or one with itself. Per linked vector: its new links, and an id that it reaches."""
         vectors, block = _matrix(tiles["vector"]), tiles["block"][0].as_py()
+        blocks, budget = self.blocks(vectors)
+        # The sweep takes the axis that the grid cuts last.
+        order = np.lexsort((tiles["id"].to_numpy(), blocks[block, :, -1]))
+        tiles, vectors, blocks = tiles.take(order), vectors[order], blocks.take(order, axis=1)
+        axis, reach, norms = blocks[block, :, -1], np.sqrt(budget) + _SLACK, np.linalg.norm(vectors, axis=1)
+
         at_home, tile, clump, copies = (tiles[name].to_numpy() for name in ("at_home", "tile", "clump", "copies"))
         left, right = (np.flatnonzero(tile == tiles[side][0].as_py()) for side in ("low_tile", "high_tile"))
-        (blocks, budget), norms = self.blocks(vectors), np.linalg.norm(vectors, axis=1)
-        n_links, labels = np.zeros(len(tiles), np.int64), np.arange(len(tiles))
+        n_links, labels, swept = np.zeros(len(tiles), np.int64), np.arange(len(tiles)), axis[right]
 
         step = max(_PAIRS_AT_ONCE // max(len(right), 1), 1)
         for rows in (left[first : first + step] for first in range(0, len(left), step)):
-            others = right[(right > rows[0]) | (tile[right] != tile[rows[0]])]
+            others = right[slice(*np.searchsorted(swept, [axis[rows[0]] - reach, axis[rows[-1]] + reach]))]
+            others = others[(others > rows[0]) | (tile[others] != tile[rows[0]])]
             near = _squared_distances(blocks[block, rows], blocks[block, others]) <= budget
-            near &= (clump[rows, None] != clump[others]) | (clump[others] == 0)
+            if clump[rows].any():
+                near &= (clump[rows, None] != clump[others]) | (clump[others] == 0)
             proposed = near.any(axis=0)
             near, others = near[:, proposed], others[proposed]
             near &= at_home[rows, None] | at_home[others]

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from supplycast.llm.embeddings import PigeonholeJoin, embedding_groups
@@ -55,6 +57,19 @@ def test_a_fine_grid_meets_each_close_pair_once_and_few_others():
     assert (meetings[close] == 1).all() and meetings.mean() < 0.1
 
 
+def test_sweeping_large_tiles_counts_every_link_once():
+    vectors, ids = clustered(3000, 32), np.arange(3000)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    counted = np.zeros_like(ids)
+    for block, (low, high) in product(range(4), [(0, 0), (0, 1), (1, 1)]):
+        alike = {"block": block, "low_tile": low, "high_tile": high, "at_home": True, "clump": 0, "copies": 1}
+        columns = {name: np.full(len(ids), value) for name, value in alike.items()}
+        tiles = pa.table({"id": ids, "lot": ids, "tile": ids % 2, "vector": list(vectors), **columns})
+        found = PigeonholeJoin().compare(tiles.filter(np.isin(ids % 2, [low, high])))
+        counted[found["id"].to_numpy()] += found["n_links"].to_numpy()
+    assert counted.any() and (counted == (unit @ unit.T >= 0.93).sum(axis=1) - 1).all()
+
+
 def test_a_large_group_of_near_copies_is_linked_without_comparing_its_pairs(spark):
     class NoComparisons(PigeonholeJoin):
         def compare(self, tiles):
