@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplycast.llm.batches import use_small_batches
 from supplycast.llm.jobs import PACKING_TOKENIZER
 from supplycast.llm.language import fit_language_filter, language_of
 from supplycast.llm.packing import pack, token_pieces
@@ -29,6 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     If no document teaches a language, every text with a letter stays.
     """
+    use_small_batches(spark)
     model = fit_language_filter(docs.where(~held_out()))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -37,12 +39,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that a model of the folder's ``labels`` finds toxic. Null and empty texts stay."""
+    use_small_batches(spark)
     model = fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels").where(~held_out()))
     return docs.where(toxicity_of(spark, model, "text") < THRESHOLD)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of copies and near copies: the one with the smallest id."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -53,6 +57,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document: its token ids, their checksum, and its place in a sequence."""
+    use_small_batches(spark)
     pieces = token_pieces(docs, tokenizer_path(PACKING_TOKENIZER))
     packed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")

@@ -33,8 +33,11 @@ def slices(values: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
             yield part.slice(first, end - first)
 
 
-def _ask_for_small_batches(spark: SparkSession) -> None:
-    """Spark would send long texts 64 MB at a time, with a copy on either side. A limit that is set stays."""
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python 4 MB at a time, not 64 MB, unless it has a limit of its own.
+
+    This saves memory on both sides. Jobs ask for it; operators never change the session.
+    """
     if spark.conf.get(_BATCH_LIMIT, None) is None:
         spark.conf.set(_BATCH_LIMIT, 2 * SLICE_BYTES)
 
@@ -53,7 +56,6 @@ def map_slices(values: Column, compute: Callable[[pa.Array], pa.Array], returns:
             yield from map(compute, slices(batch))
         _return_free_memory()
 
-    _ask_for_small_batches(SparkSession.active())
     return F.arrow_udf(over_slices, returns)(values)
 
 
@@ -80,7 +82,6 @@ def summed_counts(rows: DataFrame, count: Callable[[pa.RecordBatch], Iterator[pa
             yield from added(pending)
         _return_free_memory()
 
-    _ask_for_small_batches(rows.sparkSession)
     partial = rows.mapInArrow(count_batches, f"{keys}, n long")
     return partial.groupBy(*partial.columns[:-1]).agg(F.sum("n").alias("n"))
 

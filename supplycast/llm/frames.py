@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 # Salts land on partitions at random, so it takes a few per partition to fill them evenly.
@@ -53,3 +53,9 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     repeated = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def in_groups(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Rows grouped by an integer column with values below ``count``, and equally many groups in every task."""
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(min(count, width), number).groupBy(number)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def read_corpus_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """The table ``documents``, ``labels`` or ``embeddings`` of a folder."""
+    """The table ``documents``, ``labels``, ``benchmark`` or ``embeddings`` of a folder."""
     return spark.read.parquet(f"{str(input_dir).rstrip('/')}/{name}.parquet")
 
 
