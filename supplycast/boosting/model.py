@@ -93,20 +93,29 @@ class QuantileModel:
 
         return quantile_forecast(F.expr(feature_vector(frame, self.features)))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as one JSON file."""
-        content = asdict(self) | {"best_round": self.best_round}
-        Storage(spark).write_text(str(path), json.dumps(content, default=np.ndarray.tolist))
+    def record(self) -> dict:
+        """The model in the plain values that JSON holds."""
+        trees = [
+            {
+                "levels": [level.tolist() for level in tree.levels],
+                "values": tree.values.tolist(),
+                "gains": tree.gains,
+                "sizes": tree.sizes.tolist(),
+            }
+            for tree in self.trees
+        ]
+        plain = {"settings": asdict(self.settings), "edges": [limits.tolist() for limits in self.edges], "trees": trees}
+        return vars(self) | plain | {"best_round": self.best_round}
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> QuantileModel:
-        """Read a model that :meth:`save` has written."""
-        content = json.loads(Storage(spark).read_text(str(path)))
+    def from_record(cls, content: dict) -> QuantileModel:
+        """The reverse of :meth:`record`."""
         trees = [
             Tree(
                 levels=[np.array(level) for level in tree["levels"]],
                 values=np.array(tree["values"]),
                 gains={int(feature): gain for feature, gain in tree["gains"].items()},
+                sizes=np.array(tree.get("sizes", []), int),
             )
             for tree in content["trees"]
         ]
@@ -114,6 +123,15 @@ class QuantileModel:
         curve = [RoundScore(*score) for score in content["curve"]]
         return cls(Settings(**content["settings"]), tuple(content["features"]), edges, content["start"], trees, curve)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file."""
+        Storage(spark).write_text(str(path), json.dumps(self.record()))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QuantileModel:
+        """Read a model that :meth:`save` has written."""
+        return cls.from_record(json.loads(Storage(spark).read_text(str(path))))
+
 
 def with_forecasts(frame: DataFrame, **models: QuantileModel) -> DataFrame:
     """Add each model's raw forecast under the given name."""

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from supplycast.boosting.trees import Tree, add_trees, binned, residual_counts, split_counts
+from supplycast.boosting.trees import MAX_BLOCK_ROWS, Tree, add_trees, binned, residual_counts, split_counts
 from supplycast.operators.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -41,12 +41,17 @@ class Request:
 
 @dataclass(frozen=True)
 class Work:
-    """One model's part in a pass. ``new_trees`` are not yet in the blocks' stored forecasts."""
+    """One model's part in a pass.
+
+    ``new_trees`` are not yet in the blocks' stored forecasts. They are followed by the ``unscored`` trees,
+    whose losses are not known yet.
+    """
 
     model: int
     quantile: float
     start: float
     new_trees: list[Tree]
+    unscored: list[Tree]
     requests: list[Request]
 
 
@@ -74,7 +79,7 @@ def pack(samples: DataFrame) -> DataFrame:
     """Hold each Arrow batch of samples as a single row of arrays, which is cheap to read again and again."""
 
     def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in pa.table(whole).to_batches(MAX_BLOCK_ROWS)):
             features = batch["features"].flatten().to_numpy().reshape(batch.num_rows, -1)
             columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in ("labels", "lots", "validates")}
             yield _block_row({"features": features, **columns, "forecasts": np.zeros(0)})
@@ -103,12 +108,20 @@ def with_trees_applied(blocks: DataFrame, work: Sequence[Work]) -> DataFrame:
     return _replaced(blocks, "forecasts", lambda block: np.array([_forecasts(block, model) for model in work]))
 
 
+def _loss_totals(errors: np.ndarray, validates: np.ndarray, quantile: float) -> list[np.ndarray]:
+    """Rows, loss and under-forecasts on either side of the split."""
+    losses = np.maximum(quantile * errors, (quantile - 1) * errors)
+    return [np.bincount(validates, amounts, 2) for amounts in (None, losses, errors > 0)]
+
+
 def _block_sums(block: Block, work: Work, scale: float, n_bins: int) -> Iterator[np.ndarray]:
-    """First rows, loss and under-forecasts on either side of the split; then one array per request."""
-    errors, validates = block["labels"] - _forecasts(block, work), block["validates"]
-    losses = np.maximum(work.quantile * errors, (work.quantile - 1) * errors)
-    yield np.array([np.bincount(validates, amounts, 2) for amounts in (None, losses, errors > 0)], float)
+    """First the loss totals before and after each unscored tree; then one array per request."""
+    forecasts, validates = [_forecasts(block, work)], block["validates"]
+    for tree in work.unscored:
+        forecasts.append(add_trees(forecasts[-1], [tree], block["features"]))
+    yield np.array([_loss_totals(block["labels"] - each, validates, work.quantile) for each in forecasts], float)
 
+    errors = block["labels"] - forecasts[-1]
     for request in work.requests:
         used = ~validates
         if request.row_share < 1:

@@ -20,6 +20,9 @@ class Settings:
 
     ``row_share`` of the rows choose each tree's splits, among ``column_share`` of the features per
     level. With validation rows, fitting stops once ``patience`` rounds have brought no gain.
+
+    ``trees_per_pass`` trees are fitted to the same residuals, which divides the passes over the samples by
+    that number. It suits small steps: together, their steps should stay well below 1.
     """
 
     quantile: float = QUANTILE
@@ -32,6 +35,7 @@ class Settings:
     column_share: float = 0.5
     patience: int = 10
     seed: int = SEED
+    trees_per_pass: int = 1
 
     def __post_init__(self) -> None:
         if not 0 < self.quantile < 1:
@@ -39,7 +43,7 @@ class Settings:
         for name in ("learning_rate", "row_share", "column_share"):
             if not 0 < getattr(self, name) <= 1:
                 raise SettingError(f"{name} must be above 0 and at most 1, not {getattr(self, name)}.")
-        for name in ("max_rounds", "depth", "max_leaves", "min_leaf_rows", "patience"):
+        for name in ("max_rounds", "depth", "max_leaves", "min_leaf_rows", "patience", "trees_per_pass"):
             if getattr(self, name) < 1:
                 raise SettingError(f"{name} must be at least 1, not {getattr(self, name)}.")
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,7 +29,7 @@ from supplycast.functions.columns import named
 from supplycast.functions.numbers import is_finite
 from supplycast.operators.concurrency import concurrently
 from supplycast.operators.quantiles import exact_quantiles
-from supplycast.sources.storage import checkpoint
+from supplycast.sources.storage import checkpoint, release
 
 log = logging.getLogger(__name__)
 
@@ -57,15 +58,21 @@ def _round_score(totals: np.ndarray) -> RoundScore:
 
 
 class _Fit:
-    """One model while it is being fitted."""
-
-    def __init__(self, number: int, settings: Settings, start: float, n_features: int) -> None:
-        self.number, self.settings, self.start, self.n_features = number, settings, start, n_features
-        self.trees: list[Tree] = []
-        self.growing: list[Tree] = [Tree()]
-        self.curve: list[RoundScore] = []
-        self.stored_trees = 0
+    """One model while trees are being added to it."""
+
+    def __init__(self, number: int, model: QuantileModel, stops_early: bool) -> None:
+        self.number, self.stops_early = number, stops_early
+        self.settings, self.start, self.n_features = model.settings, model.start, len(model.features)
+        self.trees: list[Tree] = list(model.trees)
+        self.growing: list[Tree] = []
+        self.curve: list[RoundScore] = model.curve[: len(model.trees) + 1]
+        self.stored_trees, self.scored_trees = 0, len(self.trees)
         self.done = False
+        self._plant()
+
+    def _plant(self) -> None:
+        room = self.settings.max_rounds - len(self.trees) - len(self.growing)
+        self.growing += [Tree() for _ in range(min(room, self.settings.trees_per_pass))]
 
     def _request(self, tree: Tree, round_no: int) -> Request:
         settings, level = self.settings, len(tree.levels)
@@ -79,18 +86,19 @@ class _Fit:
     def work(self) -> Work:
         """What the next pass has to count for this model."""
         requests = [self._request(tree, round_no) for round_no, tree in enumerate(self.growing, len(self.trees) + 1)]
-        return Work(self.number, self.settings.quantile, self.start, self.trees[self.stored_trees :], requests)
+        new_trees, unscored = self.trees[self.stored_trees : self.scored_trees], self.trees[self.scored_trees :]
+        return Work(self.number, self.settings.quantile, self.start, new_trees, unscored, requests)
 
     def best_round(self) -> int:
-        """The earliest round with the least validation loss; without validation rows, the latest round."""
+        """The earliest round with the least validation loss; where that decides nothing, the latest round."""
         losses = [score.valid_loss for score in self.curve]
-        return len(losses) - 1 if losses[0] is None else losses.index(min(losses))
+        return losses.index(min(losses)) if self.stops_early and losses[0] is not None else len(losses) - 1
 
     def advance(self, work: Work, sums: list[np.ndarray], scale: float) -> None:
         """Log the losses, then either stop or move every growing tree on by a step."""
         settings = self.settings
-        if len(self.curve) == len(self.trees):
-            self.curve.append(_round_score(sums[0]))
+        self.curve += map(_round_score, sums[0][len(self.curve) - self.scored_trees :])
+        self.scored_trees = len(self.trees)
         if len(self.trees) >= min(settings.max_rounds, self.best_round() + settings.patience):
             self.done = True
             return
@@ -99,12 +107,12 @@ class _Fit:
             tree = request.tree
             if request.features is None:
                 tree.values = settings.learning_rate * scale * residual_quantiles(counts, settings.quantile)
+                tree.sizes = counts.sum(axis=1)
                 self.trees.append(self.growing.pop(0))
             else:
                 max_splits = math.ceil((settings.max_leaves - len(tree.values)) / (settings.depth - len(tree.levels)))
                 tree.grow(counts, request.features, settings.quantile, settings.min_leaf_rows, max_splits)
-        if len(self.trees) + len(self.growing) < settings.max_rounds:
-            self.growing.append(Tree())
+        self._plant()
 
 
 class TrainingSet:
@@ -158,27 +166,41 @@ class TrainingSet:
 
     def fit(self, *settings: Settings) -> list[QuantileModel]:
         """Fit one model per settings, all on the same passes."""
+        return self._boost(self.constant_models(*settings), stops_early=True)
+
+    def constant_models(self, *settings: Settings) -> list[QuantileModel]:
+        """Models that have no trees yet."""
         starts = self._start_values(settings)
-        fits = [_Fit(number, each, starts[number], len(self.features)) for number, each in enumerate(settings)]
+        return [QuantileModel(each, self.features, self.edges, start, [], []) for each, start in zip(settings, starts)]
+
+    def resume(self, *models: QuantileModel) -> list[QuantileModel]:
+        """Grow models of these samples on to their ``max_rounds``. Validation rows are measured, and decide nothing."""
+        return self._boost(models, stops_early=False)
+
+    def _free(self, blocks: DataFrame) -> None:
+        blocks.unpersist()
+        if blocks is not self._blocks:
+            release(blocks)
+
+    def _boost(self, models: Sequence[QuantileModel], stops_early: bool) -> list[QuantileModel]:
+        """A fit keeps one checkpoint of its own, two while it writes the next, and none once it has ended."""
+        fits = [_Fit(number, model, stops_early) for number, model in enumerate(models)]
         blocks = self._blocks.persist()
         try:
             while running := [fit for fit in fits if not fit.done]:
-                if any(len(fit.trees) - fit.stored_trees >= CHECKPOINT_TREES for fit in running):
+                if any(fit.scored_trees - fit.stored_trees >= CHECKPOINT_TREES for fit in running):
                     renewed = checkpoint(with_trees_applied(blocks, [fit.work() for fit in fits]))
-                    blocks.unpersist()
+                    self._free(blocks)
                     blocks = renewed.persist()
                     for fit in fits:
-                        fit.stored_trees = len(fit.trees)
+                        fit.stored_trees = fit.scored_trees
                 work = [fit.work() for fit in running]
                 sums = run_pass(blocks, self.n_partitions, work, self.scale, len(self.features), self.bins)
                 for fit, its_work, its_sums in zip(running, work, sums):
                     fit.advance(its_work, its_sums, self.scale)
         finally:
-            blocks.unpersist()
-        return [
-            QuantileModel(fit.settings, self.features, self.edges, fit.start, fit.trees[: fit.best_round()], fit.curve)
-            for fit in fits
-        ]
+            self._free(blocks)
+        return [replace(old, trees=fit.trees[: fit.best_round()], curve=fit.curve) for old, fit in zip(models, fits)]
 
     def fit_named(self, settings: Mapping[str, Settings]) -> dict[str, QuantileModel]:
         """:meth:`fit` for models that go by a name."""

@@ -26,6 +26,9 @@ _CLASSES = 2 * _CLASSES_PER_SIDE + 1
 _SMOOTHING = 0.05
 _CURVATURE_STEPS = 1024
 
+# Up to this many rows at once, their number and their curvature fit in one double together.
+MAX_BLOCK_ROWS = 1 << 20
+
 
 def binned(values: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
     """Rows of feature values as one row of bin numbers per feature."""
@@ -36,13 +39,14 @@ def split_counts(bins: np.ndarray, n_bins: int, leaves: np.ndarray, n_leaves: in
     """Per feature, leaf and bin: the rows below, on and above their forecast, and their curvature."""
     sides = np.sign(residuals).astype(np.intp) + 1
     curvature = np.ceil(_CURVATURE_STEPS * _SMOOTHING / (np.abs(residuals) + _SMOOTHING))
-    starts, size = (sides * n_leaves + leaves) * n_bins, 3 * n_leaves * n_bins
-    counts = np.empty((4, len(bins), n_leaves, n_bins), np.int64)
+    # Each row adds one above the largest sum of curvatures, so that a single count gives both figures.
+    shift = (len(leaves) * _CURVATURE_STEPS).bit_length()
+    starts, amounts = (sides * n_leaves + leaves) * n_bins, curvature + 2.0**shift
+    sums = np.empty((len(bins), 3 * n_leaves * n_bins), np.int64)
     for feature, feature_bins in enumerate(bins):
-        cells = starts + feature_bins
-        counts[:3, feature] = np.bincount(cells, minlength=size).reshape(3, n_leaves, n_bins)
-        counts[3, feature] = np.bincount(cells, curvature, size).reshape(3, n_leaves, n_bins).sum(axis=0)
-    return counts
+        sums[feature] = np.bincount(starts + feature_bins, amounts, sums.shape[1])
+    sums = sums.reshape(len(bins), 3, n_leaves, n_bins).swapaxes(0, 1)
+    return np.concatenate([sums >> shift, sums.sum(axis=0, keepdims=True) & (1 << shift) - 1])
 
 
 def residual_counts(leaves: np.ndarray, n_leaves: int, residuals: np.ndarray) -> np.ndarray:
@@ -62,11 +66,15 @@ def residual_quantiles(counts: np.ndarray, quantile: float) -> np.ndarray:
 
 @dataclass
 class Tree:
-    """Each level holds, per leaf so far, a feature, a bin, and the leaf that rows above that bin move to."""
+    """Each level holds, per leaf so far, a feature, a bin, and the leaf that rows above that bin move to.
+
+    A leaf has a value, and its size is the number of training rows that reach it.
+    """
 
     levels: list[np.ndarray] = field(default_factory=list)
     values: np.ndarray = field(default_factory=lambda: np.zeros(1))
     gains: dict[int, float] = field(default_factory=dict)
+    sizes: np.ndarray = field(default_factory=lambda: np.zeros(0, int))
 
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """The leaf of each row."""

@@ -11,11 +11,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run steps that launch Spark jobs side by side, and return their results in order.
+def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int | None = None) -> list[Any]:
+    """Run steps that launch Spark jobs side by side, all or some ``at_once``, and return their results in order.
 
     The jobs keep the caller's job group and tags, so cancelling the caller cancels them.
     """
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(at_once or max(len(steps), 1)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -5,9 +5,10 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,9 @@ from supplycast.errors import SupplycastError
 
 _STEP_STAGES: ContextVar[list[str] | None] = ContextVar("step_stages", default=None)
 
+# Where this application has stored each frame that materialize or checkpoint has returned.
+_STORED_AT: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 class Storage:
     """Small-file and folder operations on any file system that Spark can reach."""
@@ -83,6 +87,17 @@ class Storage:
         """Write a small text file, creating its folder."""
         self.write_bytes(path, text.encode())
 
+    def join_files(self, path: str, head: bytes, parts: Iterable[str]) -> None:
+        """Write one file of some bytes and then the content of other files, without a checksum file beside it."""
+        system, location = self._locate(path)
+        if system.getScheme() == "file":
+            system = self._jvm.org.apache.hadoop.fs.FileSystem.getLocal(self._configuration).getRaw()
+        with closing(system.create(location)) as joined:
+            joined.write(head)
+            for part_system, part in map(self._locate, parts):
+                with closing(part_system.open(part)) as stream:
+                    stream.transferTo(joined)
+
     def discard(self, path: str) -> None:
         """Remove a file or folder that this application made."""
         system, location = self._locate(path)
@@ -140,7 +155,9 @@ def materialize(frame: DataFrame) -> DataFrame:
         Storage(spark).discard_at_exit(path)
     else:
         stages.append(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _STORED_AT[stored] = path
+    return stored
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -150,5 +167,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     stored = frame.checkpoint()
-    Storage(frame.sparkSession).discard_at_exit(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    _STORED_AT[stored] = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    Storage(frame.sparkSession).discard_at_exit(_STORED_AT[stored])
     return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove what :func:`materialize` or :func:`checkpoint` stored for these frames. Any other frame is left alone."""
+    for frame in frames:
+        if path := _STORED_AT.pop(frame, None):
+            Storage(frame.sparkSession).discard(path)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -110,6 +112,45 @@ def test_losing_all_cached_samples_or_checkpointing_often_changes_nothing(spark,
     assert forecasts(samples, data.fit(TINY)[0]) == forecasts(samples, undisturbed)
 
 
+def test_a_fit_of_any_length_holds_at_most_two_checkpoints_and_leaves_none(spark, data, monkeypatch):
+    # The frames are kept alive here, so Spark's own cleaner cannot be what removes their files.
+    written, held, checkpoint = [], [], training.checkpoint
+
+    def on_disk() -> int:
+        paths = (frame._jdf.logicalPlan().rdd().getCheckpointFile().get() for frame in written)
+        return sum(Path(urlparse(path).path).exists() for path in paths)
+
+    def counting(frame):
+        written.append(checkpoint(frame))
+        held.append(on_disk())
+        return written[-1]
+
+    monkeypatch.setattr(training, "checkpoint", counting)
+    monkeypatch.setattr(training, "CHECKPOINT_TREES", 1)
+    # As many checkpoints as 500 trees take at the usual interval.
+    data.fit(Settings(max_rounds=33, depth=1, patience=33))
+    assert (len(written), max(held), on_disk()) == (32, 2, 0)
+
+
+def test_a_resumed_fit_keeps_its_trees_and_adds_to_them(samples, data):
+    [first] = data.resume(*data.constant_models(TINY))
+    longer = replace(first, settings=replace(TINY, max_rounds=6))
+    direct, reloaded = data.resume(longer, QuantileModel.from_record(longer.record()))
+    assert direct.curve[:4] == first.curve and direct.curve == reloaded.curve and len(direct.trees) == 6
+    assert direct.score.valid_loss < first.score.valid_loss and len(first.trees) == 3
+
+
+def test_small_steps_share_passes_at_hardly_any_loss(samples, data, monkeypatch):
+    counted, settings = [], Settings(max_rounds=22, depth=2, learning_rate=0.08, column_share=1.0)
+    [one_by_one] = data.fit(settings)
+    monkeypatch.setattr(training, "run_pass", lambda *arguments: counted.append(1) or passes.run_pass(*arguments))
+    [shared] = data.fit(replace(settings, trees_per_pass=4))
+    assert (len(counted), len(shared.trees), len(shared.curve)) == (9, 22, 23)
+    assert shared.score.valid_loss < 1.1 * one_by_one.score.valid_loss
+    errors = with_forecasts(samples, raw=shared).where("held_out").toPandas().eval("target - raw")
+    assert shared.score.valid_loss == pytest.approx(np.maximum(0.2 * errors, -0.8 * errors).mean())
+
+
 def test_validation_labels_never_shape_a_tree(samples, data):
     distorted = samples.withColumn("target", samples.target + 1e6 * samples.held_out.cast("int"))
     [model], [other] = data.fit(TINY), TrainingSet(distorted, FEATURES, "id", validation="held_out").fit(TINY)
