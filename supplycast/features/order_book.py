@@ -135,7 +135,7 @@ def due_buckets_as_placed(linked_orders: DataFrame, anchors: DataFrame) -> DataF
     """The :func:`due_buckets` of the orders that are known to have been ``created`` by the end of each anchor day."""
     timed = with_columns(linked_orders, enters=midnight("created"), leaves=cell_tick("due")).where("enters < leaves")
     buckets = {name: entry for name, entry in _due_bucket_aggregates(as_placed=True).items() if entry[0].bounded}
-    soon = aggregate_around(anchors, _due_cells(timed, placed="enters"), buckets)
+    soon = aggregate_around(anchors, _due_cells(timed, placed="enters"), buckets, crowded=True)
     totals = aggregate_around(soon, _merged_bookings(_bookings(timed), "rm_id"), _BOOKED_SO_FAR)
     totals = with_columns(totals, po_weight_future_total=_BOOKED_QUANTITY, po_future_orders="n_quantities")
     return totals.select(*anchors.columns, *named(DUE_BUCKET_COLUMNS))
@@ -171,7 +171,7 @@ def _with_placed_totals(rows: DataFrame, cells: DataFrame, **columns: str) -> Da
     ranges = with_columns(rows.select(question).distinct(), anchor=date_tick("anchor_date"))
     span = Span(*(f"{date_tick(end)} - anchor" for end in DATE_RANGE[1:]))
     sums = over(span, **{name: _total(column, as_placed=True) for name, column in columns.items()})
-    totals = aggregate_around(ranges, cells, sums).drop("anchor")
+    totals = aggregate_around(ranges, cells, sums, crowded=True).drop("anchor")
     return with_columns(look_up(rows, totals, question), zero_filled(list(columns)))
 
 
@@ -189,8 +189,8 @@ def with_orders_in_range(rows: DataFrame, order_days: DataFrame, **other_totals:
 
 def past_orders(order_days: DataFrame, days: DataFrame, anchors: DataFrame) -> DataFrame:
     """Orders due through each anchor day, and the recent ratio of weight received to quantity due."""
-    ordered, known = "sum(quantity)", order_days
-    if "placed" in order_days.columns:
+    ordered, known, as_placed = "sum(quantity)", order_days, "placed" in order_days.columns
+    if as_placed:
         ordered, known = _total("quantity", as_placed=True), with_columns(order_days, tick="greatest(tick, placed)")
         known = known.groupBy("rm_id", "tick").agg(*named(_MERGED_TOTALS))
     recent = over(last_days(RELIABILITY_DAYS), ordered=ordered, received="sum(daily_weight)")
@@ -199,7 +199,7 @@ def past_orders(order_days: DataFrame, days: DataFrame, anchors: DataFrame) -> D
         "historical_po_avg_qty": _MEAN_QUANTITY,
         f"po_reliability_{RELIABILITY_DAYS}d": "if(ordered > 0, received / ordered, 1)",
     }
-    lately = aggregate_around(anchors, orders_and_arrivals(order_days, days), recent)
+    lately = aggregate_around(anchors, orders_and_arrivals(order_days, days), recent, crowded=as_placed)
     totals = aggregate_around(lately, known, over(UP_TO, **_MERGED_TOTALS))
     return totals.select(*anchors.columns, *named(zero_filled(features)))
 
@@ -233,7 +233,8 @@ def orders_within_horizon(
         per_day = by_any_material(instants.groupBy("product_id", *days).agg(*named(_MERGED_TOTALS)), materials)
         cells = per_day.groupBy("rm_id", *days).agg(*named(_MERGED_TOTALS))
         sums = {name: _total(name, as_placed) for name in _ORDER_TOTALS}
-        return aggregate_around(parts, cells, over(Span("head_end - anchor + 1", "tail_start - anchor"), **sums))
+        between_ends = Span("head_end - anchor + 1", "tail_start - anchor")
+        return aggregate_around(parts, cells, over(between_ends, **sums), crowded=as_placed)
 
     def broken_days() -> DataFrame:
         ends = parts.selectExpr("*", "stack(2, anchor, head_end, tail_start, horizon_end) AS (after, through)")

@@ -115,12 +115,16 @@ def aggregate_at(anchor: int, events: DataFrame, aggregates: Aggregates) -> Data
     return events.groupBy("rm_id").agg(*named(_filtered(aggregates, f"{anchor}L")))
 
 
-def aggregate_around(anchors: DataFrame, cells: DataFrame, aggregates: Aggregates) -> DataFrame:
-    """Add the aggregates to every anchor row. A span without cells gives null, or 0 for a count."""
+def aggregate_around(anchors: DataFrame, cells: DataFrame, aggregates: Aggregates, crowded: bool = False) -> DataFrame:
+    """Add the aggregates to every anchor row. A span without cells gives null, or 0 for a count.
+
+    Cells are ``crowded`` if a material may have many per day. A busy material's anchors are then
+    dealt out over as many tasks as their pairs with its cells need.
+    """
     bounded = {name: entry for name, entry in aggregates.items() if entry[0].bounded}
     running = {name: entry for name, entry in aggregates.items() if not entry[0].bounded}
     if bounded:
-        anchors = _aggregate_bounded(anchors, cells, bounded)
+        anchors = _aggregate_bounded(anchors, cells, bounded, crowded)
     if running:
         anchors = _aggregate_running(anchors, cells, running)
     return anchors
@@ -158,7 +162,7 @@ def _outermost(ends: list[int | str], pick, function: str) -> int | str:
     return f"{function}({', '.join(map(str, ends))})"
 
 
-def _aggregate_bounded(anchors: DataFrame, cells: DataFrame, aggregates: Aggregates) -> DataFrame:
+def _aggregate_bounded(anchors: DataFrame, cells: DataFrame, aggregates: Aggregates, crowded: bool) -> DataFrame:
     """One range join over the widest span serves all narrower ones."""
     spans = [span for span, _ in aggregates.values()]
     widest = Span(
@@ -166,8 +170,12 @@ def _aggregate_bounded(anchors: DataFrame, cells: DataFrame, aggregates: Aggrega
         _outermost([span.last for span in spans], max, "greatest"),
     )
     left, right = _in_blocks(anchors, cells, widest)
-    right = right.withColumnsRenamed({"rm_id": "_cell_rm_id", "_block": "_cell_block"})
-    pairs = left.join(right, F.expr(f"rm_id = _cell_rm_id AND _block = _cell_block AND {widest.holds()}"), "left")
+    if crowded:
+        matches = fan_out(left, right, ["rm_id", "_block"]).where(widest.holds())
+        pairs = matches.unionByName(anchors, allowMissingColumns=True)
+    else:
+        right = right.withColumnsRenamed({"rm_id": "_cell_rm_id", "_block": "_cell_block"})
+        pairs = left.join(right, F.expr(f"rm_id = _cell_rm_id AND _block = _cell_block AND {widest.holds()}"), "left")
     return pairs.groupBy(anchors.columns).agg(*named(_filtered(aggregates)))
 
 
