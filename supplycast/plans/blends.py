@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from supplycast.functions.columns import named
 from supplycast.functions.numbers import floored
 from supplycast.models import blending, shrinking
 from supplycast.models.evaluation import leaderboard
+from supplycast.models.publishing import publish
+from supplycast.models.quantile_regression import fit_linear_quantile
 from supplycast.models.shrink_search import best_factors
 from supplycast.operators.concurrency import concurrently
 from supplycast.operators.labels import with_actuals
@@ -73,6 +76,21 @@ def blend_by_validation(spark: SparkSession, input_dir: str, favour: float = 0.7
     return weighed.select("id", *weighing, *named(predicted_weight=floored(blending.blend("weight_a"))))
 
 
+def regression_blend(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find the offset and weights that give the two forecasts their least held-out loss, and write that blend's file.
+
+    Unlike a grid of weights and shrink factors, this is the exact optimum over all of them.
+    """
+    inputs, output = Inputs(spark, input_dir), Output(spark, output_dir, "regression_blend")
+    fit = fit_linear_quantile(_outcomes(inputs), ["1", *FORECASTERS], "target")
+    weights = dict(zip(("intercept", "weight_a", "weight_b"), fit.coefficients.values()))
+    weighed = blending.with_constants(_task_forecasts(inputs), weights)
+    forecasts = materialize(weighed.select("id", *weights, *named(predicted_weight=floored(fit.formula))))
+    publish(output, forecasts, inputs.tasks)
+    output.report(asdict(fit))
+    return forecasts
+
+
 def conformal_calibration(spark: SparkSession, input_dir: str) -> DataFrame:
     """Shift each forecaster by its held-out error quantile, so that about a fifth of its forecasts are too high."""
     inputs = Inputs(spark, input_dir)

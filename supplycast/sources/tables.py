@@ -118,11 +118,15 @@ class Inputs:
                 self._tables[schema.name] = materialize(table) if path and path.endswith(".csv") else table
             return self._tables[schema.name]
 
+    def version(self, schema: TableSchema) -> str | None:
+        """A value that changes whenever a table's files do; None for an optional table that is missing."""
+        path = find_table(self.spark, self.folder, schema)
+        return path and Storage(self.spark).version(path)
+
     @cached_property
     def export_versions(self) -> dict[str, str | None]:
-        """Per export, a value that changes whenever its files do; None for one that is missing."""
-        paths = {schema.name: find_table(self.spark, self.folder, schema) for schema in schemas.EXPORTS}
-        return {name: path and Storage(self.spark).version(path) for name, path in paths.items()}
+        """The :meth:`version` of each export."""
+        return {schema.name: self.version(schema) for schema in schemas.EXPORTS}
 
     @cached_property
     def receivals(self) -> DataFrame:
