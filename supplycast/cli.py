@@ -24,11 +24,15 @@ from supplycast.errors import SupplycastError
 from supplycast.plans import (
     activity_forecasts,
     blends,
+    combined_forecasts,
+    diagnostics,
     distribution_forecasts,
     exploration,
+    forecast_files,
     grid_forecasts,
     ingest,
     live,
+    material_groups,
     matrices,
     modelling,
     orders,
@@ -46,16 +50,20 @@ _JOB_MODULES = (
     exploration,
     series,
     orders,
+    material_groups,
     window_features,
     samples,
     matrices,
     rates,
     modelling,
+    diagnostics,
     activity_forecasts,
     distribution_forecasts,
     grid_forecasts,
     supply_forecasts,
+    combined_forecasts,
     blends,
+    forecast_files,
     scoring,
     live,
 )

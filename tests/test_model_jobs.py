@@ -12,14 +12,17 @@ import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 
-from supplycast.boosting import QuantileModel, Settings, with_forecasts
+from supplycast.boosting import QuantileModel, Settings, tuning, with_forecasts
 from supplycast.errors import InputError
 from supplycast.matrices.activity import ACTIVITY_FEATURES
 from supplycast.plans import (
     activity_forecasts,
     blends_sql,
+    combined_forecasts,
+    diagnostics,
     distribution_forecasts,
     grid_forecasts,
+    material_groups,
     matrices,
     modelling,
     samples_sql,
@@ -310,3 +313,54 @@ def test_retrained_models_beat_zero_and_know_nothing_from_their_origin_on(spark,
     blind = supply_forecasts.walk_forward_retraining(spark, then, origins=[date(2023, 1, 1)], settings=QUICK).toPandas()
     with_hindsight = rows[rows.origin_date == date(2023, 1, 1)]
     assert list(blind.sort_values(key).predicted_weight) == list(with_hindsight.predicted_weight)
+
+
+def test_the_second_level_learns_from_the_test_blocks(spark, past_dir, against_zero, targets_in_time, tmp_path):
+    rows = combined_forecasts.stacked_forecast(spark, past_dir, tmp_path, rounds=ROUNDS).toPandas()
+    unseen = pd.read_parquet(tmp_path / "out_of_fold.parquet")
+    tested = targets_in_time.tail(len(targets_in_time) // 4 * 3)
+    assert sorted(unseen.sample_id) == sorted(tested.sample_id) and set(rows.n_stack) == {len(tested)}
+    assert against_zero(rows) < 0.9 and rows.groupby(["pred_a", "pred_b"]).predicted_weight.nunique().max() == 1
+    reported = {entry["model"]: entry["mean_loss"] for entry in read_report(tmp_path)["out_of_fold"]}
+    assert reported == pytest.approx({name: loss(unseen.target, unseen[name]) for name in ("pred_a", "pred_b")})
+    assert_files(tmp_path, rows, forecast=rows.predicted_weight)
+
+
+def test_each_cluster_has_its_own_model(spark, past_dir, against_zero, targets_in_time, tmp_path):
+    rows = combined_forecasts.cluster_model_forecast(spark, past_dir, tmp_path, settings=QUICK).toPandas()
+    clusters = material_groups.material_clusters(spark, past_dir).toPandas().set_index("rm_id").cluster
+    assert list(rows.cluster) == list(rows.rm_id.map(clusters).fillna(-1))
+    sizes = targets_in_time[targets_in_time.split == "train"].rm_id.map(clusters).fillna(-1).value_counts()
+    assert list(rows.n_train) == list(rows.cluster.map(sizes).fillna(0))
+    differs = (rows.predicted_weight != rows.global_weight).groupby(rows.cluster).any()
+    assert not differs[-1] and differs.sum() > 1 and against_zero(rows) < 0.9
+    reported = pd.DataFrame(read_report(tmp_path)["clusters"]).set_index("cluster")
+    for name in ("global_loss", "cluster_loss"):
+        assert_allclose(rows[name], rows.cluster.map(reported[name]))
+    assert_files(tmp_path, rows, forecast=rows.predicted_weight)
+
+
+def test_attributions_add_up_to_the_saved_models_forecasts(spark, past_dir, against_zero, tmp_path):
+    rows = diagnostics.forecast_attributions(spark, past_dir, tmp_path, QUICK).toArrow().to_pandas()
+    tasks, parts = rows.groupby("id").first(), rows.pivot(index="id", columns="feature", values="attribution")
+    assert sorted(parts) == sorted(ACTIVITY_FEATURES) and rows.base_value.nunique() == 1
+    assert_allclose(parts.sum(axis=1), tasks.raw_forecast - tasks.base_value, atol=1e-6)
+    assert against_zero(tasks.assign(predicted_weight=tasks.raw_forecast.clip(lower=0)).reset_index()) < 0.9
+
+    features = spark.createDataFrame(rows.pivot(index="id", columns="feature", values="feature_value")[:200])
+    again = with_forecasts(features, raw=QuantileModel.load(spark, tmp_path / "model.json")).toPandas()
+    assert_allclose(again.raw, tasks.raw_forecast[:200])
+    reported = {entry["feature"]: entry["mean_absolute_attribution"] for entry in read_report(tmp_path)["features"]}
+    assert reported == pytest.approx(dict(parts.abs().mean()))
+    assert len(pd.read_parquet(tmp_path / "material_attributions.parquet")) == tasks.rm_id.nunique() * parts.shape[1]
+
+
+def test_the_halving_job_reports_its_best_finalist_and_reuses_its_stages(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setitem(modelling.HALVING_SPACE, "max_rounds", tuning.whole(4, 6))
+    run = partial(modelling.halving_search, spark, small_dir, tmp_path, trials=3, first_rounds=2, finalists=2)
+    rows = run().toPandas()
+    last = rows[rows.stage == 2]
+    assert list(rows.stage) == [1, 1, 1, 2, 2] and list(last.rounds) == list(last.max_rounds)
+    assert list(rows.index[rows.is_best]) == [last.loss.idxmin()] and read_report(tmp_path)["loss"] == last.loss.min()
+    monkeypatch.delattr(tuning, "Folds")
+    assert run().toPandas().equals(rows)

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrameWriter
 
 from supplycast.cli import jobs
 from supplycast.features.order_links import by_any_material
-from supplycast.operators import partitioning
+from supplycast.functions.times import DAY
+from supplycast.operators import partitioning, point_in_time
+from supplycast.operators.point_in_time import aggregate_around, days_between, over
 from supplycast.operators.receipts import receipts_between
 from supplycast.plans import exploration, ingest, rates, series
 from supplycast.sources import csv_files
@@ -34,6 +36,9 @@ def plan_of(frame) -> str:
         "score_submissions",
         "calibrated_strategy_variants",
         "material_history_summary",
+        "material_similarity",
+        "material_clusters",
+        "monotone_forecasts",
     ],
 )
 def test_no_step_pairs_all_rows_or_gathers_a_whole_group(spark, awkward_dir, monkeypatch, name):
@@ -103,3 +108,18 @@ def test_one_product_under_a_third_of_the_materials_is_spread_over_tasks(spark,
     linked = by_any_material(orders, links).selectExpr("day", "rm_id", "spark_partition_id() AS task").toPandas()
     assert sorted(zip(linked.day, linked.rm_id)) == list(product(range(0, 400, 2), range(0, 300, 3)))
     assert linked.task.value_counts(normalize=True).max() < 0.45
+
+
+def test_a_material_with_many_cells_per_day_is_spread_over_tasks(spark, monkeypatch):
+    material = "if(id % 3 = 0, 0, id) AS rm_id"
+    cells = spark.range(9_000).selectExpr(material, f"id % 100 * {DAY} AS tick", "id AS quantity")
+    anchors = spark.range(180).selectExpr(material, f"(id div 3) * {DAY} AS anchor").union(spark.sql("SELECT -1, 0"))
+    figures = over(days_between(1, 30), total="sum(quantity)", n="count(*)")
+    expected = sorted(aggregate_around(anchors, cells, figures).collect())
+
+    joined, fan_out = [], partitioning.fan_out
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 5_000)
+    monkeypatch.setattr(point_in_time, "fan_out", lambda *sides: joined.append(fan_out(*sides)) or joined[-1])
+    assert sorted(aggregate_around(anchors, cells, figures, crowded=True).collect()) == expected
+    tasks = joined[0].selectExpr("spark_partition_id() AS task").toArrow().to_pandas().task
+    assert tasks.value_counts(normalize=True).max() < 0.45
