@@ -16,6 +16,9 @@ from supplycast.llm.chunks import framed_code_points
 _WORD_BITS = 10
 _WORDS_AT_ONCE = 1 << _WORD_BITS
 
+# Subsequences are listed from this many places at a time, so a word of any length fits in memory.
+_PLACES_AT_ONCE = 1 << 16
+
 _STRETCH = re.compile(r"(.)\1\1++")
 
 
@@ -44,19 +47,31 @@ class SubsequenceKernel:
 
     def _few_weights(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         points, bounds = framed_code_points([_STRETCH.sub(r"\1\1", word) for word in words])
-        word = owners(bounds)
-        room = bounds[1:].take(word) - np.arange(len(points))
+        word, span = owners(bounds), self.length + self.max_gaps
+        parts = [
+            self._occurrences(*(each[first : first + _PLACES_AT_ONCE + span] for each in (points, word)))
+            for first in range(0, max(len(points), 1), _PLACES_AT_ONCE)
+        ]
+        keys, weight = parts[0] if len(parts) == 1 else _totals(*zip(*parts))
+        word = (keys & (_WORDS_AT_ONCE - 1)).view(np.int64)
+        return word, keys >> _WORD_BITS, weight / np.sqrt(np.bincount(word, weight**2)).take(word)
+
+    def _occurrences(self, points: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys and summed weights of the subsequences that start in the first places and stay in their word."""
         keys, amounts = [], []
         for steps in combinations(range(1, self.length + self.max_gaps), self.length - 1):
-            starts = np.flatnonzero(room > steps[-1])
+            starts = np.flatnonzero((word[: -steps[-1]] == word[steps[-1] :])[:_PLACES_AT_ONCE])
             hashes = points.take(starts)
             for step in steps:
                 hashes = hashes * np.uint64(0x110001) + points.take(starts + step)
             keys.append(mixed(hashes) << _WORD_BITS | word.take(starts).view(np.uint64))
             amounts.append(np.full(len(starts), self.decay ** (steps[-1] + 1 - self.length)))
-        keys, place = np.unique(np.concatenate(keys), return_inverse=True)
-        word, weight = (keys & (_WORDS_AT_ONCE - 1)).view(np.int64), np.bincount(place, np.concatenate(amounts))
-        return word, keys >> _WORD_BITS, weight / np.sqrt(np.bincount(word, weight**2)).take(word)
+        return _totals(keys, amounts)
+
+
+def _totals(keys: Sequence[np.ndarray], amounts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, np.bincount(place, np.concatenate(amounts))
 
 
 class Landmarks:

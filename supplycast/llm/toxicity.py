@@ -4,16 +4,16 @@ The kernel of two sentences is the sum of the subsequence kernel over their dist
 al., 2002). Nyström landmarks turn it into a few hundred features, so the machine is linear in them and
 a sentence's margin is a sum of one number per word. A text is as toxic as its worst sentence.
 
-Disguises are met in two ways. Marks and digits inside a word are dropped, and letters that are spaced
-out are joined. Inserted, repeated or missing letters are gaps, which the kernel tolerates and the
-machine is trained on.
+Inserted, repeated or missing letters are gaps, which the kernel tolerates and the machine is trained on.
+The best attested insults are also looked for as subsequences of the whole sentence, with spaces and marks
+as gaps, and count as its words wherever they are found.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import cached_property
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from supplycast.llm.batches import Memo, bounds_of, map_slices, owners, per_worker, run_sums
-from supplycast.llm.chunks import cut, letters_only
+from supplycast.llm.batches import Memo, bounds_of, map_slices, owners, per_worker
 from supplycast.llm.frames import whole_text, with_fields
+from supplycast.llm.sentences import GappedWords, Sentences, sentences_of
 from supplycast.llm.string_kernel import Landmarks, SubsequenceKernel
 from supplycast.llm.svm import logistic, platt_scaling, solve_svm
 from supplycast.sources.storage import materialize
@@ -31,73 +31,28 @@ from supplycast.sources.storage import materialize
 # Texts with at least this score count as toxic.
 THRESHOLD = 0.3
 
-# A longer run of words without a full stop is read as several sentences.
-SENTENCE_WORDS = 32
-
-_MIN_SPACED_LETTERS = 4
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 _NOMINATIONS_PER_TEXT = 3
 
-# Bounds the made-up training rows per landmark, should one be a very long run of letters.
-_GAPS_PER_INSULT = 16
-
 # A stem that is this much more frequent in toxic texts than chance would have it is worth a landmark.
 _CONVINCING_ODDS = 3.0
 
-
-class _Sentences(NamedTuple):
-    """Text ``t`` has the sentences from ``text_bounds[t]``; sentence ``s`` has ``index[bounds[s]:bounds[s + 1]]``."""
-
-    words: pa.Array
-    index: np.ndarray
-    bounds: np.ndarray
-    text_bounds: np.ndarray
-
-
-def _join_spaced_letters(words: pa.Array, index: np.ndarray, text: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Put the word that a run of single letters spells in the place of each of them."""
-    single = np.flatnonzero((pc.utf8_length(words).to_numpy() == 1).take(index))
-    starts = np.flatnonzero((np.diff(single, prepend=-2) > 1) | (np.diff(text.take(single), prepend=-1) > 0))
-    sizes = np.diff(starts, append=len(single))
-    spelled = []
-    for start, size in zip(starts[sizes >= _MIN_SPACED_LETTERS], sizes[sizes >= _MIN_SPACED_LETTERS]):
-        run = single[start : start + size]
-        spelled.append("".join(words.take(index[run]).to_pylist()))
-        index[run] = len(words) + len(spelled) - 1
-    if not spelled:
-        return words, index
-    coded = pa.concat_arrays([words, pa.array(spelled)]).dictionary_encode()
-    return coded.dictionary, coded.indices.to_numpy().take(index)
-
-
-def _sentences(texts: pa.Array) -> _Sentences:
-    """Each text as sentences, and each sentence as a set of words."""
-    chunks = cut(texts)
-    words, index, _ = letters_only(chunks)
-
-    def has(pattern: str) -> np.ndarray:
-        return pc.match_substring_regex(chunks.distinct, pattern).to_numpy(zero_copy_only=False).take(chunks.index)
-
-    text, stops = owners(chunks.bounds), has(r"[.!?]$")
-    passage = text + np.cumsum(has(r"\n")) + np.cumsum(stops) - stops
-    spoken = np.flatnonzero(pc.binary_length(words).to_numpy().take(index))
-    text, passage = text.take(spoken), passage.take(spoken)
-    words, index = _join_spaced_letters(words, index.take(spoken), text)
-
-    position = np.arange(len(index))
-    place = position - np.maximum.accumulate(position * (np.diff(passage, prepend=-1) > 0))
-    opens = place % SENTENCE_WORDS == 0
-    pairs = np.sort((np.cumsum(opens) - 1) << 32 | index)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    text_bounds = bounds_of(np.bincount(text[opens], minlength=len(texts)))
-    return _Sentences(words, pairs & 0xFFFFFFFF, bounds_of(np.bincount(pairs >> 32)), text_bounds)
+# An insult is looked for across gaps if this many toxic texts use it for each clean one that would match, plus one.
+_GAPPED_EVIDENCE = 6
 
 
+@dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus, for each of its words, the weighted likeness to the landmarks."""
+    """A sentence's margin is ``bias`` plus, for each of its distinct words, the weighted likeness to the landmarks.
+
+    A sentence of more than ``window`` words has the highest margin among all its runs of that many.
+    """
 
-    def __init__(self, landmarks: Landmarks, coefficients: np.ndarray, bias: float) -> None:
-        self.landmarks, self.coefficients, self.bias = landmarks, coefficients, bias
+    landmarks: Landmarks
+    coefficients: np.ndarray
+    bias: float
+    gapped: GappedWords = GappedWords([])
+    window: int = 32
 
     @cached_property
     def word_effects(self) -> Memo:
@@ -105,17 +60,31 @@ class ToxicityModel:
         landmarks, scaled = self.landmarks, self.coefficients * 2.0**30
         return Memo(lambda words: (np.rint(landmarks.weighted_likeness(words, scaled)) / 2.0**30).tolist())
 
-    def _worst(self, sentences: _Sentences) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The texts that have a sentence, the first of their sentences with the highest margin, and that margin."""
-        effects = np.array(self.word_effects(sentences.words), float)
-        margins = self.bias + run_sums(effects.take(sentences.index), sentences.bounds)
-        texts = np.flatnonzero(np.diff(sentences.text_bounds))
-        worst = np.lexsort((-margins, owners(sentences.text_bounds))).take(sentences.text_bounds.take(texts))
-        return texts, worst, margins.take(worst)
+    def _read(self, texts: pa.Array) -> Sentences:
+        read = sentences_of(texts)
+        return read.with_words(*self.gapped.find(read))
+
+    def _worst(self, read: Sentences) -> tuple[np.ndarray, ...]:
+        """The texts that have a word; and the start, end and margin of the first worst run of words in each."""
+        place, sentence = np.arange(len(read.index)), owners(read.bounds)
+        starts, ends = read.bounds.take(sentence), read.bounds[1:].take(sentence)
+        # A word counts for the runs that reach it, unless they hold an earlier use of it too.
+        uses, first_run = np.sort(read.index.astype(np.int64) << 32 | place), place - self.window + 1
+        again = np.flatnonzero(np.diff(uses) < self.window)
+        first_run[uses.take(again + 1) & 0xFFFFFFFF] = (uses.take(again) & 0xFFFFFFFF) + 1
+        effects = np.array(self.word_effects(read.words), float).take(read.index)
+        sums = np.cumsum(np.bincount(np.maximum(first_run, starts), effects, len(place)) - effects) + effects
+        sums[place > np.maximum(starts, ends - self.window)] = -np.inf
+
+        texts = np.flatnonzero(np.diff(read.text_bounds))
+        firsts, sizes = read.text_bounds.take(texts), np.diff(read.text_bounds).take(texts)
+        highest = np.flatnonzero(sums == np.repeat(np.maximum.reduceat(sums, firsts), sizes))
+        worst = highest.take(np.searchsorted(highest, firsts))
+        return texts, worst, np.minimum(worst + self.window, ends.take(worst)), self.bias + sums.take(worst)
 
     def margins(self, texts: pa.Array) -> np.ndarray:
         """Per text, the margin of its worst sentence; minus infinity without a word."""
-        spoken, _, worst = self._worst(_sentences(texts))
+        spoken, _, _, worst = self._worst(self._read(texts))
         margins = np.full(len(texts), -np.inf)
         margins[spoken] = worst
         return margins
@@ -129,16 +98,17 @@ class ToxicityModel:
 
         The disguise is a foreign character inside the word that weighs most.
         """
-        sentences = _sentences(texts)
-        spoken, worst, _ = self._worst(sentences)
-        members = pa.LargeListArray.from_arrays(sentences.bounds, sentences.index).take(worst)
-        used, place = np.unique(members.flatten().to_numpy(), return_inverse=True)
-        words, bounds = sentences.words.take(used).to_pylist(), members.offsets.to_numpy()
-        likeness, effects = self.landmarks.likeness(words), self.word_effects(sentences.words.take(used))
+        read = self._read(texts)
+        spoken, starts, ends, _ = self._worst(read)
+        bounds = bounds_of(ends - starts)
+        members = read.index.take(np.arange(bounds[-1]) + (starts - bounds[:-1]).take(owners(bounds)))
+        used, place = np.unique(members, return_inverse=True)
+        words = read.words.take(used).to_pylist()
+        likeness, effects = self.landmarks.likeness(words), self.word_effects(read.words.take(used))
 
         plain = np.zeros((len(texts), len(self.coefficients)))
         disguised, culprits = plain.copy(), []
-        for text, own in zip(spoken, np.split(place, bounds[1:-1])):
+        for text, own in zip(spoken, map(np.unique, np.split(place, bounds[1:-1]))):
             culprit = max(own, key=lambda word: (effects[word], words[word]))
             plain[text], disguised[text] = likeness[own].sum(axis=0), likeness[own[own != culprit]].sum(axis=0)
             culprits.append(_disguised(words[culprit], len(own)))
@@ -153,10 +123,9 @@ def _disguised(word: str, lot: int) -> str:
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
-    sentences = _sentences(texts)
-    pairs = np.unique(owners(sentences.bounds.take(sentences.text_bounds)) << 32 | sentences.index)
-    bounds = bounds_of(np.bincount(pairs >> 32, minlength=len(texts)))
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), sentences.words.take(pairs & 0xFFFFFFFF))
+    read = sentences_of(texts)
+    places = np.unique(owners(read.text_bounds) << 32 | read.index, return_index=True)[1]
+    return read.per_text(places, read.words.take(read.index.take(places)))
 
 
 def _suspects(uses: DataFrame, vocabulary: DataFrame, count: int) -> list[str]:
@@ -192,10 +161,25 @@ def _look_alikes(vocabulary: DataFrame, model: ToxicityModel, count: int) -> lis
     return [row.word for row in risks.orderBy(F.desc("risk"), "word").limit(count).collect()]
 
 
-def _first_guess(sample: DataFrame, kernel: SubsequenceKernel, n_landmarks: int) -> ToxicityModel:
+def _safe_across_gaps(sample: DataFrame, vocabulary: DataFrame, suspects: list[str]) -> GappedWords:
+    """The suspects that many toxic texts use, and that clean texts hardly ever spell by accident."""
+    attested = vocabulary.where(F.col("word").isin(suspects) & (F.col("toxic") >= _GAPPED_EVIDENCE))
+    uses = dict(attested.select("word", "toxic").collect())
+    search = GappedWords(uses)
+
+    def spelled(texts: pa.Array) -> pa.Array:
+        read = sentences_of(texts)
+        return read.per_text(*search.find(read))
+
+    found = F.explode(F.array_distinct(map_slices(F.col("text"), spelled, "array<string>"))).alias("word")
+    accidents = dict(sample.where("NOT toxic").select(found).groupBy("word").count().collect())
+    return GappedWords(sorted(word for word in uses if uses[word] >= _GAPPED_EVIDENCE * (accidents.get(word, 0) + 1)))
+
+
+def _first_guess(sample: DataFrame, kernel: SubsequenceKernel, n_landmarks: int, letters: int) -> ToxicityModel:
     """Choose the landmarks, and blame sentences by their likeness to the suspect ones."""
     words = map_slices(F.col("text"), _distinct_words, "array<string>")
-    uses = sample.select("lot", "toxic", F.explode(words).alias("word"))
+    uses = sample.select("lot", "toxic", F.explode(words).alias("word")).where(F.length("word") <= letters)
     counts = F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")
     vocabulary = materialize(uses.groupBy("word").agg(*counts))
 
@@ -204,7 +188,8 @@ def _first_guess(sample: DataFrame, kernel: SubsequenceKernel, n_landmarks: int)
     basis = Landmarks(suspects, kernel)
     blame = np.linspace(1, 0.5, len(suspects)) / basis.likeness(suspects).sum(axis=1)
     others = _look_alikes(vocabulary, ToxicityModel(basis, blame, -1.0), n_landmarks // 3) if suspects else []
-    return ToxicityModel(Landmarks(suspects + others, kernel), np.pad(blame, (0, len(others))), -1.0)
+    gapped = _safe_across_gaps(sample, vocabulary, suspects)
+    return ToxicityModel(Landmarks(suspects + others, kernel), np.pad(blame, (0, len(others))), -1.0, gapped)
 
 
 def _labelled_sentences(sample: DataFrame, model: ToxicityModel) -> Iterator[np.ndarray]:
@@ -228,8 +213,7 @@ def _gapped_insults(landmarks: Landmarks, suspects: np.ndarray, clean: np.ndarra
     closest_clean = clean.max(axis=0, initial=0)
     for number in suspects:
         word = landmarks.words[number]
-        places = range(min(len(word) - 1, _GAPS_PER_INSULT))
-        rows = landmarks.likeness([word, *(_disguised(word, place) for place in places)])
+        rows = landmarks.likeness([word, *(_disguised(word, place) for place in range(len(word) - 1))])
         yield rows[rows[:, number] > closest_clean[number]].astype(np.float32)
 
 
@@ -240,7 +224,7 @@ def _calibrated(sample: DataFrame, model: ToxicityModel) -> ToxicityModel:
     found = sample.select(margin.alias("margin"), "toxic").toArrow()
     found = found.filter(pc.is_finite(found["margin"])).sort_by([("margin", "ascending"), ("toxic", "ascending")])
     slope, offset = platt_scaling(found["margin"].to_numpy(), found["toxic"].to_numpy())
-    return ToxicityModel(model.landmarks, slope * model.coefficients, slope * model.bias + offset)
+    return replace(model, coefficients=slope * model.coefficients, bias=slope * model.bias + offset)
 
 
 def labelled_sample(
@@ -270,6 +254,8 @@ def fit_toxicity(
     kernel: SubsequenceKernel = SubsequenceKernel(),
     cost: float = 2.0,
     rounds: int = 3,
+    landmark_letters: int = 40,
+    window: int = ToxicityModel.window,
 ) -> ToxicityModel:
     """Train on labelled sentences, from at most ``rows_per_class`` toxic and as many clean texts.
 
@@ -278,13 +264,14 @@ def fit_toxicity(
     worst sentence, gives it the text's label, and fits the machine anew (Andrews et al., 2002). Clean
     sentences stay in the training set once they have been the worst. Toxic ones, and the suspect words
     on their own, also enter in disguise, which leaves a margin for inserted characters. Last, the margins
-    are scaled to probabilities on the sample.
+    are scaled to probabilities on the sample. Words of any length are scored, but only those of up to
+    ``landmark_letters`` become landmarks, which bounds the model.
 
     Null ids and labels are ignored. Copies of a text count once, as toxic if any copy is. Without a
     toxic text to learn from, the model finds nothing toxic.
     """
     sample = labelled_sample(docs, labels, rows_per_class, doc_id, text, label)
-    model = _first_guess(sample, kernel, landmarks)
+    model = replace(_first_guess(sample, kernel, landmarks, landmark_letters), window=window)
     if not model.landmarks.words:
         return model
     whitening, suspects = model.landmarks.whitening(), np.flatnonzero(model.coefficients)
@@ -295,7 +282,7 @@ def fit_toxicity(
         toxic = np.concatenate([toxic, *_gapped_insults(model.landmarks, suspects, clean)])
         signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
         weights, bias = solve_svm(np.concatenate([toxic, clean]) @ whitening, signs, cost)
-        model = ToxicityModel(model.landmarks, whitening @ weights, bias)
+        model = replace(model, coefficients=whitening @ weights, bias=bias)
     return _calibrated(sample, model)
 
 

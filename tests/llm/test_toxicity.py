@@ -4,18 +4,24 @@ from __future__ import annotations
 
 import math
 import random
+import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from supplycast.llm import string_kernel
 from supplycast.llm.jobs import toxicity_scores
+from supplycast.llm.sentences import GappedWords
 from supplycast.llm.string_kernel import Landmarks, SubsequenceKernel
 from supplycast.llm.svm import USUAL_SCALING, logistic, platt_scaling, solve_svm
 from supplycast.llm.tables import held_out, read_corpus_table
-from supplycast.llm.toxicity import THRESHOLD, fit_toxicity, labelled_sample, with_toxicity
+from supplycast.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, labelled_sample, with_toxicity
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, invented_text, plan_of, with_clashes
 
 INSULTS = ["blockhead", "dimwit", "numbskull", "halfwit"]
@@ -51,13 +57,47 @@ def model(labelled):
 
 
 @pytest.mark.parametrize("kernel", [SubsequenceKernel(), SubsequenceKernel(4, 3, 0.5, 1)])
-def test_the_kernel_equals_its_definition(kernel):
+def test_the_kernel_equals_its_definition(kernel, monkeypatch):
+    monkeypatch.setattr(string_kernel, "_PLACES_AT_ONCE", 50)
     landmarks = ["dimwit", "halfwit", "a", "ababab"]
     words = ["dimwit", "dimxwit", "", "a", "bababa", "漢字wit", "diiiiimwittt"]
     expected = [[slow_kernel(kernel, word, landmark) for landmark in landmarks] for word in words]
     assert Landmarks(landmarks, kernel).likeness(words * 300) == pytest.approx(np.array(expected * 300))
 
 
+def slow_words(sentence: str, gapped: list[str]) -> list[str]:
+    """A sentence's words in order, each reading of several as one just before them."""
+    runs = []
+    for mark, word in re.findall("([^a-z]*)([a-z]+)", sentence):
+        if runs and (" " not in mark or len(word) == len(runs[-1][-1]) == 1):
+            runs[-1].append(word)
+        else:
+            runs.append([word])
+    words, read = [word for run in runs for word in (["".join(run)] if len(run) > 1 else []) + run], []
+    for at, word in enumerate(words):
+        read += [each for each in gapped if any(word[:n] + word[n + 1 :] == each for n in range(1, len(word) - 1))]
+        read += [each for end in range(at + 2, len(words) + 1) if (each := "".join(words[at:end])) in gapped]
+        read.append(word)
+    return read
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*"dimx  -1\n", "DIM", "wit", "half", ". "]), max_size=40).map("".join)))
+def test_the_margins_of_whole_texts_equal_brute_force(texts):
+    kernel, words, weights = SubsequenceKernel(), ["dimwit", "halfwit", "dim"], [2.0, 1.5, -0.5]
+    model = ToxicityModel(Landmarks(words, kernel), np.array(weights), -1.0, GappedWords(["dimwit", "dim"]), window=4)
+
+    def margin(run: list[str]) -> float:
+        return sum(weight * slow_kernel(kernel, a, b) for a in set(run) for b, weight in zip(words, weights)) - 1
+
+    expected = []
+    for text in texts:
+        read = filter(None, (slow_words(each, model.gapped.words) for each in re.split(r"[.\n]", text.lower())))
+        runs = (each[at : at + 4] for each in read for at in range(max(len(each) - 3, 1)))
+        expected.append(max(map(margin, runs), default=-math.inf))
+    assert model.margins(pa.array(texts, pa.string())) == pytest.approx(expected, abs=1e-7)
+
+
 def test_nystrom_features_reproduce_the_kernel_on_the_landmarks():
     landmarks = Landmarks([*INSULTS, "dimwit"], SubsequenceKernel())
     own, others = landmarks.likeness(landmarks.words), landmarks.likeness(["nitwit", "blocked"])
@@ -89,6 +129,30 @@ def test_disguised_insults_are_caught(model, word):
     assert model.scores(pa.array([f"Kalo mi. Ne {word} loka."]))[0].as_py() >= THRESHOLD
 
 
+def test_every_split_joined_and_lengthened_form_is_caught_anywhere_in_a_long_sentence(model):
+    cuts = [(word[:at], word[at:]) for word in INSULTS for at in range(1, len(word))]
+    forms = [gap.join(halves) for halves in cuts for gap in (" ", "-", ", ", "a", "q")]
+    forms += [mark.join(pair) for word in INSULTS for mark in "-/—" for pair in (("kalo", word), (word, "mi"))]
+    texts = [f"{'kalo mine ' * (number % 40)}{form} {'lo ' * 40}" for number, form in enumerate(forms)]
+    assert model.scores(pa.array(texts)).to_numpy().min() >= THRESHOLD
+
+
+def test_an_insult_that_clean_texts_spell_by_accident_is_not_looked_for_across_gaps(spark, labelled, model):
+    harmless = spark.range(600, 610).selectExpr("id", "'kalo half wit ' || repeat('mi ', int(id))", "0")
+    wary = fit_toxicity(labelled.union(harmless), labelled.union(harmless), rounds=1)
+    assert set(model.gapped.words) - set(wary.gapped.words) == {"halfwit"}
+
+
+def test_megabytes_without_a_space_take_little_memory(model):
+    blob = np.random.default_rng(0).integers(97, 123, 4_000_000, np.uint8).tobytes().decode()
+    tracemalloc.start()
+    try:
+        scores = model.scores(pa.array([f"{blob} dimwit"])).to_pylist()
+        assert scores[0] >= THRESHOLD and tracemalloc.get_traced_memory()[1] < 200e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_odd_long_and_repeated_texts(spark, model):
     long = invented_text(random.Random(1), 400_000)
     texts = [*ODD_TEXTS, long, long.replace(".", ""), "a " * 50_000, f"{long} halfwit", f"{long} halfwit"]
