@@ -2,21 +2,23 @@
 
 Copies of a licence differ in case, layout, punctuation, copyright lines and spelling. With those
 differences removed, as in the SPDX matching guidelines, equal licences have equal SHA-256 digests, and
-recognising one is a hash join. A document is looked up as a whole, and so is each of its paragraphs
-and lines. Nothing is matched in part: a changed condition makes another text.
+recognising one is a hash join. What is looked up is the whole document and every run of whole lines in it
+that has the first word and the length of a known text. Nothing is matched in part: a changed condition
+makes another text, and a restriction beside a licence makes its terms unknown.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from supplycast.llm.frames import row_key, salted_join, whole_text, with_findings
-from supplycast.llm.license_texts import TERMS, known_licenses
+from supplycast.llm.license_texts import ALL_RIGHTS_RESERVED, RESTRICTED, TERMS, known_digests, known_licenses
 from supplycast.sources.storage import materialize
 
 # Spellings that mean the same, and the one that stands for them.
@@ -46,88 +48,166 @@ CUES = ("licen", "right", "permission", "released", "distribut", "warrant")
 # A catalogue of up to this many digests, some 20 MB, is broadcast.
 MAX_BROADCAST_DIGESTS = 200_000
 
+# Canonical phrases that limit what may be done with a work.
+RESTRICTION = (
+    r"\b(?:(?:not|never|only) be (?:used|sold|copied|modified|(?:re)?distributed)"
+    r"|(?:may|must|shall) (?:not|only) (?:use|sell|copy|modify|(?:re)?distribute)"
+    r"|noncommercial|(?:no|not for) commercial|(?:purposes|use) only|(?:is|are) (?:prohibited|forbidden|not permitted)"
+    r"|commons clause|not evil)\b"
+)
+
+# The lengths of known texts are filed under this many hashes of their first word.
+_OPENINGS = 1024
+
 _MARGIN = r"[^\p{L}\p{N}\n]"
-_COPYRIGHT_LINE = (
-    rf"(?md)^{_MARGIN}*?(?:copyright *(?:\(c\)|©|[\[<{{]?(?:\d{{4}}|year|yyyy))|©|\(c\) *\d{{4}}).*"
-    rf"(?:\n{_MARGIN}*+all rights reserved{_MARGIN}*+$)?"
+# A notice runs to the end of its line, or to the next clause there that is about terms.
+_COPYRIGHT_NOTICE = (
+    rf"(?md)^{_MARGIN}*?(?:copyright *(?:\(c\)|©|[\[<{{]?(?:\d{{4}}|year|yyyy))|©|\(c\) *\d{{4}})"
+    r".*?(?:$|[.,;] (?=[^.,;\n]*(?:licen|rights|permission|released|distribut)))"
 )
 _LIST_MARKER = rf"(?md)^{_MARGIN}*+(?:\d{{1,2}}[.)]|[a-z]\))[ \t]"
-_PARAGRAPH_BREAK = rf"\n{_MARGIN}*+\n"
 
 
-def _without_copyright(text: Column) -> Column:
-    return F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
+def _lined(text: Column) -> Column:
+    """The canonical words with single spaces between them. A word that begins a line keeps its line breaks in front."""
+    bare = F.regexp_replace(F.regexp_replace(F.lower(text), _COPYRIGHT_NOTICE, ""), _LIST_MARKER, "")
+    framed = F.concat(F.lit("\n"), F.replace(bare, F.lit("&"), F.lit(" and ")), F.lit("\n"))
+    words = F.regexp_replace(F.replace(framed, F.lit("\n"), F.lit(" \n")), f"{_MARGIN}+", " ")
+    words = F.replace(words, F.lit("\n "), F.lit("\n"))
+    for variant, standard in EQUIVALENT_SPELLINGS.items():
+        if " " in variant.strip():
+            words = F.regexp_replace(words, variant.replace(" ", r" (\n*)"), f"$1{standard}")
+        else:
+            words = F.replace(words, F.lit(variant), F.lit(standard))
+    return F.ltrim(words)
 
 
-def _wording(lowered: Column) -> Column:
-    unlisted = F.replace(F.regexp_replace(lowered, _LIST_MARKER, ""), F.lit("&"), F.lit(" and "))
-    words = F.regexp_replace(F.concat(unlisted, F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
-    for variant, standard in EQUIVALENT_SPELLINGS.items():
-        words = F.replace(words, F.lit(variant), F.lit(standard))
-    return F.trim(words)
+def _unlined(words: Column) -> Column:
+    return F.trim(F.replace(words, F.lit("\n")))
 
 
 def canonical_text(text: str | Column) -> Column:
-    """Lower-case words in standard spelling, without copyright lines, list markers and punctuation."""
-    return _wording(_without_copyright(whole_text(text)))
+    """Lower-case words in standard spelling, without copyright notices, list markers and punctuation."""
+    return _unlined(_lined(whole_text(text)))
 
 
 def _has_cue(lowered: Column) -> Column:
     return F.exists(F.array(lowered), lambda text: reduce(or_, (text.contains(cue) for cue in CUES)))
 
 
+def digested(texts: DataFrame) -> DataFrame:
+    """A catalogue from rows of ``license``, ``terms`` and ``text``. Texts without a word are left out."""
+    worded = texts.select("license", "terms", F.explode(F.array(canonical_text("text"))).alias("wording"))
+    return worded.where("wording != ''").select(
+        "license",
+        "terms",
+        F.substring_index("wording", " ", 1).alias("opening"),
+        F.size(F.split("wording", " ")).alias("n_words"),
+        F.sha2("wording", 256).alias("digest"),
+        _has_cue(F.col("wording")).alias("has_cue"),
+    )
+
+
+def _literal_rows(spark: SparkSession, rows: Iterable[tuple], **types: str) -> DataFrame:
+    entries = json.dumps([dict(zip(types, row, strict=True)) for row in rows])
+    fields = ", ".join(f"{name}: {kind}" for name, kind in types.items())
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(entries), f"array<struct<{fields}>>")))
+
+
 def builtin_catalog(spark: SparkSession) -> DataFrame:
-    """The ``license``, ``terms`` and ``text`` of everything that is recognised out of the box."""
-    entries = json.dumps([dict(zip(("license", "terms", "text"), entry)) for entry in known_licenses()])
-    rows = F.from_json(F.lit(entries), "array<struct<license: string, terms: string, text: string>>")
-    return spark.range(1, numPartitions=1).select(F.inline(rows))
-
-
-def _units(texts: DataFrame) -> DataFrame:
-    """The digest of each entire text, paragraph and line. Lines and paragraphs are numbered from 0."""
-    body = F.col("body")
-    cuts = {"document": F.array(body), "paragraph": F.split(body, _PARAGRAPH_BREAK), "line": F.split(body, "\n")}
-    scopes = F.array(*(F.struct(F.lit(name).alias("scope"), parts.alias("parts")) for name, parts in cuts.items()))
-    return (
-        texts.select("key", _without_copyright(F.col("text")).alias("body"))
-        .select("key", F.posexplode(scopes).alias("depth", "cut"))
-        .select("key", "depth", "cut.scope", F.posexplode_outer("cut.parts").alias("number", "unit"))
-        .select("key", "depth", "scope", "number", F.sha2(_wording(F.col("unit")), 256).alias("digest"))
+    """The :func:`digested` form of everything that is recognised out of the box."""
+    named = {"license": "string", "terms": "string"}
+    long_texts = _literal_rows(spark, known_digests(), **named, opening="string", n_words="int", digest="string")
+    short_texts = digested(_literal_rows(spark, known_licenses(), **named, text="string"))
+    return short_texts.union(long_texts.withColumn("has_cue", F.lit(True)))
+
+
+def _runs(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """The digest of each run of whole lines that begins like a known text and has as many words."""
+    filed = known.groupBy(F.pmod(F.hash("opening"), F.lit(_OPENINGS))).agg(F.collect_set("n_words"))
+    by_opening = dict(filed.collect())
+    lengths = f"from_json('{[by_opening.get(slot, []) for slot in range(_OPENINGS)]}', 'array<array<int>>')"
+
+    lined = texts.select("key", F.explode(F.array(_lined(F.col("text")))).alias("lined"))
+    restrictions = F.regexp_count(_unlined(F.col("lined")), F.lit(RESTRICTION)).alias("all_restrictions")
+    lines = lined.select("key", "lined", F.split("lined", " ").alias("words"), restrictions).selectExpr(
+        "*",
+        r"array_compact(transform(words, (word, at) -> if(startswith(word, '\n'), at, NULL))) AS start",
+        r"array_compact(transform(split(lined, '\n'), (line, number) -> if(line != '', number, NULL))) AS first_line",
     )
+    # All of this is one expression, so that a long text is not copied for each of its lines.
+    runs = rf"""flatten(transform(arrays_zip(start, first_line), line -> transform(
+        filter({lengths}[pmod(hash(replace(words[line.start], '\n')), {_OPENINGS})],
+               n -> startswith(get(words, line.start + n), '\n')),
+        n -> struct(line.first_line, n = size(words) - 1 AS whole,
+                    array_join(slice(words, line.start + 1, n), ' ') AS run))))"""
+    wording = _unlined(F.col("run"))
+    return lines.selectExpr("key", "all_restrictions", f"inline({runs})").select(
+        "key",
+        "first_line",
+        (F.col("first_line") + F.regexp_count(F.ltrim("run", F.lit("\n")), F.lit("\n"))).alias("last_line"),
+        "whole",
+        F.sha2(wording, 256).alias("digest"),
+        F.regexp_count(wording, F.lit(RESTRICTION)).alias("restrictions"),
+        "all_restrictions",
+    )
+
+
+def _findings(matches: DataFrame) -> DataFrame:
+    """Per row, the first place of each licence. A match inside a longer one is only quoted by it."""
+    by_place = Window.partitionBy("key").orderBy("first_line", F.desc("last_line"))
+    ranked = matches.distinct().withColumn("place", F.dense_rank().over(by_place))
+    earlier = Window.partitionBy("key").orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
+    outermost = ranked.withColumn("reach", F.max("last_line").over(earlier)).where("last_line > coalesce(reach, 0)")
+
+    found = "struct(first_line, last_line, whole, digest)"
+    places = outermost.groupBy("key", "all_restrictions", "restrictions", F.expr(f"{found} AS found"))
+    names = places.agg(F.expr("collect_list(struct(license, terms)) AS names")).selectExpr("*", "posexplode(names)")
+    licenses = names.groupBy("key", "all_restrictions", "col").agg(
+        F.min("found").alias("found"), F.expr("sum(if(pos = 0, restrictions, 0)) AS explained")
+    )
+    listed = licenses.groupBy("key").agg(
+        F.expr("sort_array(collect_list(struct(col.*, found.*))) AS entries"),
+        F.expr("max(all_restrictions) > sum(explained) AS amended"),
+    )
+    grants = F.filter("entries", lambda entry: entry["license"] != ALL_RIGHTS_RESERVED)
+
+    def as_amended(entry: Column) -> Column:
+        lenient = entry["terms"].isin(*TERMS[: TERMS.index(RESTRICTED)])
+        return F.when(F.col("amended") & lenient, entry.withField("terms", F.lit(RESTRICTED))).otherwise(entry)
+
+    entries = F.when(F.size(grants) > 0, F.transform(grants, as_amended)).otherwise(F.col("entries"))
+    return listed.select("key", entries.alias("findings"))
 
 
 def with_licenses(
     docs: DataFrame, catalog: DataFrame | None = None, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Add ``licenses``: one entry per licence that the text, or one of its paragraphs or lines, spells out.
+    """Add ``licenses``: one entry per licence that the text, or a run of its lines, spells out.
 
-    An entry has the ``license`` and its ``terms`` from ``catalog``, which also holds each ``text`` and
-    defaults to :func:`builtin_catalog`. ``scope`` and ``number`` give the widest and then first unit that
-    matched, and ``digest`` its digest. Entries are sorted by licence; if several licences share a
-    wording, all are listed.
+    An entry has the ``license`` and its ``terms`` from ``catalog``, which holds either each ``text`` or its
+    :func:`digested` form, and defaults to :func:`builtin_catalog`. It gives the ``first_line`` and ``last_line``
+    of the first match, counted from 1, whether that is the ``whole`` text, and its ``digest``. Entries are sorted
+    by licence; if several licences share a wording, all are listed.
 
-    A null or empty text matches nothing, nor does an empty catalogue text. Repeated rows each get the
-    entries. Other columns are kept, and one named ``licenses`` is replaced.
+    "All rights reserved" is only listed where no licence grants any. If the text has a restriction outside all
+    its licences, their terms are ``restricted``: someone has to read it.
+
+    A null or empty text matches nothing, and one of any length is searched whole. Repeated rows each get the
+    entries, and an empty table stays empty. Other columns are kept, and one named ``licenses`` is replaced.
     """
     catalog = builtin_catalog(docs.sparkSession) if catalog is None else catalog
-    worded = catalog.select("license", "terms", canonical_text("text").alias("wording")).where("wording != ''")
-    digests = F.sha2("wording", 256).alias("digest"), _has_cue(F.col("wording")).alias("has_cue")
-    known = materialize(worded.select("license", "terms", *digests).distinct())
+    known = materialize((digested(catalog) if "text" in catalog.columns else catalog).distinct())
     size, all_have_cues = known.agg(F.count("*"), F.bool_and("has_cue")).first()
 
     texts = docs.select(row_key(doc_id, text).alias("key"), whole_text(text).alias("text"))
     # If every known wording holds a cue, so must a text that matches one. This loses no match.
-    units = _units(texts.where(_has_cue(F.lower("text"))) if all_have_cues else texts)
+    runs = _runs(texts.where(_has_cue(F.lower("text"))) if all_have_cues else texts, known)
     if size <= MAX_BROADCAST_DIGESTS:
-        matches = units.join(F.broadcast(known), "digest")
+        matches = runs.join(F.broadcast(known), "digest")
     else:
-        matches = salted_join(materialize(units), known, "digest", "key")
-
-    widest = F.min(F.struct("depth", "number", "scope", "digest")).alias("unit")
-    entries = matches.groupBy("key", "license", "terms").agg(widest)
-    entry = F.struct("license", "terms", "unit.scope", "unit.number", "unit.digest")
-    findings = materialize(entries.groupBy("key").agg(F.sort_array(F.collect_list(entry)).alias("findings")))
-    return with_findings(docs, row_key(doc_id, text), findings, "licenses")
+        matches = salted_join(materialize(runs), known, "digest", "key")
+    return with_findings(docs, row_key(doc_id, text), materialize(_findings(matches)), "licenses")
 
 
 def strictest_terms(licenses: str = "licenses") -> Column:

@@ -1,29 +1,40 @@
-"""The licences that are recognised out of the box: short licence texts, file headers and one-line notices."""
+"""The licences that are recognised out of the box: licence texts, file headers and one-line notices."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 # Kinds of terms, from the least to the most restrictive.
-TERMS = ("public-domain", "permissive", "copyleft", "non-commercial", "proprietary")
+TERMS = ("public-domain", "permissive", "copyleft", "non-commercial", "restricted", "proprietary")
+
+# The terms of a licence that comes with a restriction of someone's own.
+RESTRICTED = "restricted"
+
+ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # SPDX identifier -> its terms, and the names that notices call it by.
 LICENSES = {
     "0BSD": ("permissive", ["BSD Zero Clause License"]),
     "AGPL-3.0": ("copyleft", ["GNU Affero General Public License, version 3", "AGPLv3", "AGPL-3.0-or-later"]),
     "Apache-2.0": ("permissive", ["Apache License, Version 2.0", "Apache License 2.0"]),
+    "Artistic-1.0-Perl": ("copyleft", ["Perl Artistic License"]),
     "BSD-2-Clause": ("permissive", ["2-Clause BSD License", "Simplified BSD License"]),
     "BSD-3-Clause": ("permissive", ["3-Clause BSD License", "New BSD License"]),
     "CC-BY-4.0": ("permissive", ["Creative Commons Attribution 4.0 International License"]),
     "CC-BY-NC-4.0": ("non-commercial", ["Creative Commons Attribution-NonCommercial 4.0 International License"]),
     "CC-BY-SA-4.0": ("copyleft", ["Creative Commons Attribution-ShareAlike 4.0 International License"]),
     "CC0-1.0": ("public-domain", ["CC0", "CC0 1.0 Universal"]),
+    "GFDL-1.2": ("copyleft", ["GNU Free Documentation License, version 1.2"]),
+    "GFDL-1.3": ("copyleft", ["GNU Free Documentation License, version 1.3"]),
+    "GPL-1.0": ("copyleft", ["GNU General Public License, version 1"]),
     "GPL-2.0": ("copyleft", ["GNU General Public License, version 2", "GPLv2", "GPL-2.0-only", "GPL-2.0-or-later"]),
     "GPL-3.0": ("copyleft", ["GNU General Public License, version 3", "GPLv3", "GPL-3.0-only", "GPL-3.0-or-later"]),
     "ISC": ("permissive", []),
+    "LGPL-2.0": ("copyleft", ["GNU Library General Public License, version 2"]),
     "LGPL-2.1": ("copyleft", ["GNU Lesser General Public License, version 2.1", "LGPL-2.1-or-later"]),
     "LGPL-3.0": ("copyleft", ["GNU Lesser General Public License, version 3", "LGPLv3", "LGPL-3.0-or-later"]),
     "MIT": ("permissive", ["Expat License"]),
+    "MPL-1.1": ("copyleft", ["Mozilla Public License, Version 1.1"]),
     "MPL-2.0": ("copyleft", ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"]),
     "Unlicense": ("public-domain", []),
 }
@@ -93,10 +104,8 @@ THIS SOFTWARE."""
 
 _ISC_CONDITION = ", provided that the above copyright notice and this permission notice appear in all copies"
 
-_APACHE_OPENING = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-compliance with the License. You may obtain a copy of the License at"""
-
-_APACHE_HEADER = f"""{_APACHE_OPENING}
+_APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at
 
     http://www.apache.org/licenses/LICENSE-2.0
 
@@ -111,24 +120,73 @@ later version."""
 _MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
+_UNLICENSE = """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or
+as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+interest in the software to the public domain. We make this dedication for the benefit of the public at large and to the
+detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity of
+all present and future rights to this software under copyright law.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
+OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+
+For more information, please refer to <https://unlicense.org>"""
+
 TEXTS = {
     "0BSD": [_ISC.format("")],
     "AGPL-3.0": [_GNU_OPENING.format("Affero General", 3)],
-    "Apache-2.0": [_APACHE_HEADER, _APACHE_OPENING],
+    "Apache-2.0": [_APACHE_HEADER],
     "BSD-2-Clause": [_BSD.format("")],
     "BSD-3-Clause": [_BSD.format(_BSD_THIRD_CLAUSE)],
     "GPL-2.0": [_GNU_OPENING.format("General", 2)],
     "GPL-3.0": [_GNU_OPENING.format("General", 3)],
     "ISC": [_ISC.format(_ISC_CONDITION)],
+    "LGPL-2.1": [_GNU_OPENING.format("Lesser General", 2.1).replace("program", "library")],
     "LGPL-3.0": [_GNU_OPENING.format("Lesser General", 3)],
-    "MIT": [_MIT, _MIT.partition("\n\n")[0]],
+    "MIT": [_MIT],
     "MPL-2.0": [_MPL_HEADER],
+    "Unlicense": [_UNLICENSE],
 }
 
+# The published texts of the long licences, by their first canonical word, number of words and digest. Where a
+# licence comes twice, the shorter text lacks its appendix on how to apply it.
+LONG_TEXTS = (
+    ("Apache-2.0", "apache", 1588, "f213b407df637bc294997de205aecfc82e06a5e4ef6d75893ec348ca26dd13c2"),
+    ("Apache-2.0", "apache", 1417, "24ba171ebbbd6eca7b8e3ff38b568cbcf55acee49ca31ff39168122f6ddc98fe"),
+    ("Artistic-1.0-Perl", "the", 965, "4834e699353522cfb463bd8b374752ecf02156bb3f5dfb53d0edb502a112a651"),
+    ("BSD-3-Clause", "all", 214, "ed0104d130ef02966836b3c8fb16c58ca9a91d49ed78ed3281531b463296f124"),
+    ("CC0-1.0", "creative", 1083, "adf75bc38a3fbbdcbadda90b262623acbb176db40d4de0538e4bddaa4c7f8d2a"),
+    ("GFDL-1.2", "gnu", 3304, "f48e356f25fcd212122463ee8f7893f9f8067df767a6755dba15c164d5912553"),
+    ("GFDL-1.3", "gnu", 3718, "78c6e766f112b428d1444954bc97e24751afbfd4a0b42e196c687dcbeb063733"),
+    ("GPL-1.0", "gnu", 2048, "ac910954c3184907f3947de0193b0169b8c69656ff2de7f3330438f6ba4fb746"),
+    ("GPL-1.0", "gnu", 1622, "0460830f1601ab5f615dd93818221b48820590af661686bdf540c70fe3d696a4"),
+    ("GPL-2.0", "gnu", 2955, "2e8e378a3d24393c0f3fd1439ffbe84e750886c09715e622426a6a0e54fa1bee"),
+    ("GPL-2.0", "gnu", 2484, "80edaf5771a2ca5e7df6a5c023beb15391e60cf1bbae81a82600bb184fecef39"),
+    ("GPL-3.0", "gnu", 5649, "3695e90f7fe4b461853cec533de5675ab2b6b1fcafcb504d6c64ded76f675d64"),
+    ("GPL-3.0", "gnu", 5206, "8c24ccf35998bd73317aa0801f6e6cbd865514baf55f246a48a8e890d1abc3d1"),
+    ("LGPL-2.0", "gnu", 4173, "4a1b1cb15d45262f049457ae26945909d0e5af93e2e3fb5de82c9f72ac6bebe2"),
+    ("LGPL-2.0", "gnu", 3838, "2894b2cb46a2c83844eec54a57337498c55bc0779fe2dbdd14bc94a567a3c32e"),
+    ("LGPL-2.1", "gnu", 4373, "f2755dc4b609b314faab32d30ca6d0466b60adc931cece2ea4f0b61f483bfc98"),
+    ("LGPL-2.1", "gnu", 4037, "303c35384a2d8ff561e8480f4d8bc87bd79ea2d92d62ba0b24d22e2c1f88f1e3"),
+    ("LGPL-3.0", "gnu", 1211, "cb8c0f424bdd5c42a0b18285893829d988e9fb9a00d0cd604a59ebe8da7eeb45"),
+    ("MPL-1.1", "mozilla", 3761, "359d8e23fce3481f0ebc05ffac20e2ef99dc2d2f7983a4931cf9ac7ade8fa10a"),
+    ("MPL-2.0", "mozilla", 2405, "2dca1486b3652fa5c4043c17f6755fcb372a3ea6a1721c5c6dcf83806278116b"),
+)
+
+
+def known_digests() -> Iterator[tuple[str, str, str, int, str]]:
+    """Every (licence, terms, first word, number of words, digest) of the long texts."""
+    return ((identifier, LICENSES[identifier][0], *rest) for identifier, *rest in LONG_TEXTS)
+
 
 def known_licenses() -> Iterator[tuple[str, str, str]]:
     """Every (licence, terms, text) that is recognised; a licence text with and without its title."""
-    yield "LicenseRef-All-Rights-Reserved", "proprietary", "All rights reserved."
+    yield ALL_RIGHTS_RESERVED, "proprietary", "All rights reserved."
     for identifier, (terms, names) in LICENSES.items():
         title = f"{identifier} License"
         notices = [notice.format(name) for notice in NOTICES for name in (identifier, title, *names)]

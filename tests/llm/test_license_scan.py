@@ -2,59 +2,110 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from supplycast.llm import license_scan as scan
 from supplycast.llm.jobs import license_scan
-from supplycast.llm.license_scan import canonical_text, strictest_terms, with_licenses
-from supplycast.llm.license_texts import TEXTS, known_licenses
+from supplycast.llm.license_scan import EQUIVALENT_SPELLINGS, canonical_text, strictest_terms, with_licenses
+from supplycast.llm.license_texts import ALL_RIGHTS_RESERVED, LICENSES, TEXTS, known_licenses
 from supplycast.llm.tables import read_corpus_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, with_clashes
 
 MIT, BSD, APACHE = TEXTS["MIT"][0], TEXTS["BSD-3-Clause"][0], TEXTS["Apache-2.0"][0]
 
+# Where Debian keeps whole licence texts, and the identifiers of those whose file has another name.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+IDENTIFIERS = {"Artistic": "Artistic-1.0-Perl", "BSD": "BSD-3-Clause"}
+
 
 def found(frame) -> list[list[tuple]]:
-    return [[(entry.license, entry.scope, entry.number) for entry in row.licenses] for row in by_id(frame)]
+    """Per row, each licence with its first line, or with None if it is the whole text."""
+    return [[(e.license, None if e.whole else e.first_line) for e in row.licenses] for row in by_id(frame)]
+
+
+def plain_canonical(text: str | None) -> str:
+    """The canonical form, line by line and without Spark."""
+    words = []
+    for line in (text or "").lower().split("\n"):
+        if re.match(r"[\W_]*(copyright *(\(c\)|©|[\[<{]?(\d{4}|year|yyyy))|©|\(c\) *\d{4})", line):
+            clauses = re.split("[.,;] ", line)[1:]
+            while clauses and not re.match("[^.,;]*(licen|rights|permission|released|distribut)", clauses[0]):
+                del clauses[0]
+            line = " ".join(clauses)
+        words += re.findall(r"[^\W_]+", re.sub(r"^[\W_]*(\d\d?[.)]|[a-z]\))[ \t]", "", line).replace("&", " and "))
+    joined = " ".join(words) + " "
+    for variant, standard in EQUIVALENT_SPELLINGS.items():
+        joined = joined.replace(variant, standard)
+    return joined.strip()
+
+
+def as_header(text: str) -> str:
+    return f"#!/bin/sh\n{textwrap.indent(text.strip(), '# ', lambda _: True)}\necho done"
 
 
 def test_the_canonical_form(spark):
     text = " * Copyright (c) 2001 A. Person\n * All rights reserved.\n * 1. Sub-Licence “IT” & see HTTPS://x.org\n"
-    assert documents(spark, [text]).select(canonical_text("text")).first()[0] == "sublicense it and see http x org"
+    expected = "all rights reserved sublicense it and see http x org"
+    assert documents(spark, [text]).select(canonical_text("text")).first()[0] == expected
 
 
 def test_variants_match_and_changed_conditions_do_not(spark):
     shouted = f"MIT Licence\r\n\r\nCopyright © 2020 Ann Other\r\n\r\n{textwrap.fill(MIT.upper(), 40)}"
     bulleted = re.sub("[123][.]", "*", BSD).replace("HOLDER OR", "OWNER OR")
     cases = {
-        shouted: [("MIT", "document", 0)],
-        f"Copyright 1999, Nobody Ltd.\nAll rights reserved.\n\n{bulleted}": [("BSD-3-Clause", "document", 0)],
-        f"import os\n\n{textwrap.indent(APACHE, '# ', lambda _: True)}\nprint()": [("Apache-2.0", "paragraph", 1)],
+        shouted: [("MIT", None)],
+        f"Copyright 1999, Nobody Ltd.\nAll rights reserved.\n\n{bulleted}": [("BSD-3-Clause", 4)],
+        f"import os\n\n{textwrap.indent(APACHE, '# ', lambda _: True)}\nprint()": [("Apache-2.0", 3)],
         "word " * 400_000 + "\nSPDX-License-Identifier: GPL-3.0-only\nRELEASED UNDER THE MIT LICENCE!": [
-            ("GPL-3.0", "line", 1),
-            ("MIT", "line", 2),
+            ("GPL-3.0", 2),
+            ("MIT", 3),
         ],
         MIT.replace("without restriction", "for good, not evil"): [],
+        f"{MIT}\n\nThe Software shall not be used for any commercial purpose.": [("MIT", 1)],
+        "Copyright (c) 2020 Foo Inc.\nAll rights reserved.": [(ALL_RIGHTS_RESERVED, None)],
+        "Copyright (c) 2020 Foo Inc. Licensed under the MIT License.": [("MIT", None)],
+        MIT.replace("sublicense", "sub-\nlicence"): [("MIT", None)],
+        MIT.replace("\n\n", "\n\nYou owe the author a coffee.\n\n", 1): [],
+        "The end.\nLicense: ISC\n" * 20_000: [("ISC", 2)],
         "It is not released under the MIT License.": [],
     } | dict.fromkeys(ODD_TEXTS, [])
     scanned = with_licenses(documents(spark, cases))
     assert found(scanned) == list(cases.values())
     terms = [row[1] for row in by_id(scanned.select("doc_id", strictest_terms()))]
-    assert terms[:5] == ["permissive", "permissive", "permissive", "copyleft", None]
+    assert terms[:7] == ["permissive", "permissive", "permissive", "copyleft", None, "restricted", "proprietary"]
+
+
+def assert_recognised(spark, entries: list[tuple[str, str, str]]) -> None:
+    """Each (licence, terms, text) is just that, alone and as a file header, and has the digest of its plain form."""
+    forms = [(*entry, form) for entry in entries for form in (entry[2], as_header(entry[2]))]
+    for (name, terms, text, form), row in zip(forms, by_id(with_licenses(documents(spark, [f[3] for f in forms])))):
+        digest = hashlib.sha256(plain_canonical(text).encode()).hexdigest()
+        assert [(e.license, e.terms, e.whole, e.digest) for e in row.licenses] == [(name, terms, form == text, digest)]
+        lines = form.split("\n")[row.licenses[0].first_line - 1 : row.licenses[0].last_line]
+        assert plain_canonical("\n".join(lines)) == plain_canonical(text)
 
 
 def test_every_known_text_is_recognised_as_its_own_licence(spark):
-    entries = list(known_licenses())
-    for (name, _, _), matches in zip(entries, found(with_licenses(documents(spark, [e[2] for e in entries])))):
-        assert [match for match in matches if match[1] == "document"] == [(name, "document", 0)]
+    assert_recognised(spark, list(known_licenses()))
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.exists(), reason="This system has no folder of licence texts.")
+def test_whole_published_licences_are_recognised(spark):
+    texts = {path.resolve().name: path.read_text() for path in SYSTEM_LICENSES.iterdir()}
+    names = {file: IDENTIFIERS.get(file, file if "." in file else f"{file}.0") for file in texts}
+    assert_recognised(spark, [(name, LICENSES[name][0], texts[file]) for file, name in names.items()])
 
 
 def test_an_own_catalogue_without_cues_that_is_too_large_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(scan, "MAX_BROADCAST_DIGESTS", 1)
     entries = [("Free", "permissive", "Do as you like."), ("Also", "permissive", "do as you like"), ("None", "x", None)]
     catalog = spark.createDataFrame(entries, "license string, terms string, text string")
-    expected = [[("Also", "line", 1), ("Free", "line", 1)], []]
+    expected = [[("Also", 2), ("Free", 2)], []]
     assert found(with_licenses(documents(spark, ["Hello\nDO AS YOU LIKE", ""]), catalog)) == expected
 
 
