@@ -3,16 +3,21 @@
 Each stage takes the documents that the one before it kept. Its result is written to the shared folder
 and read again, so a lost executor never sets the run back by more than a stage. Only the latest result
 is kept there.
+
+Every stage reads texts of any length whole, and gives an empty result for an empty table. All but the last
+return the columns that they were given, whatever those are called.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplycast.llm.batches import use_small_batches
 from supplycast.llm.jobs import PACKING_TOKENIZER
-from supplycast.llm.language import fit_language_filter, language_of
+from supplycast.llm.language import fit_language_filter, keep_languages
 from supplycast.llm.packing import pack, token_pieces
 from supplycast.llm.secret_scan import redact_secrets
 from supplycast.llm.simhash import drop_near_duplicates
@@ -21,42 +26,56 @@ from supplycast.llm.tokenizer_files import tokenizer_path
 from supplycast.llm.toxicity import THRESHOLD, fit_toxicity, toxicity_of
 from supplycast.sources.storage import Storage, new_folder, stages_for_one_step
 
-# A text is in none of the corpus's languages if the best of them explains less of it than this.
-MIN_LANGUAGE_SCORE = 0.3
-
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are in no language that the labelled documents teach.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None
+) -> DataFrame:
+    """Keep the texts in ``languages``, by default in any that the column ``lang`` teaches.
 
-    If no document teaches a language, every text with a letter stays.
+    A text goes if it is null, has no letter, or fits its nearest language less than half as well as
+    held-out texts usually do. If no document teaches a language, every text with a letter stays.
     """
     use_small_batches(spark)
     model = fit_language_filter(docs.where(~held_out()))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language_of(spark, model, "text")["score"] >= MIN_LANGUAGE_SCORE)
+    return keep_languages(docs, model, docs.where(held_out() & F.col("lang").isNotNull()), languages)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that a model of the folder's ``labels`` finds toxic. Null and empty texts stay."""
+    """Drop texts that a model of the folder's ``labels`` finds toxic.
+
+    Null and empty texts stay, and repeated rows share their fate. Without a toxic label, all rows stay.
+    """
     use_small_batches(spark)
     model = fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels").where(~held_out()))
     return docs.where(toxicity_of(spark, model, "text") < THRESHOLD)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies and near copies: the one with the smallest id."""
+    """Keep one row of each group of copies and near copies: the one with the smallest id.
+
+    Texts that are null, empty or blank are copies of each other, and of a repeated row one stays.
+    """
     use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential by a marker, and bring ``n_chars`` up to date where the text changed. All rows stay."""
+    """Replace every credential by a marker, and bring ``n_chars`` up to date where the text changed.
+
+    The column ``source`` is needed: it is taken as a document's owner. All rows stay, repeated ones too,
+    and a text that is null or empty is unchanged.
+    """
     return redact_secrets(docs, length="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, their checksum, and its place in a sequence."""
+    """One row per piece of a document: its token ids, their checksum, and its place in a sequence.
+
+    A null or empty text is one piece of just the end token. Repeated rows and rows without an id are all
+    packed. Columns other than ``doc_id`` and ``text`` are ignored.
+    """
     use_small_batches(spark)
     pieces = token_pieces(docs, tokenizer_path(PACKING_TOKENIZER))
     packed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")))

@@ -30,16 +30,22 @@ UNDETERMINED = "und"
 # With the default number of cells, this bounds the filter at 64 MB.
 MAX_LANGUAGES = 256
 
+# N-grams are listed from this many places at a time, so a word of any length fits in memory.
+_PLACES_AT_ONCE = 1 << 18
+
 
 def _grams(words: pa.Array, orders: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per order, the 63-bit hash of every n-gram inside the words, and the word that it is in."""
-    points, bounds = framed_code_points(words.to_numpy(zero_copy_only=False))
-    word, hashes = owners(bounds), np.zeros(len(points) + 1, np.uint64)
-    for order in range(1, max(orders) + 1):
-        hashes = mixed(hashes[:-1] + points[order - 1 :])
-        if order in orders:
-            inside = np.flatnonzero(word[: len(hashes)] == word[order - 1 :])
-            yield (hashes.take(inside) >> 1).view(np.int64), word.take(inside)
+    """In parts of bounded size, the 63-bit hash of every n-gram inside the words, and the word that it is in."""
+    all_points, bounds = framed_code_points(words.to_numpy(zero_copy_only=False))
+    word_at = owners(bounds)
+    for first in range(0, len(all_points), _PLACES_AT_ONCE):
+        points, word = (each[first : first + _PLACES_AT_ONCE + max(orders)] for each in (all_points, word_at))
+        hashes = np.zeros(len(points) + 1, np.uint64)
+        for order in range(1, max(orders) + 1):
+            hashes = mixed(hashes[:-1] + points[order - 1 :])
+            if order in orders:
+                inside = np.flatnonzero((word[: len(hashes)] == word[order - 1 :])[:_PLACES_AT_ONCE])
+                yield (hashes.take(inside) >> 1).view(np.int64), word.take(inside)
 
 
 @dataclass(frozen=True)
@@ -164,3 +170,26 @@ def language_of(spark: SparkSession, model: LanguageFilter, text: str | Column)
 def with_language(docs: DataFrame, model: LanguageFilter, text: str = "text") -> DataFrame:
     """Add the fields of :func:`language_of` as columns, in place of any of the same name."""
     return with_fields(docs, language_of(docs.sparkSession, model, text))
+
+
+def keep_languages(
+    docs: DataFrame,
+    model: LanguageFilter,
+    unseen: DataFrame,
+    languages: Sequence[str] | None = None,
+    text: str = "text",
+    min_share: float = 0.5,
+) -> DataFrame:
+    """The rows whose text is in one of ``languages``, by default in any that the model has learned.
+
+    A text in an unknown language still shares many n-grams with some known one. So its score must reach
+    ``min_share`` of the usual score: the median, to three decimals, over all the texts ``unseen`` in training
+    that have a letter, or 1 if there are none. At the default, a text that is half in a wanted language stays.
+    Null and empty texts go, repeated rows share their fate, and all columns are kept as they are.
+    """
+    found = language_of(docs.sparkSession, model, text)
+    histogram = unseen.groupBy(F.round(found["score"], 3)).count().collect()
+    scores, counts = zip(*sorted(row for row in histogram if row[0] > 0) or [(1.0, 1)])
+    usual = scores[np.searchsorted(np.cumsum(counts), sum(counts) / 2)]
+    wanted = found["lang_pred"].isin(list(model.languages if languages is None else languages))
+    return docs.where(wanted & (found["score"] >= min_share * usual))

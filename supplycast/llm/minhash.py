@@ -81,7 +81,7 @@ class MinHash:
 
         It depends only on the set of shingles, so equal texts have equal fingerprints. A text with
         fewer words than a shingle is one shingle. Null, empty and blank texts share a fingerprint that
-        is unlike all others.
+        is unlike all others. Texts may be of any length, and an empty table stays empty.
         """
         return map_slices(whole_text(text), self.of_texts, "array<long>")
 

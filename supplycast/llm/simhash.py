@@ -127,7 +127,8 @@ def simhash_groups(
 
     Ids are whole numbers. Null, empty and blank texts have fingerprint 0 and link like any other.
     Rows that share an id are one document, so they share a component. A row with a null id links with
-    nothing, and its component is null. Other columns are ignored.
+    nothing, and its component is null. Texts of any length are read whole, and an empty table stays empty.
+    Other columns are ignored.
     """
     hashed = docs.select(F.col(doc_id).alias("doc_id"), simhash(text, shingle_words).alias("fingerprint"))
     hashed = materialize(hashed)

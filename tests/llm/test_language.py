@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from supplycast.errors import InputError
+from supplycast.llm import language
 from supplycast.llm.jobs import language_id
 from supplycast.llm.language import fit_language_filter, with_language
 from supplycast.llm.tables import read_corpus_table
@@ -43,6 +45,21 @@ def test_scores_are_the_shares_that_exact_sets_give(labelled):
     assert found == {"lang_pred": "aa", "score": pytest.approx(np.mean([g in known for g in grams(text)]), abs=1e-4)}
 
 
+def test_the_default_settings_equal_exact_sets_when_languages_quote_each_other(spark, monkeypatch):
+    monkeypatch.setattr(language, "_PLACES_AT_ONCE", 500)
+    rng, everyones = random.Random(2), [part for parts in SYLLABLES.values() for part in parts]
+    rows = [(invented_text(rng, 80, parts * 9 + everyones), lang) for lang, parts in [*SYLLABLES.items()] * 10]
+    counts = {lang: Counter(g for text, own in rows if own == lang for g in grams(text)) for lang in SYLLABLES}
+    rates = {lang: Counter({gram: n / own.total() for gram, n in own.items()}) for lang, own in counts.items()}
+    known = {k: {g for g in own if 4 * own[g] >= max(r[g] for r in rates.values())} for k, own in rates.items()}
+
+    texts = [invented_text(rng, rng.randint(1, 60), everyones) for _ in range(60)] + ["kaloterда" * 900]
+    fitted = fit_language_filter(spark.createDataFrame(rows, "text string, lang string"))
+    for text, found in zip(texts, fitted.predict(pa.array(texts)).to_pylist(), strict=True):
+        shares = {lang: np.mean([gram in own for gram in grams(text)]) for lang, own in known.items()}
+        assert shares[found["lang_pred"]] == max(shares.values()) == pytest.approx(found["score"], abs=1e-4)
+
+
 def test_chance_hits_of_a_crowded_filter_are_taken_off(labelled):
     crowded = fit_language_filter(labelled, cells=256, probes=1)
     foreign = invented_text(random.Random(1), 3000, list("αβγδεζηθικλμνξοπρστυφχψω"))

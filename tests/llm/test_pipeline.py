@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -11,9 +13,9 @@ from supplycast.llm.jobs import PACKING_TOKENIZER
 from supplycast.llm.tables import read_corpus_table
 from supplycast.llm.tokenizer_files import tokenizer_path
 from supplycast.sources.storage import materialize
-from tests.llm.corpus import documents, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
 
-NULL, DIGITS, FOREIGN, TOXIC, COPY, LEAK, REPEATED, LONG = range(-8, 0)
+NULL, DIGITS, FOREIGN, ITALIAN, DUTCH, TOXIC, COPY, LEAK, REPEATED, LONG = range(-10, 0)
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +28,8 @@ def results(spark, medium_dir) -> list:
         NULL: None,
         DIGITS: "123 456",
         FOREIGN: "Съешь же ещё этих мягких французских булок",
+        ITALIAN: "La settimana scorsa siamo andati al mercato a comprare la frutta e il pane per la colazione.",
+        DUTCH: "De gemeenteraad heeft gisteren het nieuwe plan voor de binnenstad en de haven aangenomen.",
         TOXIC: f"{text[:300]} you worthless idiot, you scum.",
         COPY: text,
         LEAK: f"{text[300:700]} password=Xk29fJq7Lm and on",
@@ -67,6 +71,30 @@ def test_the_packed_tokens_spell_the_redacted_texts(results):
     assert all(tokenizer.decode(np.frombuffer(ids[n], "<u4")[:-1].tolist()) == row.text for n, row in texts.items())
 
 
+def test_no_supplied_document_is_foreign_and_languages_can_be_chosen(spark, results):
+    assert results[1].where("doc_id >= 0").count() == results[0].where("doc_id >= 0").count()
+    german = corpus_pipeline.keep_known_languages(spark, results[0], "unused", ["de"])
+    kept = dict(german.groupBy("lang").count().collect())
+    assert kept["de"] > 0.95 * max(sum(kept.values()), results[0].where("lang = 'de'").count())
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_on_odd_rows(spark, small_dir, name, stage):
+    rows = [(-n, text, None, None, None) for n, text in enumerate(ODD_TEXTS, 1)]
+    rows += [(None, "kalo mi kalo", "aa", "s", 12), *[(-50, "kalo mi " * 50_000, "aa", "s", 400_000)] * 2]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs = with_clashes(docs, "score", "lang_pred", "fingerprint", "component_id", "secrets", "length", "offset")
+    result = stage(spark, docs, small_dir)
+    found = result.collect()
+    if name == "best_fit_packing":
+        assert Counter(row.doc_id for row in found if row.piece == 0) == Counter(row[0] for row in rows)
+        assert [row.length for row in found if row.doc_id in (-1, -2)] == [1, 1]
+    else:
+        expected = {"language_id": rows[-3:], "simhash_near_dedup": rows[2:-1]}.get(name, rows)
+        assert result.dtypes == docs.dtypes and Counter(row[:5] for row in found) == Counter(expected)
+        assert {value for row in found for value in row[5:]} == {"mine"}
+
+
 def test_without_language_labels_every_text_with_a_letter_stays(spark):
     docs = documents(spark, ["kalo", "123", None]).selectExpr("*", "NULL AS lang")
     assert [row.text for row in corpus_pipeline.keep_known_languages(spark, docs, "unused").collect()] == ["kalo"]
