@@ -43,13 +43,18 @@ def with_findings(docs: DataFrame, key: Column, findings: DataFrame, name: str)
     return joined.withColumn(name, F.coalesce(found, F.array())).drop(own, other, found)
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join many rows to a table with few rows per key, when any key may hold most of the rows.
 
     Rows are dealt out by a hash of ``spread_by``, and a row of the table is repeated only for the salts
     that its key really has. No task sees more than a salt's share of a key, and nothing is collected.
     """
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * shuffle_width(rows)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     repeated = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
@@ -57,5 +62,4 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how
 
 def in_groups(rows: DataFrame, number: str, count: int) -> GroupedData:
     """Rows grouped by an integer column with values below ``count``, and equally many groups in every task."""
-    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionById(min(count, width), number).groupBy(number)
+    return rows.repartitionById(min(count, shuffle_width(rows)), number).groupBy(number)

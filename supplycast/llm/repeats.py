@@ -8,11 +8,11 @@ smaller id. The result is exact: hashes only decide where suffixes meet, and byt
 2. Each shard deals its suffix array out to merging tasks, as sorted runs, and these are merged by binary
    search. That settles the repeats across shards.
 
-Sending every suffix would multiply the corpus by the length of a window. But a window's *anchor*, the least
-hash among its substrings of half its length, stays the same over a *stretch* of neighbouring windows (Roberts
-et al., 2004). So one suffix of one and a half windows stands for a stretch, and goes to the task of its anchor.
-It is not sent if no other shard has that anchor. Merged suffixes that have the same anchor and still differ may
-share some of their windows, which a last, small suffix array finds.
+Sending every suffix would multiply the corpus by the length of a window. But each window has an *anchor*, a
+substring that its own bytes select, which stays the same over a *stretch* of neighbouring windows. So one suffix
+of about one and a half windows stands for a stretch, and goes to the task of its anchor. It is not sent if no other
+shard has that anchor. Merged suffixes that have the same anchor and still differ may share some of their windows,
+which a last, small suffix array finds.
 
 An anchor that is too frequent for one task sends its windows singly, each to the task of its own hash.
 """
@@ -33,10 +33,9 @@ from pyspark.sql import functions as F
 from supplycast.errors import SettingError
 from supplycast.functions.columns import named, with_columns
 from supplycast.llm.batches import bounds_of, byte_strings, flat_bytes, mixed, owners
-from supplycast.llm.frames import in_groups, row_key, whole_text, with_findings
+from supplycast.llm.frames import in_groups, row_key, shuffle_width, whole_text, with_findings
 from supplycast.llm.suffix_array import common_prefixes, merged_order, suffix_array, words_at
-from supplycast.operators.partitioning import spread
-from supplycast.sources.storage import materialize
+from supplycast.sources.storage import materialize, release
 
 # Some bytes of a row's text.
 _SPAN = np.dtype([("id", "<i8"), ("text_hash", "<i8"), ("start", "<i4"), ("size", "<i4")])
@@ -69,20 +68,33 @@ def _not_least(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return ids > np.repeat(np.minimum.reduceat(ids, bounds[:-1]), np.diff(bounds))
 
 
-def _least_hashes(symbols: np.ndarray, width: int, count: int) -> np.ndarray:
-    """For every place, the least hash among the ``count`` substrings of ``width`` symbols that start from there on."""
-    words, least = words_at(symbols, width + count), np.empty(len(symbols), np.uint64)
+def _hashes(words: np.ndarray, width: int, count: int) -> np.ndarray:
+    """Hashes of the first ``count`` substrings of ``width`` symbols."""
+    hashes = np.zeros(count, np.uint64)
+    for offset in [*range(0, width - 8, 8), max(width - 8, 0)]:
+        hashes += words[offset : offset + count]
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+    return hashes << np.uint64(8 * max(8 - width, 0))
+
+
+def _anchor_hashes(symbols: np.ndarray, length: int, reach: int) -> np.ndarray:
+    """For the window at every place, the hash of its anchor, which starts at one of its first ``reach`` places.
+
+    The place of the least among twice as many shorter substrings, modulo ``reach``, makes the choice. That gives
+    longer stretches than choosing the least candidate would (Groot Koerkamp and Pibiri, 2024).
+    """
+    words, anchors = words_at(symbols, length), np.empty(len(symbols), np.uint64)
     for first in range(0, len(symbols), _HASHED_AT_ONCE):
-        block = words[first : first + _HASHED_AT_ONCE + width + count] << np.uint64(8 * max(8 - width, 0))
-        hashes = np.zeros(len(block) - width - 1, np.uint64)
-        for offset in [*range(0, width - 8, 8), max(width - 8, 0)]:
-            hashes += block[offset : offset + len(hashes)]
-            hashes *= np.uint64(0x9E3779B97F4A7C15)
-        covered = 1
-        while step := min(covered, count - covered):
-            hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
-        least[first : first + _HASHED_AT_ONCE] = hashes
-    return least
+        block = words[first : first + _HASHED_AT_ONCE + length].copy()
+        count = len(block) - length
+        places = np.arange(count + 2 * reach - 1)
+        least, covered = _hashes(block, length - 2 * reach + 1, len(places)).view(np.int64) & -1 << 32 | places, 1
+        while step := min(covered, 2 * reach - covered):
+            least, covered = np.minimum(least[:-step], least[step:]), covered + step
+        least &= 0xFFFFFFFF
+        least -= reach * (least >= places[reach : reach + count])
+        anchors[first : first + count] = _hashes(block, length - reach + 1, count + reach - 1).take(least)
+    return anchors
 
 
 class Shard:
@@ -95,8 +107,8 @@ class Shard:
     def stored(texts: dict[tuple, bytes]) -> pa.RecordBatch:
         """One row for some pieces, given as the bytes of each span."""
         symbols = np.frombuffer(b"\xff".join([*texts.values(), b""]), np.uint8) + np.uint8(1)
-        pieces = np.array(list(texts), _SPAN)
-        return pa.record_batch({"symbols": [pa.compress(symbols, "zstd", True)], "pieces": [pieces.tobytes()]})
+        compressed, pieces = pa.Codec("zstd", 3).compress(symbols, True), np.array(list(texts), _SPAN)
+        return pa.record_batch({"symbols": [compressed], "pieces": [pieces.tobytes()]})
 
     @classmethod
     def load(cls, rows: pa.RecordBatch, row: int) -> Shard:
@@ -159,7 +171,7 @@ class RepeatSearch:
     @property
     def reach(self) -> int:
         """The number of windows that one suffix stands for."""
-        return self.length // 2 + 1
+        return max(self.length * 9 // 20, 1)
 
     @property
     def depth(self) -> int:
@@ -189,12 +201,12 @@ class RepeatSearch:
 
     def _stretches(self, shard: Shard, n_counts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each stretch's place, number of windows and anchor, whose upper half says where it is counted."""
-        least = _least_hashes(shard.symbols, self.length - self.reach + 1, self.reach)
-        opens = np.concatenate([[True], least[1:] != least[:-1]])
+        hashes = _anchor_hashes(shard.symbols, self.length, self.reach)
+        opens = np.concatenate([[True], hashes[1:] != hashes[:-1]])
         opens[shard.bounds[:-1]] = opens[shard.bounds[1:] - self.length] = True
         places = np.flatnonzero(opens)
         whole = shard.room(places) >= self.length
-        anchors = mixed(least.take(places[whole])) % np.uint64(n_counts << 32)
+        anchors = mixed(hashes.take(places[whole])) % np.uint64(n_counts << 32)
         return places[whole], np.diff(places, append=len(opens))[whole], anchors
 
     def name_anchors(self, shard: Shard, number: int, n_counts: int) -> pa.RecordBatch:
@@ -226,7 +238,7 @@ class RepeatSearch:
         ends, reach, anchors = (places + windows).take(stretch), reach.take(stretch), anchors.take(stretch)
         places = places.take(stretch) + (np.arange(len(stretch)) - bounds.take(stretch)) * reach
         if (hot := rating.take(stretch) == _HOT).any():
-            anchors[hot] = mixed(_least_hashes(shard.symbols, self.length, 1).take(places[hot]))
+            anchors[hot] = mixed(_anchor_hashes(shard.symbols, self.length, 1).take(places[hot]))
 
         # Where all windows are repeats already, their earlier copies in this shard speak for them.
         ends = np.minimum(ends, places + reach)
@@ -314,12 +326,23 @@ class RepeatSearch:
         yield from self._shared_in_part(kept)
 
 
+def _maximal(spans: DataFrame) -> DataFrame:
+    """Per row its key and the sorted list of its spans, with those that overlap or touch joined."""
+    row = ["id", "text_hash"]
+    in_order = f"PARTITION BY {', '.join(row)} ORDER BY start, size ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    apart = with_columns(spans, opens=f"start > max(start + size) OVER ({in_order} 1 PRECEDING)")
+    numbered = with_columns(apart, number=f"count_if(opens) OVER ({in_order} CURRENT ROW)")
+    joined = numbered.groupBy(*row, "number").agg(*named(start="min(start)", end="max(start + size)"))
+    listed = joined.groupBy(row).agg(*named(spans="sort_array(collect_list(struct(start, end)))"))
+    return listed.select(F.struct(row).alias("key"), "spans")
+
+
 def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
-    """Spans that cover all repeats. They may overlap."""
+    """The stored :func:`_maximal` spans of all repeats."""
     packed = texts.mapInArrow(search.pack, "symbols binary, pieces binary")
     shards = materialize(packed.withColumn("shard", F.monotonically_increasing_id()))
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    n_counts = max(shards.count() // _SHARDS_PER_COUNT, cores)
+    cores, n_shards = texts.sparkSession.sparkContext.defaultParallelism, shards.count()
+    n_counts, n_sorts = max(n_shards // _SHARDS_PER_COUNT, cores), max(min(n_shards, shuffle_width(texts)), cores)
 
     def name_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -344,20 +367,13 @@ def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
             yield pa.record_batch({name: np.ascontiguousarray(spans[name]) for name in _SPAN.names})
 
     in_order = named(ratings="sort_array(collect_list(struct(group, ratings))).ratings")
-    ratings = spread(rated, "shard").groupBy("shard").agg(*in_order)
-    runs = spread(shards, "shard").join(ratings, "shard").mapInArrow(sort, "merge int, run binary, removed binary")
-    return in_groups(runs, "merge", n_merges).applyInArrow(merge, "id long, text_hash long, start int, size int")
-
-
-def _maximal(spans: DataFrame) -> DataFrame:
-    """Per row its key and the sorted list of its spans, with those that overlap or touch joined."""
-    row = ["id", "text_hash"]
-    in_order = f"PARTITION BY {', '.join(row)} ORDER BY start, size ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    apart = with_columns(spans, opens=f"start > max(start + size) OVER ({in_order} 1 PRECEDING)")
-    numbered = with_columns(apart, number=f"count_if(opens) OVER ({in_order} CURRENT ROW)")
-    joined = numbered.groupBy(*row, "number").agg(*named(start="min(start)", end="max(start + size)"))
-    listed = joined.groupBy(row).agg(*named(spans="sort_array(collect_list(struct(start, end)))"))
-    return listed.select(F.struct(row).alias("key"), "spans")
+    ratings = rated.repartition(n_sorts, "shard").groupBy("shard").agg(*in_order)
+    rated_shards = shards.repartition(n_sorts, "shard").join(ratings.hint("merge"), "shard")
+    runs = rated_shards.mapInArrow(sort, "merge int, run binary, removed binary")
+    spans = in_groups(runs, "merge", n_merges).applyInArrow(merge, "id long, text_hash long, start int, size int")
+    findings = materialize(_maximal(spans))
+    release(shards, rated)
+    return findings
 
 
 def with_repeats(
@@ -374,9 +390,11 @@ def with_repeats(
     are kept, and one named ``repeats`` is replaced.
     """
     key = row_key(doc_id, text).withField("id", F.col(doc_id).cast("long"))
+    if docs.agg(F.count(doc_id) == F.count_distinct(doc_id)).first()[0]:
+        # Ids alone tell the rows apart, so no suffix has to carry the hash of its text.
+        key = key.withField("text_hash", F.lit(0).cast("long"))
     texts = docs.select(key.alias("key"), whole_text(text).cast("binary").alias("text")).select("key.*", "text")
-    findings = materialize(_maximal(_repeated_spans(texts.where("id IS NOT NULL"), search)))
-    return with_findings(docs, key, findings, "repeats")
+    return with_findings(docs, key, _repeated_spans(texts.where("id IS NOT NULL"), search), "repeats")
 
 
 def remaining_bytes(text: str = "text", repeats: str = "repeats") -> Column:

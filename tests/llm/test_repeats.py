@@ -57,9 +57,9 @@ def dealt_runs(rows: list[tuple], search: RepeatSearch, n_merges: int) -> dict[i
     columns = {"id": [row[0] for row in rows], "text_hash": range(len(rows)), "text": [r[1].encode() for r in rows]}
     shards = [Shard.load(stored, 0) for stored in search.pack([pa.record_batch(columns)])]
     named = by_column([search.name_anchors(shard, number, 3) for number, shard in enumerate(shards)], "group")
-    rated = pa.concat_tables(search.rate_anchors(pa.Table.from_batches(group)) for group in named.values())
+    rated = [search.rate_anchors(pa.Table.from_batches(group)) for group in named.values()]
     runs = []
-    for number, answers in by_column(rated.to_batches(), "shard").items():
+    for number, answers in by_column([batch for table in rated for batch in table.to_batches()], "shard").items():
         ratings = np.frombuffer(b"".join(answer["ratings"][0].as_py() for answer in answers), np.uint8)
         runs += search.sort(shards[number], ratings, 3, n_merges)
     return by_column(runs, "merge")
