@@ -3,11 +3,11 @@
 Unit vectors with cosine at least t lie within a squared distance of 2 - 2t. A random rotation spreads
 that distance evenly over the coordinates, which are then split into blocks. At least one block keeps
 within its proportional share of the distance, so range joins in the blocks find every link. A candidate
-is verified by its exact cosine, in the first block that proposes it.
+is verified by its exact cosine, and only in the block where its two vectors are closest.
 
-A block's range join runs on a grid. A vector lives in one cell and visits the later cells that its range
-reaches. A crowded cell is cut into tiles, and every task sweeps two tiles of bounded size along one axis.
-Tasks give out link counts and spanning links, never pairs.
+A label's vectors go to one task, once. A label that is too large for that is cut into tiles, and a task
+takes two of them. There, each block is indexed by a k-d tree, and a vector is only compared with the leaves
+that its range reaches. Tasks give out link counts and spanning links, never pairs.
 
 Large groups of copies are never compared pair by pair. Exact copies are merged first. Near copies that
 lie within half the threshold's angle of a centre form a *clump*, whose members are certain to be linked.
@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -27,21 +26,25 @@ from pyspark.sql import functions as F
 
 from supplycast.errors import SettingError
 from supplycast.functions.columns import named, with_columns
-from supplycast.llm.batches import bounds_of, mixed, owners
+from supplycast.llm.batches import mixed
 from supplycast.llm.components import connected_components, merge_labels
-from supplycast.operators.partitioning import look_up, spread
-from supplycast.sources.storage import materialize
+from supplycast.llm.frames import shuffle_width
+from supplycast.operators.partitioning import look_up
+from supplycast.sources.storage import materialize, release
 
 _GROUP = ["label", "size"]
 
-_PAIRS_AT_ONCE = 1 << 20
-_ROUTED_AT_ONCE = 256
+# Two hashes of a label and a vector stand for them in joins.
+_DIGEST = {"lot": "xxhash64(label, vector)", "second_lot": "xxhash64(1, label, vector)"}
+
+# Working arrays are made for this many vectors at a time.
+_ROWS_AT_ONCE = 4096
 
 # A clump needs this many members in the sample, which also bounds the number of clumps.
 _CLUMP_WITNESSES = 8
 
-# Widens each block's budget beyond any rounding error.
-_SLACK = 1e-9
+# Wider than the rounding error of any squared distance in single precision.
+_SLACK = 1e-5
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -59,32 +62,63 @@ def _groups(rows: pa.RecordBatch | pa.Table) -> dict[tuple, np.ndarray]:
     return rows.select(_GROUP).to_pandas().groupby(_GROUP).indices
 
 
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """All of them from a single matrix product, which takes the squared lengths as two more coordinates."""
-    left = np.column_stack([-2 * left, np.einsum("ij,ij->i", left, left), np.ones(len(left))])
-    return left @ np.column_stack([right, np.ones(len(right)), np.einsum("ij,ij->i", right, right)]).T
+def _leaves(points: np.ndarray, rows: np.ndarray, leaf_rows: int) -> list[np.ndarray]:
+    """Some rows as the leaves of a k-d tree, which halves them along their widest axis again and again."""
+    if len(rows) <= leaf_rows:
+        return [rows]
+    own = points.take(rows, axis=0)
+    halves = np.array_split(rows.take(np.argpartition(own[:, own.var(axis=0).argmax()], len(rows) // 2)), 2)
+    return [leaf for half in halves for leaf in _leaves(points, half, leaf_rows)]
+
+
+def range_join(
+    points: np.ndarray, left: np.ndarray, right: np.ndarray | None, budget: float, leaf_rows: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some ``left`` rows, some ``right`` rows, and which of their pairs lie within a squared distance.
+
+    Every pair that does is given once. Without ``right``, the left rows are joined with each other.
+    """
+    leaves = _leaves(points, left, leaf_rows)
+    probes = np.concatenate(leaves) if right is None else right
+    axes, passed = points.take(probes, axis=0).T.copy(), 0
+    # With these two more coordinates, a single matrix product gives squared distances.
+    squares, ones = np.einsum("ij,ij->i", points, points), np.ones(len(points), points.dtype)
+    as_left, as_right = np.column_stack([-2 * points, squares, ones]), np.column_stack([points, ones, squares])
+    for leaf in filter(len, leaves):
+        own, gaps = points.take(leaf, axis=0), np.zeros(len(probes) - passed, points.dtype)
+        for values, low, high in zip(axes[:, passed:], own.min(axis=0), own.max(axis=0)):
+            gaps += np.square(values - values.clip(low, high))
+        reaching = np.flatnonzero(gaps <= budget)
+        for first in range(0, len(reaching), _ROWS_AT_ONCE):
+            some = reaching[first : first + _ROWS_AT_ONCE]
+            others = probes.take(some + passed)
+            near = as_left.take(leaf, axis=0) @ as_right.take(others, axis=0).T <= budget
+            if right is None:
+                near[:, : len(leaf)] &= np.arange(len(leaf))[:, None] < some[: len(leaf)]
+            yield leaf, others, near
+        passed += len(leaf) if right is None else 0
 
 
 @dataclass(frozen=True)
 class PigeonholeJoin:
     """Links at a cosine of ``threshold`` or more. The other settings change the cost, never the result.
 
-    Blocks have ``block_size`` coordinates. Cells are meant to hold ``cell_rows`` vectors, and one with
-    more than ``tile_rows``, visitors included, is cut into tiles. Clumps are looked for in a sample of
-    ``sample_rows`` vectors.
+    Blocks have ``block_size`` coordinates, and the leaves of their trees up to ``leaf_rows`` vectors. A tile
+    holds ``tile_bytes`` of vectors, at four bytes a component, and each vector is sent once per tile of its
+    label. A task needs about sixteen times that in memory. Clumps are looked for in about ``sample_rows`` vectors.
     """
 
     threshold: float = 0.93
-    block_size: int = 8
-    cell_rows: int = 4096
-    tile_rows: int = 8192
+    block_size: int = 16
+    leaf_rows: int = 256
+    tile_bytes: int = 32 << 20
     sample_rows: int = 2048
 
     def __post_init__(self) -> None:
         if not -1 <= self.threshold <= 1:
             raise SettingError(f"threshold must lie between -1 and 1, not {self.threshold}.")
-        if min(self.block_size, self.cell_rows, self.tile_rows) < 1 or self.block_size & (self.block_size - 1):
-            raise SettingError("block_size must be a power of two, and cell_rows and tile_rows positive.")
+        if min(self.block_size, self.leaf_rows, self.tile_bytes) < 1 or self.block_size & (self.block_size - 1):
+            raise SettingError("block_size must be a power of two, and leaf_rows and tile_bytes positive.")
 
     def _in_clump(self, cosines: np.ndarray) -> np.ndarray:
         return cosines >= np.sqrt((1 + self.threshold) / 2) + _SLACK
@@ -109,135 +143,85 @@ class PigeonholeJoin:
                 clumps[rows] = close.any(axis=1) * (close.argmax(axis=1) + 1)
         return batch.append_column("clump", pa.array(clumps))
 
-    def blocks(self, vectors: np.ndarray) -> tuple[np.ndarray, float]:
-        """The rotated unit vectors, by block, and the squared distance that a block may use.
-
-        The rotation is random signs and a Hadamard transform. A vector's coordinates come out alike
-        in every task, and are rounded so that distances between them are exact: all tasks must agree
-        on which block is the first to propose a pair.
-        """
+    def blocks(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector at unit length, rotated by random signs and a Hadamard transform, and split into blocks."""
         width = max(1 << (vectors.shape[1] - 1).bit_length(), self.block_size)
         turned = np.pad(vectors, ((0, 0), (0, width - vectors.shape[1])))
         turned *= np.where(mixed(np.arange(1, width + 1, dtype=np.uint64)) & 1, 1.0, -1.0)
         for _ in range(width.bit_length() - 1):
             turned = np.hstack([turned[:, ::2] + turned[:, 1::2], turned[:, ::2] - turned[:, 1::2]])
-        turned /= np.sqrt(np.square(turned).cumsum(axis=1)[:, -1:])
-
-        step, count = 2.0**-24, width // self.block_size
-        radius = np.sqrt((2 - 2 * self.threshold + _SLACK) / count) + step * np.sqrt(self.block_size)
-        by_block = (np.rint(turned / step) * step).reshape(len(turned), count, -1).swapaxes(0, 1)
-        return np.ascontiguousarray(by_block), radius**2
-
-    def cells(self, points: np.ndarray, budget: float, width: int, rows: int) -> tuple[np.ndarray, ...]:
-        """(point, cell, whether it lives there) for a point's own cell and the later cells within its range.
-
-        The grid has a cell per ``cell_rows`` of the group's ``rows``, and cuts each axis where the
-        coordinates of random unit vectors are split evenly.
-        """
-        halvings = max(rows // self.cell_rows, 1).bit_length() - 1
-        point, left = np.arange(len(points)), np.full(len(points), budget + _SLACK)
-        cell = home = np.zeros(len(points), np.int64)
-        for axis, values in enumerate(points.T[:halvings]):
-            slabs = 1 << len(range(axis, halvings, self.block_size))
-            cuts = np.array([-np.inf, *NormalDist(0, width**-0.5).quantiles(slabs), np.inf])
-            home = home * slabs + np.searchsorted(cuts, values, "right") - 1
-
-            lowest = np.searchsorted(cuts, values[point] - np.sqrt(left), "right") - 1
-            reached = bounds_of(np.searchsorted(cuts, values[point] + np.sqrt(left), "right") - lowest)
-            source = owners(reached)
-            slab, point = np.arange(len(source)) + (lowest - reached[:-1])[source], point[source]
-            gap = values[point] - np.clip(values[point], cuts[slab], cuts[slab + 1])
-            cell, left = cell[source] * slabs + slab, np.maximum(left[source] - gap**2, 0)
-        wanted = cell >= home[point]
-        return point[wanted], cell[wanted], (cell == home[point])[wanted]
-
-    def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each vector once for every block and cell that needs it."""
-        for batch in batches:
-            shapes = np.column_stack([batch["size"], batch["rows"]])
-            for size, rows in np.unique(shapes, axis=0).tolist():
-                alike = batch.filter((shapes == (size, rows)).all(axis=1))
-                for first in range(0, len(alike), _ROUTED_AT_ONCE):
-                    yield from self._routed(alike.slice(first, _ROUTED_AT_ONCE), rows)
-
-    def _routed(self, batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
-        blocks, budget = self.blocks(_matrix(batch["vector"]))
-        for number, points in enumerate(blocks):
-            point, cell, at_home = self.cells(points, budget, len(blocks) * self.block_size, rows)
-            places = pa.record_batch({"block": np.full(len(point), number), "cell": cell, "at_home": at_home})
-            for first in range(0, len(point), self.tile_rows):
-                some, where = batch.take(point[first : first + self.tile_rows]), places.slice(first, self.tile_rows)
-                yield pa.record_batch(some.columns + where.columns, some.column_names + where.column_names)
+        return _unit(turned).astype(np.float32).reshape(len(turned), -1, self.block_size)
+
+    def _candidates(
+        self, blocks: np.ndarray, left: np.ndarray, right: np.ndarray | None, clump: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The union of all blocks' range joins, without the pairs inside a clump."""
+        budget = (2 - 2 * self.threshold) / blocks.shape[1] + _SLACK
+        for number in range(blocks.shape[1]):
+            for rows, others, near in range_join(blocks[:, number].copy(), left, right, budget, self.leaf_rows):
+                if clump[rows].any():
+                    near &= (clump[rows, None] != clump[others]) | (clump[others] == 0)
+                pairs = np.flatnonzero(near)
+                for first in range(0, len(pairs), _ROWS_AT_ONCE):
+                    row, other = np.divmod(pairs[first : first + _ROWS_AT_ONCE], len(others))
+                    a, b = rows.take(row), others.take(other)
+                    offsets = blocks.take(a, axis=0) - blocks.take(b, axis=0)
+                    closest = np.einsum("ijk,ijk->ij", offsets, offsets).argmin(axis=1) == number
+                    yield a[closest], b[closest]
 
     def compare(self, tiles: pa.Table) -> pa.Table:
-        """Range-join two tiles, or one with itself. Per linked vector: its new links, and an id that it reaches."""
-        vectors, block = _matrix(tiles["vector"]), tiles["block"][0].as_py()
-        blocks, budget = self.blocks(vectors)
-        # The sweep takes the axis that the grid cuts last.
-        order = np.lexsort((tiles["id"].to_numpy(), blocks[block, :, -1]))
-        tiles, vectors, blocks = tiles.take(order), vectors[order], blocks.take(order, axis=1)
-        axis, reach, norms = blocks[block, :, -1], np.sqrt(budget) + _SLACK, np.linalg.norm(vectors, axis=1)
-
-        at_home, tile, clump, copies = (tiles[name].to_numpy() for name in ("at_home", "tile", "clump", "copies"))
-        left, right = (np.flatnonzero(tile == tiles[side][0].as_py()) for side in ("low_tile", "high_tile"))
-        n_links, labels, swept = np.zeros(len(tiles), np.int64), np.arange(len(tiles)), axis[right]
-
-        step = max(_PAIRS_AT_ONCE // max(len(right), 1), 1)
-        for rows in (left[first : first + step] for first in range(0, len(left), step)):
-            others = right[slice(*np.searchsorted(swept, [axis[rows[0]] - reach, axis[rows[-1]] + reach]))]
-            others = others[(others > rows[0]) | (tile[others] != tile[rows[0]])]
-            near = _squared_distances(blocks[block, rows], blocks[block, others]) <= budget
-            if clump[rows].any():
-                near &= (clump[rows, None] != clump[others]) | (clump[others] == 0)
-            proposed = near.any(axis=0)
-            near, others = near[:, proposed], others[proposed]
-            near &= at_home[rows, None] | at_home[others]
-            near &= (rows[:, None] < others) | (tile[rows, None] != tile[others])
-            for earlier in blocks[:block]:
-                near &= _squared_distances(earlier[rows], earlier[others]) > budget
-            near &= vectors[rows] @ vectors[others].T / (norms[rows, None] * norms[others]) >= self.threshold
-
-            n_links[rows] += near @ copies[others]
-            n_links[others] += copies[rows] @ near
-            row, other = np.nonzero(near)
-            labels = merge_labels(labels, rows[row], others[other])
-        found = {"id": tiles["id"], "lot": tiles["lot"], "n_links": n_links, "reaches": tiles["id"].take(labels)}
-        return pa.table(found).filter(n_links > 0)
+        """Join two tiles, or one with itself. Per linked vector: its new links, and an id that it reaches."""
+        tiles = tiles.sort_by("id")
+        vectors = tiles["vector"]
+        tile, clump, copies = (tiles[name].to_numpy() for name in ("tile", "clump", "copies"))
+        parts = (vectors.slice(first, _ROWS_AT_ONCE) for first in range(0, len(tiles), _ROWS_AT_ONCE))
+        blocks = np.concatenate([self.blocks(_matrix(part)) for part in parts])
+        low, high = (tiles[side][0].as_py() for side in ("low_tile", "high_tile"))
+        left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high) if high != low else None
+
+        n_links, labels = np.zeros(len(tiles), np.int64), np.arange(len(tiles))
+        for a, b in self._candidates(blocks, left, right, clump):
+            if len(a):
+                first, second = _matrix(vectors.take(a)), _matrix(vectors.take(b))
+                norms = np.linalg.norm(first, axis=1) * np.linalg.norm(second, axis=1)
+                linked = np.einsum("ij,ij->i", first, second) / norms >= self.threshold
+                a, b = a[linked], b[linked]
+                np.add.at(n_links, np.concatenate([a, b]), copies.take(np.concatenate([b, a])))
+                labels = merge_labels(labels, a, b)
+        found = tiles.select(["id", *_DIGEST]).append_column("n_links", [n_links])
+        return found.append_column("reaches", tiles["id"].take(labels)).filter(n_links > 0)
 
 
 def _clumped(distinct: DataFrame, join: PigeonholeJoin) -> DataFrame:
-    centres = join.clump_centres(distinct.orderBy("lot").limit(join.sample_rows).toArrow())
+    drawn = distinct.where(F.pmod("lot", F.lit(max(distinct.count(), 1))) < join.sample_rows)
+    centres = join.clump_centres(drawn.toArrow().sort_by("lot"))
     unclumped = distinct.withColumn("clump", F.lit(0))
     if not centres:
         return unclumped
     schema = unclumped.schema.toNullable()
-    return materialize(distinct.mapInArrow(lambda batches: (join.with_clumps(b, centres) for b in batches), schema))
+    marked = materialize(distinct.mapInArrow(lambda batches: (join.with_clumps(b, centres) for b in batches), schema))
+    release(distinct)
+    return marked
 
 
 def _links_within_clumps(vectors: DataFrame) -> DataFrame:
     members, clump = vectors.where("clump > 0").drop("vector"), [*_GROUP, "clump"]
     totals = members.groupBy(clump).agg(*named(total="sum(copies)", reaches="min(id)"))
-    return look_up(members, totals, clump, "inner").selectExpr("id", "lot", "total - copies AS n_links", "reaches")
+    return look_up(members, totals, clump, "inner").selectExpr("id", *_DIGEST, "total - copies AS n_links", "reaches")
 
 
-def _links_by_join(vectors: DataFrame, join: PigeonholeJoin) -> DataFrame:
-    """All other links. In a crowded cell each clump has tiles of its own, which do not meet each other."""
-    rows = vectors.groupBy(_GROUP).agg(F.count("*").alias("rows")).where("rows > 1")
-    sized = spread(look_up(vectors, rows, _GROUP, "inner"), "lot")
-    routed_schema = sized.selectExpr("*", "0L AS block", "0L AS cell", "true AS at_home").schema
-    routed = sized.mapInArrow(join.route, routed_schema.toNullable())
-
-    cell = [*_GROUP, "block", "cell"]
-    in_cell = f"PARTITION BY {', '.join(cell)}"
-    shares = with_columns(routed.groupBy(*cell, "clump").count(), tiles=f"ceil(count / {join.tile_rows})")
+def in_tile_pairs(vectors: DataFrame, tile_bytes: int) -> DataFrame:
+    """Each vector once for every tile of its label. A clump has tiles of its own, which do not meet each other."""
+    in_group = f"PARTITION BY {', '.join(_GROUP)}"
+    shares = vectors.groupBy(*_GROUP, "clump").agg(*named(fill=f"count(*) * size * 4 / {tile_bytes}"))
     shares = with_columns(
-        shares,
-        first=f"sum(tiles) OVER ({in_cell} ORDER BY clump) - tiles",
-        all_tiles=f"sum(tiles) OVER ({in_cell})",
-        all_rows=f"sum(count) OVER ({in_cell})",
+        with_columns(shares, tiles="ceil(fill)"),
+        first=f"sum(tiles) OVER ({in_group} ORDER BY clump) - tiles",
+        all_tiles=f"sum(tiles) OVER ({in_group})",
+        crowded=f"sum(fill) OVER ({in_group}) > 1",
     )
     tiled = (
-        routed.join(materialize(shares.where(f"all_rows > {join.tile_rows}")), [*cell, "clump"], "left")
+        look_up(vectors, materialize(shares.where("crowded")), [*_GROUP, "clump"])
         .selectExpr("*", "if(clump > 0, coalesce(tiles, 0), 0) AS skipped")
         .fillna({"first": 0, "tiles": 1, "all_tiles": 1})
         .where("all_tiles > skipped")
@@ -245,9 +229,14 @@ def _links_by_join(vectors: DataFrame, join: PigeonholeJoin) -> DataFrame:
         .selectExpr("*", "if(turn < first, turn, turn + skipped) AS partner")
     )
     pair = named(low_tile="least(tile, partner)", high_tile="greatest(tile, partner)")
-    tasks = tiled.select(*vectors.columns, "block", "cell", "at_home", "tile", *pair)
-    return tasks.groupBy(*cell, "low_tile", "high_tile").applyInArrow(
-        lambda tiles: join.compare(tiles), "id long, lot long, n_links long, reaches long"
+    return tiled.select(*vectors.columns, "tile", *pair)
+
+
+def _links_by_join(vectors: DataFrame, join: PigeonholeJoin) -> DataFrame:
+    task = [*_GROUP, "low_tile", "high_tile"]
+    tasks = in_tile_pairs(vectors, join.tile_bytes).repartition(shuffle_width(vectors), *task).groupBy(task)
+    return tasks.applyInArrow(
+        lambda tiles: join.compare(tiles), "id long, lot long, second_lot long, n_links long, reaches long"
     )
 
 
@@ -265,7 +254,8 @@ def embedding_groups(
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero or has a
     null or non-finite component. With a null id, component and ``kept`` are null too. Copies of a
-    vector link with each other, as do repeated rows. Other columns are ignored.
+    vector link with each other, as do repeated rows. Vectors may have any size, and an empty table stays
+    empty. Other columns are ignored.
     """
     vector = F.col(embedding)
     if vectors.select(vector).dtypes[0][1] != "array<float>":
@@ -278,17 +268,17 @@ def embedding_groups(
     )
     copies = F.min("vec_id").cast("long").alias("id"), F.count("*").alias("copies")
     distinct = rows.where(usable).groupBy("label", "vector").agg(*copies)
-    distinct = materialize(distinct.selectExpr("*", "size(vector) AS size", "xxhash64(label, vector) AS lot"))
+    distinct = _clumped(materialize(with_columns(distinct, _DIGEST, size="size(vector)")), join)
 
-    clumped = _clumped(distinct, join)
-    found = materialize(_links_by_join(clumped, join).union(_links_within_clumps(clumped)))
-    totals = found.groupBy("id", "lot").agg(F.sum("n_links").alias("n_links"))
+    found = materialize(_links_by_join(distinct, join).union(_links_within_clumps(distinct)))
+    totals = found.groupBy(*_DIGEST).agg(F.sum("n_links").alias("n_links"))
     components = connected_components(found.select("id", "reaches")).toDF("id", "root")
     results = (
-        distinct.join(totals, ["id", "lot"], "left")
+        distinct.join(totals, list(_DIGEST), "left")
         .join(components, "id", "left")
-        .selectExpr("label", "vector", "coalesce(n_links, 0) + copies - 1 AS n_links", "coalesce(root, id) AS root")
+        .selectExpr(*_DIGEST, "coalesce(n_links, 0) + copies - 1 AS n_links", "coalesce(root, id) AS root")
     )
-    linked = look_up(rows.where(usable), results, ["label", "vector"]).select("vec_id", "n_links", "root")
+    members = materialize(rows.where(usable).select("vec_id", *named(_DIGEST)))
+    linked = look_up(members, results, list(_DIGEST)).select("vec_id", "n_links", "root")
     alone = rows.where(~usable).selectExpr("vec_id", "0L AS n_links", "bigint(vec_id) AS root")
     return linked.union(alone).selectExpr("vec_id", "n_links", "root AS component_id", "vec_id = root AS kept")

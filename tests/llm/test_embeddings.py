@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import math
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from supplycast.llm.embeddings import PigeonholeJoin, embedding_groups
+from supplycast.llm.embeddings import PigeonholeJoin, embedding_groups, in_tile_pairs, range_join
 from supplycast.llm.jobs import embedding_dedup
 from supplycast.llm.jobs_sql import EMBEDDING_GROUPS
 from tests.llm.corpus import by_id, run_sql, smallest_reachable, with_clashes
@@ -31,9 +30,9 @@ def clustered(count: int, size: int) -> np.ndarray:
     ("size", "join"),
     [
         (64, PigeonholeJoin()),
-        (24, PigeonholeJoin(cell_rows=30, tile_rows=50)),
-        (16, PigeonholeJoin(cell_rows=30, tile_rows=50, sample_rows=0)),
-        (5, PigeonholeJoin(threshold=0.98, block_size=2, cell_rows=8, tile_rows=40)),
+        (24, PigeonholeJoin(block_size=8, leaf_rows=7, tile_bytes=50 * 96)),
+        (16, PigeonholeJoin(block_size=8, leaf_rows=30, tile_bytes=50 * 64, sample_rows=0)),
+        (5, PigeonholeJoin(threshold=0.98, block_size=2, leaf_rows=8, tile_bytes=40 * 20)),
     ],
 )
 def test_links_and_components_equal_brute_force(spark, size, join):
@@ -46,23 +45,22 @@ def test_links_and_components_equal_brute_force(spark, size, join):
     assert found == [(n, linked[n].sum(), roots[n], roots[n] == n) for n in range(400)]
 
 
-def test_a_fine_grid_meets_each_close_pair_once_and_few_others():
+def test_a_range_join_gives_each_close_pair_once_and_compares_few_others():
     points, budget = np.random.default_rng(0).normal(0, 0.125, (900, 4)), 0.008
-    point, cell, at_home = PigeonholeJoin(block_size=4, cell_rows=1).cells(points, budget, 64, 4096)
-    meetings = np.zeros((900, 900), int)
-    np.add.at(meetings, point, cell[:, None] == cell[at_home])
-    same_home = cell[at_home][:, None] == cell[at_home]
-    meetings = np.where(same_home, meetings, meetings + meetings.T)
-    close = np.square(points[:, None] - points).sum(axis=2) <= budget
-    assert (meetings[close] == 1).all() and meetings.mean() < 0.1
+    found, compared = np.zeros((900, 900), int), 0
+    for rows, others, near in range_join(points, np.arange(900), None, budget, 8):
+        found[np.ix_(rows, others)] += near
+        compared += near.size
+    close = (np.square(points[:, None] - points).sum(axis=2) <= budget) & ~np.eye(900, dtype=bool)
+    assert (found + found.T == close).all() and compared < 0.1 * 900**2 / 2
 
 
-def test_sweeping_large_tiles_counts_every_link_once():
+def test_joining_large_tiles_counts_every_link_once():
     vectors, ids = clustered(3000, 32), np.arange(3000)
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     counted = np.zeros_like(ids)
-    for block, (low, high) in product(range(4), [(0, 0), (0, 1), (1, 1)]):
-        alike = {"block": block, "low_tile": low, "high_tile": high, "at_home": True, "clump": 0, "copies": 1}
+    for low, high in [(0, 0), (0, 1), (1, 1)]:
+        alike = {"low_tile": low, "high_tile": high, "clump": 0, "copies": 1, "second_lot": 0}
         columns = {name: np.full(len(ids), value) for name, value in alike.items()}
         tiles = pa.table({"id": ids, "lot": ids, "tile": ids % 2, "vector": list(vectors), **columns})
         found = PigeonholeJoin().compare(tiles.filter(np.isin(ids % 2, [low, high])))
@@ -70,6 +68,12 @@ def test_sweeping_large_tiles_counts_every_link_once():
     assert counted.any() and (counted == (unit @ unit.T >= 0.93).sum(axis=1) - 1).all()
 
 
+def test_a_vector_is_sent_once_per_tile_of_its_label(spark):
+    vectors = spark.range(1_080_000).selectExpr("id < 80000 AS label", "64 AS size", "0 AS clump", "id AS lot")
+    sent = in_tile_pairs(vectors, PigeonholeJoin().tile_bytes).groupBy("label").count()
+    assert dict(sent.collect()) == {True: 80_000, False: 8 * 1_000_000}
+
+
 def test_a_large_group_of_near_copies_is_linked_without_comparing_its_pairs(spark):
     class NoComparisons(PigeonholeJoin):
         def compare(self, tiles):
@@ -77,7 +81,7 @@ def test_a_large_group_of_near_copies_is_linked_without_comparing_its_pairs(spar
 
     vectors = 1 + np.random.default_rng(0).normal(0, 0.05, (600, 16))
     table = spark.createDataFrame([(n, vector, 1) for n, vector in enumerate(vectors.tolist())], SCHEMA)
-    found = embedding_groups(table, join=NoComparisons(tile_rows=50, sample_rows=40))
+    found = embedding_groups(table, join=NoComparisons(tile_bytes=50 * 64, sample_rows=40))
     assert found.select("n_links", "component_id").distinct().collect() == [(599, 0)]
 
 
