@@ -11,7 +11,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from supplycast.boosting.trees import MAX_BLOCK_ROWS, Tree, add_trees, binned, residual_counts, split_counts
+from supplycast.boosting.trees import (
+    MAX_BLOCK_ROWS,
+    Tree,
+    add_trees,
+    best_splits,
+    binned,
+    residual_counts,
+    residual_quantiles,
+    split_counts,
+)
 from supplycast.operators.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -19,6 +28,9 @@ ship_with_tasks(__name__)
 # No task, and not the fitting process either, adds up more partial sums than this.
 MERGE_FAN_IN = 32
 
+# With more arrays than this in a pass, a shuffle that has executors add them up is quicker than collecting them.
+MAX_COLLECTED_ARRAYS = 32
+
 _BLOCK_SCHEMA = "features binary, labels binary, lots binary, validates binary, forecasts binary"
 _SUM_SCHEMA = "model int, part int, amounts binary"
 
@@ -49,6 +61,7 @@ class Work:
 
     model: int
     quantile: float
+    min_leaf_rows: int
     start: float
     new_trees: list[Tree]
     unscored: list[Tree]
@@ -161,22 +174,41 @@ def _merged(batches: Iterable[pa.RecordBatch]) -> Sums:
     return sums
 
 
-def _sum_over(blocks: DataFrame, n_partitions: int, summarize: Callable[[Block], Sums]) -> Sums:
-    """Add up what ``summarize`` gives for each block: within partitions first, then up a tree of tasks."""
+def _sum_over(
+    blocks: DataFrame,
+    n_partitions: int,
+    summarize: Callable[[Block], Sums],
+    conclude: Callable[[Sums], Sums] = dict,
+    n_arrays: int = 0,
+) -> Sums:
+    """Add up the arrays that ``summarize`` gives for each block, and return what ``conclude`` makes of each total.
+
+    They are added within partitions first, then up a tree of tasks.
+    """
 
-    def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Sums:
         sums = {}
         for block in _blocks(batches):
             for key, amounts in summarize(block).items():
                 _add(sums, key, amounts)
-        return _sum_rows(sums)
+        return sums
+
+    def step(rows: DataFrame, add_up: Callable, then: Callable[[Sums], Sums] = dict) -> DataFrame:
+        return rows.mapInArrow(lambda batches: _sum_rows(then(add_up(batches))), _SUM_SCHEMA)
 
-    partial = blocks.mapInArrow(sum_blocks, _SUM_SCHEMA)
+    def collected(rows: DataFrame) -> Sums:
+        return _merged(rows.toArrow().to_batches())
+
+    if n_partitions == 1:
+        return collected(step(blocks, sum_blocks, conclude))
+    partial, n_concluding = step(blocks, sum_blocks), min(n_partitions, n_arrays)
     while n_partitions > MERGE_FAN_IN:
         n_partitions = math.ceil(n_partitions / MERGE_FAN_IN)
         gathered = partial.selectExpr("*", "spark_partition_id() AS source").repartitionById(n_partitions, "source")
-        partial = gathered.drop("source").mapInArrow(lambda batches: _sum_rows(_merged(batches)), _SUM_SCHEMA)
-    return _merged(partial.toArrow().to_batches())
+        partial = step(gathered.drop("source"), _merged)
+    if n_arrays <= MAX_COLLECTED_ARRAYS:
+        return conclude(collected(partial))
+    return collected(step(partial.repartition(n_concluding, "model", "part"), _merged, conclude))
 
 
 def _in_bit_order(bits: np.ndarray) -> np.ndarray:
@@ -214,8 +246,9 @@ def run_pass(
 ) -> list[list[np.ndarray]]:
     """One pass over all binned samples for all models. Each gets its loss totals and one array per request.
 
-    The size of the result depends on the trees and features, never on the number of samples.
+    That array holds the :func:`best_splits` of a growing tree, or the residual quantile and size of each finished leaf.
     """
+    by_number = {model.model: model for model in work}
 
     def summarize(block: Block) -> Sums:
         return {
@@ -224,8 +257,21 @@ def run_pass(
             for part, amounts in enumerate(_block_sums(block, model, scale, n_bins))
         }
 
-    sums = _sum_over(blocks, n_partitions, summarize) or summarize(_no_samples(n_features))
-    return [[sums[model.model, part] for part in range(len(model.requests) + 1)] for model in work]
+    def conclude(sums: Sums) -> Sums:
+        return {(number, part): _answer(by_number[number], part, total) for (number, part), total in sums.items()}
+
+    n_arrays = sum(len(model.requests) for model in work)
+    found = _sum_over(blocks, n_partitions, summarize, conclude, n_arrays)
+    found = found or conclude(summarize(_no_samples(n_features)))
+    return [[found[model.model, part] for part in range(len(model.requests) + 1)] for model in work]
+
+
+def _answer(work: Work, part: int, total: np.ndarray) -> np.ndarray:
+    if not part:
+        return total
+    if work.requests[part - 1].features is None:
+        return np.array([residual_quantiles(total, work.quantile), total.sum(axis=1)])
+    return best_splits(total, work.quantile, work.min_leaf_rows)
 
 
 def _no_samples(n_features: int) -> Block:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from supplycast.boosting.model import QuantileModel, RoundScore, feature_vector
 from supplycast.boosting.passes import Request, Work, measure, pack, run_pass, with_bins, with_trees_applied
 from supplycast.boosting.settings import BUSHY, TENTH, TWENTIETH, Settings
-from supplycast.boosting.trees import Tree, residual_quantiles
+from supplycast.boosting.trees import Tree
 from supplycast.errors import SettingError
 from supplycast.functions.columns import named
 from supplycast.functions.numbers import is_finite
@@ -87,7 +87,8 @@ class _Fit:
         """What the next pass has to count for this model."""
         requests = [self._request(tree, round_no) for round_no, tree in enumerate(self.growing, len(self.trees) + 1)]
         new_trees, unscored = self.trees[self.stored_trees : self.scored_trees], self.trees[self.scored_trees :]
-        return Work(self.number, self.settings.quantile, self.start, new_trees, unscored, requests)
+        quantile, min_leaf_rows = self.settings.quantile, self.settings.min_leaf_rows
+        return Work(self.number, quantile, min_leaf_rows, self.start, new_trees, unscored, requests)
 
     def best_round(self) -> int:
         """The earliest round with the least validation loss; where that decides nothing, the latest round."""
@@ -103,15 +104,14 @@ class _Fit:
             self.done = True
             return
 
-        for request, counts in zip(work.requests, sums[1:], strict=True):
+        for request, answer in zip(work.requests, sums[1:], strict=True):
             tree = request.tree
             if request.features is None:
-                tree.values = settings.learning_rate * scale * residual_quantiles(counts, settings.quantile)
-                tree.sizes = counts.sum(axis=1)
+                tree.values, tree.sizes = settings.learning_rate * scale * answer[0], answer[1].astype(int)
                 self.trees.append(self.growing.pop(0))
             else:
                 max_splits = math.ceil((settings.max_leaves - len(tree.values)) / (settings.depth - len(tree.levels)))
-                tree.grow(counts, request.features, settings.quantile, settings.min_leaf_rows, max_splits)
+                tree.grow(answer, request.features, max_splits)
         self._plant()
 
 

@@ -49,6 +49,20 @@ def split_counts(bins: np.ndarray, n_bins: int, leaves: np.ndarray, n_leaves: in
     return np.concatenate([sums >> shift, sums.sum(axis=0, keepdims=True) & (1 << shift) - 1])
 
 
+def best_splits(counts: np.ndarray, quantile: float, min_rows: int) -> np.ndarray:
+    """From the :func:`split_counts` of all rows, each leaf's largest gain, and the feature and bin that give it."""
+    below, tied, above, curvature = np.cumsum(counts, axis=-1, dtype=float)
+    rows, gradient = below + tied + above, quantile * above - (1 - quantile) * below
+
+    def rest(sums: np.ndarray) -> np.ndarray:
+        return sums[..., -1:] - sums
+
+    lower, upper = gradient**2 / np.maximum(curvature, 1), rest(gradient) ** 2 / np.maximum(rest(curvature), 1)
+    gain = (lower + upper - lower[..., -1:] * (1 + 1e-9)) * ((rows >= min_rows) & (rest(rows) >= min_rows))
+    by_leaf = gain.transpose(1, 0, 2).reshape(gain.shape[1], -1)
+    return np.array([by_leaf.max(axis=1), *divmod(by_leaf.argmax(axis=1), gain.shape[-1])])
+
+
 def residual_counts(leaves: np.ndarray, n_leaves: int, residuals: np.ndarray) -> np.ndarray:
     """Per leaf, the rows in each class of residual."""
     sizes = np.minimum(np.log1p(np.abs(residuals) / _SMALLEST_RESIDUAL) * _CLASSES_PER_E_FOLD, _CLASSES_PER_SIDE)
@@ -85,20 +99,9 @@ class Tree:
             leaves = np.where(above, upper_leaf.take(leaves), leaves)
         return leaves
 
-    def grow(self, counts: np.ndarray, features: np.ndarray, quantile: float, min_rows: int, max_splits: int) -> None:
-        """Add a level from the :func:`split_counts` of some features, splitting the leaves that gain most."""
-        below, tied, above, curvature = np.cumsum(counts, axis=-1, dtype=float)
-        rows, gradient = below + tied + above, quantile * above - (1 - quantile) * below
-
-        def rest(sums: np.ndarray) -> np.ndarray:
-            return sums[..., -1:] - sums
-
-        lower, upper = gradient**2 / np.maximum(curvature, 1), rest(gradient) ** 2 / np.maximum(rest(curvature), 1)
-        gain = (lower + upper - lower[..., -1:] * (1 + 1e-9)) * ((rows >= min_rows) & (rest(rows) >= min_rows))
-
-        n_leaves = len(self.values)
-        by_leaf = gain.transpose(1, 0, 2).reshape(n_leaves, -1)
-        best_gain, (best_feature, best_bin) = by_leaf.max(axis=1), divmod(by_leaf.argmax(axis=1), gain.shape[-1])
+    def grow(self, splits: np.ndarray, features: np.ndarray, max_splits: int) -> None:
+        """Add a level from the :func:`best_splits` on some features, splitting the leaves that gain most."""
+        n_leaves, best_gain, (best_feature, best_bin) = len(self.values), splits[0], splits[1:].astype(int)
         chosen = [leaf for leaf in np.argsort(-best_gain, kind="stable")[:max_splits] if best_gain[leaf] > 0]
 
         upper_leaf = np.arange(n_leaves)

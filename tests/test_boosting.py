@@ -82,6 +82,7 @@ def test_the_planted_feature_is_the_most_important(models):
 def test_a_model_depends_on_its_seed_but_not_on_partitions_batches_or_company(spark, samples, data, monkeypatch):
     alone, reseeded = data.fit(TINY)[0], data.fit(replace(TINY, seed=1))[0]
     monkeypatch.setattr(passes, "MERGE_FAN_IN", 2)
+    monkeypatch.setattr(passes, "MAX_COLLECTED_ARRAYS", 3)
     monkeypatch.setattr(training, "MIN_PARTITION_ROWS", 100)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
     try:
