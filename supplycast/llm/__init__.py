@@ -1,4 +1,4 @@
-"""Preparing a text corpus for training a language model: filters, scans, de-duplication and packing.
+"""Preparing a text corpus for training a language model: filters, scans, de-duplication, selection and packing.
 
 Nothing else in the library depends on this subpackage. :mod:`supplycast.llm.jobs` applies each operator to
 the tables of a folder.
