@@ -46,7 +46,7 @@ from supplycast.llm.tokenizer_files import (
     read_tokenizer,
 )
 from supplycast.llm.transducer import Transducer, compile_transducer
-from supplycast.sources.storage import Storage, new_folder
+from supplycast.sources.storage import Storage, materialize, new_folder, release
 
 LEXICON_WORDS = 100_000
 MAX_LEXICON_WORDS = 250_000
@@ -196,11 +196,29 @@ def word_counts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     return summed_counts(docs.select(whole_text(text).alias("text")), count, "word string")
 
 
+def most_frequent(counts: DataFrame, limit: int) -> list[str]:
+    """At most ``limit`` words with the highest counts ``n``. Among those tied for the last places, a hash decides.
+
+    The last count that gets in is read from a histogram, which for N words in all has at most √(2N) rows.
+    So nothing is sorted, and hardly more than the wanted words ever leave their tasks.
+    """
+    stored, room, wanted = materialize(counts), limit, F.lit(True)
+    for n, tied in sorted(stored.groupBy("n").count().collect(), reverse=True):
+        if tied > room:
+            wanted = F.expr(f"n > {n} OR n = {n} AND pmod(xxhash64(word), {tied}) < {room}")
+            break
+        room -= tied
+    found = stored.where(wanted).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    release(stored)
+    return found["word"][:limit].to_pylist()
+
+
 class BpeCodec:
     """Columns that encode and decode with one vocabulary and lexicon. None of them takes a shuffle.
 
     A null text is encoded like the empty one, as no ids, and null ids decode like none. The strings of
     special tokens are encoded as those tokens. Rows are independent, so repeated rows get equal results.
+    Texts of any length are encoded whole, and an empty table stays empty.
     """
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary, lexicon: np.ndarray) -> None:
@@ -214,12 +232,12 @@ class BpeCodec:
     def for_corpus(
         cls, docs: DataFrame, tokenizer_file: str, text: str = "text", lexicon_words: int = LEXICON_WORDS
     ) -> BpeCodec:
-        """Compile the ``lexicon_words`` most frequent words of ``docs``; of tied ones, the first by spelling."""
+        """Compile up to ``lexicon_words`` of the most frequent words of ``docs``. No id depends on which they are."""
         if not 0 <= lexicon_words <= MAX_LEXICON_WORDS:
             raise SettingError(f"lexicon_words must lie between 0 and {MAX_LEXICON_WORDS}, not {lexicon_words}.")
         vocabulary = Vocabulary(read_tokenizer(docs.sparkSession, tokenizer_file))
         counts = word_counts(docs, vocabulary, text).where(F.octet_length("word") <= MAX_LEXICON_WORD_BYTES)
-        frequent = counts.orderBy(F.desc("n"), "word").limit(lexicon_words).toArrow()["word"].to_pylist()
+        frequent = most_frequent(counts, lexicon_words)
         return cls(docs.sparkSession, vocabulary, compile_transducer({w: vocabulary.merged(w) for w in frequent}))
 
     def encode(self, text: str | Column) -> Column:

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from supplycast.errors import InputError
-from supplycast.llm.bpe import PLAIN_LETTERS, BpeCodec, Vocabulary, word_counts
+from supplycast.llm.bpe import PLAIN_LETTERS, BpeCodec, Vocabulary, word_counts, most_frequent
 from supplycast.llm.jobs import PACKING_TOKENIZER, WORD_TOKENIZER, bpe_round_trip
 from supplycast.llm.tables import read_corpus_table
 from supplycast.llm.tokenizer_files import tokenizer_path
@@ -103,3 +103,12 @@ def test_the_report_on_the_supplied_documents(spark, small_dir, library):
         ids = library.encode(doc.text, add_special_tokens=False).ids
         results = packed(ids), library.decode(ids, skip_special_tokens=False).encode()
         assert row[1:] == (len(ids), *(hashlib.sha256(result).hexdigest() for result in results))
+
+
+@pytest.mark.parametrize("limit", [0, 300, 2_000, 20_000])
+def test_the_lexicon_holds_the_most_frequent_words(spark, limit):
+    counts = spark.range(1, 10_001).selectExpr("string(id) AS word", "1000 div id + 1 AS n")
+    chosen = set(map(int, most_frequent(counts, limit)))
+    assert 0.9 * min(limit, 10_000) <= len(chosen) <= limit
+    left_out = set(range(1, 10_001)) - chosen
+    assert 1000 // max(chosen, default=1) >= 1000 // min(left_out, default=10_000)
