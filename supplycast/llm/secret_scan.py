@@ -116,8 +116,8 @@ def with_secrets(
 
     A null or empty text has no findings. All null owners count as one owner, and an owner's null
     repositories as one repository. Repeated rows count once and each get the findings. Other columns
-    are kept, and one named like the new one is replaced.
-    Texts of any length are scanned whole, and an empty table stays empty.
+    are kept, and one named like the new one is replaced. Texts of any length are scanned whole, and an
+    empty table stays empty.
     """
     candidates = materialize(_candidates(docs, doc_id, text, repository, owner))
     copied = (F.col("n_repositories") >= example_repositories) & (F.col("n_owners") >= example_owners)
