@@ -142,6 +142,16 @@ def stages_for_one_step(spark: SparkSession) -> Iterator[None]:
             Storage(spark).discard(path)
 
 
+def _continue_from(stored: DataFrame, path: str) -> DataFrame:
+    """Note where a frame has just been written, so that its table is removed in time."""
+    if (stages := _STEP_STAGES.get()) is None:
+        Storage(stored.sparkSession).discard_at_exit(path)
+    else:
+        stages.append(path)
+    _STORED_AT[stored] = path
+    return stored
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder and continue from the written table.
 
@@ -151,13 +161,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = new_folder(spark, "stage")
     frame.write.parquet(path)
-    if (stages := _STEP_STAGES.get()) is None:
-        Storage(spark).discard_at_exit(path)
-    else:
-        stages.append(path)
-    stored = spark.read.schema(frame.schema).parquet(path)
-    _STORED_AT[stored] = path
-    return stored
+    return _continue_from(spark.read.schema(frame.schema).parquet(path), path)
+
+
+def materialize_in_buckets(frame: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like :func:`materialize`, but bucketed, so that a join on ``key`` alone shuffles only its other side.
+
+    Each task writes a file for every bucket that it has rows of. Spark learns of buckets only from its catalog,
+    so the table has an entry there until it has been opened.
+    """
+    spark = frame.sparkSession
+    path, name = new_folder(spark, "stage"), f"supplycast_{uuid.uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    frame.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=Storage(spark).qualified(path))
+    try:
+        return _continue_from(spark.table(name), path)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

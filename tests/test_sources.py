@@ -18,7 +18,7 @@ from supplycast.plans import ingest, matrices, rates, window_features
 from supplycast.sources import schemas
 from supplycast.sources.feature_store import load_matrix, save_matrix
 from supplycast.sources.output import Output
-from supplycast.sources.storage import materialize, shared_folder
+from supplycast.sources.storage import materialize, materialize_in_buckets, release, shared_folder
 from supplycast.sources.tables import Inputs, read_table
 from tests.awkward_tables import TEXTS
 from tests.compare import assert_same_rows
@@ -140,3 +140,15 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SupplycastError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_table_in_buckets_joins_unshuffled_and_leaves_nothing_behind(spark):
+    stored = materialize_in_buckets(spark.range(100).selectExpr("id", "id % 7 AS key"), "key", 5)
+    joined = stored.join(spark.range(7).toDF("key").hint("merge"), "key")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(row.id for row in joined.collect()) == list(range(100))
+    assert [table for table in spark.catalog.listTables() if not table.isTemporary] == []
+    file = Path(stored.inputFiles()[0].removeprefix("file:"))
+    assert file.exists()
+    release(stored)
+    assert not file.exists()
