@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 from supplycast.defaults import QUANTILE, SEED
@@ -13,6 +14,9 @@ ROUNDS = 100
 # The limit where they can: high enough that patience, not the limit, ends a fit with the default steps.
 MAX_ROUNDS = 500
 
+# A fit whose steps add up to at least this in every pass reaches its best round within that many passes.
+LEAST_PACE = 0.05
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -60,6 +64,17 @@ TENTH = Settings(
 TWENTIETH = Settings(quantile=0.05, learning_rate=0.2, depth=4, max_leaves=15, min_leaf_rows=100, row_share=0.5)
 
 
+def paced(settings: Settings) -> Settings:
+    """The settings with their length fitted to their step, so that a small step does not lose for want of trees.
+
+    A step n times below ``LEAST_PACE`` gets n times the rounds and the patience. It also fits n times the trees
+    per pass, so it needs no more passes over the samples than a large step does.
+    """
+    factor = math.ceil(LEAST_PACE / settings.learning_rate)
+    lengths = {name: factor * getattr(settings, name) for name in ("max_rounds", "patience", "trees_per_pass")}
+    return replace(settings, **lengths)
+
+
 def ensemble(rounds: int = ROUNDS, seed: int = SEED) -> dict[str, Settings]:
     """The settings of an ensemble's two models, by the name of their forecast column."""
     return {

@@ -35,8 +35,8 @@ log = logging.getLogger(__name__)
 
 BINS = 32
 
-# Tasks replay new trees on top of the stored forecasts, which are renewed after this many trees.
-CHECKPOINT_TREES = 16
+# Tasks replay new trees on top of the stored forecasts, which are renewed after the trees of this many passes.
+CHECKPOINT_PASSES = 16
 
 _MAX_PARTITION_BYTES = 128 << 20
 
@@ -90,6 +90,10 @@ class _Fit:
         quantile, min_leaf_rows = self.settings.quantile, self.settings.min_leaf_rows
         return Work(self.number, quantile, min_leaf_rows, self.start, new_trees, unscored, requests)
 
+    def replayed_passes(self) -> int:
+        """How many passes' worth of trees the stored forecasts lack."""
+        return (self.scored_trees - self.stored_trees) // self.settings.trees_per_pass
+
     def best_round(self) -> int:
         """The earliest round with the least validation loss; where that decides nothing, the latest round."""
         losses = [score.valid_loss for score in self.curve]
@@ -188,7 +192,7 @@ class TrainingSet:
         blocks = self._blocks.persist()
         try:
             while running := [fit for fit in fits if not fit.done]:
-                if any(fit.scored_trees - fit.stored_trees >= CHECKPOINT_TREES for fit in running):
+                if any(fit.replayed_passes() >= CHECKPOINT_PASSES for fit in running):
                     renewed = checkpoint(with_trees_applied(blocks, [fit.work() for fit in fits]))
                     self._free(blocks)
                     blocks = renewed.persist()

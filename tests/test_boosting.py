@@ -13,6 +13,7 @@ from pyspark.ml import Pipeline
 
 from supplycast.boosting import QuantileModel, Settings, TrainingSet, passes, training, tuning, with_forecasts
 from supplycast.boosting.ml import PinballEvaluator, QuantileBoostingRegressor
+from supplycast.boosting.settings import paced
 from supplycast.boosting.trees import residual_counts, residual_quantiles
 from supplycast.errors import InputError
 
@@ -109,7 +110,7 @@ def test_losing_all_cached_samples_or_checkpointing_often_changes_nothing(spark,
         return passes.run_pass(*arguments)
 
     monkeypatch.setattr(training, "run_pass", pass_after_loss)
-    monkeypatch.setattr(training, "CHECKPOINT_TREES", 1)
+    monkeypatch.setattr(training, "CHECKPOINT_PASSES", 1)
     assert forecasts(samples, data.fit(TINY)[0]) == forecasts(samples, undisturbed)
 
 
@@ -127,7 +128,7 @@ def test_a_fit_of_any_length_holds_at_most_two_checkpoints_and_leaves_none(spark
         return written[-1]
 
     monkeypatch.setattr(training, "checkpoint", counting)
-    monkeypatch.setattr(training, "CHECKPOINT_TREES", 1)
+    monkeypatch.setattr(training, "CHECKPOINT_PASSES", 1)
     # As many checkpoints as 500 trees take at the usual interval.
     data.fit(Settings(max_rounds=33, depth=1, patience=33))
     assert (len(written), max(held), on_disk()) == (32, 2, 0)
@@ -152,6 +153,16 @@ def test_small_steps_share_passes_at_hardly_any_loss(samples, data, monkeypatch)
     assert shared.score.valid_loss == pytest.approx(np.maximum(0.2 * errors, -0.8 * errors).mean())
 
 
+def test_a_paced_small_step_goes_as_far_as_a_large_one_in_as_many_passes(data, monkeypatch):
+    counted, large = [], Settings(max_rounds=12, depth=2, learning_rate=0.05, column_share=1.0)
+    small = paced(replace(large, learning_rate=0.005))
+    assert paced(large) == large and (small.max_rounds, small.patience) == (120, 10 * large.patience)
+    monkeypatch.setattr(training, "run_pass", lambda *arguments: counted.append(1) or passes.run_pass(*arguments))
+    fast, slow = data.fit(large, small)
+    assert (len(counted), len(fast.trees), len(slow.trees)) == (15, 12, 120)
+    assert slow.score.valid_loss == pytest.approx(fast.score.valid_loss, rel=0.02)
+
+
 def test_validation_labels_never_shape_a_tree(samples, data):
     distorted = samples.withColumn("target", samples.target + 1e6 * samples.held_out.cast("int"))
     [model], [other] = data.fit(TINY), TrainingSet(distorted, FEATURES, "id", validation="held_out").fit(TINY)

@@ -132,6 +132,7 @@ def test_a_search_refits_its_best_trial_which_matches_the_untuned_model(spark, p
     trials = trials.set_index("trial").sort_index()
     assert list(trials.index) == list(range(1, 9))
     assert trials.learning_rate.between(0.005, 0.1).all() and trials.row_sampling.equals(trials.row_share.notna())
+    assert trials.learning_rate.min() < 0.03 and trials.rounds_used.max() > 100
     assert_allclose(trials.objective, trials.loss + 1000 * (trials.under_rate - 0.8).abs())
     best, report = trials.objective.idxmin(), read_report(tmp_path)
     assert list(trials.index[trials.is_best]) == [best] == [report["best_trial"]["trial"]]
