@@ -10,13 +10,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from supplycast.defaults import CUTOFF, SEED
-from supplycast.functions.columns import packed
+from supplycast.functions.columns import named, packed
 from supplycast.functions.times import time_at
 from supplycast.matrices import activity, distribution, grid, supply
-from supplycast.matrices.questions import task_rows
+from supplycast.matrices.questions import IS_SAMPLE, task_rows
 from supplycast.operators.samples import EVENT_SAMPLES
+from supplycast.operators.winsorising import HIGH, LOW, fit_limits, within_limits
 from supplycast.sources.feature_store import save_matrix
 from supplycast.sources.output import Output
+from supplycast.sources.storage import materialize
 from supplycast.sources.tables import Inputs
 
 
@@ -51,6 +53,20 @@ def activity_feature_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     return matrix.select("row_kind", "row_id", "rm_id", *activity.ACTIVITY_FEATURES, "target")
 
 
+def winsorised_feature_matrix(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, low: float = LOW, high: float = HIGH
+) -> DataFrame:
+    """The activity matrix with each feature clipped to two quantiles of its training windows; reports the limits.
+
+    Tasks are clipped to the same limits and have no say in them. Labels stay as they are.
+    """
+    matrix = materialize(activity_feature_matrix(spark, input_dir))
+    limits = fit_limits(matrix.where(IS_SAMPLE), activity.ACTIVITY_FEATURES, low, high)
+    Output(spark, output_dir, "winsorised_feature_matrix").report({"limits": limits})
+    features = named({name: f"double({name})" for name in activity.ACTIVITY_FEATURES})
+    return within_limits(matrix, limits).select("row_kind", "row_id", "rm_id", *features, "target")
+
+
 def basic_training_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """The monthly-origin samples with their 20 basic activity features, which need receipts only."""
     samples = activity.origin_matrix(Inputs(spark, input_dir), basic=True, with_tasks=False)

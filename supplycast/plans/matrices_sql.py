@@ -1,5 +1,6 @@
 """The feature matrices in DuckDB SQL, put together from the SQL of their blocks."""
 
+from supplycast.matrices.activity import ACTIVITY_FEATURES
 from supplycast.plans import orders_sql, samples_sql, series_sql
 from supplycast.plans import window_features_sql as blocks
 from supplycast.plans.tables_sql import TASKS, TYPED_ORDERS, listed, with_actual
@@ -42,8 +43,19 @@ def _activity(windows: str) -> str:
                    FROM training_windows GROUP BY rm_id) c USING (rm_id)"""
 
 
+def _winsorised(feature: str) -> str:
+    value = f"CAST({feature} AS DOUBLE)"
+    training = f"FILTER (row_kind = 'train' AND isfinite({value})) OVER ()"
+    low, high = (f"quantile_cont({value}, {quantile}) {training}" for quantile in (0.01, 0.99))
+    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END AS {feature}"
+
+
 ACTIVITY_FEATURE_MATRIX = _for_windows_and_tasks(_activity)
 
+WINSORISED_FEATURE_MATRIX = f"""
+    SELECT row_kind, row_id, rm_id, {listed(map(_winsorised, ACTIVITY_FEATURES))}, target
+    FROM ({ACTIVITY_FEATURE_MATRIX})"""
+
 _ORIGIN_WINDOWS = f"""
     SELECT row_number() OVER (ORDER BY rm_id, forecast_start_date, horizon_days) AS sample_id,
            forecast_start_date - 1 AS anchor_date, *

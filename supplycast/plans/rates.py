@@ -21,6 +21,7 @@ from supplycast.models.rates import (
     run_rates_around,
     single_receipt_cells,
 )
+from supplycast.models.shortfall import LOOKBACK_DAYS, with_shortfall_risk
 from supplycast.operators.labels import with_actuals
 from supplycast.operators.point_in_time import aggregate_around, days_between
 from supplycast.operators.receipts import TOTAL_WEIGHT, delivery_days, receipts_between
@@ -72,6 +73,15 @@ def delivery_day_quantiles(spark: SparkSession, input_dir: str, cutoff: date = C
     return day_size_profile(Inputs(spark, input_dir).receipts, cutoff)
 
 
+def shortfall_risk(
+    spark: SparkSession, input_dir: str, cutoff: date = CUTOFF, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """Each task's run-rate forecast, and how often and by how much as many past days brought less than that."""
+    inputs = Inputs(spark, input_dir)
+    forecasts = forecast_tasks(inputs.tasks, _run_rates(inputs.receipts, cutoff))
+    return with_shortfall_risk(forecasts, delivery_days(inputs.receipts), cutoff, lookback_days)
+
+
 def forecast_scorecard(spark: SparkSession, input_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each task's quantile-rate forecast next to the weight that later arrived, and its loss."""
     inputs = Inputs(spark, input_dir)

@@ -90,3 +90,25 @@ ROLLING_ORIGIN_BACKTEST = f"""
            sum(actual) AS total_actual, sum(forecast) AS total_forecast,
            avg({loss('actual', 'forecast')}) AS mean_loss, avg(CAST(forecast < actual AS INT)) AS under_rate
     FROM cases GROUP BY origin, h"""
+
+_PAST_RUNS = f"""
+    SELECT rm_id, horizon_days, DATE '2024-12-31' - CAST(age AS INT) AS forecast_start_date,
+           forecast_start_date + CAST(horizon_days - 1 AS INT) AS forecast_end_date
+    FROM (SELECT DISTINCT rm_id, horizon_days FROM ({TASKS}) WHERE horizon_days > 0)
+    JOIN (SELECT rm_id, min(day) AS debut FROM ({RECEIPTS}) GROUP BY rm_id) USING (rm_id)
+    JOIN range(730) ages(age) ON age BETWEEN horizon_days - 1 AND DATE '2024-12-31' - debut"""
+
+SHORTFALL_RISK = f"""
+    WITH days AS (
+        SELECT rm_id, day, sum(kg) AS kg FROM ({RECEIPTS}) WHERE DATE '2024-12-31' - day < 730
+        GROUP BY rm_id, day HAVING isfinite(sum(kg))),
+    runs AS (
+        SELECT r.rm_id, horizon_days, coalesce(sum(kg), 0) AS brought
+        FROM ({_PAST_RUNS}) r
+        LEFT JOIN days d ON d.rm_id = r.rm_id AND day BETWEEN forecast_start_date AND forecast_end_date
+        GROUP BY r.rm_id, horizon_days, forecast_start_date)
+    SELECT id, rm_id, horizon_days, predicted_weight, CAST(count(brought) AS INT) AS n_runs,
+           avg(CAST(predicted_weight - brought > 1e-4 AS INT)) AS shortfall_share,
+           avg(CAST(predicted_weight - brought > 1e-4 AS INT) * (predicted_weight - brought)) AS mean_shortfall
+    FROM ({RUN_RATE_FORECAST}) LEFT JOIN runs USING (rm_id, horizon_days)
+    GROUP BY id, rm_id, horizon_days, predicted_weight"""

@@ -17,6 +17,7 @@ from supplycast.features.distribution import (
 )
 from supplycast.features.fulfilment import material_orders
 from supplycast.features.history import WeightHistory, receipt_cells, recent_activity, weight_stats
+from supplycast.features.momentum import momentum
 from supplycast.features.order_book import (
     catalog_order_days,
     due_buckets_as_placed,
@@ -27,6 +28,7 @@ from supplycast.features.order_book import (
 from supplycast.features.partners import recent_lead_times, supplier_mix
 from supplycast.functions.calendar import HORIZON_COLUMNS, calendar_columns
 from supplycast.functions.columns import named, packed, with_columns
+from supplycast.functions.holidays import NORWAY
 from supplycast.functions.times import date_tick
 from supplycast.operators.concurrency import concurrently
 from supplycast.operators.point_in_time import anchors_of, attach
@@ -52,6 +54,12 @@ def calendar_features(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def holiday_features(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How near each training window starts to a Norwegian holiday, and its numbers of holidays and working days."""
+    figures = NORWAY.around(_START) | NORWAY.within(_START, "forecast_end_date")
+    return Inputs(spark, input_dir).windows.select("sample_id", *named(figures))
+
+
 def history_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Weight statistics, recency and cadence of all receipts before each window's start."""
     inputs = Inputs(spark, input_dir)
@@ -95,6 +103,12 @@ def trailing_day_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     return _per_window(inputs.windows, _ANCHOR, partial(trailing_days, delivery_days_with_orders(inputs.receipts)))
 
 
+def delivery_momentum(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Lagged running totals, short-to-long momentum and the latest delivery's shock, at each window's anchor."""
+    inputs = Inputs(spark, input_dir)
+    return _per_window(inputs.windows, _ANCHOR, partial(momentum, materialize(delivery_days(inputs.receipts))))
+
+
 def delivery_day_smoothing(spark: SparkSession, input_dir: str) -> DataFrame:
     """Exponentially weighted size of the delivery days through each window's anchor, and their recency."""
     inputs = Inputs(spark, input_dir)

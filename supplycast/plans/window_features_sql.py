@@ -239,3 +239,55 @@ PLACED_DUE_BUCKETS = f"""
       ON b.rm_id = w.rm_id AND anchor = anchor_date"""
 SUPPLIER_CONCENTRATION = supplier_concentration(WINDOWS)
 TRANSPORT_LEAD_TIMES = transport_lead_times(WINDOWS)
+
+# Easter by the anonymous Gregorian rule of 1876, which the library does not use.
+_EASTERS = """
+    SELECT y, y % 19 AS a, y // 100 AS b, y % 100 AS c,
+           (19 * a + b - b // 4 - (b - (b + 8) // 25 + 1) // 3 + 15) % 30 AS h,
+           (32 + 2 * (b % 4) + 2 * (c // 4) - h - c % 4) % 7 AS l,
+           make_date(y, 3, 22) + CAST(h + l - 7 * ((a + 11 * h + 22 * l) // 451) AS INT) AS easter
+    FROM range(1900, 2200) years(y)"""
+
+HOLIDAY_FEATURES = f"""
+    WITH holidays AS (
+        SELECT DISTINCT unnest([make_date(y, 1, 1), make_date(y, 5, 1), make_date(y, 5, 17), make_date(y, 12, 25),
+                                make_date(y, 12, 26), easter - 3, easter - 2, easter, easter + 1, easter + 39,
+                                easter + 49, easter + 50]) AS holiday
+        FROM ({_EASTERS})),
+    days AS (
+        SELECT sample_id, CAST(unnest(generate_series(forecast_start_date, forecast_end_date, INTERVAL 1 DAY)) AS DATE) d
+        FROM training_windows),
+    counts AS (
+        SELECT sample_id, count(holiday) AS n_off, count(*) FILTER (holiday IS NULL AND isodow(d) <= 5) AS n_on
+        FROM days LEFT JOIN holidays ON holiday = d GROUP BY sample_id)
+    SELECT sample_id,
+           CAST(forecast_start_date - (SELECT max(holiday) FROM holidays WHERE holiday <= forecast_start_date) AS INT)
+               AS days_since_holiday,
+           CAST((SELECT min(holiday) FROM holidays WHERE holiday >= forecast_start_date) - forecast_start_date AS INT)
+               AS days_until_holiday,
+           CAST(EXISTS (FROM holidays WHERE abs(holiday - forecast_start_date) <= 3) AS INT) AS is_near_holiday,
+           CAST(coalesce(n_off, 0) AS INT) AS n_holidays, CAST(coalesce(n_on, 0) AS INT) AS n_working_days
+    FROM training_windows LEFT JOIN counts USING (sample_id)"""
+
+_SHOCKED_DAYS = f"""
+    WITH days AS (SELECT rm_id, day, sum(kg) AS kg FROM ({RECEIPTS}) GROUP BY rm_id, day)
+    SELECT d.rm_id, d.day, d.kg,
+           CASE WHEN stddev_samp(e.kg) > 1e-9 * abs(avg(e.kg)) THEN (d.kg - avg(e.kg)) / stddev_samp(e.kg) ELSE 0 END
+               AS shock
+    FROM days d LEFT JOIN days e ON e.rm_id = d.rm_id AND d.day - e.day BETWEEN 1 AND 90
+    GROUP BY d.rm_id, d.day, d.kg"""
+
+
+def _momentum(short: int, long: int) -> str:
+    part, whole = (f"sum(kg) FILTER (anchor_date - day < {days})" for days in (short, long))
+    return f"CASE WHEN {whole} > 0 THEN {part} / {whole} END"
+
+
+DELIVERY_MOMENTUM = _per_window(
+    WINDOWS,
+    _SHOCKED_DAYS,
+    "day <= anchor_date",
+    {f"total_lag_{lag}d": f"sum(kg) FILTER (anchor_date - day >= {lag})" for lag in (1, 3, 7, 14, 21, 30, 60, 90)}
+    | {f"momentum_{short}d_{long}d": _momentum(short, long) for short, long in ((7, 30), (14, 60), (30, 90))}
+    | {"latest_shock": "arg_max(shock, day)"},
+)

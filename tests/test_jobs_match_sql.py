@@ -26,7 +26,7 @@ SQL = {name: sql for name, job in JOBS.items() if (sql := _sql_of(name, job))}
 
 
 def test_no_job_has_lost_its_sql():
-    assert len(SQL) >= 81
+    assert len(SQL) >= 85
 
 
 @pytest.fixture(scope="module")
