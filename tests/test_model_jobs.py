@@ -365,3 +365,22 @@ def test_the_halving_job_reports_its_best_finalist_and_reuses_its_stages(spark,
     assert list(rows.index[rows.is_best]) == [last.loss.idxmin()] and read_report(tmp_path)["loss"] == last.loss.min()
     monkeypatch.delattr(tuning, "Folds")
     assert run().toPandas().equals(rows)
+
+
+def test_the_mixed_percentiles_lose_no_more_than_any_of_them(spark, past_dir, against_zero, tmp_path):
+    rows = combined_forecasts.quantile_ensemble_forecast(spark, past_dir, tmp_path, settings=QUICK).toPandas()
+    report, members = read_report(tmp_path), ["pred_q15", "pred_q20", "pred_q25"]
+    assert (np.diff(rows[members]) >= 0).all() and sum(report["weights"].values()) == pytest.approx(1)
+    assert_allclose(rows.predicted_weight, rows[members] @ pd.Series(report["weights"]))
+    losses = {entry["model"]: entry["mean_loss"] for entry in report["validation"]}
+    assert losses["predicted_weight"] == pytest.approx(min(losses.values())) and against_zero(rows) < 0.9
+    assert_files(tmp_path, rows, forecast=rows.predicted_weight)
+
+
+def test_each_fold_weighs_by_the_inverse_of_its_loss(spark, past_dir, against_zero, tmp_path):
+    rows = combined_forecasts.fold_weighted_forecast(spark, past_dir, tmp_path, settings=QUICK).toPandas()
+    report = read_report(tmp_path)
+    inverses = pd.Series({name: 1 / model["valid_loss"] for name, model in report["models"].items()})
+    assert len(inverses) == 3 and report["weights"] == pytest.approx(dict(inverses / inverses.sum()))
+    assert against_zero(rows) < 0.9 and rows.fold_spread.min() >= 0 and rows.fold_spread.max() > 0
+    assert_files(tmp_path, rows, forecast=rows.predicted_weight)
