@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from supplycast.llm.batches import use_small_batches
 from supplycast.llm.jobs import PACKING_TOKENIZER
 from supplycast.llm.language import fit_language_filter, keep_languages
-from supplycast.llm.packing import pack, token_pieces
+from supplycast.llm.packing import pack_in_place, token_pieces
 from supplycast.llm.secret_scan import redact_secrets
 from supplycast.llm.simhash import drop_near_duplicates
 from supplycast.llm.tables import held_out, read_corpus_table
@@ -73,12 +73,13 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document: its token ids, their checksum, and its place in a sequence.
 
+    The ids are not shuffled here; ``supplycast.llm.packing.assemble`` moves them once, to their sequences.
     A null or empty text is one piece of just the end token. Repeated rows and rows without an id are all
     packed. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     use_small_batches(spark)
     pieces = token_pieces(docs, tokenizer_path(PACKING_TOKENIZER))
-    packed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    packed = pack_in_place(pieces.withColumn("ids_crc32", F.crc32("ids")))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from supplycast.sources.storage import materialize_in_buckets
+
 # Salts land on partitions at random, so it takes a few per partition to fill them evenly.
 _SALTS_PER_PARTITION = 4
 
@@ -63,3 +67,26 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how
 def in_groups(rows: DataFrame, number: str, count: int) -> GroupedData:
     """Rows grouped by an integer column with values below ``count``, and equally many groups in every task."""
     return rows.repartitionById(min(count, shuffle_width(rows)), number).groupBy(number)
+
+
+def place_in_partition() -> Column:
+    """A row's number within its partition, from 0. Store it before relying on it."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).cast("int")
+
+
+def with_columns_in_place(rows: DataFrame, needed: Sequence[str], add: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows with the columns that ``add`` gives them, when it is shown only the ``needed`` ones.
+
+    ``add`` may shuffle as it likes, but must keep every row and column. The other columns are never shuffled,
+    however large: each partition is stored as a bucket's file, and its new values come to it as one list.
+    They replace columns of the same name.
+    """
+    part, place, values = (unused_name(rows, role) for role in ("part", "place", "values"))
+    numbered = rows.withColumns({part: F.spark_partition_id(), place: place_in_partition()})
+    stored = materialize_in_buckets(numbered, part, _SALTS_PER_PARTITION * shuffle_width(rows))
+    narrow = stored.select(*needed, part, place)
+    added = add(narrow)
+    record = F.struct(place, *(name for name in added.columns if name not in narrow.columns))
+    lists = added.groupBy(part).agg(F.sort_array(F.collect_list(record)).alias(values))
+    joined = stored.join(lists.toDF(part, values).hint("shuffle_hash"), part)
+    return with_fields(joined, F.col(values)[F.col(place)].dropFields(place)).drop(part, place, values)

@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from supplycast.errors import InputError, SettingError
 from supplycast.llm.batches import Memo, concatenated, map_slices, per_worker
 from supplycast.llm.chunks import cut
-from supplycast.llm.frames import whole_text
+from supplycast.llm.frames import whole_text, with_columns_in_place
 from supplycast.llm.tokenizer_files import PLAIN_LETTERS, added_tokens_fit_chunks, in_byte_letters, read_tokenizer
 from supplycast.sources.storage import materialize
 
@@ -201,6 +201,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
 
 
+def pack_in_place(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """:func:`pack` for pieces that carry their ids, which then move only once, in :func:`assemble`."""
+    return with_columns_in_place(pieces, ["doc_id", "piece", "length"], lambda narrow: pack(narrow, capacity))
+
+
 def assemble(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces for attention masks."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")

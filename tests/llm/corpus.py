@@ -67,6 +67,18 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def exchanges_above(frame: DataFrame, column: str) -> int:
+    """The number of shuffles and broadcasts between the scans that read a column and the result."""
+
+    def count(node, passed: int) -> int:
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        if not children:
+            return passed * (column in list(node.schema().fieldNames()))
+        return sum(count(child, passed + node.nodeName().endswith("Exchange")) for child in children)
+
+    return count(frame._jdf.queryExecution().executedPlan().initialPlan(), 0)
+
+
 def run_sql(sql: str, folder: str) -> list[tuple]:
     """The sorted rows of DuckDB SQL over the folder's corpus tables."""
     with duckdb.connect() as connection:

@@ -16,10 +16,10 @@ from tokenizers import Tokenizer
 
 from supplycast.errors import InputError
 from supplycast.llm.jobs import PACKING_TOKENIZER, WORD_TOKENIZER, sequence_packing
-from supplycast.llm.packing import assemble, fullest_combination, pack, plan_sequences, token_pieces
+from supplycast.llm.packing import assemble, fullest_combination, pack, pack_in_place, plan_sequences, token_pieces
 from supplycast.llm.tables import read_corpus_table
 from supplycast.llm.tokenizer_files import tokenizer_path
-from tests.llm.corpus import ODD_TEXTS, documents, invented_text, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, exchanges_above, invented_text, with_clashes
 
 HISTOGRAMS = st.dictionaries(st.integers(1, 30), st.integers(1, 6), max_size=5)
 
@@ -89,6 +89,19 @@ def test_sequences_hold_their_pieces_in_order(spark):
         assert (row.doc_id, row.offset) in zip(sequence.doc_ids, sequence.offsets)
 
 
+def test_packing_in_place_gives_the_same_places_and_moves_the_ids_once(spark):
+    rng = random.Random(4)
+    docs = documents(spark, [*ODD_TEXTS, *(invented_text(rng, rng.randint(1, 30)) for _ in range(200))])
+    pieces = token_pieces(docs.union(docs.where("doc_id < 9")), tokenizer_path(PACKING_TOKENIZER), 20)
+    pieces = with_clashes(pieces, "offset", "_part", "_place", "_values")
+    packed, expected = pack_in_place(pieces, 20), pack(pieces, 20)
+    assert Counter(packed.select([f"`{name}`" for name in expected.columns]).collect()) == Counter(expected.collect())
+    assert sorted(packed.columns) == sorted(expected.columns)
+    assert (exchanges_above(packed, "ids"), exchanges_above(assemble(packed), "ids")) == (0, 1)
+    assert exchanges_above(assemble(expected), "ids") > 1
+    assert pack_in_place(pieces.limit(0), 20).collect() == []
+
+
 def test_no_documents_and_pieces_that_cannot_fit(spark):
     assert pack(token_pieces(documents(spark, []), tokenizer_path(PACKING_TOKENIZER))).count() == 0
     with pytest.raises(InputError, match="2 pieces"):
