@@ -3,7 +3,7 @@
 A language model has too many entries to broadcast, and a corpus too many tokens to join one by one.
 So texts are grouped in blocks of bounded size. A block asks for each of its distinct keys once, a join
 answers, and the block's texts are scored against those answers. However frequent a key is, it has one
-row per block.
+row per block. Blocks are cut from the rows as they lie, so no number of copies can crowd one.
 """
 
 from __future__ import annotations
@@ -17,15 +17,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from supplycast.llm.batches import run_sums, slices, summed_counts
-from supplycast.llm.frames import whole_text
+from supplycast.llm.frames import place_in_partition, whole_text
 from supplycast.sources.storage import materialize
 
 BLOCK_BYTES = 24 << 20
-_BLOCKS_PER_TASK = 16
+
+# What a row takes in a block beside its text.
+_ROW_BYTES = 64
 
 # From the distinct keys that are asked for, a table with the ``weight`` of each known ``key``.
 Weigher = Callable[[DataFrame], DataFrame]
@@ -62,6 +64,27 @@ class Keys:
         return pa.chunked_array(parts)
 
 
+def cut_into_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
+    """The rows in their order, in tables that exceed ``block_bytes`` by no more than their last ``text``."""
+    pending, size = [], 0
+    for batch in batches:
+        first = 0
+        for end, length in enumerate(pc.binary_length(batch["text"]).to_pylist(), 1):
+            if (size := size + length + _ROW_BYTES) >= block_bytes:
+                yield pa.Table.from_batches([*pending, batch[first:end]])
+                pending, size, first = [], 0, end
+        pending.append(batch[first:])
+    if size:
+        yield pa.Table.from_batches(pending)
+
+
+def _compressed(block: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(block)
+    return sink.getvalue().to_pybytes()
+
+
 def summed_weights(
     docs: DataFrame,
     tables: Mapping[str, tuple[Keys, Weigher]],
@@ -71,27 +94,28 @@ def summed_weights(
 ) -> DataFrame:
     """Per row its ``doc_id`` and, under the name of each table, a struct of :meth:`Keys.sums`.
 
-    The texts are brought together twice, to ask and to score, whatever the number of tables.
+    Whatever the number of tables, the texts are stored once with what they ask for, and shuffled once, compressed.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), whole_text(text).alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    n_blocks = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = max(min(n_blocks, width), math.ceil(n_blocks / _BLOCKS_PER_TASK))
-    numbered = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int"))
-    blocks = numbered.repartitionById(n_tasks, "block").groupBy("block")
+    size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
+    n_tasks = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     readers = {name: keys for name, (keys, _) in tables.items()}
 
-    def ask(block: pa.Table) -> pa.Table:
-        wanted = {name: keys.distinct(block["text"]) for name, keys in readers.items()}
-        lists = {name: pa.ListArray.from_arrays([0, len(keys)], keys) for name, keys in wanted.items()}
-        return pa.table({"block": block["block"][:1], **lists})
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in cut_into_blocks(batches, block_bytes):
+            wanted = {name: keys.distinct(block["text"]) for name, keys in readers.items()}
+            lists = {name: pa.ListArray.from_arrays([0, len(keys)], keys) for name, keys in wanted.items()}
+            yield pa.record_batch({"rows": [_compressed(block)], **lists})
 
+    # Small partitions are read together, for each would ask for the frequent keys again.
     lists = (f"{name} array<{keys.kind}>" for name, keys in readers.items())
-    requests = materialize(blocks.applyInArrow(ask, ", ".join(["block int", *lists])))
+    asking = rows.coalesce(n_tasks).mapInArrow(ask, ", ".join(["rows binary", *lists]))
+
+    # Counting in steps of one more than there are tasks deals a partition's blocks out to one task after another.
+    blocks = materialize(asking.withColumn("block", F.spark_partition_id() + (n_tasks + 1) * place_in_partition()))
 
     def answered(name: str, weigh: Weigher) -> DataFrame:
-        wanted = requests.select("block", F.explode(name).alias("key"))
+        wanted = blocks.select("block", F.explode(name).alias("key"))
         weights = weigh(wanted.select("key").distinct())
         return wanted.join(weights, "key").select("block", F.col("key").alias(f"{name}_key"), "weight")
 
@@ -100,13 +124,18 @@ def summed_weights(
         (answered(name, weigh) for name, (_, weigh) in tables.items()),
     )
 
-    def score(block: pa.Table, known: pa.Table) -> pa.Table:
+    def score(stored: pa.Table, known: pa.Table) -> pa.Table:
+        block = pa.ipc.open_stream(stored["rows"][0].as_buffer()).read_all()
         columns = {"doc_id": block["doc_id"]}
         for name, keys in readers.items():
             own = known.select([f"{name}_key", "weight"]).drop_null()
             columns[name] = keys.sums(block["text"], own[0], own[1].to_numpy())
         return pa.table(columns)
 
+    def by_block(some: DataFrame) -> GroupedData:
+        return some.repartitionById(n_tasks, "block").groupBy("block")
+
     sums = (f"{name} struct<n_keys: long, n_known: long, total: double>" for name in tables)
     returns = ", ".join([f"doc_id {rows.dtypes[0][1]}", *sums])
-    return blocks.cogroup(answers.repartitionById(n_tasks, "block").groupBy("block")).applyInArrow(score, returns)
+    texts = blocks.select(F.col("block").alias("block"), "rows")
+    return by_block(texts).cogroup(by_block(answers)).applyInArrow(score, returns)

@@ -6,10 +6,13 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from supplycast.llm.jobs import language_model_scores
 from supplycast.llm.jobs_sql import WORD_BASELINE_SCORES
+from supplycast.llm.lookups import cut_into_blocks
 from supplycast.llm.ppm import fit_language_model, score_texts
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, invented_text, plan_of, run_sql, with_clashes
 
@@ -76,6 +79,25 @@ def test_an_untaught_model_repeated_rows_and_an_empty_table(spark):
     assert score_texts(docs.limit(0), model).collect() == []
 
 
+def test_blocks_keep_every_row_and_stay_within_their_size():
+    rng = random.Random(3)
+    texts = ["x" * rng.choice([0, 10, 300, 5_000]) for _ in range(400)]
+    rows = pa.record_batch({"text": texts})
+    blocks = [block["text"].to_pylist() for block in cut_into_blocks(iter([rows[:7], rows[7:7], rows[7:]]), 1_000)]
+    assert [text for block in blocks for text in block] == texts
+    assert all(block and sum(map(len, block[:-1])) < 1_000 for block in blocks)
+    assert list(cut_into_blocks(iter([rows[:0]]), 1_000)) == []
+
+
+def test_copies_of_one_row_are_scored_by_many_tasks(spark):
+    copies = spark.range(6_000, numPartitions=2).selectExpr("7L AS doc_id", "'the same words again' AS text")
+    scored = score_texts(copies, fit_language_model(documents(spark, ["the same"])), block_bytes=50_000)
+    shares = scored.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), F.avg("score"))
+    _, sizes, scores = zip(*shares.collect())
+    assert sum(sizes) == 6_000 and max(sizes) < 1_300
+    assert scores == pytest.approx([SlowModel(["the same"], 4).score("the same words again")] * len(scores))
+
+
 def test_the_supplied_documents(spark, medium_dir):
     scored = language_model_scores(spark, medium_dir)
     assert "NestedLoop" not in plan_of(scored)
