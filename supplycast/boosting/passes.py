@@ -6,6 +6,7 @@ import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from supplycast.boosting.trees import (
     residual_quantiles,
     split_counts,
 )
+from supplycast.operators.concurrency import concurrently
 from supplycast.operators.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -31,6 +33,9 @@ MERGE_FAN_IN = 32
 # With more arrays than this in a pass, a shuffle that has executors add them up is quicker than collecting them.
 MAX_COLLECTED_ARRAYS = 32
 
+# Starting a Spark job costs about as much as counting this many arrays in a small partition.
+MIN_LANE_ARRAYS = 64
+
 _BLOCK_SCHEMA = "features binary, labels binary, lots binary, validates binary, forecasts binary"
 _SUM_SCHEMA = "model int, part int, amounts binary"
 
@@ -201,14 +206,14 @@ def _sum_over(
 
     if n_partitions == 1:
         return collected(step(blocks, sum_blocks, conclude))
-    partial, n_concluding = step(blocks, sum_blocks), min(n_partitions, n_arrays)
+    subtotals, n_concluding = step(blocks, sum_blocks), min(n_partitions, n_arrays)
     while n_partitions > MERGE_FAN_IN:
         n_partitions = math.ceil(n_partitions / MERGE_FAN_IN)
-        gathered = partial.selectExpr("*", "spark_partition_id() AS source").repartitionById(n_partitions, "source")
-        partial = step(gathered.drop("source"), _merged)
+        gathered = subtotals.selectExpr("*", "spark_partition_id() AS source").repartitionById(n_partitions, "source")
+        subtotals = step(gathered.drop("source"), _merged)
     if n_arrays <= MAX_COLLECTED_ARRAYS:
-        return conclude(collected(partial))
-    return collected(step(partial.repartition(n_concluding, "model", "part"), _merged, conclude))
+        return conclude(collected(subtotals))
+    return collected(step(subtotals.repartition(n_concluding, "model", "part"), _merged, conclude))
 
 
 def _in_bit_order(bits: np.ndarray) -> np.ndarray:
@@ -241,13 +246,33 @@ def measure(blocks: DataFrame, n_partitions: int, n_features: int, n_bins: int)
     return total / rows, _in_bit_order(found.astype(np.int32)).view(np.float32)
 
 
+def lanes(work: Sequence[Work], at_most: int) -> list[list[Work]]:
+    """The models in groups with about equally many requests, each worth a Spark job of its own."""
+    n_arrays = sum(len(model.requests) for model in work)
+    groups = [[] for _ in range(max(1, min(at_most, len(work), n_arrays // MIN_LANE_ARRAYS)))]
+    for model in sorted(work, key=lambda each: -len(each.requests)):
+        min(groups, key=lambda group: sum(len(each.requests) + 1 for each in group)).append(model)
+    return groups
+
+
 def run_pass(
     blocks: DataFrame, n_partitions: int, work: Sequence[Work], scale: float, n_features: int, n_bins: int
 ) -> list[list[np.ndarray]]:
     """One pass over all binned samples for all models. Each gets its loss totals and one array per request.
 
     That array holds the :func:`best_splits` of a growing tree, or the residual quantile and size of each finished leaf.
+    Where the samples have too few partitions to keep the cores busy, the models are counted in :func:`lanes`.
     """
+    spark = blocks.sparkSession
+    groups = lanes(work, spark.sparkContext.defaultParallelism // n_partitions)
+    steps = (partial(_answers, blocks, n_partitions, group, scale, n_features, n_bins) for group in groups)
+    found = {key: answer for answers in concurrently(spark, *steps) for key, answer in answers.items()}
+    return [[found[model.model, part] for part in range(len(model.requests) + 1)] for model in work]
+
+
+def _answers(
+    blocks: DataFrame, n_partitions: int, work: Sequence[Work], scale: float, n_features: int, n_bins: int
+) -> Sums:
     by_number = {model.model: model for model in work}
 
     def summarize(block: Block) -> Sums:
@@ -262,8 +287,7 @@ def run_pass(
 
     n_arrays = sum(len(model.requests) for model in work)
     found = _sum_over(blocks, n_partitions, summarize, conclude, n_arrays)
-    found = found or conclude(summarize(_no_samples(n_features)))
-    return [[found[model.model, part] for part in range(len(model.requests) + 1)] for model in work]
+    return found or conclude(summarize(_no_samples(n_features)))
 
 
 def _answer(work: Work, part: int, total: np.ndarray) -> np.ndarray:

@@ -91,13 +91,14 @@ class Tree:
     sizes: np.ndarray = field(default_factory=lambda: np.zeros(0, int))
 
     def leaves(self, bins: np.ndarray) -> np.ndarray:
-        """The leaf of each row."""
-        rows = np.arange(bins.shape[1])
-        leaves = np.zeros_like(rows)
-        for feature, limit, upper_leaf in self.levels:
-            above = bins.take((feature * len(rows)).take(leaves) + rows) > limit.take(leaves)
-            leaves = np.where(above, upper_leaf.take(leaves), leaves)
-        return leaves
+        """The leaf of each row. Comparing a feature's bytes for all rows is quicker than picking out a leaf's rows."""
+        number = np.min_scalar_type(len(self.values)).type
+        leaves = np.zeros(bins.shape[1], number)
+        for level in self.levels:
+            for leaf, (feature, limit, upper_leaf) in enumerate(level.T.tolist()):
+                if upper_leaf != leaf:
+                    leaves += ((leaves == leaf) & (bins[feature] > limit)).view(np.uint8) * number(upper_leaf - leaf)
+        return leaves.astype(np.intp)
 
     def grow(self, splits: np.ndarray, features: np.ndarray, max_splits: int) -> None:
         """Add a level from the :func:`best_splits` on some features, splitting the leaves that gain most."""

@@ -16,6 +16,8 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int |
 
     The jobs keep the caller's job group and tags, so cancelling the caller cancels them.
     """
+    if len(steps) == 1:
+        return [steps[0]()]
     with ThreadPoolExecutor(at_once or max(len(steps), 1)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline
 from supplycast.boosting import QuantileModel, Settings, TrainingSet, passes, training, tuning, with_forecasts
 from supplycast.boosting.ml import PinballEvaluator, QuantileBoostingRegressor
 from supplycast.boosting.settings import paced
-from supplycast.boosting.trees import residual_counts, residual_quantiles
+from supplycast.boosting.trees import Tree, residual_counts, residual_quantiles
 from supplycast.errors import InputError
 
 FEATURES = ("rate", "days", "noise", "constant")
@@ -95,6 +95,39 @@ def test_a_model_depends_on_its_seed_but_not_on_partitions_batches_or_company(sp
     assert forecasts(samples, alone) == forecasts(samples, in_company) != forecasts(samples, reseeded)
 
 
+def test_models_counted_in_lanes_equal_those_counted_together(samples, monkeypatch):
+    data = TrainingSet(samples.where("id % 4 = 0"), FEATURES, "id", validation="held_out")
+    settings = [TINY, replace(TINY, depth=1), replace(TINY, seed=1, trees_per_pass=2)]
+    together, widths, lanes = data.fit(*settings), set(), passes.lanes
+
+    def watched(*arguments):
+        widths.add(len(groups := lanes(*arguments)))
+        return groups
+
+    monkeypatch.setattr(passes, "MIN_LANE_ARRAYS", 1)
+    monkeypatch.setattr(passes, "lanes", watched)
+    assert [model.record() for model in data.fit(*settings)] == [model.record() for model in together]
+    assert (data.n_partitions, max(widths)) == (1, 3)
+
+
+@pytest.mark.parametrize("depth, max_splits", [(0, 1), (6, 3), (9, 200)])
+def test_each_row_reaches_the_leaf_that_its_splits_lead_to(depth, max_splits):
+    rng, tree = np.random.default_rng(depth), Tree()
+    for _ in range(depth):
+        n = len(tree.values)
+        splits = np.array([rng.random(n), rng.integers(5, size=n), rng.integers(256, size=n)])
+        tree.grow(splits, np.arange(5), max_splits)
+
+    def walk(row: np.ndarray) -> int:
+        leaf = 0
+        for feature, limit, upper_leaf in tree.levels:
+            leaf = upper_leaf[leaf] if row[feature[leaf]] > limit[leaf] else leaf
+        return leaf
+
+    bins = rng.integers(256, size=(5, 500), dtype=np.uint8)
+    assert tree.leaves(bins).tolist() == [walk(row) for row in bins.T]
+
+
 def test_bin_edges_are_exact_quantiles_of_the_training_rows(samples, data):
     table = samples.where("NOT held_out").toPandas()
     for name, edges in zip(FEATURES, data.edges):
