@@ -24,6 +24,7 @@ from supplycast.errors import SupplycastError
 from supplycast.plans import (
     activity_forecasts,
     blends,
+    category_codes,
     combined_forecasts,
     diagnostics,
     distribution_forecasts,
@@ -37,6 +38,7 @@ from supplycast.plans import (
     modelling,
     orders,
     rates,
+    risks,
     samples,
     scoring,
     series,
@@ -53,6 +55,7 @@ _JOB_MODULES = (
     material_groups,
     window_features,
     samples,
+    category_codes,
     matrices,
     rates,
     modelling,
@@ -65,6 +68,7 @@ _JOB_MODULES = (
     blends,
     forecast_files,
     scoring,
+    risks,
     live,
 )
 

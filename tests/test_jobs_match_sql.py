@@ -26,7 +26,7 @@ SQL = {name: sql for name, job in JOBS.items() if (sql := _sql_of(name, job))}
 
 
 def test_no_job_has_lost_its_sql():
-    assert len(SQL) >= 85
+    assert len(SQL) >= 88
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +63,8 @@ def test_the_grid_matrix_of_orders_as_placed(spark, awkward_dir):
         "known_open_orders",
         "placed_horizon_orders",
         "placed_due_buckets",
+        "category_target_codes",
+        "forecast_exposure",
     ],
 )
 def test_when_groups_are_too_large_for_one_task(spark, awkward_dir, monkeypatch, name):
