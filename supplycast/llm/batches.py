@@ -42,7 +42,7 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_LIMIT, 2 * SLICE_BYTES)
 
 
-def _return_free_memory() -> None:
+def return_free_memory() -> None:
     """A worker outlives its task, and would otherwise keep the most that it ever needed."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
@@ -54,7 +54,7 @@ def map_slices(values: Column, compute: Callable[[pa.Array], pa.Array], returns:
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, slices(batch))
-        _return_free_memory()
+        return_free_memory()
 
     return F.arrow_udf(over_slices, returns)(values)
 
@@ -80,7 +80,7 @@ def summed_counts(rows: DataFrame, count: Callable[[pa.RecordBatch], Iterator[pa
                     pending = []
         if pending:
             yield from added(pending)
-        _return_free_memory()
+        return_free_memory()
 
     partial = rows.mapInArrow(count_batches, f"{keys}, n long")
     return partial.groupBy(*partial.columns[:-1]).agg(F.sum("n").alias("n"))

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from supplycast.llm.batches import run_sums, slices, summed_counts
+from supplycast.llm.batches import return_free_memory, run_sums, slices, summed_counts
 from supplycast.llm.frames import place_in_partition, whole_text
 from supplycast.sources.storage import materialize
 
@@ -105,7 +105,9 @@ def summed_weights(
         for block in cut_into_blocks(batches, block_bytes):
             wanted = {name: keys.distinct(block["text"]) for name, keys in readers.items()}
             lists = {name: pa.ListArray.from_arrays([0, len(keys)], keys) for name, keys in wanted.items()}
+            return_free_memory()
             yield pa.record_batch({"rows": [_compressed(block)], **lists})
+            return_free_memory()
 
     # Small partitions are read together, for each would ask for the frequent keys again.
     lists = (f"{name} array<{keys.kind}>" for name, keys in readers.items())
@@ -130,6 +132,7 @@ def summed_weights(
         for name, keys in readers.items():
             own = known.select([f"{name}_key", "weight"]).drop_null()
             columns[name] = keys.sums(block["text"], own[0], own[1].to_numpy())
+            return_free_memory()
         return pa.table(columns)
 
     def by_block(some: DataFrame) -> GroupedData:
