@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline
 from supplycast.boosting import QuantileModel, Settings, TrainingSet, passes, training, tuning, with_forecasts
 from supplycast.boosting.ml import PinballEvaluator, QuantileBoostingRegressor
 from supplycast.boosting.settings import paced
-from supplycast.boosting.trees import Tree, residual_counts, residual_quantiles
+from supplycast.boosting.trees import Residuals, Tree, residual_counts, residual_quantiles, split_counts
 from supplycast.errors import InputError
 
 FEATURES = ("rate", "days", "noise", "constant")
@@ -277,3 +277,30 @@ def test_the_estimator_works_in_a_pipeline_and_fits_several_settings_at_once(sam
     same, longer = estimator.fit(samples, [{}, {estimator.settings: replace(TINY, max_rounds=8)}])
     assert evaluator.evaluate(same.transform(samples)) == pytest.approx(loss)
     assert evaluator.evaluate(longer.transform(samples)) < loss
+
+
+@pytest.mark.parametrize("n_leaves, sampled", [(1, False), (7, True), (300, False)])
+def test_features_counted_jointly_equal_those_counted_one_by_one(n_leaves, sampled):
+    rng, widths, n = np.random.default_rng(n_leaves), [1, 2, 3, 32, 32, 17, 256], 40_000
+    bins = np.array([rng.integers(width, size=n) for width in widths], np.uint8)
+    leaves, errors = rng.integers(n_leaves, size=n), rng.normal(size=n).round(1)
+    rows = np.flatnonzero(rng.random(n) < 0.7) if sampled else np.arange(n)
+    curvature = np.ceil(1024 * 0.05 / (np.abs(errors) + 0.05))
+    expected = np.zeros((4, len(widths), n_leaves, 256), int)
+    for plane, amounts in zip(expected, (errors < 0, errors == 0, errors > 0, curvature)):
+        for table, own in zip(plane, bins):
+            np.add.at(table, (leaves[rows], own[rows]), amounts[rows].astype(int))
+    found = split_counts(bins, widths, 256, leaves, n_leaves, Residuals(errors), rows if sampled else None)
+    assert np.array_equal(found, expected)
+
+
+def test_blocks_span_arrow_batches_and_keep_every_row(spark):
+    columns = "array(float(id), float(-id)) AS features", "double(id) AS labels", "id AS lots"
+    packed = passes.pack(spark.range(70_000, numPartitions=1).selectExpr(*columns, "id % 3 = 0 AS validates"))
+    blocks = list(passes._blocks(packed.toArrow().to_batches()))
+    assert [len(block["labels"]) for block in blocks] == [65_536, 4_464]
+    assert sorted(np.concatenate([block["lots"] for block in blocks])) == list(range(70_000))
+    for block in blocks:
+        assert np.array_equal(block["features"], [block["lots"], -block["labels"]])
+        assert np.array_equal(block["validates"], block["lots"] % 3 == 0)
+        assert np.array_equal(block["validates"], np.sort(block["validates"]))
