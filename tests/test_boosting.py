@@ -304,3 +304,20 @@ def test_blocks_span_arrow_batches_and_keep_every_row(spark):
         assert np.array_equal(block["features"], [block["lots"], -block["labels"]])
         assert np.array_equal(block["validates"], block["lots"] % 3 == 0)
         assert np.array_equal(block["validates"], np.sort(block["validates"]))
+
+
+@pytest.fixture
+def collected(samples, monkeypatch):
+    """The tables that the fitting process receives."""
+    tables, to_arrow = [], type(samples).toArrow
+    monkeypatch.setattr(type(samples), "toArrow", lambda frame: tables.append(to_arrow(frame)) or tables[-1])
+    return tables
+
+
+def test_the_fitting_process_receives_few_arrays_whatever_the_partitions(samples, collected, monkeypatch):
+    monkeypatch.setattr(training, "_partition_count", lambda *sizes: 12)
+    data = TrainingSet(samples, FEATURES, "id")
+    collected.clear()
+    data.fit(Settings(max_rounds=6, depth=5))
+    # Each partition may add its loss totals.
+    assert max(len(table) for table in collected) <= passes.MAX_COLLECTED_ARRAYS + data.n_partitions
