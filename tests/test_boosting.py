@@ -321,3 +321,11 @@ def test_the_fitting_process_receives_few_arrays_whatever_the_partitions(samples
     data.fit(Settings(max_rounds=6, depth=5))
     # Each partition may add its loss totals.
     assert max(len(table) for table in collected) <= passes.MAX_COLLECTED_ARRAYS + data.n_partitions
+
+
+def test_bin_edges_of_many_features_are_found_without_collecting_their_counts(samples, collected):
+    wide = samples.withColumns({f"x{n}": samples.noise * (n + 1) for n in range(20)})
+    data = TrainingSet(wide, [f"x{n}" for n in range(20)], "id")
+    assert data.n_partitions > 1 and max(table.nbytes for table in collected) < 10_000
+    ordered = np.sort(wide.select("x19").toPandas().x19.to_numpy(np.float32))
+    assert list(data.edges[-1]) == list(ordered[np.arange(1, data.bins) * len(ordered) // data.bins])
