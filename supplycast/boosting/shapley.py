@@ -10,7 +10,7 @@ which Gauss-Legendre quadrature gives exactly. Rows that meet the same condition
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from supplycast.boosting.model import QuantileModel, feature_vector
 from supplycast.boosting.trees import Tree, binned
 from supplycast.errors import InputError
+from supplycast.functions.columns import array_of
 from supplycast.operators.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -112,3 +113,16 @@ def attributions(frame: DataFrame, explainer: Explainer) -> Column:
         return pa.ListArray.from_arrays(np.arange(0, found.size + 1, found.shape[1]), found.ravel())
 
     return shapley_values(F.expr(feature_vector(frame, list(explainer.n_splits))))
+
+
+def mean_absolute_attributions(rows: DataFrame, parts: str, features: Sequence[str], *by: str) -> DataFrame:
+    """Per group and ``feature``, the mean size of the :func:`attributions` in the column ``parts``.
+
+    The means are taken side by side, so a task shuffles one row per group, not one per group and feature.
+    """
+    entries = array_of(
+        f"struct('{name}' AS feature, avg(abs({parts}[{n}])) AS mean_absolute_attribution)"
+        for n, name in enumerate(features)
+    )
+    means = rows.groupBy(*by).agg(F.count("*").alias("_rows"), F.expr(entries).alias("_means"))
+    return means.where("_rows > 0").selectExpr(*by, "inline(_means)")

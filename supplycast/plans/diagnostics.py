@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import asdict
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from supplycast.analysis.collinearity import CORRELATION_LIMIT, FINDING_SCHEMA,
 from supplycast.analysis.shift import measure_shift
 from supplycast.boosting import Settings, TrainingSet, with_forecasts
 from supplycast.boosting.settings import BUSHY
-from supplycast.boosting.shapley import attributions, explainer_of
+from supplycast.boosting.shapley import attributions, explainer_of, mean_absolute_attributions
 from supplycast.defaults import CUTOFF, SEED
 from supplycast.functions.columns import array_of, double, named
 from supplycast.matrices.activity import ACTIVITY_FEATURES, SEASONLESS_FEATURES, window_matrix
@@ -57,19 +58,22 @@ def forecast_attributions(
     [model] = TrainingSet(matrix.where(IS_SAMPLE), ACTIVITY_FEATURES, "row_id").fit(settings)
     model.save(spark, output.path(MODEL_FILE))
 
-    explainer, tasks = explainer_of(model), spread(task_rows(matrix).select("id", "rm_id", *ACTIVITY_FEATURES), "id")
-    explained = with_forecasts(tasks, raw_forecast=model).withColumn("parts", attributions(tasks, explainer))
+    explainer, tasks = explainer_of(model), task_rows(matrix).select("id", "rm_id", *ACTIVITY_FEATURES)
+    if tasks.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        tasks = spread(tasks, "id")
+    scored = with_forecasts(tasks, raw_forecast=model)
+    explained = materialize(scored.withColumn("parts", attributions(tasks, explainer)))
     entries = array_of(
         f"struct('{name}' AS feature, double({name}) AS feature_value, {uses}L AS n_splits, parts[{n}] AS attribution)"
         for n, (name, uses) in enumerate(explainer.n_splits.items())
     )
-    parts = materialize(explained).selectExpr("id", "rm_id", "raw_forecast", f"inline({entries})")
+    parts = explained.selectExpr("id", "rm_id", "raw_forecast", f"inline({entries})")
 
-    size = named(mean_absolute_attribution="avg(abs(attribution))")
+    sizes = partial(mean_absolute_attributions, explained, "parts", model.features)
     overall, _ = concurrently(
         spark,
-        lambda: records(parts.groupBy("feature").agg(*size).orderBy("mean_absolute_attribution", ascending=False)),
-        lambda: output.table("material_attributions", parts.groupBy("rm_id", "feature").agg(*size)),
+        lambda: records(sizes().orderBy("mean_absolute_attribution", ascending=False)),
+        lambda: output.table("material_attributions", sizes("rm_id")),
     )
     output.report({"base_value": explainer.base_value, "features": overall, "model": model.summary()})
     base = named(base_value=double(explainer.base_value))
