@@ -172,7 +172,9 @@ def event_matrix(
     ]
     cells, samples = cut_within_instants(with_cells(receipts, drawn, ends), drawn)
     history = WeightHistory(materialize(cells.select("rm_id", "tick", "cell", "position", "net_weight")))
-    rows = materialize(_sample_rows(samples)).union(_task_rows(inputs))
-    matrix = _with_features(inputs, history, rows, features, as_placed)
+    # Samples are labelled while they are narrow and apart from the tasks, which spares shuffling the whole matrix.
     labels = with_event_targets(drawn, history.cells).select(*named(row_kind="'train'", row_id="sample_id"), "target")
-    return matrix.join(labels, ["row_kind", "row_id"], "left")
+    labelled = materialize(_sample_rows(samples).join(labels, ["row_kind", "row_id"], "left"))
+    rows = labelled.unionByName(_task_rows(inputs), allowMissingColumns=True)
+    matrix = _with_features(inputs, history, rows, features, as_placed)
+    return matrix.select(*matrix.drop("target").columns, "target")

@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 from supplycast.boosting.shapley import mean_absolute_attributions
+from supplycast.matrices.distribution import LOW_QUANTILE_FEATURES, event_matrix
+from supplycast.sources.tables import Inputs
 
 
 def steps_of(frame) -> list[str]:
     return [line.lstrip(" :+-") for line in frame._jdf.queryExecution().optimizedPlan().toString().splitlines()]
 
 
+def test_labels_are_not_joined_to_the_finished_event_matrix(spark, awkward_dir):
+    matrix = event_matrix(Inputs(spark, awkward_dir), LOW_QUANTILE_FEATURES, n_samples=50)
+    assert not [step for step in steps_of(matrix) if step.startswith("Join") and "row_id" in step]
+    kinds = matrix.selectExpr("row_kind", "target IS NOT NULL").distinct().collect()
+    assert (matrix.columns[-1], sorted(map(tuple, kinds))) == ("target", [("task", False), ("train", True)])
+
+
 def test_attributions_are_averaged_before_they_get_a_row_per_feature(spark):
     rows = spark.createDataFrame([(1, [1.0, -4.0]), (1, [-3.0, 0.0]), (None, [5.0, 6.0])], "m int, parts array<double>")
     means = mean_absolute_attributions(rows, "parts", ["a", "b"], "m")
