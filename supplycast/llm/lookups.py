@@ -9,7 +9,7 @@ row per block. Blocks are cut from the rows as they lie, so no number of copies
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplycast.llm.batches import return_free_memory, run_sums, slices, summed_counts
@@ -33,6 +33,29 @@ _ROW_BYTES = 64
 Weigher = Callable[[DataFrame], DataFrame]
 
 
+def _tally(keys: pa.Array) -> list:
+    """The different keys, and how often each occurs. Numbers are sorted faster than they are hashed."""
+    if pa.types.is_integer(keys.type):
+        return list(np.unique(keys.to_numpy(), return_counts=True))
+    return pc.value_counts(keys).flatten()
+
+
+def _finder(known: pa.ChunkedArray) -> Callable[[pa.Array], np.ndarray]:
+    """Gives each key's place among the known ones, or -1. Strings stay in Arrow, where they take far less room."""
+    if pa.types.is_integer(known.type):
+        index = pd.Index(known.to_numpy())
+        return lambda keys: index.get_indexer(keys.to_numpy())
+
+    def find(keys: pa.Array) -> np.ndarray:
+        # The few keys of a slice are indexed, not the many of its block. Unused ones land on a spare last place.
+        coded = keys.dictionary_encode()
+        places = np.full(len(coded.dictionary) + 1, -1)
+        places[pc.index_in(known, coded.dictionary).fill_null(-1).to_numpy()] = np.arange(len(known))
+        return places.take(coded.indices.to_numpy())
+
+    return find
+
+
 @dataclass(frozen=True)
 class Keys:
     """``of_texts`` gives the keys of some texts end to end, as the SQL type ``kind``, and the bounds of each text."""
@@ -45,7 +68,7 @@ class Keys:
 
         def count(batch: pa.RecordBatch) -> Iterator[pa.Table]:
             for texts in slices(batch["text"]):
-                yield pa.table(pc.value_counts(self.of_texts(texts)[0]).flatten(), names=["key", "n"])
+                yield pa.table(_tally(self.of_texts(texts)[0]), names=["key", "n"])
 
         return summed_counts(docs.select(whole_text(text).alias("text")), count, f"key {self.kind}")
 
@@ -53,15 +76,15 @@ class Keys:
         """The different keys of all these texts."""
         return pa.chunked_array([keys.unique() for keys, _ in map(self.of_texts, slices(texts))]).unique()
 
-    def sums(self, texts: pa.ChunkedArray, known: pa.ChunkedArray, weights: np.ndarray) -> pa.ChunkedArray:
+    def sums(self, texts: pa.Array, known: pa.ChunkedArray, weights: np.ndarray) -> pa.Array:
         """Per text, its number of keys, how many of them are known, and their total weight."""
-        index, weights, parts = pd.Index(known.to_numpy()), np.append(weights, 0.0), []
+        find, weights, parts = _finder(known), np.append(weights, 0.0), []
         for keys, bounds in map(self.of_texts, slices(texts)):
-            coded = keys.dictionary_encode()
-            place = index.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False)).take(coded.indices.to_numpy())
-            sums = np.diff(bounds), run_sums(place >= 0, bounds, np.int64), run_sums(weights.take(place), bounds)
+            places, n_keys = find(keys), np.diff(bounds)
+            n_unknown = np.diff(np.searchsorted(np.flatnonzero(places < 0), bounds))
+            sums = n_keys, n_keys - n_unknown, run_sums(weights.take(places), bounds)
             parts.append(pa.StructArray.from_arrays(sums, ["n_keys", "n_known", "total"]))
-        return pa.chunked_array(parts)
+        return pa.concat_arrays(parts)
 
 
 def cut_into_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
@@ -85,6 +108,17 @@ def _compressed(block: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def _answered_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Buffer, pa.Table]]:
+    """Each block's compressed ``rows``, with the answers that came before them."""
+    pending = []
+    for batch in batches:
+        first = 0
+        for end in pc.indices_nonzero(batch["rows"].is_valid()).to_pylist():
+            yield batch["rows"][end].as_buffer(), pa.Table.from_batches([*pending, batch[first:end]])
+            pending, first = [], end + 1
+        pending.append(batch[first:])
+
+
 def summed_weights(
     docs: DataFrame,
     tables: Mapping[str, tuple[Keys, Weigher]],
@@ -121,24 +155,21 @@ def summed_weights(
         weights = weigh(wanted.select("key").distinct())
         return wanted.join(weights, "key").select("block", F.col("key").alias(f"{name}_key"), "weight")
 
-    answers = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        (answered(name, weigh) for name, (_, weigh) in tables.items()),
-    )
-
-    def score(stored: pa.Table, known: pa.Table) -> pa.Table:
-        block = pa.ipc.open_stream(stored["rows"][0].as_buffer()).read_all()
-        columns = {"doc_id": block["doc_id"]}
-        for name, keys in readers.items():
-            own = known.select([f"{name}_key", "weight"]).drop_null()
-            columns[name] = keys.sums(block["text"], own[0], own[1].to_numpy())
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stored, answers in _answered_blocks(batches):
+            own = {name: answers.select([f"{name}_key", "weight"]).drop_null().combine_chunks() for name in readers}
+            known = {name: (table[0], table[1].to_numpy()) for name, table in own.items()}
             return_free_memory()
-        return pa.table(columns)
-
-    def by_block(some: DataFrame) -> GroupedData:
-        return some.repartitionById(n_tasks, "block").groupBy("block")
+            for part in filter(len, pa.ipc.open_stream(stored)):
+                sums = {name: keys.sums(part["text"], *known[name]) for name, keys in readers.items()}
+                yield pa.record_batch({"doc_id": part["doc_id"], **sums})
+        return_free_memory()
 
+    # Unlike a group, which crosses to Python in one piece, sorted rows come in small batches: answers, then texts.
+    together = reduce(
+        lambda left, right: left.unionByName(right, allowMissingColumns=True),
+        [*(answered(name, weigh) for name, (_, weigh) in tables.items()), blocks.select("block", "rows")],
+    )
+    in_order = together.repartitionById(n_tasks, "block").sortWithinPartitions(F.expr("2L * block + nvl2(rows, 1, 0)"))
     sums = (f"{name} struct<n_keys: long, n_known: long, total: double>" for name in tables)
-    returns = ", ".join([f"doc_id {rows.dtypes[0][1]}", *sums])
-    texts = blocks.select(F.col("block").alias("block"), "rows")
-    return by_block(texts).cogroup(by_block(answers)).applyInArrow(score, returns)
+    return in_order.drop("block").mapInArrow(score, ", ".join([f"doc_id {rows.dtypes[0][1]}", *sums]))

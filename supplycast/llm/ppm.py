@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from supplycast.errors import SettingError
 from supplycast.functions.columns import double, named
-from supplycast.llm.batches import bounds_of, byte_strings, flat_bytes, run_sums
+from supplycast.llm.batches import bounds_of, byte_strings, flat_bytes
 from supplycast.llm.frames import salted_join
 from supplycast.llm.lookups import BLOCK_BYTES, Keys, summed_weights
 from supplycast.sources.storage import materialize
@@ -43,33 +43,37 @@ _END, _SPACE = ord("\n"), ord(" ")
 
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes that the models see of all texts, and the bounds of each text."""
-    data, bounds = flat_bytes(pc.ascii_lower(pc.ascii_trim_whitespace(texts)))
+    data, bounds = flat_bytes(pc.ascii_trim_whitespace(texts))
     blank = (data == _SPACE) | (data - np.uint8(9) < 5)
+    lower = np.maximum(data | (data - np.uint8(ord("A")) < 26) * np.uint8(32), blank * np.uint8(_SPACE))
     surplus = np.flatnonzero(blank[1:] & blank[:-1])
-    data = np.delete(np.where(blank, np.uint8(_SPACE), data), surplus)
-    bounds = bounds - np.searchsorted(surplus, bounds)
-    return np.insert(data, bounds[1:], _END), bounds + np.arange(len(bounds))
+    kept = byte_strings(np.delete(lower, surplus), bounds - np.searchsorted(surplus, bounds))
+    return flat_bytes(pc.binary_join_element_wise(kept, b"", bytes([_END])))
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Every text's words, and the empty string as its end."""
     data, bounds = _symbols(texts)
     inked = (data != _SPACE) & (data != _END)
-    opens = np.flatnonzero((inked & ~np.roll(inked, 1)) | (data == _END))
-    sizes = run_sums(inked, np.append(opens, len(data)), np.int32)
-    return byte_strings(data[inked], bounds_of(sizes)).view(pa.string()), np.searchsorted(opens, bounds)
+    gaps = np.flatnonzero(~inked)
+    # One gap closes each word. The end mark closes the last word, if there is one, and is a token itself.
+    closed = 1 + ((data[gaps] == _END) & inked[gaps - 1])
+    ends = np.repeat(gaps - np.arange(len(gaps)), closed)
+    tokens = byte_strings(data[inked], np.append(0, ends)).view(pa.string())
+    return tokens, bounds_of(closed)[np.searchsorted(gaps, bounds)]
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
     """Every byte with the ``order`` bytes before it, as a number: a leading 1, and then eight bits for each."""
     data, bounds = _symbols(texts)
-    grams = np.ones(len(data), np.int64)
-    for back in range(order, -1, -1):
-        earlier = np.roll(data, back)
-        for place in range(back):
-            earlier[np.minimum(bounds[:-1] + place, bounds[1:] - 1)] = _END
-        grams <<= 8
-        grams |= earlier
+    padded, lead = np.append(np.zeros(7, np.uint8), data), 1 << 8 * (order + 1)
+    grams = np.ndarray(len(data), ">i8", padded, strides=1).astype(np.int64)
+    grams &= lead - 1
+    grams |= lead
+    for place in range(order):
+        early, own_bits = (bounds[:-1] + place)[np.diff(bounds) > place], 8 * (place + 1)
+        before = int.from_bytes(bytes([1, *[_END] * (order - place)])) << own_bits
+        grams[early] = grams[early] & (1 << own_bits) - 1 | before
     return pa.array(grams), bounds
 
 

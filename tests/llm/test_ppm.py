@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from supplycast.llm.jobs import language_model_scores
 from supplycast.llm.jobs_sql import WORD_BASELINE_SCORES
-from supplycast.llm.lookups import cut_into_blocks
+from supplycast.llm.lookups import Keys, cut_into_blocks
 from supplycast.llm.ppm import fit_language_model, score_texts
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, invented_text, plan_of, run_sql, with_clashes
 
@@ -89,6 +91,31 @@ def test_blocks_keep_every_row_and_stay_within_their_size():
     assert list(cut_into_blocks(iter([rows[:0]]), 1_000)) == []
 
 
+def test_a_block_and_its_answers_reach_python_in_small_batches(spark):
+    rng = random.Random(5)
+    texts = [*ODD_TEXTS, *(invented_text(rng, 40) for _ in range(30))]
+    model, slow = fit_language_model(documents(spark, texts[5:])), SlowModel(texts[5:], 4)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        scored = score_texts(documents(spark, texts), model, block_bytes=1_000)
+        assert [row.score for row in by_id(scored)] == pytest.approx(list(map(slow.score, texts)), rel=1e-9)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert "GroupsIn" not in plan_of(scored)
+
+
+def test_a_large_vocabulary_is_looked_up_without_a_python_object_per_word():
+    known, weights = pa.chunked_array([[f"word{n}" for n in range(300_000)]]), np.arange(300_000.0)
+    keys, texts = Keys(lambda some: (some, np.arange(len(some) + 1)), "string"), pa.array(["word7", "other"])
+    tracemalloc.start()
+    try:
+        sums, (_, peak) = keys.sums(texts, known, weights), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [tuple(each.values()) for each in sums.to_pylist()] == [(1, 1, 7), (1, 0, 0)]
+    assert peak < 32 * len(known)
+
+
 def test_copies_of_one_row_are_scored_by_many_tasks(spark):
     copies = spark.range(6_000, numPartitions=2).selectExpr("7L AS doc_id", "'the same words again' AS text")
     scored = score_texts(copies, fit_language_model(documents(spark, ["the same"])), block_bytes=50_000)
