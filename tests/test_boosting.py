@@ -323,6 +323,15 @@ def test_the_fitting_process_receives_few_arrays_whatever_the_partitions(samples
     assert max(len(table) for table in collected) <= passes.MAX_COLLECTED_ARRAYS + data.n_partitions
 
 
+def test_trees_share_the_masks_of_their_common_splits():
+    bins, trees, masks = np.random.default_rng(0).integers(8, size=(2, 99), dtype=np.uint8), [Tree(), Tree()], {}
+    for tree, second_limit in zip(trees, (2, 5)):
+        tree.grow(np.array([[1.0], [0], [3]]), np.arange(2), 1)
+        tree.grow(np.array([[1.0, 1.0], [1, 1], [second_limit, 2]]), np.arange(2), 2)
+        assert np.array_equal(tree.leaves(bins, masks), tree.leaves(bins))
+    assert sorted(masks) == [(0, 3), (1, 2), (1, 5)]
+
+
 def test_bin_edges_of_many_features_are_found_without_collecting_their_counts(samples, collected):
     wide = samples.withColumns({f"x{n}": samples.noise * (n + 1) for n in range(20)})
     data = TrainingSet(wide, [f"x{n}" for n in range(20)], "id")
