@@ -323,6 +323,41 @@ def test_the_fitting_process_receives_few_arrays_whatever_the_partitions(samples
     assert max(len(table) for table in collected) <= passes.MAX_COLLECTED_ARRAYS + data.n_partitions
 
 
+def test_many_models_on_small_partitions_share_them_out_and_stay_the_same(samples, monkeypatch):
+    monkeypatch.setattr(training, "_partition_count", lambda *sizes: 4)
+    data = TrainingSet(samples, FEATURES, "id", validation="held_out")
+    settings = [replace(TINY, seed=seed) for seed in range(4)]
+    together, n_tasks, sum_over = data.fit(*settings), set(), passes._sum_over
+
+    def watched(blocks, n_partitions, *arguments):
+        n_tasks.add(n_partitions)
+        return sum_over(blocks, n_partitions, *arguments)
+
+    monkeypatch.setattr(passes, "MIN_LANE_ARRAYS", 1)
+    monkeypatch.setattr(passes, "_sum_over", watched)
+    assert [model.record() for model in data.fit(*settings)] == [model.record() for model in together]
+    assert min(n_tasks) < data.n_partitions
+
+
+@pytest.mark.parametrize("n_rows, n_tasks, n_lanes", [(300_000, 2, 6), (3_000_000, 12, 1)])
+def test_wide_models_get_lanes_but_no_task_gathers_many_rows(n_rows, n_tasks, n_lanes):
+    requests = [passes.Request(Tree(), np.arange(80))] * 7
+    work = [passes.Work(model, 0.2, 1, 0.0, [], [], requests) for model in range(12)]
+    found, groups = passes._layout(work, 12, n_rows, cores=12)
+    assert (found, len(groups)) == (n_tasks, n_lanes)
+    assert sorted(model.model for group in groups for model in group) == list(range(12))
+
+
+def test_joined_blocks_keep_every_row_and_their_training_rows_first(monkeypatch):
+    def block(rows: np.ndarray) -> passes.Block:
+        return {"features": np.array([rows, -rows]), "labels": rows, "validates": rows % 4 == 3, "forecasts": rows[:0]}
+
+    monkeypatch.setattr(passes, "JOINED_ROWS", 8)
+    first, second = passes._joined(map(block, np.arange(12).reshape(3, 4)))
+    assert (first["labels"].tolist(), second["labels"].tolist()) == ([0, 1, 2, 4, 5, 6, 3, 7], [8, 9, 10, 11])
+    assert all(np.array_equal(first[name], expected) for name, expected in block(first["labels"]).items())
+
+
 def test_trees_share_the_masks_of_their_common_splits():
     bins, trees, masks = np.random.default_rng(0).integers(8, size=(2, 99), dtype=np.uint8), [Tree(), Tree()], {}
     for tree, second_limit in zip(trees, (2, 5)):
