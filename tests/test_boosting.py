@@ -373,3 +373,13 @@ def test_bin_edges_of_many_features_are_found_without_collecting_their_counts(sa
     assert data.n_partitions > 1 and max(table.nbytes for table in collected) < 10_000
     ordered = np.sort(wide.select("x19").toPandas().x19.to_numpy(np.float32))
     assert list(data.edges[-1]) == list(ordered[np.arange(1, data.bins) * len(ordered) // data.bins])
+
+
+@pytest.mark.parametrize("share", [0, 0.3, 0.8, 1])
+def test_flagged_rows_are_counted_like_picked_ones(share):
+    rng, widths, n = np.random.default_rng(0), [2, 32, 17], 40_000
+    bins = np.array([rng.integers(width, size=n) for width in widths], np.uint8)
+    leaves, residuals, flags = rng.integers(5, size=n), Residuals(rng.normal(size=n).round(1)), rng.random(n) < share
+    found = split_counts(bins, widths, 32, leaves, 5, residuals, flags)
+    assert np.array_equal(found, split_counts(bins, widths, 32, leaves, 5, residuals, np.flatnonzero(flags)))
+    assert found[:3, 0].sum() == flags.sum()
