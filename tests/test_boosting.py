@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml import Pipeline
 
 from supplycast.boosting import QuantileModel, Settings, TrainingSet, passes, training, tuning, with_forecasts
@@ -383,3 +384,19 @@ def test_flagged_rows_are_counted_like_picked_ones(share):
     found = split_counts(bins, widths, 32, leaves, 5, residuals, flags)
     assert np.array_equal(found, split_counts(bins, widths, 32, leaves, 5, residuals, np.flatnonzero(flags)))
     assert found[:3, 0].sum() == flags.sum()
+
+
+def test_a_pass_sends_its_trees_once_and_in_outline(data, models, monkeypatch):
+    sent, sum_over, trees = [], passes._sum_over, models["low"].trees
+
+    def watched(blocks, n_partitions, *steps):
+        sent.append([len(cloudpickle.dumps(step)) for step in steps[:2]])
+        return sum_over(blocks, n_partitions, *steps)
+
+    monkeypatch.setattr(passes, "_sum_over", watched)
+    for known in ([], trees):
+        work = passes.Work(0, 0.2, 1, models["low"].start, known, [], [passes.Request(Tree())])
+        [[losses, _]] = passes.run_pass(data._blocks, data.n_partitions, data.n_rows, [work], data.scale, 4, data.bins)
+    assert losses[0, 1, 0] / losses[0, 0, 0] == pytest.approx(models["low"].score.train_loss)
+    counting, concluding = np.subtract(sent[1], sent[0])
+    assert counting < len(cloudpickle.dumps(trees)) / 3 and abs(concluding) < 100
