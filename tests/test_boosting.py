@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
@@ -400,3 +401,14 @@ def test_a_pass_sends_its_trees_once_and_in_outline(data, models, monkeypatch):
     assert losses[0, 1, 0] / losses[0, 0, 0] == pytest.approx(models["low"].score.train_loss)
     counting, concluding = np.subtract(sent[1], sent[0])
     assert counting < len(cloudpickle.dumps(trees)) / 3 and abs(concluding) < 100
+
+
+def test_a_worker_keeps_its_libraries_but_not_later_objects_from_the_collector():
+    try:
+        passes._settle_worker()
+        later = [[]]
+        passes._settle_worker()
+        tracked = gc.get_objects()
+        assert len(tracked) < 1_000 and any(each is later for each in tracked)
+    finally:
+        gc.unfreeze()
