@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from supplycast.boosting.model import feature_vector
 from supplycast.defaults import SEED
-from supplycast.functions.columns import named, with_columns
+from supplycast.functions.columns import array_of, named, with_columns
 from supplycast.functions.hashing import random_key
 from supplycast.matrices.questions import IS_TASK
 from supplycast.operators.auc import exact_auc
@@ -47,9 +47,11 @@ class Shift:
 
 def feature_aucs(matrix: DataFrame, features: Sequence[str]) -> dict[str, float | None]:
     """How well each feature tells tasks from samples by itself: 0.5 not at all, and 0 or 1 perfectly."""
-    rounded = {name: f"round(CAST(`{name}` AS DOUBLE), {VALUE_DECIMALS})" for name in features}
-    values = matrix.select("row_kind", *named(rounded)).unpivot("row_kind", list(features), "feature", "value")
-    return dict.fromkeys(features) | dict(exact_auc(values, "value", IS_TASK, ["feature"]).collect())
+    numbers = array_of(f"CAST(`{name}` AS DOUBLE)" for name in features)
+    values = matrix.select(*named(is_task=IS_TASK, numbers=numbers))
+    values = values.selectExpr("is_task", "posexplode(numbers) AS (feature, value)")
+    aucs = dict(exact_auc(values, "value", "is_task", ["feature"], VALUE_DECIMALS).collect())
+    return {name: aucs.get(place) for place, name in enumerate(features)}
 
 
 def with_shuffled_kinds(matrix: DataFrame, seed: int) -> DataFrame:

@@ -10,15 +10,21 @@ from supplycast.functions.columns import named
 from supplycast.operators.ranking import with_running_total
 
 
-def exact_auc(rows: DataFrame, score: str, positive: str, by: Sequence[str] = ()) -> DataFrame:
+def exact_auc(
+    rows: DataFrame, score: str, positive: str, by: Sequence[str] = (), decimals: int | None = None
+) -> DataFrame:
     """Per group its ``auc``: the share of (positive, negative) pairs in which the positive row scores higher.
 
     Ties count half, and without pairs it is null. Rows with a null score or kind are left out. No pair is
     formed: rows are counted per distinct score, and those counts are summed up across partitions.
+    Scores that agree to ``decimals`` are tied. Rounding is slow, so it is done once per distinct score.
     """
     scored = rows.select(*by, *named(_score=score, _positive=positive)).where("_score IS NOT NULL")
     kinds = named(positives="count_if(_positive)", negatives="count_if(NOT _positive)")
     counts = scored.groupBy(*by, "_score").agg(*kinds)
+    if decimals is not None:
+        rounded = counts.groupBy(*by, *named(_score=f"round(_score, {decimals})"))
+        counts = rounded.agg(*named(positives="sum(positives)", negatives="sum(negatives)"))
     ranked = with_running_total(counts, "negatives", ["_score"], by)
     half_wins = "sum(CAST(positives AS DECIMAL(18)) * CAST(2 * running_total - negatives AS DECIMAL(19)))"
     auc = f"try_divide(CAST({half_wins} AS DOUBLE), 2D * sum(positives) * sum(negatives))"

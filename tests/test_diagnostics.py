@@ -159,3 +159,10 @@ def test_the_shift_of_the_activity_features_is_measured_exactly(spark, small_dir
     held_out = pd.read_parquet(tmp_path / "held_out.parquet")
     assert_allclose(rows.model_auc, plain_auc(held_out.score, held_out.row_kind == "task"))
     assert [entry["importance"] for entry in read_report(tmp_path)["features"]] == sorted(rows.importance)[::-1]
+
+
+def test_scores_that_agree_to_some_decimals_are_tied(spark):
+    rows = [(0.1 + 0.2, True), (0.3, False), (0.3, False), (0.1, False), (None, True), (0.9, None)]
+    frame = spark.createDataFrame(rows, "score double, kind boolean")
+    assert exact_auc(frame, "score", "kind").first().auc == 1
+    assert exact_auc(frame, "score", "kind", decimals=6).first().auc == pytest.approx(2 / 3)
