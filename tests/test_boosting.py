@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline
 from supplycast.boosting import QuantileModel, Settings, TrainingSet, passes, training, tuning, with_forecasts
 from supplycast.boosting.ml import PinballEvaluator, QuantileBoostingRegressor
 from supplycast.boosting.settings import paced
-from supplycast.boosting.trees import Residuals, Tree, residual_counts, residual_quantiles, split_counts
+from supplycast.boosting.trees import Residuals, Tree, binned, residual_counts, residual_quantiles, split_counts
 from supplycast.errors import InputError
 
 FEATURES = ("rate", "days", "noise", "constant")
@@ -412,3 +412,13 @@ def test_a_worker_keeps_its_libraries_but_not_later_objects_from_the_collector()
         assert len(tracked) < 1_000 and any(each is later for each in tracked)
     finally:
         gc.unfreeze()
+
+
+@pytest.mark.parametrize("n_edges", [0, 1, 31, 255])
+def test_values_reach_their_bins_without_a_search_each(n_edges, monkeypatch):
+    values = np.random.default_rng(0).integers(-600, 600, size=(20_000, 2)).astype(np.float32) / 2
+    values[:3] = [[np.inf], [-np.inf], [np.nan]]
+    edges = [np.arange(n_edges, dtype=np.float32) - 100, np.array([0, np.inf], np.float32)]
+    expected = [np.searchsorted(limits, column) for limits, column in zip(edges, values.T)]
+    monkeypatch.delattr(np, "searchsorted")
+    assert np.array_equal(binned(values, edges), expected) and binned(values[:0], edges).shape == (2, 0)
