@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from supplycast.functions.times import DAY, SECOND
 from supplycast.operators import partitioning, span_quantiles
+from supplycast.operators.decay import with_decayed_sums
 from supplycast.operators.encoding import with_appearance_codes, with_sorted_codes
 from supplycast.operators.point_in_time import (
     AFTER,
@@ -182,3 +183,17 @@ def test_folds_expand_and_can_leave_a_gap(spark):
     assert blocks(10, "test") == [[4, 5], [6, 7], [8, 9]]
     assert blocks(10, "train", gap=1) == [list(range(3)), list(range(5)), list(range(7))]
     assert blocks(3, "train") == [[], [], []]
+
+
+def test_decayed_sums_carry_over_blocks_and_gaps_with_a_single_sort(spark):
+    days = {1: [0, 3, 511, 512, 513, 1_023, 2_600, 2_601, 3_072], 2: [700], None: [510, 1_024]}
+    rows = [(rm_id, day, day % 7 + 1.0) for rm_id, own in days.items() for day in own]
+    frame, decays = spark.createDataFrame(rows, "rm_id bigint, day int, x double"), {"fast": 0.5, "slow": 0.999}
+    summed = with_decayed_sums(frame, "day", {name: ("x", decay) for name, decay in decays.items()})
+    assert summed._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    found = summed.collect()
+    assert len(found) == len(rows)
+    for row in found:
+        earlier = [(row.day - day, x) for rm_id, day, x in rows if rm_id == row.rm_id and day <= row.day]
+        for name, decay in decays.items():
+            assert row[name] == pytest.approx(sum(x * decay**age for age, x in earlier), rel=1e-12)
