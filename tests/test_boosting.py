@@ -325,6 +325,16 @@ def test_the_fitting_process_receives_few_arrays_whatever_the_partitions(samples
     assert max(len(table) for table in collected) <= passes.MAX_COLLECTED_ARRAYS + data.n_partitions
 
 
+def test_a_fit_on_few_partitions_leaves_its_large_tables_of_counts_on_the_executors(samples, collected, monkeypatch):
+    settings, fitted = Settings(max_rounds=6, depth=5, column_share=1.0), []
+    for n_partitions in (1, 4):
+        monkeypatch.setattr(training, "_partition_count", lambda *sizes, count=n_partitions: count)
+        fitted += TrainingSet(samples, FEATURES, "id").fit(settings)
+    # At most 32,768 counts of four bytes, and the heads of their arrays.
+    assert max(table.nbytes for table in collected) < 135_000
+    assert fitted[0].record() == fitted[1].record()
+
+
 def test_many_models_on_small_partitions_share_them_out_and_stay_the_same(samples, monkeypatch):
     monkeypatch.setattr(training, "_partition_count", lambda *sizes: 4)
     data = TrainingSet(samples, FEATURES, "id", validation="held_out")
